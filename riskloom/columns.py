@@ -44,13 +44,20 @@ def require_columns(table: DataFrame, names: Iterable[str], what: str) -> None:
         raise ValueError(f"The {what} lacks the columns {absent}")
 
 
+def aliased(expressions: Mapping[str, str]) -> list[str]:
+    """SQL expressions under the given names, for `selectExpr`."""
+    return [f"{sql} AS {quoted(name)}" for name, sql in expressions.items()]
+
+
 def named(expressions: Mapping[str, str]) -> list[Column]:
     """SQL expressions as columns with the given names, for `select` or `agg`."""
-    return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
+    return [F.expr(sql) for sql in aliased(expressions)]
 
 
 def derive(table: DataFrame, /, **expressions: str) -> DataFrame:
-    """Add or replace columns, given as SQL expressions, in one projection."""
+    """Add or replace columns, given as SQL expressions over the existing ones, in one projection."""
+    if expressions.keys().isdisjoint(table.columns):
+        return table.selectExpr("*", *aliased(expressions))
     return table.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
@@ -60,9 +67,8 @@ def derive_once(table: DataFrame, /, **expressions: str) -> DataFrame:
     Spark pushes a filter through a projection by copying the projected expressions into it. Columns
     that come out of a one-row generator are computed once and filtered afterwards.
     """
-    fields = ", ".join(f"{sql} AS {quoted(name)}" for name, sql in expressions.items())
     others = [quoted(name) for name in table.columns if name not in expressions]
-    return table.selectExpr(*others, f"inline(array(struct({fields})))")
+    return table.selectExpr(*others, f"inline(array(struct({', '.join(aliased(expressions))})))")
 
 
 def as_numbers(table: DataFrame, names: Iterable[str]) -> dict[str, str]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import KEY, LABEL, derive
 from riskloom.functions.draws import DEFAULT_SEED
-from riskloom.models.preparation import TRAINING_OVERSAMPLING, Experiment
+from riskloom.models.preparation import TRAINING_OVERSAMPLING, Experiment, split_settled
 from riskloom.operators import resampling
 from riskloom.operators.audit import SplitCounts, audit_resampling, count_splits
 from riskloom.operators.resampling import LoanSpace, Oversampling, complete_loans, with_synthetic
@@ -96,26 +96,25 @@ def prepare_training_data(
     The fitted preparation and `statistics.json` are written beside it. After a failed audit the
     result is empty and the failed checks are logged.
     """
-    experiment = Experiment.of(read_table(spark, loans))
-    splits, preparation, features = experiment.loans, experiment.preparation, experiment.preparation.features
-    real = materialize(preparation.transform(splits, [KEY, "split", LABEL]))
-
-    space = LoanSpace.of(real.where("split = 'train'"), features, standardize=False)
-    synthetic = resampling.smote(space, replace(TRAINING_OVERSAMPLING, ratio=ratio, neighbors=neighbors))
-    rows = with_synthetic(real, derive(synthetic, split="'train'"))
-    rows = materialize(rows.select("is_synthetic", "row_id", "split", LABEL, "seed_id", "neighbor_id", *features))
-
-    before, after = concurrently(spark, lambda: count_splits(splits), lambda: count_splits(rows, features))
+    splits = split_settled(read_table(spark, loans))
+    experiment = Experiment.of(splits)
+    settings = replace(TRAINING_OVERSAMPLING, ratio=ratio, neighbors=neighbors)
+    synthetic = resampling.smote(LoanSpace.of_vectors(experiment.split("train")), settings)
+    rows = with_synthetic(experiment.prepared, derive(synthetic, split="'train'"))
+    rows = materialize(rows.select("is_synthetic", "row_id", "split", LABEL, "seed_id", "neighbor_id", "vector"))
+    table = experiment.preparation.unpack(rows)
+
+    before, after = concurrently(spark, lambda: count_splits(splits), lambda: count_splits(rows))
     checks = audit_resampling(before, after)
     failed = [check.check_name for check in checks if check.required and not check.passed]
     if failed:
         log.error("Nothing was written, because these checks failed: %s", "; ".join(failed))
-        return rows.limit(0)
+        return table.limit(0)
 
     written, _ = concurrently(
         spark,
-        lambda: write_splits(rows, f"{output}/splits.parquet"),
-        lambda: preparation.save(spark, f"{output}/preparation"),
+        lambda: write_splits(table, f"{output}/splits.parquet"),
+        lambda: experiment.preparation.save(spark, f"{output}/preparation"),
     )
     report = {"before": _statistics(before), "after": _statistics(after), "checks": [c._asdict() for c in checks]}
     write_json(spark, report, f"{output}/statistics.json")

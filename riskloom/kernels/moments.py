@@ -55,3 +55,22 @@ def triangular_factor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         factor = np.linalg.qr(rows if factor is None else np.vstack([factor, rows]), mode="r")
     if factor is not None:
         yield pa.record_batch({"vector": to_lists(factor)})
+
+
+def log_loss_sums(
+    origin: np.ndarray, parameters: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A logistic model's weighted log loss, gradient and Hessian over one partition, as numbered entries."""
+    size = len(parameters)
+    sums = np.zeros(1 + size + size * size)
+    for batch in filter(len, batches):
+        inputs = np.column_stack([to_matrix(batch["vector"]) - origin, np.ones(len(batch))])
+        labels, weights = batch["label"].to_numpy(), batch["weight"].to_numpy()
+        margins = inputs @ parameters
+        normalizers = np.logaddexp(0, margins)
+        probabilities = np.exp(margins - normalizers)
+        sums[0] += weights @ (normalizers - labels * margins)
+        sums[1 : size + 1] += (weights * (probabilities - labels)) @ inputs
+        curved = inputs * np.sqrt(weights * probabilities * (1 - probabilities))[:, None]
+        sums[size + 1 :] += (curved.T @ curved).ravel()
+    yield pa.record_batch({"entry": np.arange(len(sums)), "part": sums})

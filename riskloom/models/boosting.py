@@ -22,8 +22,8 @@ from riskloom.columns import derive
 from riskloom.functions.draws import DEFAULT_SEED
 from riskloom.functions.literals import double
 from riskloom.functions.numeric import sigmoid
-from riskloom.models.learners import Predictor
-from riskloom.models.preparation import Examples
+from riskloom.models.predictors import PipelinePredictor, Predictor
+from riskloom.models.preparation import Examples, with_mllib_vector
 from riskloom.operators.curves import approx_roc_auc
 from riskloom.runtime import RollingCheckpoint, concurrently
 
@@ -49,7 +49,8 @@ class _Margins:
     """Rows with the `margin` that the trees so far give them."""
 
     def __init__(self, rows: DataFrame, start: float, rate: float):
-        self.rows, self.rate, self.rounds = derive(rows, margin=double(start)), rate, 0
+        self.rows = derive(with_mllib_vector(rows).drop("vector"), margin=double(start))
+        self.rate, self.rounds = rate, 0
         self._start, self._checkpoint = start, RollingCheckpoint()
 
     def add(self, trees: Trees) -> None:
@@ -138,7 +139,7 @@ class BoostedRegressor(_Boosting):
     def fit(self, train: Examples, validation: Examples | None = None) -> Predictor:
         start = train.label_total / train.count
         trees = self._all_rounds(_Margins(train.weighted(balanced=False), start, self.rate), SQUARED_LOSS_STEP)
-        return Predictor.of(_sum_of(train.rows.sparkSession, trees, self.rate), output=f"{double(start)} + prediction")
+        return PipelinePredictor.of(_sum_of(train.rows.sparkSession, trees, self.rate), output=f"{double(start)} + prediction")
 
 
 @dataclass(frozen=True)
@@ -161,7 +162,7 @@ class BoostedClassifier(_Boosting):
             trees, history = self._until_stopped(train, validation, watch_train=False)
             trees = trees[: history.best_round]
         model = _sum_of(train.rows.sparkSession, trees, self.rate)
-        return Predictor.of(model, output=sigmoid(f"{double(start)} + prediction"))
+        return PipelinePredictor.of(model, output=sigmoid(f"{double(start)} + prediction"))
 
     def history(self, train: Examples, validation: Examples) -> History:
         """Fit as `fit` does, measuring the training rows too."""

@@ -1,51 +1,23 @@
-"""Model recipes over MLlib. Each is a small set of settings whose `fit` returns a `Predictor`."""
+"""Model recipes. Each is a small set of settings whose `fit` returns a `Predictor`."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier
+from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
 
 from riskloom.columns import derive
 from riskloom.functions.draws import DEFAULT_SEED
-from riskloom.functions.literals import quoted
-from riskloom.models.preparation import Examples
+from riskloom.models.predictors import LinearPredictor, PipelinePredictor, Predictor
+from riskloom.models.preparation import Examples, with_mllib_vector
 from riskloom.operators.curves import approx_roc_auc
+from riskloom.operators.logistic import fit_logistic
 from riskloom.operators.ordering import with_random_row_numbers
 
 
-@dataclass(frozen=True)
-class Predictor:
-    """A fitted pipeline over the vector `features`.
-
-    `output` is SQL over `prediction`, which for a classifier is its probability of default.
-    """
-
-    pipeline: PipelineModel
-    output: str = "prediction"
-
-    @classmethod
-    def of(cls, *stages: Transformer, output: str = "prediction") -> Predictor:
-        return cls(PipelineModel(list(stages)), output)
-
-    @property
-    def model(self) -> Transformer:
-        return self.pipeline.stages[-1]
-
-    def predict(self, rows: DataFrame, column: str) -> DataFrame:
-        """`rows` with the output in `column`."""
-        predicted = self.pipeline.transform(rows)
-        if self.model.hasParam("probabilityCol"):
-            predicted = predicted.withColumn("prediction", vector_to_array("probability")[1])
-        return predicted.selectExpr(*map(quoted, rows.columns), f"{self.output} AS {quoted(column)}")
-
-
 class Learner(Protocol):
     def fit(self, train: Examples, validation: Examples | None = None) -> Predictor:
         """Fit on `train`. A learner that can stop early does so if it is given `validation`."""
@@ -56,21 +28,10 @@ class Logistic:
     """Minimizes summed log loss plus `penalty` times half the squared coefficients."""
 
     penalty: float = 1.0
-    iterations: int = 1_000
-    tolerance: float = 1e-6
     balanced: bool = False
 
     def fit(self, train: Examples, validation: Examples | None = None) -> Predictor:
-        repaid, _ = train.class_sizes
-        total_weight = 2 * repaid if self.balanced else train.count
-        estimator = LogisticRegression(
-            regParam=self.penalty / total_weight,
-            standardization=False,
-            maxIter=self.iterations,
-            tol=self.tolerance,
-            weightCol="weight",
-        )
-        return Predictor.of(estimator.fit(train.weighted(self.balanced)))
+        return LinearPredictor(fit_logistic(train.weighted(self.balanced), self.penalty))
 
 
 @dataclass(frozen=True)
@@ -95,7 +56,7 @@ class ForestClassifier(_Forest):
 
     def fit(self, train: Examples, validation: Examples | None = None) -> Predictor:
         estimator = RandomForestClassifier(featureSubsetStrategy="sqrt", weightCol="weight", **self._settings())
-        return Predictor.of(estimator.fit(train.weighted(self.balanced)))
+        return PipelinePredictor.of(estimator.fit(with_mllib_vector(train.weighted(self.balanced))))
 
 
 @dataclass(frozen=True)
@@ -105,7 +66,8 @@ class ForestRegressor(_Forest):
     trees: int = 100
 
     def fit(self, train: Examples, validation: Examples | None = None) -> Predictor:
-        return Predictor.of(RandomForestRegressor(featureSubsetStrategy="onethird", **self._settings()).fit(train.rows))
+        estimator = RandomForestRegressor(featureSubsetStrategy="onethird", **self._settings())
+        return PipelinePredictor.of(estimator.fit(with_mllib_vector(train.rows)))
 
 
 def _repeat_defaults(train: Examples) -> Examples:
@@ -114,8 +76,8 @@ def _repeat_defaults(train: Examples) -> Examples:
     whole, extra = divmod(repaid, defaulted)
     numbered = with_random_row_numbers(train.rows.where("label = 1"), [], "repeat", key="example_id")
     copies = numbered.selectExpr("*", f"posexplode(array_repeat(0, {whole} + int(row_no <= {extra})))")
-    repeated = copies.selectExpr("xxhash64(example_id, pos) AS example_id", "features", "label")
-    return Examples.of(train.rows.where("label = 0").unionByName(repeated), 2 * repaid)
+    repeated = copies.selectExpr("xxhash64(example_id, pos) AS example_id", "vector", "label")
+    return Examples.arranged(train.rows.where("label = 0").unionByName(repeated), 2 * repaid, repaid)
 
 
 def _validation_auc(predictor: Predictor, validation: Examples) -> float:
@@ -137,16 +99,16 @@ class Network:
     seed: int = DEFAULT_SEED
 
     def fit(self, train: Examples, validation: Examples | None = None) -> Predictor:
-        scaler = StandardScaler(withMean=True, inputCol="features", outputCol="scaled").fit(train.rows)
-        rows = scaler.transform(_repeat_defaults(train).rows)
+        scaler = StandardScaler(withMean=True, inputCol="features", outputCol="scaled").fit(with_mllib_vector(train.rows))
+        rows = scaler.transform(with_mllib_vector(_repeat_defaults(train).rows))
         layers = [len(scaler.mean), *self.hidden, 2]
         estimator = MultilayerPerceptronClassifier(featuresCol="scaled", layers=layers, seed=self.seed)
         if validation is None:
-            return Predictor.of(scaler, estimator.setMaxIter(self.passes).fit(rows))
+            return PipelinePredictor.of(scaler, estimator.setMaxIter(self.passes).fit(rows))
 
         best, best_auc = None, -1.0
         for done in range(0, self.passes, self.patience):
-            candidate = Predictor.of(scaler, estimator.setMaxIter(min(self.patience, self.passes - done)).fit(rows))
+            candidate = PipelinePredictor.of(scaler, estimator.setMaxIter(min(self.patience, self.passes - done)).fit(rows))
             auc = _validation_auc(candidate, validation)
             if auc <= best_auc:
                 break

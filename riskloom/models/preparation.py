@@ -8,7 +8,6 @@ from dataclasses import dataclass, field
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.columns import KEY, LABEL, as_numbers, derive, require_columns
 from riskloom.functions.draws import DEFAULT_SEED
@@ -16,7 +15,7 @@ from riskloom.functions.literals import double, quoted, text
 from riskloom.operators.cleaning import Cleaner
 from riskloom.operators.features import FeatureEngineer
 from riskloom.operators.loss_labels import LOSS_LABELS
-from riskloom.operators.resampling import LoanSpace, Oversampling, smote, with_synthetic
+from riskloom.operators.resampling import LoanSpace, Oversampling, smote
 from riskloom.operators.rows import one_per_key, settled
 from riskloom.operators.splits import stratified_split
 from riskloom.runtime import materialize
@@ -25,42 +24,14 @@ from riskloom.runtime import materialize
 NEVER_FEATURES = (KEY, LABEL, *LOSS_LABELS, "lgd_base", "utilization_base", "noise", "split", "fold", "row_no")
 
 TRAINING_OVERSAMPLING = Oversampling(ratio=0.4, recall=0.95)
-SMALL_PARTITION_ROWS = 4_000
+SMALL_PARTITION_ROWS = 2_000
 SMALL_PARTITIONS = 8
 FULL_PARTITION_ROWS = 200_000
 
 
-@dataclass(frozen=True)
-class Examples:
-    """Rows of (`example_id`, `features`, `label`), laid out so that a seeded fit is repeatable."""
-
-    rows: DataFrame
-    count: int
-    label_total: float
-
-    @classmethod
-    def of(cls, rows: DataFrame, count: int) -> Examples:
-        """Partitions and their order follow from `example_id` and `count` alone, not from the cluster."""
-        if not count:
-            raise ValueError("There are no rows to fit or tune a model on")
-        partitions = max(min(math.ceil(count / SMALL_PARTITION_ROWS), SMALL_PARTITIONS), count // FULL_PARTITION_ROWS)
-        stored = materialize(rows.repartition(partitions, "example_id").sortWithinPartitions("example_id"))
-        return cls(stored, count, stored.selectExpr("sum(label)").first()[0])
-
-    @property
-    def class_sizes(self) -> tuple[int, int]:
-        """The numbers of repaid and of defaulted loans."""
-        defaulted = round(self.label_total)
-        if defaulted in (0, self.count):
-            raise ValueError("A default model needs both repaid and defaulted loans")
-        return self.count - defaulted, defaulted
-
-    def weighted(self, balanced: bool) -> DataFrame:
-        """The rows with a `weight`; if `balanced`, both classes weigh the same in total."""
-        if not balanced:
-            return derive(self.rows, weight="1D")
-        repaid, defaulted = self.class_sizes
-        return derive(self.rows, weight=f"IF(label = 1, {double(repaid / defaulted)}, 1D)")
+def with_mllib_vector(rows: DataFrame) -> DataFrame:
+    """Add `features`, the array `vector` in MLlib's own type."""
+    return rows.withColumn("features", array_to_vector("vector"))
 
 
 @dataclass(frozen=True)
@@ -72,7 +43,8 @@ class Preparation:
 
     @property
     def features(self) -> Sequence[str]:
-        return self.cleaner.state.features
+        """The name of each element of a prepared vector."""
+        return self.cleaner.state.vector_order
 
     @staticmethod
     def _with_numeric_utilization(loans: DataFrame) -> DataFrame:
@@ -86,27 +58,13 @@ class Preparation:
         return Preparation(engineer, self.cleaner.fit(materialize(engineer.transform(inputs))))
 
     def transform(self, loans: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The columns `keep`, and one column per prepared feature."""
-        return self.cleaner.transform(self.engineer.transform(self._with_numeric_utilization(loans)), keep)
-
-    def vectorize(self, prepared: DataFrame, *keep: str) -> DataFrame:
-        """The SQL expressions `keep`, and the prepared features as the vector `features`."""
-        values = F.expr(f"CAST(array({', '.join(map(quoted, self.features))}) AS array<double>)")
-        return prepared.select(*map(F.expr, keep), array_to_vector(values).alias("features"))
-
-    def examples(self, loans: DataFrame, label: str = LABEL) -> Examples:
-        """Real loans as examples."""
-        prepared = self.transform(loans, [KEY, label])
-        rows = self.vectorize(prepared, f"xxhash64({KEY}) AS example_id", f"double({label}) AS label")
-        return Examples.of(rows, loans.count())
-
-    def oversampled_examples(self, loans: DataFrame, settings: Oversampling = TRAINING_OVERSAMPLING) -> Examples:
-        """Real loans and synthetic defaults as examples."""
-        prepared = materialize(self.transform(loans, [KEY, LABEL]))
-        space = LoanSpace.of(prepared, self.features, standardize=False)
-        together = with_synthetic(prepared, smote(space, settings))
-        rows = self.vectorize(together, "xxhash64(is_synthetic, row_id) AS example_id", f"double({LABEL}) AS label")
-        return Examples.of(rows, space.repaid + space.defaulted + space.shortfall(settings.ratio))
+        """The columns `keep`, and the prepared features as the array `vector`."""
+        return self.cleaner.vectorize(self.engineer.transform(self._with_numeric_utilization(loans)), keep)
+
+    def unpack(self, rows: DataFrame) -> DataFrame:
+        """Replace `vector` by one named column per feature."""
+        columns = [f"vector[{index}] AS {quoted(name)}" for index, name in enumerate(self.features)]
+        return rows.selectExpr("* EXCEPT (vector)", *columns)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.cleaner.save(folder)
@@ -117,6 +75,57 @@ class Preparation:
         return cls(FeatureEngineer.load(spark, folder), Cleaner.load(spark, folder))
 
 
+@dataclass(frozen=True)
+class Examples:
+    """Rows of (`example_id`, `vector`, `label`), laid out so that a seeded fit is repeatable."""
+
+    rows: DataFrame
+    count: int
+    label_total: float
+
+    @classmethod
+    def arranged(cls, rows: DataFrame, count: int, label_total: float) -> Examples:
+        """Partitions and their order follow from `example_id` and `count` alone, not from the cluster."""
+        if not count:
+            raise ValueError("There are no rows to fit or tune a model on")
+        partitions = max(min(math.ceil(count / SMALL_PARTITION_ROWS), SMALL_PARTITIONS), count // FULL_PARTITION_ROWS)
+        ordered = rows.repartition(partitions, "example_id").sortWithinPartitions("example_id")
+        return cls(materialize(ordered), count, label_total)
+
+    @classmethod
+    def of(cls, prepared: DataFrame, label: str = LABEL) -> Examples:
+        """Prepared loans as they are."""
+        rows = _labelled(prepared, KEY, label)
+        return cls.arranged(rows, *rows.selectExpr("count(*)", "sum(label)").first())
+
+    @classmethod
+    def oversampled(cls, prepared: DataFrame, settings: Oversampling = TRAINING_OVERSAMPLING) -> Examples:
+        """Prepared loans together with synthetic defaults."""
+        space = LoanSpace.of_vectors(prepared)
+        synthetic = _labelled(smote(space, settings), "'synthetic', synthetic_no", "1")
+        defaults = space.defaulted + space.shortfall(settings.ratio)
+        return cls.arranged(_labelled(prepared, KEY, LABEL).unionByName(synthetic), space.repaid + defaults, defaults)
+
+    @property
+    def class_sizes(self) -> tuple[int, int]:
+        """The numbers of repaid and of defaulted loans."""
+        defaulted = round(self.label_total)
+        if defaulted in (0, self.count):
+            raise ValueError("A default model needs both repaid and defaulted loans")
+        return self.count - defaulted, defaulted
+
+    def weighted(self, balanced: bool) -> DataFrame:
+        """The rows with a `weight`; if `balanced`, both classes weigh the same in total."""
+        if not balanced:
+            return derive(self.rows, weight="1D")
+        repaid, defaulted = self.class_sizes
+        return derive(self.rows, weight=f"IF(label = 1, {double(repaid / defaulted)}, 1D)")
+
+
+def _labelled(rows: DataFrame, identity: str, label: str) -> DataFrame:
+    return rows.selectExpr(f"xxhash64({identity}) AS example_id", "vector", f"double({label}) AS label")
+
+
 def split_settled(loans: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each settled loan once, with its `split`, materialized for the many passes that follow."""
     require_columns(loans, [KEY, LABEL], "loan table")
@@ -125,19 +134,16 @@ def split_settled(loans: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 @dataclass(frozen=True)
 class Experiment:
-    """The loans of `split_settled`, and the preparation fitted on the train split."""
+    """A preparation fitted on the train split, and the loans of all splits as prepared by it."""
 
-    loans: DataFrame
     preparation: Preparation
+    prepared: DataFrame
 
     @classmethod
-    def of(cls, loans: DataFrame, seed: int = DEFAULT_SEED) -> Experiment:
-        splits = split_settled(loans, seed)
-        return cls(splits, Preparation().fit(splits.where("split = 'train'")))
-
-    def examples(self, split: str) -> Examples:
-        """The real loans of one split."""
-        return self.preparation.examples(self.loans.where(f"split = {text(split)}"))
+    def of(cls, splits: DataFrame, label: str = LABEL) -> Experiment:
+        """`splits` holds materialized loans with a `split`, as `split_settled` returns them."""
+        preparation = Preparation().fit(splits.where("split = 'train'"))
+        return cls(preparation, materialize(preparation.transform(splits, [KEY, "split", label])))
 
-    def oversampled_train(self) -> Examples:
-        return self.preparation.oversampled_examples(self.loans.where("split = 'train'"))
+    def split(self, name: str) -> DataFrame:
+        return self.prepared.where(f"split = {text(name)}")

@@ -6,14 +6,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.columns import derive_once
+from riskloom.columns import derive, derive_once
 from riskloom.functions.literals import quoted
 from riskloom.functions.numeric import clip
-from riskloom.models.learners import Predictor
-from riskloom.models.preparation import Preparation
+from riskloom.models.learners import Learner
+from riskloom.models.predictors import Predictor, load_predictor
+from riskloom.models.preparation import Examples, Preparation
 from riskloom.models.scorer import OUTPUT_RANGES, TARGET_RANGES, TARGETS, weighted_mean
 from riskloom.runtime import concurrently
 from riskloom.sources.files import read_json, write_json
@@ -31,6 +31,12 @@ class Member:
     weight: float = 1.0
 
 
+def fit_members(examples: Examples, target: str, learners: Mapping[str, Learner]) -> list[Member]:
+    """Fit the named learners side by side, as equally weighted models of `target`."""
+    predictors = concurrently(examples.rows.sparkSession, *(partial(learner.fit, examples) for learner in learners.values()))
+    return [Member(name, target, predictor) for name, predictor in zip(learners, predictors, strict=True)]
+
+
 @dataclass(frozen=True)
 class ModelSet:
     """Models that share one preparation, so that a loan's features are computed once for all of them."""
@@ -39,16 +45,20 @@ class ModelSet:
     members: Sequence[Member]
 
     def predict(self, loans: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
-        """`loans` with one column per model of the `targets`, named after the model."""
-        members = [member for member in self.members if member.predicts in targets]
-        if not members:
+        """Raw `loans` with one column per model of the `targets`, named after the model."""
+        names = [quoted(member.name) for member in self.members if member.predicts in targets]
+        if not names:
             return loans
         prepared = self.preparation.transform(loans.selectExpr("*", "struct(*) AS _loan"), ["_loan"])
-        rows = self.preparation.vectorize(prepared, "_loan")
+        return self.predict_prepared(prepared, targets).selectExpr("_loan.*", *names)
+
+    def predict_prepared(self, prepared: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
+        """The same for loans that have their `vector` already, which the predictions replace."""
+        members = [member for member in self.members if member.predicts in targets]
         for member in members:
-            rows = member.predictor.predict(rows, member.name)
-        outputs = [f"{clip(quoted(m.name), *OUTPUT_RANGES[m.predicts])} AS {quoted(m.name)}" for m in members]
-        return rows.selectExpr("_loan.*", *outputs)
+            prepared = member.predictor.predict(prepared, member.name)
+        clipped = {member.name: clip(quoted(member.name), *OUTPUT_RANGES[member.predicts]) for member in members}
+        return derive(prepared, **clipped).drop("vector")
 
     def with_weights(self, weights: Mapping[str, float]) -> ModelSet:
         """The same models, those named in `weights` with a new weight."""
@@ -56,18 +66,15 @@ class ModelSet:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save everything that scoring needs. The manifest comes last and marks the set as complete."""
-        saves = [partial(m.predictor.pipeline.write().overwrite().save, f"{folder}/{m.name}") for m in self.members]
+        saves = [partial(member.predictor.save, spark, f"{folder}/{member.name}") for member in self.members]
         concurrently(spark, partial(self.preparation.save, spark, f"{folder}/preparation"), *saves)
-        models = [
-            {"name": m.name, "predicts": m.predicts, "weight": m.weight, "output": m.predictor.output}
-            for m in self.members
-        ]
+        models = [{"name": m.name, "predicts": m.predicts, "weight": m.weight} for m in self.members]
         write_json(spark, {"features": self.preparation.features, "models": models}, f"{folder}/{MANIFEST}")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ModelSet:
-        def member(name: str, predicts: str, weight: float, output: str) -> Member:
-            return Member(name, predicts, Predictor(PipelineModel.load(f"{folder}/{name}"), output), weight)
+        def member(name: str, predicts: str, weight: float) -> Member:
+            return Member(name, predicts, load_predictor(spark, f"{folder}/{name}"), weight)
 
         loads = [partial(member, **entry) for entry in read_json(spark, f"{folder}/{MANIFEST}")["models"]]
         return cls(Preparation.load(spark, f"{folder}/preparation"), concurrently(spark, *loads))

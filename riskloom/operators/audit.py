@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from riskloom.columns import LABEL, SPLITS, named
-from riskloom.functions.literals import quoted
 
 NATURAL_IMBALANCE = 2.0
 CHECK_SCHEMA = "check_name string, passed boolean, required boolean"
@@ -41,13 +40,13 @@ class Check(NamedTuple):
     required: bool = True
 
 
-def count_splits(rows: DataFrame, features: Sequence[str] = ()) -> dict[str, SplitCounts]:
-    """The counts of every split; a row is incomplete if one of the numeric `features` is null or NaN."""
-    cells = f"CAST(array({', '.join(map(quoted, features))}) AS array<double>)"
+def count_splits(rows: DataFrame) -> dict[str, SplitCounts]:
+    """The counts of every split. A row is incomplete if it has a `vector` with a null or NaN in it."""
+    gaps = "array_contains(vector, double('nan')) IS NOT FALSE" if "vector" in rows.columns else "false"
     counts = {
         "repaid": f"count_if({LABEL} = 0)",
         "defaulted": f"count_if({LABEL} = 1)",
-        "incomplete": f"count_if(array_contains({cells}, double('nan')) IS NOT FALSE)",
+        "incomplete": f"count_if({gaps})",
     }
     found = {split: SplitCounts(*values) for split, *values in rows.groupBy("split").agg(*named(counts)).collect()}
     return {split: found.get(split, SplitCounts()) for split in SPLITS}

@@ -2,35 +2,33 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from riskloom.columns import derive, named
 from riskloom.functions.literals import double, doubles, quoted, text
 from riskloom.functions.numeric import bucket, clip, sigmoid
-from riskloom.operators.curves import CLASS_TOTALS, score_counts
+from riskloom.operators.curves import score_counts
+from riskloom.operators.logistic import MAX_STEPS, NewtonSearch
 from riskloom.operators.metrics import surprise
 from riskloom.operators.rows import union_all
 from riskloom.runtime import collect_small, concurrently, materialize
 
 MAX_MODELS = 1_000
-NEWTON_STEPS = 100
-NEWTON_TOLERANCE = 1e-6
 
+# The log loss of a sigmoid calibration over score counts, then its gradient, then its Hessian.
 _MARGIN = "(slope * probability + intercept)"
-_RESIDUAL = "((positives + negatives) * calibrated - positives)"
-_CURVATURE = "((positives + negatives) * calibrated * (1 - calibrated))"
-NEWTON_SUMS = {
-    "loss": f"sum((positives + negatives) * (log1p(exp(-abs({_MARGIN}))) + greatest({_MARGIN}, 0)) - positives * {_MARGIN})",
-    "gradient": f"array(sum({_RESIDUAL} * probability), sum({_RESIDUAL}))",
-    "hessian": f"array(sum({_CURVATURE} * probability * probability), sum({_CURVATURE} * probability), sum({_CURVATURE}))",
-}
+_LOANS = "(positives + negatives)"
+_INPUTS = ("probability", "1")
+LOG_LOSS_SUMS = (
+    f"sum({_LOANS} * (log1p(exp(-abs({_MARGIN}))) + greatest({_MARGIN}, 0)) - positives * {_MARGIN})",
+    *(f"sum(({_LOANS} * calibrated - positives) * {x})" for x in _INPUTS),
+    *(f"sum({_LOANS} * calibrated * (1 - calibrated) * {x} * {y})" for x in _INPUTS for y in _INPUTS),
+)
 
 
 def _bin(probability: str, bins: int) -> str:
@@ -43,27 +41,6 @@ def calibration_curve(scores: DataFrame, by: Sequence[str], bins: int = 10) -> D
     return derive(scores, bin=_bin("probability", bins)).groupBy(*by, "bin").agg(*named(summary))
 
 
-class _NewtonSearch:
-    """One model's progress towards the least summed log loss plus half its squared slope."""
-
-    def __init__(self, positives: int, negatives: int):
-        self.trial = self.accepted = np.array([0.0, math.log(positives / negatives)])
-        self.loss, self.converged = math.inf, False
-
-    def advance(self, sums: Row) -> None:
-        """Take a Newton step from the trial point, or go back halfway if that point was worse."""
-        slope = self.trial[0]
-        loss = sums.loss + slope**2 / 2
-        if loss > self.loss * (1 + 1e-12):
-            self.trial = (self.trial + self.accepted) / 2
-            return
-        slope_slope, mixed, intercept_intercept = sums.hessian
-        hessian = [[slope_slope + 1, mixed], [mixed, intercept_intercept]]
-        step = np.linalg.solve(hessian, np.add(sums.gradient, [slope, 0]))
-        self.accepted, self.loss, self.trial = self.trial, loss, self.trial - step
-        self.converged = np.abs(step).max() < NEWTON_TOLERANCE
-
-
 @dataclass(frozen=True)
 class SigmoidCalibration:
     """Per `model`, the slope and intercept of a logistic curve over the probability itself."""
@@ -74,14 +51,16 @@ class SigmoidCalibration:
     def fit(cls, scores: DataFrame) -> SigmoidCalibration:
         """Fit all models that have both classes together; each Newton step is one aggregation."""
         counts = materialize(score_counts(scores, ["model"]))
-        totals = counts.groupBy("model").agg(*named(CLASS_TOTALS)).where("positives > 0 AND negatives > 0")
-        searches = {model: _NewtonSearch(*sizes) for model, *sizes in collect_small(totals, "models", MAX_MODELS)}
-        for _ in range(NEWTON_STEPS):
+        rates = counts.groupBy("model").agg(*named({"rate": f"sum(positives) / sum({_LOANS})"}))
+        mixed = collect_small(rates.where("rate > 0 AND rate < 1"), "models", MAX_MODELS)
+        searches = {model: NewtonSearch(1, rate) for model, rate in mixed}
+        totals = named({"sums": f"array({', '.join(LOG_LOSS_SUMS)})"})
+        for _ in range(MAX_STEPS):
             trials = {model: tuple(search.trial) for model, search in searches.items() if not search.converged}
             if not trials:
                 break
-            for sums in cls(trials).transform(counts).groupBy("model").agg(*named(NEWTON_SUMS)).collect():
-                searches[sums.model].advance(sums)
+            for model, sums in cls(trials).transform(counts).groupBy("model").agg(*totals).collect():
+                searches[model].advance(sums)
         return cls({model: tuple(search.trial.tolist()) for model, search in searches.items()})
 
     def transform(self, scores: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.columns import KEY, derive, named, text_columns
+from riskloom.columns import derive, named
 from riskloom.functions.literals import quoted, text
 from riskloom.operators.ordering import with_row_numbers
 from riskloom.operators.rows import long_form
@@ -18,6 +18,7 @@ from riskloom.sources.tables import read_table, write_table
 
 BROADCAST_BYTES = 16 * 2**20
 ENTRY_OVERHEAD_BYTES = 48
+FEW_CATEGORIES = 64
 CODE_SCHEMA = "feature string, category string, code bigint, fit_count bigint"
 
 ENTRY_BYTES = f"(octet_length(category) + {ENTRY_OVERHEAD_BYTES})"
@@ -37,11 +38,12 @@ def commonest_values(table: DataFrame, columns: Sequence[str]) -> dict[str, str]
 
 @dataclass(frozen=True)
 class ColumnVocabulary:
-    """What is known about one column's codes without reading them."""
+    """What is known about one column's codes without reading them. `few` lists its categories if they are few."""
 
     commonest: str
     value_count: int
     size_bytes: int
+    few: Sequence[str]
 
 
 @dataclass(frozen=True)
@@ -56,22 +58,29 @@ class Vocabulary:
 
     @classmethod
     def fit(cls, table: DataFrame, columns: Sequence[str]) -> Vocabulary:
-        ranked = with_row_numbers(category_counts(table, columns), ["feature"], ["category"])
-        codes = materialize(ranked.selectExpr("feature", "category", "row_no - 1 AS code", "fit_count"))
-        facts = {"commonest": COMMONEST, "value_count": "sum(fit_count)", "size_bytes": f"sum({ENTRY_BYTES})"}
-        rows = codes.groupBy("feature").agg(*named(facts)).collect()
+        ranked = materialize(with_row_numbers(category_counts(table, columns), ["feature"], ["category"]))
+        facts = {
+            "commonest": COMMONEST,
+            "value_count": "sum(fit_count)",
+            "size_bytes": f"sum({ENTRY_BYTES})",
+            "few": f"sort_array(collect_list(IF(group_size <= {FEW_CATEGORIES}, category, NULL)))",
+        }
+        rows = ranked.groupBy("feature").agg(*named(facts)).collect()
+        codes = ranked.selectExpr("feature", "category", "row_no - 1 AS code", "fit_count")
         return cls(codes, {feature: ColumnVocabulary(*values) for feature, *values in sorted(rows)})
 
     def encode(self, table: DataFrame, columns: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
         """Replace text `columns` by their codes. Unseen values get code 0 and nulls stay null."""
-        joined, codes = table, {}
+        # Packed into one struct, a wide row passes through each join as a single block of bytes.
+        others = ", ".join(quoted(name) for name in table.columns if name not in columns)
+        joined, codes = table.selectExpr(f"struct({others}) AS _row", *map(quoted, columns)), {}
         for index, name in enumerate(columns):
             joined, found = self._look_up(joined, name, f"_code_{index}", broadcast_bytes)
             codes[name] = f"IF({quoted(name)} IS NULL, NULL, coalesce({found}, 0L)) AS {quoted(name)}"
-        return joined.selectExpr(*(codes.get(name, quoted(name)) for name in table.columns))
+        return joined.selectExpr(*(codes.get(name, f"_row.{quoted(name)}") for name in table.columns))
 
     def _look_up(self, table: DataFrame, name: str, alias: str, broadcast_bytes: int) -> tuple[DataFrame, str]:
-        """Join one column's codes; returns the joined table and SQL for the code.
+        """Returns `table`, joined to one column's codes unless they are few, and SQL for the code.
 
         A small vocabulary is broadcast. Of a large one only the frequent values are: an entry
         qualifies if its share of the rows exceeds its share of the byte budget, so together they fit
@@ -80,18 +89,19 @@ class Vocabulary:
         if name not in self.columns:
             return table, "NULL"
         column, facts = quoted(name), self.columns[name]
+        if facts.few:
+            return table, f"greatest(array_position(array({', '.join(map(text, facts.few))}), {column}) - 1, 0)"
+
         entries = self.codes.where(f"feature = {text(name)}")
         fits = facts.size_bytes <= broadcast_bytes
         frequent = "true" if fits else f"fit_count / {facts.value_count} > {ENTRY_BYTES} / {broadcast_bytes}"
-
         head = entries.where(frequent).selectExpr(f"category AS {alias}_category", f"code AS {alias}")
         table = table.join(F.broadcast(head), F.expr(f"{column} = {alias}_category"), "left")
         if fits:
             return table, alias
 
-        tail = entries.selectExpr(f"category AS {alias}_rare_category", f"code AS {alias}_rare")
-        row_identity = KEY if KEY in table.columns else ", ".join(map(quoted, text_columns(table)))
-        route = f"IF({alias} IS NULL AND {column} IS NOT NULL, {column}, string(xxhash64({row_identity})))"
+        tail = entries.selectExpr(f"category AS {alias}_rare_category", f"code AS {alias}_rare").hint("merge")
+        route = f"IF({alias} IS NULL AND {column} IS NOT NULL, {column}, string(xxhash64(_row)))"
         return table.join(tail, F.expr(f"{route} = {alias}_rare_category"), "left"), f"{alias}, {alias}_rare"
 
     def coverage(self, table: DataFrame, columns: Sequence[str]) -> DataFrame:

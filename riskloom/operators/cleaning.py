@@ -9,12 +9,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.columns import KEY, LABEL, derive, named, numeric_columns, text_columns
+from riskloom.columns import KEY, LABEL, aliased, derive, named, numeric_columns, text_columns
 from riskloom.functions.literals import double, quoted, text
 from riskloom.functions.numeric import clip, finite, nan_to_null
 from riskloom.operators.categories import Vocabulary, commonest_values
 from riskloom.operators.quantiles import summarize_columns
-from riskloom.operators.schema import MAX_MISSING_SHARE, conform
+from riskloom.operators.schema import MAX_MISSING_SHARE
 from riskloom.runtime import concurrently
 from riskloom.sources.files import read_json, write_json
 
@@ -128,7 +128,7 @@ def _fit_numbers(table: DataFrame, columns: Sequence[str], settings: CleaningSet
     statistics = {"present": "count", "rows": "rows", "mean": "mean", "population_std": "population_std", "median": 0.5}
     summary = summarize_columns(table, columns, statistics | (_outlier_statistics(method) if method else {}))
     rules = {}
-    for found in summary.collect():
+    for found in sorted(summary.collect()):
         if found.present and found.rows - found.present <= settings.max_missing_share * found.rows:
             capped = method and found.feature not in settings.uncapped
             bounds = _bounds(found, method, settings.outlier_threshold) if capped else UNBOUNDED
@@ -153,6 +153,11 @@ class CleaningState:
     numbers: Mapping[str, NumberRule]
     vocabulary: Vocabulary
 
+    @property
+    def vector_order(self) -> list[str]:
+        """The features as `Cleaner.vectorize` lines them up: numbers, then codes."""
+        return [*self.numbers, *self.vocabulary.columns]
+
 
 @dataclass(frozen=True)
 class Cleaner:
@@ -185,17 +190,27 @@ class Cleaner:
 
     def transform(self, table: DataFrame, keep: Sequence[str] = (KEY,)) -> DataFrame:
         """The columns `keep`, unchanged, and the cleaned features. An absent feature starts as null."""
-        numbers, texts = self.state.numbers, self.state.vocabulary.columns
-        conformed = conform(table, {name: "double" if name in numbers else "string" for name in self.state.features}, keep)
-
-        def cleaned(name: str) -> str:
-            x = quoted(name)
-            sql = numbers[name].applied_to(x) if name in numbers else f"coalesce({x}, {text(texts[name].commonest)})"
-            return f"{sql} AS {x}"
-
-        filled = conformed.selectExpr(*map(quoted, keep), *map(cleaned, self.state.features))
+        numbers, texts = self._filled(table)
+        filled = table.selectExpr(*map(quoted, keep), *aliased({name: (numbers | texts)[name] for name in self.state.features}))
         return self.state.vocabulary.encode(filled, list(texts))
 
+    def vectorize(self, table: DataFrame, keep: Sequence[str] = (KEY,)) -> DataFrame:
+        """As `transform`, with the features in the one array `vector`."""
+        numbers, texts = self._filled(table)
+        filled = table.selectExpr(*map(quoted, keep), f"array({', '.join(numbers.values())}) AS vector", *aliased(texts))
+        vector = f"CAST(concat(vector, array({', '.join(map(quoted, texts))})) AS array<double>) AS vector"
+        return self.state.vocabulary.encode(filled, list(texts)).selectExpr(*map(quoted, keep), vector)
+
+    def _filled(self, table: DataFrame) -> tuple[dict[str, str], dict[str, str]]:
+        """SQL for the finished numbers, and for the texts before they are coded."""
+        source = {name: quoted(name) for name in table.columns} | dict.fromkeys(self.absent_columns(table), "NULL")
+        numbers = {name: rule.applied_to(source[name]) for name, rule in self.state.numbers.items()}
+        texts = {
+            name: f"coalesce(string({source[name]}), {text(column.commonest)})"
+            for name, column in self.state.vocabulary.columns.items()
+        }
+        return numbers, texts
+
     def absent_columns(self, table: DataFrame) -> list[str]:
         """The features that `table` lacks."""
         return [name for name in self.state.features if name not in table.columns]

@@ -63,7 +63,10 @@ def _vector(features: Sequence[str], categories: Sequence[str] = ()) -> str:
 
 @dataclass(frozen=True)
 class LoanSpace:
-    """Complete, settled loans as points, with the distance between them and the size of each class."""
+    """Complete, settled loans as points, with the distance between them and the size of each class.
+
+    `features` name the vector's elements; without names, synthetic loans come as a `vector` too.
+    """
 
     points: DataFrame
     features: Sequence[str]
@@ -95,6 +98,13 @@ class LoanSpace:
         typical = statistics.median((spread or 0.0) / scale for spread, scale in zip(among_defaults, scales, strict=True))
         return cls(points, features, categories, Metric(scales, typical**2), repaid, defaulted)
 
+    @classmethod
+    def of_vectors(cls, prepared: DataFrame) -> LoanSpace:
+        """Materialized loans whose `vector` is on a common scale already."""
+        counts = (f"count_if({LABEL} = 0)", f"count_if({LABEL} = 1)", "coalesce(max(size(vector)), 1)")
+        repaid, defaulted, width = prepared.selectExpr(*counts).first()
+        return cls(prepared, (), (), Metric((1.0,) * width), repaid, defaulted)
+
     @property
     def defaults(self) -> DataFrame:
         return self.points.where(f"{LABEL} = 1")
@@ -155,7 +165,7 @@ def _synthesize(
     values = [
         f"vector[{index}] + gap * (target[{index}] - vector[{index}]) AS {quoted(name)}"
         for index, name in enumerate(space.features)
-    ]
+    ] or ["zip_with(vector, target, (start, stop) -> start + gap * (stop - start)) AS vector"]
     located = _join_neighbor(paired, space, "vector AS target")
     return located.selectExpr(*draws.columns, "neighbor_id", "gap", *values, *map(quoted, space.categories))
 

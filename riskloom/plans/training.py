@@ -12,7 +12,7 @@ from riskloom.jobs import default_models, lending, loss_models, portfolio
 from riskloom.models.boosting import BoostedClassifier
 from riskloom.models.importance import importances, top_features
 from riskloom.models.learners import ForestClassifier, Learner, Logistic
-from riskloom.models.preparation import Experiment
+from riskloom.models.preparation import Examples, Experiment, split_settled
 from riskloom.plans.folder import DataFolder
 from riskloom.runtime import concurrently, small_table
 
@@ -73,8 +73,8 @@ def train_ead_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty features that matter most to a logistic, a forest and a boosted default model."""
-    experiment = Experiment.of(DataFolder(spark, data_dir).table("loans"))
-    examples, features = experiment.examples("train"), experiment.preparation.features
+    experiment = Experiment.of(split_settled(DataFolder(spark, data_dir).table("loans")))
+    examples, features = Examples.of(experiment.split("train")), experiment.preparation.features
 
     def explain(learner: Learner) -> dict:
         return importances(spark, learner.fit(examples), features)
@@ -85,10 +85,9 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and validation AUC of the boosted default model after each round, until it stops."""
-    experiment = Experiment.of(DataFolder(spark, data_dir).table("loans"))
-    train, validation, loan_count = concurrently(
-        spark, partial(experiment.examples, "train"), partial(experiment.examples, "validation"), experiment.loans.count
-    )
+    experiment = Experiment.of(split_settled(DataFolder(spark, data_dir).table("loans")))
+    train, validation = (Examples.of(experiment.split(name)) for name in ("train", "validation"))
+    loan_count = experiment.prepared.count()
     history = BoostedClassifier().history(train, validation)
     aucs = enumerate(zip(history.train_auc, history.validation_auc, strict=True), 1)
     rows = [(number, *pair, number == history.best_round, loan_count) for number, pair in aucs]
