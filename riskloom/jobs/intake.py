@@ -1,11 +1,14 @@
-"""Getting loans in and out: extracts, exports and compact copies."""
+"""Getting loans in and out: extracts, exports, compact copies and a first look at a table."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.columns import KEY, LABEL, measure_columns
+from riskloom.operators import collinearity, profiling
 from riskloom.operators.schema import conform, narrow_types
 from riskloom.runtime import concurrently, materialize, small_table
 from riskloom.sources.extracts import parse_extracts, read_lines
@@ -37,3 +40,26 @@ def compact_table(spark: SparkSession, table: str, destination: str) -> DataFram
     types = dict(rows.dtypes) | {choice.column_name: choice.narrow_type for choice in choices}
     write_table(conform(rows, types), destination)
     return small_table(spark, choices, "column_name string, min_value double, max_value double, narrow_type string")
+
+
+def profile_table(spark: SparkSession, table: str, output: str) -> DataFrame:
+    """Write the quality, distribution and collinearity reports of a loan table as CSV, and return the first."""
+    rows = read_table(spark, table)
+    measures = measure_columns(rows)
+    reports = {
+        "validation": partial(profiling.validate, rows),
+        "missing": partial(profiling.missing_report, rows),
+        "statistics": partial(profiling.feature_statistics, rows.drop(KEY)),
+        "histograms": partial(profiling.histograms, rows, measures),
+        "outliers": partial(profiling.outlier_report, rows, measures),
+        "correlations": partial(collinearity.correlation_matrix, rows, measures),
+        "variance_inflation": partial(collinearity.variance_inflation, rows, measures),
+    }
+    if LABEL in rows.columns:
+        reports["class_balance"] = partial(profiling.class_balance, rows)
+        reports["target_correlations"] = partial(collinearity.target_correlations, rows, measures)
+
+    def write(name: str) -> DataFrame:
+        return store_table(reports[name](), f"{output}/{name}.csv")
+
+    return concurrently(spark, *(partial(write, name) for name in reports))[0]

@@ -58,7 +58,7 @@ def oversample(
 ) -> DataFrame:
     """Write the complete loans together with synthetic defaults, and return the synthetic ones."""
     oversampler = _choose(OVERSAMPLERS, method)
-    real = complete_loans(read_table(spark, loans), features).select(KEY, LABEL, *features, *categories)
+    real = complete_loans(read_table(spark, loans), features)
     synthetic = materialize(oversampler(LoanSpace.of(real, features, categories), Oversampling(ratio, neighbors)))
     write_table(with_synthetic(real, synthetic), destination)
     return synthetic
