@@ -31,3 +31,8 @@ def text(value: str | None) -> str:
     if value is None:
         return "CAST(NULL AS STRING)"
     return f"'{value}'" if _PLAIN_TEXT.fullmatch(value) else f"CAST(X'{value.encode().hex()}' AS STRING)"
+
+
+def texts(values: Iterable[str]) -> str:
+    """An array literal of strings, typed even when it is empty."""
+    return f"CAST(array({', '.join(map(text, values))}) AS array<string>)"

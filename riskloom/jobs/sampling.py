@@ -56,9 +56,9 @@ def oversample(
     ratio: float = 0.6,
     neighbors: int = 5,
 ) -> DataFrame:
-    """Write the complete loans together with synthetic defaults, and return the synthetic ones."""
+    """Write the chosen columns of the complete loans together with synthetic defaults, and return those."""
     oversampler = _choose(OVERSAMPLERS, method)
-    real = complete_loans(read_table(spark, loans), features)
+    real = complete_loans(read_table(spark, loans), features).select(KEY, LABEL, *features, *categories)
     synthetic = materialize(oversampler(LoanSpace.of(real, features, categories), Oversampling(ratio, neighbors)))
     write_table(with_synthetic(real, synthetic), destination)
     return synthetic

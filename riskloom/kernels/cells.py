@@ -11,7 +11,7 @@ import pyarrow as pa
 from riskloom.kernels.arrays import to_matrix
 from riskloom.kernels.space import CutTree, Metric
 
-BLOCK_POINTS = 384
+BLOCK_POINTS = 256
 BLOCK_QUERIES = 8_192
 RADIUS_MARGIN = 1 + 1e-9
 
@@ -100,7 +100,7 @@ class CellSearch:
         reach = self.metric.to_box(queries[visitors], points[block]) / np.maximum(limits[visitors], 1e-300)
         visitors, reach = visitors[reach <= self.reach], reach[reach <= self.reach]
         squared, error = self.metric.estimate(queries[visitors], points[block])
-        row, column = np.nonzero(squared <= (limits[visitors] + error)[:, None])
+        row, column = np.divmod(np.flatnonzero(squared <= (limits[visitors] + error)[:, None]), len(block))
         if len(row) > 4 * self.k * len(visitors):
             close = squared[row, column] <= (_kth_smallest(squared, self.k) + 2 * error)[row]
             row, column = row[close], column[close]

@@ -33,9 +33,8 @@ class Metric:
         width = len(self.scales)
         left, right = ((block[:, :width] - points[0, :width]) / self.scales for block in (queries, points))
         left_norms, right_norms = np.square(left).sum(axis=1), np.square(right).sum(axis=1)
-        squared = left @ (-2 * right.T)
-        squared += left_norms[:, None]
-        squared += right_norms
+        left = np.column_stack([left, left_norms, np.ones(len(left))])
+        squared = left @ np.vstack([-2 * right.T, np.ones(len(right)), right_norms])
         for column in range(width, points.shape[1]):
             squared += self.mismatch * (queries[:, column, None] != points[:, column])
         return squared, ROUNDING * (left_norms + right_norms.max() + self.mismatch)

@@ -18,7 +18,7 @@ from itertools import chain, pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import as_numbers, derive, derive_once
-from riskloom.functions.literals import double, doubles, text
+from riskloom.functions.literals import double, doubles, text, texts
 from riskloom.functions.numeric import bucket, clip, finite, sigmoid
 from riskloom.models.scorer import TARGET_RANGES, TARGETS, weighted_mean
 from riskloom.runtime import collect_small, concurrently
@@ -79,7 +79,7 @@ def _segments(feature: str, terms: Sequence[Term]) -> tuple[str, list[Callable[[
     if feature in TEXT_INPUTS:
         categories = sorted({term.category for term in terms if term.category is not None})
         covers = [lambda term: False, *(partial(Term.covers_category, category=name) for name in categories)]
-        number = f"int(array_position(CAST(array({', '.join(map(text, categories))}) AS array<string>), {x}))"
+        number = f"int(array_position({texts(categories)}, {x}))"
     else:
         bounds = {bound for term in terms for bound in (term.lower, term.upper) if math.isfinite(bound)}
         edges = [-math.inf, *sorted(bounds), math.inf]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.columns import derive, named
-from riskloom.functions.literals import quoted, text
+from riskloom.functions.literals import quoted, text, texts
 from riskloom.operators.ordering import with_row_numbers
 from riskloom.operators.rows import long_form
 from riskloom.runtime import materialize
@@ -90,7 +90,7 @@ class Vocabulary:
             return table, "NULL"
         column, facts = quoted(name), self.columns[name]
         if facts.few:
-            return table, f"greatest(array_position(array({', '.join(map(text, facts.few))}), {column}) - 1, 0)"
+            return table, f"greatest(array_position({texts(facts.few)}, {column}) - 1, 0)"
 
         entries = self.codes.where(f"feature = {text(name)}")
         fits = facts.size_bytes <= broadcast_bytes

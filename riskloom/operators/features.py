@@ -75,7 +75,7 @@ class FeatureEngineer:
         """An engineer with the exact quantile edges of `loans`; a column without values gets no edges."""
         columns = [name for name in numeric_columns(loans) if name in QUANTILE_COLUMNS]
         fractions = {f"edge_{index}": index / self.bins for index in range(self.bins + 1)}
-        found = summarize_columns(loans, columns, fractions).dropna().collect()
+        found = summarize_columns(loans, columns, fractions).collect()
         return replace(self, edges={name: [] for name in columns} | {name: edges for name, *edges in found})
 
     def _catalog(self) -> dict[str, Feature]:

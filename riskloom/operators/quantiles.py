@@ -1,24 +1,26 @@
 """Exact quantiles of groups of any size, without shuffling or sorting their values.
 
-Spark's `percentile` gathers all distinct values of a group in one task. Here a group starts as one
-cell: a value range with its row count. Each scan splits the cells that hold a wanted rank into
-equal-width parts, counted before the shuffle, and keeps only the parts that hold such a rank. A
-small cell is split into its distinct values, which ends the search. A trillion values take about
-five scans.
+Spark's `percentile` gathers all distinct values of a group in one task. Here a first scan counts a
+group's values in cells, narrow ranges on a logarithmic scale, and keeps only the cells that hold a
+wanted rank. Each further scan splits those into equal-width parts and again keeps the wanted ones.
+A small cell is split into its distinct values, which ends the search. Counting happens before the
+shuffle. Millions of values take two scans, and a trillion take four.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from riskloom.columns import derive, named
-from riskloom.functions.literals import quoted, text
+from riskloom.functions.literals import quoted
 from riskloom.functions.numeric import finite
-from riskloom.operators.rows import join_groups, long_form
+from riskloom.operators.rows import feature_name, join_groups, long_form
 from riskloom.runtime import broadcast_if_small, materialize
 
+CELLS_PER_DOUBLING = 64
 PARTS_PER_CELL = 2048
 SMALL_CELL_ROWS = 32_768
 
@@ -36,6 +38,8 @@ AGGREGATES = {
     "kurtosis": "kurtosis(value)",
 }
 
+CELL_EXTENT = {"size": "count(*)", "low": "min(value)", "high": "max(value)"}
+
 Statistic = str | float
 
 
@@ -54,23 +58,27 @@ def _interpolated(fraction: float) -> str:
     return f"{lower} + ({upper} - {lower}) * double({position} - floor({position}))"
 
 
-def _split_cells(
-    values: DataFrame, cells: DataFrame, by: Sequence[str], fractions: Sequence[float], small_cell_rows: int
-) -> DataFrame:
-    """Split `cells` and keep the parts that hold a wanted rank."""
-    # Halving first keeps the width finite when the bounds are near the ends of the double range.
-    share = "try_divide(value / 2 - low / 2, high / 2 - low / 2)"
-    part = f"IF(size <= {small_cell_rows}, value, coalesce(floor({share} * {PARTS_PER_CELL}), value))"
+def _keep_wanted(cells: DataFrame, fractions: Iterable[float]) -> DataFrame:
+    """The cells that hold the rank just below or just above one of the quantiles."""
+    return cells.where(" OR ".join(f"{_position(q)} > below - 1 AND {_position(q)} < below + size" for q in fractions))
+
+
+def _first_cells(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each cell's `size` and range, the number of values `below` it, and the `group_size`."""
+    magnitude = f"floor(log2(abs(value)) * {CELLS_PER_DOUBLING})"
+    labelled = derive(values.where("value IS NOT NULL"), part=f"2 * {magnitude} + int(value < 0)")
+    cells = labelled.groupBy(*by, "part").agg(*named(CELL_EXTENT)).drop("part")
+    group = f"PARTITION BY {', '.join(map(quoted, by))}"
+    return derive(cells, group_size=f"sum(size) OVER ({group})", below=f"sum(size) OVER ({group} ORDER BY low) - size")
+
+
+def _split_cells(values: DataFrame, cells: DataFrame, by: Sequence[str], small_cell_rows: int) -> DataFrame:
+    share = "try_divide(value - low, high - low)"
     inside = join_groups(values, cells, by).where("value BETWEEN low AND high")
-    parts = (
-        derive(inside, part=part)
-        .groupBy(*by, "group_size", "below", "part")
-        .agg(*named({"size": "count(*)", "low": "min(value)", "high": "max(value)"}))
-    )
+    labelled = derive(inside, part=f"IF(size <= {small_cell_rows}, value, floor({share} * {PARTS_PER_CELL}))")
+    parts = labelled.groupBy(*by, "group_size", "below", "part").agg(*named(CELL_EXTENT)).drop("part")
     cell = ", ".join([*map(quoted, by), "below"])
-    placed = derive(parts, below=f"below + sum(size) OVER (PARTITION BY {cell} ORDER BY part) - size")
-    wanted = " OR ".join(f"({_position(q)} > below - 1 AND {_position(q)} < below + size)" for q in fractions)
-    return placed.where(wanted).drop("part")
+    return derive(parts, below=f"below + sum(size) OVER (PARTITION BY {cell} ORDER BY low) - size")
 
 
 def summarize(
@@ -79,40 +87,38 @@ def summarize(
     """One row per group with `statistics` of the column `value`, which must be finite or null.
 
     A statistic is a name in `AGGREGATES`, or a fraction for the exact, linearly interpolated
-    quantile. `values` is scanned several times, so materialize it first if it is costly.
+    quantile. If only quantiles are asked for, a group without values has no row. `values` is
+    scanned several times, so materialize it first if it is costly.
     """
     fractions = {name: wanted for name, wanted in statistics.items() if not isinstance(wanted, str)}
     aggregates = {name: AGGREGATES[wanted] for name, wanted in statistics.items() if isinstance(wanted, str)}
     if not fractions:
         return values.groupBy(*by).agg(*named(aggregates))
 
-    extent = {"_size": "count(value)", "_low": "min(value)", "_high": "max(value)"}
-    groups = materialize(values.groupBy(*by).agg(*named(aggregates | extent)))
-    cells = groups.select(
-        *by, *named({"group_size": "_size", "below": "0L", "size": "_size", "low": "_low", "high": "_high"})
-    )
-    while True:
+    cells, largest = _keep_wanted(_first_cells(values, by), fractions.values()), math.inf
+    while largest > small_cell_rows:
+        cells = materialize(cells)
         open_cells = cells.where("low < high")
         open_count, largest = open_cells.selectExpr("count(*)", "coalesce(max(size), 0)").first()
-        open_cells = broadcast_if_small(open_cells, open_count)
-        parts = _split_cells(values, open_cells, by, list(fractions.values()), small_cell_rows)
-        cells = cells.where("low = high").unionByName(parts)
-        if largest <= small_cell_rows:
-            break
-        cells = materialize(cells)
+        if open_count:
+            parts = _split_cells(values, broadcast_if_small(open_cells, open_count), by, small_cell_rows)
+            cells = cells.where("low = high").unionByName(_keep_wanted(parts, fractions.values()))
 
     quantiles = cells.groupBy(*by, "group_size").agg(*named({name: _interpolated(q) for name, q in fractions.items()}))
-    return join_groups(groups, quantiles, by, "left").select(*by, *statistics)
+    if aggregates:
+        quantiles = join_groups(values.groupBy(*by).agg(*named(aggregates)), quantiles, by, "left")
+    return quantiles.select(*by, *statistics)
 
 
 def finite_values(table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The cells of number `columns` as (`feature`, `value`), with NaN and infinities as null."""
+    """The cells of number `columns` in `long_form`, with NaN and infinities as null."""
     return derive(long_form(table, columns, "double", by), value=finite("value"))
 
 
 def summarize_columns(table: DataFrame, columns: Sequence[str], statistics: Mapping[str, Statistic]) -> DataFrame:
     """One row per column, named in `feature`, with `statistics` of its finite values."""
-    return summarize(finite_values(table, columns), ["feature"], statistics)
+    summary = summarize(finite_values(table, columns), ["feature_no"], statistics)
+    return summary.selectExpr(f"{feature_name(columns)} AS feature", *map(quoted, statistics))
 
 
 def summarize_groups(table: DataFrame, by: Sequence[str], outputs: Mapping[str, tuple[Statistic, str]]) -> DataFrame:
@@ -120,9 +126,9 @@ def summarize_groups(table: DataFrame, by: Sequence[str], outputs: Mapping[str,
     aliases = {statistic: f"_statistic_{index}" for index, (statistic, _) in enumerate(outputs.values())}
     columns = list(dict.fromkeys(column for _, column in outputs.values()))
     statistics = {alias: statistic for statistic, alias in aliases.items()}
-    summary = summarize(finite_values(table, columns, by), [*by, "feature"], statistics)
+    summary = summarize(finite_values(table, columns, by), [*by, "feature_no"], statistics)
     picks = {
-        name: f"max(IF(feature = {text(column)}, {aliases[statistic]}, NULL))"
+        name: f"max(IF(feature_no = {columns.index(column)}, {aliases[statistic]}, NULL))"
         for name, (statistic, column) in outputs.items()
     }
     return summary.groupBy(*by).agg(*named(picks))

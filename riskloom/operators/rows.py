@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.columns import KEY, LABEL, derive
-from riskloom.functions.literals import quoted, text
+from riskloom.functions.literals import quoted, text, texts
 
 
 def one_per_key(rows: DataFrame, *keys: str) -> DataFrame:
@@ -58,16 +58,23 @@ def align(tables: Mapping[str, DataFrame], key: str = KEY) -> DataFrame:
 def join_groups(rows: DataFrame, groups: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
     """Join per-group results back to `rows`, matching null with null as `groupBy` does."""
     aliases = {name: f"_group_{index}" for index, name in enumerate(by)}
-    condition = " AND ".join(f"{quoted(name)} <=> {alias}" for name, alias in aliases.items())
-    return rows.join(groups.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
+    # Plain equality, where it is enough, lets Spark look integer keys up in an array.
+    matches = (f"{quoted(name)} {'<=>' if rows.schema[name].nullable else '='} {aliases[name]}" for name in by)
+    return rows.join(groups.withColumnsRenamed(aliases), F.expr(" AND ".join(matches)), how).drop(*aliases.values())
 
 
 def long_form(
     table: DataFrame, columns: Sequence[str], data_type: str, keep: Sequence[str] = (), value: str = "value"
 ) -> DataFrame:
-    """One row per cell of `columns`, as (`feature`, `value`), so that one aggregation covers them all."""
-    names = f"CAST(array({', '.join(map(text, columns))}) AS array<string>)"
+    """One row per cell of `columns`, so that one aggregation covers them all.
+
+    The cell's column is given by name in `feature`, and by position in `feature_no`.
+    """
     cells = f"CAST(array({', '.join(map(quoted, columns))}) AS array<{data_type}>)"
-    kept = list(map(quoted, keep))
-    exploded = table.selectExpr(*kept, f"posexplode({cells}) AS (_column, _cell)")
-    return exploded.selectExpr(*kept, f"{names}[_column] AS feature", f"_cell AS {quoted(value)}")
+    exploded = table.selectExpr(*map(quoted, keep), f"posexplode({cells}) AS (feature_no, {quoted(value)})")
+    return derive(exploded, feature=feature_name(columns))
+
+
+def feature_name(columns: Sequence[str]) -> str:
+    """SQL for the name of the column at `feature_no`."""
+    return f"{texts(columns)}[feature_no]"

@@ -60,7 +60,7 @@ def test_smote_draws_seeds_neighbors_and_gaps_uniformly(spark, small_data, book,
     written = as_pandas(read_table(spark, f"{tmp_path}/out.parquet"))
     real = written[~written.is_synthetic].set_index("row_id").sort_index()
     assert written.is_synthetic.sum() == book.shortfall
-    pd.testing.assert_frame_equal(real[book.loans.columns], book.loans, check_dtype=False, check_names=False)
+    pd.testing.assert_frame_equal(real[FEATURES], book.loans[FEATURES], check_names=False)
 
 
 def test_mixed_types_count_differing_categories_and_take_the_commonest(spark, small_data, book):
