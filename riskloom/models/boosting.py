@@ -22,7 +22,7 @@ from riskloom.columns import derive
 from riskloom.functions.draws import DEFAULT_SEED
 from riskloom.functions.literals import double
 from riskloom.functions.numeric import sigmoid
-from riskloom.models.predictors import PipelinePredictor, Predictor
+from riskloom.models.predictors import PipelinePredictor, Predictor, prediction_column
 from riskloom.models.preparation import Examples, with_mllib_vector
 from riskloom.operators.curves import approx_roc_auc
 from riskloom.runtime import RollingCheckpoint, concurrently
@@ -139,7 +139,8 @@ class BoostedRegressor(_Boosting):
     def fit(self, train: Examples, validation: Examples | None = None) -> Predictor:
         start = train.label_total / train.count
         trees = self._all_rounds(_Margins(train.weighted(balanced=False), start, self.rate), SQUARED_LOSS_STEP)
-        return PipelinePredictor.of(_sum_of(train.rows.sparkSession, trees, self.rate), output=f"{double(start)} + prediction")
+        model = _sum_of(train.rows.sparkSession, trees, self.rate)
+        return PipelinePredictor.of(model, output=f"{double(start)} + {prediction_column()}")
 
 
 @dataclass(frozen=True)
@@ -162,7 +163,7 @@ class BoostedClassifier(_Boosting):
             trees, history = self._until_stopped(train, validation, watch_train=False)
             trees = trees[: history.best_round]
         model = _sum_of(train.rows.sparkSession, trees, self.rate)
-        return PipelinePredictor.of(model, output=sigmoid(f"{double(start)} + prediction"))
+        return PipelinePredictor.of(model, output=sigmoid(f"{double(start)} + {prediction_column()}"))
 
     def history(self, train: Examples, validation: Examples) -> History:
         """Fit as `fit` does, measuring the training rows too."""

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame
 
 from riskloom.columns import derive
 from riskloom.functions.draws import DEFAULT_SEED
-from riskloom.models.predictors import LinearPredictor, PipelinePredictor, Predictor
+from riskloom.models.predictors import LinearPredictor, PipelinePredictor, Predictor, prediction_column
 from riskloom.models.preparation import Examples, with_mllib_vector
+from riskloom.models.scorer import weighted_mean
 from riskloom.operators.curves import approx_roc_auc
 from riskloom.operators.logistic import fit_logistic
 from riskloom.operators.ordering import with_random_row_numbers
+from riskloom.runtime import concurrently
+
+GROVE_TREES = 25
 
 
 class Learner(Protocol):
@@ -41,10 +49,18 @@ class _Forest:
     min_leaf_rows: int = 5
     seed: int = DEFAULT_SEED
 
-    def _settings(self) -> dict[str, int | bool]:
-        # Without the node cache, every pass would ship the growing forest to every task.
-        shape = {"numTrees": self.trees, "maxDepth": self.depth, "minInstancesPerNode": self.min_leaf_rows}
-        return {**shape, "seed": self.seed, "cacheNodeIds": True}
+    def _grow(self, estimator: Callable[..., Estimator], rows: DataFrame) -> Predictor:
+        """Grow the forest as groves side by side, each on all rows, and average them.
+
+        MLlib sends all trees of a fit along with every task, which for hundreds of deep trees takes
+        as long as the learning itself.
+        """
+        sizes = [min(GROVE_TREES, self.trees - grown) for grown in range(0, self.trees, GROVE_TREES)]
+        shape = {"maxDepth": self.depth, "minInstancesPerNode": self.min_leaf_rows, "cacheNodeIds": True}
+        groves = [estimator(numTrees=size, seed=hash((self.seed, index)), **shape) for index, size in enumerate(sizes)]
+        models = concurrently(rows.sparkSession, *(partial(grove.fit, with_mllib_vector(rows)) for grove in groves))
+        mean = weighted_mean({prediction_column(index): size for index, size in enumerate(sizes)})
+        return PipelinePredictor.of(*models, output=mean)
 
 
 @dataclass(frozen=True)
@@ -55,19 +71,19 @@ class ForestClassifier(_Forest):
     balanced: bool = True
 
     def fit(self, train: Examples, validation: Examples | None = None) -> Predictor:
-        estimator = RandomForestClassifier(featureSubsetStrategy="sqrt", weightCol="weight", **self._settings())
-        return PipelinePredictor.of(estimator.fit(with_mllib_vector(train.weighted(self.balanced))))
+        estimator = partial(RandomForestClassifier, featureSubsetStrategy="sqrt", weightCol="weight")
+        return self._grow(estimator, train.weighted(self.balanced))
 
 
 @dataclass(frozen=True)
 class ForestRegressor(_Forest):
-    """A random forest that tries a third of the features per split, as Breiman advises for regression."""
+    """A random forest that tries `features_per_split`, in MLlib's terms; a third is usual for regression."""
 
     trees: int = 100
+    features_per_split: str = "onethird"
 
     def fit(self, train: Examples, validation: Examples | None = None) -> Predictor:
-        estimator = RandomForestRegressor(featureSubsetStrategy="onethird", **self._settings())
-        return PipelinePredictor.of(estimator.fit(with_mllib_vector(train.rows)))
+        return self._grow(partial(RandomForestRegressor, featureSubsetStrategy=self.features_per_split), train.rows)
 
 
 def _repeat_defaults(train: Examples) -> Examples:
@@ -113,5 +129,5 @@ class Network:
             if auc <= best_auc:
                 break
             best, best_auc = candidate, auc
-            estimator.setInitialWeights(candidate.model.weights)
+            estimator.setInitialWeights(candidate.models[0].weights)
         return best

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import PipelineModel, PredictionModel, Transformer
+from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,26 +32,36 @@ class LinearPredictor:
         write_json(spark, {"curve": asdict(self.curve)}, f"{folder}/{DESCRIPTION}")
 
 
+def prediction_column(index: int = 0) -> str:
+    """The column with the prediction of a pipeline's model; for a classifier, its probability of default."""
+    return f"prediction_{index}"
+
+
 @dataclass(frozen=True)
 class PipelinePredictor:
-    """An MLlib pipeline. `output` is SQL over `prediction`, for a classifier its probability of default."""
+    """An MLlib pipeline with one or more models. `output` is SQL over their prediction columns."""
 
     pipeline: PipelineModel
-    output: str = "prediction"
+    output: str
 
     @classmethod
-    def of(cls, *stages: Transformer, output: str = "prediction") -> PipelinePredictor:
-        return cls(PipelineModel(list(stages)), output)
+    def of(cls, *stages: Transformer, output: str = prediction_column()) -> PipelinePredictor:
+        predictor = cls(PipelineModel(list(stages)), output)
+        for index, model in enumerate(predictor.models):
+            model.setPredictionCol(prediction_column(index))
+            if isinstance(model, ProbabilisticClassificationModel):
+                model.setProbabilityCol(prediction_column(index)).setPredictionCol("").setRawPredictionCol("")
+        return predictor
 
     @property
-    def model(self) -> Transformer:
-        return self.pipeline.stages[-1]
+    def models(self) -> list[PredictionModel]:
+        return [stage for stage in self.pipeline.stages if isinstance(stage, PredictionModel)]
 
     def predict(self, rows: DataFrame, column: str) -> DataFrame:
         """`rows` with the output in `column`."""
-        predicted = self.pipeline.transform(with_mllib_vector(rows))
-        if self.model.hasParam("probabilityCol"):
-            predicted = predicted.withColumn("prediction", vector_to_array("probability")[1])
+        classifiers = [model for model in self.models if isinstance(model, ProbabilisticClassificationModel)]
+        defaults = {model.getProbabilityCol(): vector_to_array(model.getProbabilityCol())[1] for model in classifiers}
+        predicted = self.pipeline.transform(with_mllib_vector(rows)).withColumns(defaults)
         return predicted.selectExpr(*map(quoted, rows.columns), f"{self.output} AS {quoted(column)}")
 
     def save(self, spark: SparkSession, folder: str) -> None:

@@ -30,8 +30,10 @@ from riskloom.runtime import broadcast_if_small, materialize
 
 MIN_CELL_ROWS = 2_048
 MAX_CELL_VALUES = 2**20
-PREFERRED_CELLS = 16
+PREFERRED_CELLS = 32
 MAX_CELLS = 2**20
+TASK_ROWS = 16_384
+MAX_TASKS_PER_PARTITION = 8
 SAMPLES_PER_CELL = 64
 MAX_PARTS_PER_STEP = 1_024
 CALIBRATION_QUERIES = 512
@@ -129,7 +131,8 @@ def nearest_neighbors(
 
     cell_rows = cell_rows or _cell_rows(site_count, metric)
     cell_count = site_count // cell_rows + 1
-    tasks = min(2 * cell_count, int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(2 * cell_count, max(partitions, min(site_count // TASK_ROWS, MAX_TASKS_PER_PARTITION * partitions)))
     search = _divide_space(sites, site_count, cell_rows, metric, k)
     if recall < 1 and cell_count > 1 and query_count > CALIBRATION_QUERIES:
         search = _calibrated(sites, query_count, search, tasks, recall)

@@ -42,10 +42,14 @@ REPAIR_NONFINITE = f"""{_learned("new_loans", NEW_MEASURES, _NEW_TEXTS)}
            {each(_NEW_TEXTS, f"coalesce({_FILLED_TEXT}, '0') AS {{0}}")}
     FROM new_loans"""
 
-_CAPPED = f"least(greatest({{0}}, {_number('mean - 3 * deviation')}), {_number('mean + 3 * deviation')})"
 
-CAP_OUTLIERS = f"""{_FROM_SETTLED}
-    SELECT id, {each(NEW_MEASURES, f"CASE WHEN NOT isnan({{0}}) THEN {_CAPPED} END AS {{0}}")} FROM new_loans"""
+def _capped(low: str, high: str) -> str:
+    held = f"CASE WHEN NOT isnan({{0}}) THEN least(greatest({{0}}, {_number(low)}), {_number(high)}) END AS {{0}}"
+    return f"{_FROM_SETTLED} SELECT id, {each(NEW_MEASURES, held)} FROM new_loans"
+
+
+CAP_OUTLIERS = _capped("mean - 3 * deviation", "mean + 3 * deviation")
+CAP_OUTLIERS_IQR = _capped("q1 - 3 * (q3 - q1)", "q3 + 3 * (q3 - q1)")
 
 PREPROCESS_NEW_LOANS = f"""{_FROM_SETTLED},
     numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS n FROM {_CONFORMED}), cleaned AS (

@@ -22,6 +22,12 @@ def decide_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return lending.decide_applications(spark, data.path("applications"), [data.root], data.output)
 
 
+def invalid_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each submission that cannot be decided, with the inputs that are missing or out of range."""
+    invalid = decisions.invalid_submissions(DataFolder(spark, data_dir).table("applications"))
+    return invalid.select(decisions.SUBMISSION, "applicant_id", "invalid_inputs").distinct()
+
+
 def _decided(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Scorer]:
     applications, scorer = DataFolder(spark, data_dir).table_and_scorecards("applications")
     return decisions.decide(one_per_key(decisions.valid_submissions(applications), decisions.SUBMISSION), scorer), scorer

@@ -2,11 +2,16 @@
 
 from riskloom.plans.common_sql import BOOK, NEW_MEASURES, band_totals, each, finite, readable, scored
 
-_VALID = """(
-    SELECT DISTINCT *, 'RENT' AS home_ownership FROM applications
-    WHERE loan_amnt BETWEEN 1000 AND 35000 AND annual_inc BETWEEN 10000 AND 200000 AND dti BETWEEN 0 AND 45
-      AND revol_util BETWEEN 0 AND 100 AND fico_range_low BETWEEN 300 AND 850 AND term IN (0, 1)
-      AND delinq_2yrs BETWEEN 0 AND 10 AND inq_last_6mths BETWEEN 0 AND 10 AND emp_length BETWEEN 0 AND 10)"""
+_FORM = {
+    "loan_amnt": "1000 AND 35000", "fico_range_low": "300 AND 850", "annual_inc": "10000 AND 200000",
+    "dti": "0 AND 45", "revol_util": "0 AND 100", "term": "0 AND 1",
+    "delinq_2yrs": "0 AND 10", "inq_last_6mths": "0 AND 10", "emp_length": "0 AND 10",
+}
+_FAILURES = (f"IF(NOT isnan({name}) AND {name} BETWEEN {limits}, NULL, '{name}')" for name, limits in _FORM.items())
+_CHECKED = f"(SELECT DISTINCT *, concat_ws(', ', {', '.join(_FAILURES)}) AS invalid_inputs FROM applications)"
+_VALID = f"(SELECT *, 'RENT' AS home_ownership FROM {_CHECKED} WHERE invalid_inputs = '')"
+
+INVALID_APPLICATIONS = f"SELECT submission_id, applicant_id, invalid_inputs FROM {_CHECKED} WHERE invalid_inputs <> ''"
 
 _DECIDED = f"""(
     SELECT *, nullif(concat_ws('; ',

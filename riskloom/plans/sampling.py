@@ -6,14 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.columns import KEY, LABEL, measure_columns
+from riskloom.columns import KEY, LABEL, derive, measure_columns
 from riskloom.functions.parsing import loan_date
 from riskloom.jobs import sampling
 from riskloom.operators import splits
+from riskloom.operators.audit import CHECK_SCHEMA, audit_resampling, count_splits
 from riskloom.operators.neighbors import nearest_neighbors, standardized_points
-from riskloom.operators.resampling import LoanSpace, complete_loans
+from riskloom.operators.resampling import LoanSpace, complete_loans, smote, with_synthetic
 from riskloom.operators.rows import one_per_key, settled
 from riskloom.plans.folder import DataFolder
+from riskloom.runtime import materialize, small_table
 
 NEIGHBORS = 5
 NEIGHBOR_RECALL = 0.9
@@ -91,6 +93,16 @@ def adasyn_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     return _oversample(spark, data_dir, "adasyn")
 
 
+def verify_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit's findings after splitting the complete loans and oversampling the train split."""
+    features = sampling.SIMILARITY_FEATURES
+    loans = complete_loans(DataFolder(spark, data_dir).table("loans"), features).select(KEY, LABEL, *features)
+    real = materialize(splits.stratified_split(loans))
+    synthetic = derive(smote(LoanSpace.of(real.where("split = 'train'"), features)), split="'train'")
+    together = derive(with_synthetic(real, synthetic), vector=f"array({', '.join(features)})")
+    return small_table(spark, audit_resampling(count_splits(real), count_splits(together)), CHECK_SCHEMA)
+
+
 def smote_tomek(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real and synthetic loans; mutually nearest pairs with different labels are not `kept`."""
     data = DataFolder(spark, data_dir)

@@ -14,7 +14,7 @@ FEATURES = ["strong", "weak", "noise", "constant", "wide"]
 SMALL_BOOSTER = BoostedClassifier(rounds=60, depth=3, rate=0.2, trees_per_pass=3, patience=5)
 CLASSIFIERS = {
     "logistic": Logistic(),
-    "forest": ForestClassifier(trees=20, depth=5),
+    "forest": ForestClassifier(trees=30, depth=5),
     "boosted": SMALL_BOOSTER,
     "network": Network(hidden=(8,), passes=20),
 }
@@ -87,7 +87,7 @@ def test_growing_trees_side_by_side_fits_as_well_as_one_at_a_time(table):
 def test_boosting_stops_after_its_patience_and_keeps_the_best_round(train, held_out):
     history, predictor = SMALL_BOOSTER.history(train, held_out), SMALL_BOOSTER.fit(train, held_out)
     assert len(history.train_auc) == len(history.validation_auc) == history.best_round + 5 < 60
-    assert predictor.model.getNumTrees == history.best_round
+    assert predictor.models[0].getNumTrees == history.best_round
     for examples, aucs in ((train, history.train_auc), (held_out, history.validation_auc)):
         scored = predictions(predictor, examples)
         assert pairwise_auc(scored.label, scored.score) == pytest.approx(aucs[history.best_round - 1], abs=0.001)

@@ -180,6 +180,10 @@ def test_a_failed_audit_writes_and_returns_nothing(spark, small_data, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_audit_passes_sound_resampling(spark, small_data):
+    assert [check.passed for check in queries.verify_resampling(spark, small_data).collect()] == [True] * 8
+
+
 def test_audit_names_each_kind_of_damage(table):
     damaged = table(
         "split string, is_default int, vector array<double>",
