@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.columns import KEY, LABEL, measure_columns
+from riskloom.columns import KEY, LABEL, derive, measure_columns
 from riskloom.operators import collinearity, profiling
 from riskloom.operators.schema import conform, narrow_types
 from riskloom.runtime import concurrently, materialize, small_table
@@ -17,7 +17,8 @@ from riskloom.sources.tables import read_table, store_table, write_table
 
 def ingest_extracts(spark: SparkSession, extracts: Sequence[str], output: str) -> DataFrame:
     """Load CSV extracts into `loans.parquet`, and their bad lines into `quarantine.parquet`."""
-    parsed = materialize(parse_extracts(read_lines(spark, extracts)))
+    parsed = parse_extracts(read_lines(spark, extracts))
+    parsed = materialize(derive(parsed, line="IF(problem IS NULL, NULL, line)"))
     good = parsed.where("problem IS NULL").drop("line", "problem")
     bad = parsed.where("problem IS NOT NULL").select("file_name", "line", "problem")
     stored, _ = concurrently(

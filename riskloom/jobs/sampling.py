@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,9 @@ log = logging.getLogger(__name__)
 
 SIMILARITY_FEATURES = ("loan_amnt", "annual_inc", "dti", "fico_range_low", "int_rate", "revol_bal")
 
+# The columns of a prepared table that describe a row; all others are features.
+ROW_COLUMNS = ("is_synthetic", "row_id", "split", LABEL, "seed_id", "neighbor_id")
+
 OVERSAMPLERS = {
     "smote": resampling.smote,
     "mixed": resampling.smote_mixed,
@@ -35,7 +38,7 @@ OVERSAMPLERS = {
 CLEANERS = {"tomek": resampling.mark_tomek_links, "enn": resampling.mark_disputed}
 
 
-def _choose(options: Mapping, method: str):
+def _choose(options: Mapping[str, Callable[..., DataFrame]], method: str) -> Callable[..., DataFrame]:
     if method not in options:
         raise ValueError(f"Unknown method {method!r}; choose from {sorted(options)}")
     return options[method]
@@ -101,7 +104,7 @@ def prepare_training_data(
     settings = replace(TRAINING_OVERSAMPLING, ratio=ratio, neighbors=neighbors)
     synthetic = resampling.smote(LoanSpace.of_vectors(experiment.split("train")), settings)
     rows = with_synthetic(experiment.prepared, derive(synthetic, split="'train'"))
-    rows = materialize(rows.select("is_synthetic", "row_id", "split", LABEL, "seed_id", "neighbor_id", "vector"))
+    rows = materialize(rows.select(*ROW_COLUMNS, "vector"))
     table = experiment.preparation.unpack(rows)
 
     before, after = concurrently(spark, lambda: count_splits(splits), lambda: count_splits(rows))

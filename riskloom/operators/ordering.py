@@ -77,16 +77,21 @@ def with_row_numbers(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -
     return _numbered(_range_slices(rows, by, order), by, order)
 
 
+def random_order(salt: str, seed: int = DEFAULT_SEED, key: str = KEY) -> list[str]:
+    """Sort keys for a random order that depends only on the unique `key`."""
+    return [uniform(quoted(key), salt, seed), quoted(key)]
+
+
 def with_random_row_numbers(
     rows: DataFrame, by: Sequence[str], salt: str, seed: int = DEFAULT_SEED, key: str = KEY
 ) -> DataFrame:
-    """Add `row_no` and `group_size` in a random order that depends only on the unique `key`.
+    """Add `row_no` and `group_size` in `random_order`.
 
     The draws are uniform, so equal ranges of them are balanced slices and nothing has to be sampled.
     """
     slice_count = RANDOM_SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = derive(rows, _slice=pick(str(slice_count), quoted(key), salt, seed))
-    return _numbered(sliced, by, [uniform(quoted(key), salt, seed), quoted(key)])
+    return _numbered(sliced, by, random_order(salt, seed, key))
 
 
 def top_ranked(rows: DataFrame, order: Sequence[str], size: int, rank: str) -> DataFrame:

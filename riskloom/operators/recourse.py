@@ -106,6 +106,8 @@ SUMMARY_STATISTICS = {
     "mean_new_pd": ("mean", "new_pd"),
 }
 
+PLAN_PARTS = 1_024
+PLAN_NUMBERS = ("current_value", "change_amount", "max_change", "min_value", "max_value", "base_cost")
 VERDICT = """
     CASE WHEN direction IS NULL THEN 'unlisted'
          WHEN direction = 'immutable' THEN 'immutable'
@@ -188,12 +190,21 @@ def check_plans(changes: DataFrame, rules: DataFrame) -> DataFrame:
     """Judge proposed changes, one row per `plan_id` and `feature`, against the rule for each feature.
 
     Adds each change's `verdict` and `cost_score`, and its plan's `plan_cost` and `plan_feasible`. A
-    feature without a rule is free to change. Plan totals are aggregated and joined back rather than
-    windowed, so an outsized plan is not gathered in one task.
+    feature without a rule is free to change. Plans are totalled in salted parts, so an outsized
+    plan is never gathered in one task.
     """
     joined = one_per_key(changes, "plan_id", "feature").join(rules, "feature", "left")
-    numbers = as_numbers(joined, ["current_value", "change_amount", "max_change", "min_value", "max_value", "base_cost"])
-    cost = f"coalesce({change_cost('base_cost', 'change_amount')}, 0D)"
-    judged = derive(joined, **numbers).select("plan_id", "feature", *named({"verdict": VERDICT, "cost_score": cost}))
-    totals = {"plan_cost": "sum(cost_score)", "plan_feasible": "bool_and(verdict IN ('ok', 'unlisted'))"}
-    return judged.join(judged.groupBy("plan_id").agg(*named(totals)), "plan_id")
+    judged = derive(joined, **as_numbers(joined, PLAN_NUMBERS)).selectExpr(
+        "plan_id",
+        "feature",
+        f"{VERDICT} AS verdict",
+        f"coalesce({change_cost('base_cost', 'change_amount')}, 0D) AS cost_score",
+        f"pmod(hash(feature), {PLAN_PARTS}) AS part",
+    )
+    subtotals = {"plan_cost": "sum(cost_score)", "plan_feasible": "bool_and(verdict IN ('ok', 'unlisted'))"}
+    totals = derive(
+        judged.groupBy("plan_id", "part").agg(*named(subtotals)),
+        plan_cost="sum(plan_cost) OVER (PARTITION BY plan_id)",
+        plan_feasible="bool_and(plan_feasible) OVER (PARTITION BY plan_id)",
+    )
+    return judged.join(totals, ["plan_id", "part"]).drop("part")

@@ -10,10 +10,12 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from riskloom.columns import KEY, LABEL, derive
+from riskloom.columns import KEY, LABEL, derive, named
 from riskloom.functions.draws import DEFAULT_SEED
 from riskloom.functions.parsing import loan_date
-from riskloom.operators.ordering import with_random_row_numbers, with_row_numbers
+from riskloom.operators.ordering import random_order, with_random_row_numbers, with_row_numbers
+from riskloom.operators.rows import join_groups, settled
+from riskloom.runtime import broadcast_if_small
 
 
 def exact_share(share: float) -> Fraction:
@@ -28,15 +30,25 @@ def _rounded_up(count: str, share: Fraction) -> str:
 def stratified_split(
     loans: DataFrame, test_share: float = 0.2, validation_share: float = 0.15, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Add a random `split` that keeps the class shares; held-out counts are rounded up, test first."""
+    """The settled loans with a random `split` that keeps the class shares; held-out counts are rounded up.
+
+    Only the keys are ranked. The wide rows are compared with the two cuts per label, without a shuffle.
+    """
     test, validation = exact_share(test_share), exact_share(validation_share)
     if min(test, validation) < 0 or test + validation >= 1:
         raise ValueError("The test and validation shares must be non-negative and leave rows to train on")
     tested = _rounded_up("group_size", test)
     validated = _rounded_up(f"group_size - {tested}", validation / (1 - test))
-    split = f"""CASE WHEN row_no <= {tested} THEN 'test'
-                     WHEN row_no <= {tested} + {validated} THEN 'validation' ELSE 'train' END"""
-    return derive(with_random_row_numbers(loans, [LABEL], "split", seed), split=split).drop("row_no", "group_size")
+    position = f"struct({', '.join(random_order('split', seed))})"
+    ends = {
+        "_last_tested": f"max(IF(row_no <= {tested}, {position}, NULL))",
+        "_last_validated": f"max(IF(row_no <= {tested} + {validated}, {position}, NULL))",
+    }
+    ranked = with_random_row_numbers(settled(loans).select(KEY, LABEL), [LABEL], "split", seed)
+    cuts = broadcast_if_small(ranked.groupBy(LABEL).agg(*named(ends)), row_count=2)
+    split = f"""CASE WHEN {position} <= _last_tested THEN 'test'
+                     WHEN {position} <= _last_validated THEN 'validation' ELSE 'train' END"""
+    return derive(join_groups(loans, cuts, [LABEL]), split=split).drop(*ends)
 
 
 def stratified_folds(loans: DataFrame, folds: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:

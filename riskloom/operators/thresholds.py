@@ -11,6 +11,7 @@ from riskloom.functions.literals import double, quoted, text
 from riskloom.operators.curves import CLASS_COUNTS, roc_corners
 from riskloom.operators.metrics import DEFAULT_THRESHOLD, metric_sql, with_metrics
 from riskloom.operators.rows import join_groups
+from riskloom.runtime import as_lookup
 
 STEPS = 100
 LAST_STEP = STEPS - 1
@@ -51,7 +52,7 @@ def range_grid(scores: DataFrame, by: Sequence[str], decimals: int | None = None
         exact = f"least(_lowest + {step} * (_highest - _lowest) / {LAST_STEP}, _highest)"
         return exact if decimals is None else f"rint({exact} * 1e{decimals}) / 1e{decimals}"
 
-    ranges = scores.groupBy(*by).agg(*named({"_lowest": "min(probability)", "_highest": "max(probability)"}))
+    ranges = as_lookup(scores.groupBy(*by).agg(*named({"_lowest": "min(probability)", "_highest": "max(probability)"})))
     counts = _counts_by_step(join_groups(scores, ranges, by), [*by, "_lowest", "_highest"], threshold_at)
     return counts.drop("_lowest", "_highest")
 

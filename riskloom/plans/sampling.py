@@ -14,6 +14,7 @@ from riskloom.operators.audit import CHECK_SCHEMA, audit_resampling, count_split
 from riskloom.operators.neighbors import nearest_neighbors, standardized_points
 from riskloom.operators.resampling import LoanSpace, complete_loans, smote, with_synthetic
 from riskloom.operators.rows import one_per_key, settled
+from riskloom.operators.schema import conform
 from riskloom.plans.folder import DataFolder
 from riskloom.runtime import materialize, small_table
 
@@ -22,11 +23,11 @@ NEIGHBOR_RECALL = 0.9
 
 
 def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audited, model-ready splits, shown with four of their prepared features."""
+    """The audited, model-ready splits, shown with four prepared features; one dropped as sparse shows as 0."""
     data = DataFolder(spark, data_dir)
     written = sampling.prepare_training_data(spark, data.path("loans"), data.output)
-    shown = ("loan_amnt", "annual_inc", "dti", "loan_to_income")
-    return written.select("is_synthetic", "row_id", "split", LABEL, "seed_id", "neighbor_id", *shown)
+    shown = dict.fromkeys(["loan_amnt", "annual_inc", "dti", "loan_to_income"], "double")
+    return conform(written, shown, keep=sampling.ROW_COLUMNS).fillna(0.0, list(shown))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,6 +85,12 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return rows.hint("broadcast") if row_count <= SMALL_TABLE_ROWS else rows
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Compute a usually small side of a join first, so that the large side is shuffled only if it has to be."""
+    stored = materialize(rows)
+    return broadcast_if_small(stored, stored.count())
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """Turn a few computed tuples into a DataFrame that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)

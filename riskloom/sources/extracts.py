@@ -16,7 +16,7 @@ from riskloom.columns import KEY, derive, derive_once, named
 from riskloom.functions.literals import quoted, text
 from riskloom.functions.numeric import finite
 from riskloom.functions.parsing import plain_number
-from riskloom.runtime import materialize
+from riskloom.runtime import as_lookup, materialize
 from riskloom.sources.tables import load, read_table, table_format
 
 EXTRACT_COLUMNS = {
@@ -48,7 +48,7 @@ def _csv_lines(spark: SparkSession, path: str) -> DataFrame:
             "value AS line",
         )
     )
-    starts = lines.groupBy("file_name").agg(*named({"start": "min(position)"}))
+    starts = as_lookup(lines.groupBy("file_name").agg(*named({"start": "min(position)"})))
     return lines.join(starts, "file_name").selectExpr("file_name", "IF(position = start, 1L, NULL) AS line_no", "line")
 
 
@@ -79,7 +79,7 @@ def parse_extracts(lines: DataFrame, columns: Mapping[str, str] = EXTRACT_COLUMN
         "file_name", f"transform({_fields('line')}, name -> {_unquoted('name')}) AS names"
     )
     slots = ", ".join(f"int(array_position(names, {text(name)})) - 1" for name in columns)
-    layouts = headers.selectExpr("file_name", "size(names) AS width", f"array({slots}) AS slots")
+    layouts = as_lookup(headers.selectExpr("file_name", "size(names) AS width", f"array({slots}) AS slots"))
 
     data = lines.where("NOT line_no <=> 1 AND line <> ''").join(layouts, "file_name", "left")
     raw = {name: f"_raw_{index}" for index, name in enumerate(columns)}
