@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from riskloom.columns import derive, measure_columns
 from riskloom.operators.curves import usable_scores
-from riskloom.operators.metrics import DEFAULT_THRESHOLD, LIFTS, classification_report, rank_models, with_predicted_label
+from riskloom.operators.metrics import (
+    DEFAULT_THRESHOLD,
+    LIFTS,
+    classification_report,
+    rank_models,
+    with_predicted_label,
+)
 from riskloom.operators.thresholds import SWEEP_METRICS, best_thresholds, recommended_thresholds, sweep, unit_grid
 from riskloom.runtime import concurrently, materialize
 from riskloom.sources.stores import PredictionStore
@@ -17,6 +23,7 @@ from riskloom.sources.tables import read_table, write_table
 
 REPORT_DECIMALS = 4
 COMPARED_METRICS = ("threshold", "roc_auc", "precision_score", "recall_score", "f1_score", "fpr")
+COMPARISON_COLUMNS = ("model", *COMPARED_METRICS, "tradeoff_rank", "best_in", *LIFTS)
 
 
 def publish_scores(spark: SparkSession, scores: str, store: str, threshold: float = DEFAULT_THRESHOLD) -> None:
@@ -42,16 +49,19 @@ def compare_models(spark: SparkSession, scores: str, output: str, baseline: str
     tuned = best_thresholds(grid, ["model"], ["f1"]).where("tp + fn > 0 AND fp + tn > 0").select("model", "threshold")
     test = usable.where("split = 'test'").join(tuned, "model")
     report = classification_report(test, ["model", "split", "threshold"], "threshold").where("roc_auc IS NOT NULL")
-    ranked = materialize(rank_models(report, baseline).select("model", *COMPARED_METRICS, "tradeoff_rank", "best_in", *LIFTS))
+    ranked = materialize(rank_models(report, baseline).select(*COMPARISON_COLUMNS))
+    long = ranked.unpivot("model", COMPARED_METRICS, "metric", "value")
     concurrently(
         spark,
         lambda: write_table(ranked, f"{output}/comparison.csv"),
-        lambda: write_table(ranked.unpivot("model", COMPARED_METRICS, "metric", "value"), f"{output}/comparison_long.csv"),
+        lambda: write_table(long, f"{output}/comparison_long.csv"),
     )
     return ranked
 
 
-def sweep_thresholds(spark: SparkSession, scores: str, output: str, metrics: Sequence[str] = SWEEP_METRICS) -> DataFrame:
+def sweep_thresholds(
+    spark: SparkSession, scores: str, output: str, metrics: Sequence[str] = SWEEP_METRICS
+) -> DataFrame:
     """Trace `metrics` over a hundred thresholds on validation, and write the best threshold for each."""
     validation = usable_scores(read_table(spark, scores)).where("split = 'validation'")
     grid = materialize(unit_grid(validation, ["model"]))

@@ -45,7 +45,8 @@ def find_recourse(
     book = one_per_key(table)
 
     def write_plans() -> DataFrame:
-        plans = store_table(recourse.cheapest(recourse.recourse_options(book, scorer, threshold)), f"{output}/plans.parquet")
+        options = recourse.recourse_options(book, scorer, threshold)
+        plans = store_table(recourse.cheapest(options), f"{output}/plans.parquet")
         write_table(recourse.summarize_recourse(plans), f"{output}/summary.csv")
         return plans
 

@@ -90,7 +90,9 @@ def apply_cleaning(spark: SparkSession, loans: str, state: str, output: str) ->
     return cleaned
 
 
-def fit_features(spark: SparkSession, loans: str, state: str, groups: Sequence[str] = ALL_GROUPS, bins: int = 5) -> None:
+def fit_features(
+    spark: SparkSession, loans: str, state: str, groups: Sequence[str] = ALL_GROUPS, bins: int = 5
+) -> None:
     """Learn the bucket edges from the settled loans and save them, with the chosen groups, in `state`."""
     FeatureEngineer(groups, bins=bins).fit(settled(read_table(spark, loans))).save(spark, state)
 

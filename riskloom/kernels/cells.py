@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +17,31 @@ BLOCK_QUERIES = 8_192
 RADIUS_MARGIN = 1 + 1e-9
 
 
+class Hits(NamedTuple):
+    """Pairs of positions, with their distance and the reach that it took to find them."""
+
+    query: np.ndarray
+    point: np.ndarray
+    distance: np.ndarray
+    reach: np.ndarray
+
+    @classmethod
+    def joined(cls, parts: Iterable[Hits]) -> Hits:
+        nothing = cls(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0), np.empty(0))
+        return cls(*map(np.concatenate, zip(nothing, *parts, strict=True)))
+
+    def nearest(self, k: int) -> Hits:
+        """Each query's first k by distance; ties go to the earlier point."""
+        order = np.lexsort((self.point, self.distance, self.query))
+        ranks = np.arange(len(order)) - np.searchsorted(self.query[order], self.query[order])
+        return Hits(*(column[order[ranks < k]] for column in self))
+
+
 def _groups(labels: np.ndarray) -> dict[int, np.ndarray]:
     """The positions that hold each label."""
     order = np.argsort(labels, kind="stable")
     distinct, starts = np.unique(labels[order], return_index=True)
-    return dict(zip(distinct.tolist(), np.split(order, starts[1:]), strict=True))
+    return dict(zip(distinct.tolist(), np.split(order, starts)[1:], strict=True))
 
 
 def _kth_smallest(values: np.ndarray, k: int) -> np.ndarray:
@@ -29,9 +50,9 @@ def _kth_smallest(values: np.ndarray, k: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CellSearch:
-    """Finds each query's `k` nearest points, itself included.
+    """Finds each query's `k` nearest points, itself included. Radii are squared distances.
 
-    A query looks as far as `reach` times its squared radius; with a reach of 1 the result is exact.
+    A query looks as far as `reach` times its radius; with a reach of 1 the result is exact.
     """
 
     cells: CutTree
@@ -50,58 +71,57 @@ class CellSearch:
         return pa.table({"cell": sample["cell"][:1], "axis": [tree.axis], "cut": [tree.cut], "left": [tree.left]})
 
     def route(self, members: pa.Table) -> pa.Table:
-        """Bound the radius of each query in a cell, and address it to every cell within that radius."""
+        """Give each query in a cell the radius of its neighbors there, and address it to every cell in reach."""
         members = members.sort_by("key")
         points, queries = to_matrix(members["vector"]), np.flatnonzero(members["is_query"].to_numpy())
-        limits = self._radii(points)
-        rows, cells = np.empty((2, 0), dtype=np.int64)
-        if len(queries):
-            rows, cells = self.cells.within(points[queries], self.metric, self.reach * limits[queries])
+        radii = self._block_radii(points)[queries]
+        if len(points) >= self.k:
+            at_home = replace(self, reach=1.0)._nearest(points[queries], radii, points)
+            radii = np.zeros(len(queries))
+            np.maximum.at(radii, at_home.query, np.square(at_home.distance) * RADIUS_MARGIN)
+        rows, cells = self.cells.within(points[queries], self.metric, self.reach * radii)
         probes = members.select(["key", "vector"]).take(queries[rows])
-        return probes.append_column("radius", pa.array(limits[queries[rows]])).append_column("cell", pa.array(cells))
-
-    def _radii(self, points: np.ndarray) -> np.ndarray:
-        """A squared distance within which each point has k points: its k-th nearest in its own block."""
-        limits = np.empty(len(points))
-        for block in _groups(CutTree.fit(points, self.metric, BLOCK_POINTS).home(points)).values():
-            others = block if len(block) >= self.k else np.arange(len(points))
-            for rows in np.array_split(block, len(block) // BLOCK_POINTS + 1):
-                squared, error = self.metric.estimate(points[rows], points[others])
-                limits[rows] = (_kth_smallest(squared, self.k) + error) * RADIUS_MARGIN
-        return limits
+        return probes.append_column("radius", pa.array(radii[rows])).append_column("cell", pa.array(cells))
 
     def answer(self, probes: pa.Table, members: pa.Table) -> pa.Table:
-        """Each probe's nearest members within its radius, and the reach that finding each one took."""
-        members = members.sort_by("key")
-        found = [(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0), np.empty(0))]
+        """Each probe's nearest members within its radius."""
+        members, hits = members.sort_by("key"), Hits.joined([])
         if len(probes) and len(members):
-            found += self._nearest(to_matrix(probes["vector"]), probes["radius"].to_numpy(), to_matrix(members["vector"]))
-        queries, points, distances, reaches = map(np.concatenate, zip(*found, strict=True))
-        keys = {"key": probes["key"].take(queries), "neighbor": members["key"].take(points)}
-        return pa.table(keys | {"distance": distances, "reach": reaches})
+            hits = self._nearest(to_matrix(probes["vector"]), probes["radius"].to_numpy(), to_matrix(members["vector"]))
+        keys = {"key": probes["key"].take(hits.query), "neighbor": members["key"].take(hits.point)}
+        return pa.table(keys | {"distance": hits.distance, "reach": hits.reach})
+
+    def _block_radii(self, points: np.ndarray) -> np.ndarray:
+        """A first radius that holds k points: the k-th nearest in each point's own block."""
+        radii = np.empty(len(points))
+        for block in _groups(CutTree.fit(points, self.metric, BLOCK_POINTS).home(points)).values():
+            others = points[block] if len(block) >= self.k else points
+            for rows in np.array_split(block, len(block) // BLOCK_POINTS + 1):
+                squared, error = self.metric.estimate(points[rows], others)
+                radii[rows] = (_kth_smallest(squared, self.k) + error) * RADIUS_MARGIN
+        return radii
 
-    def _nearest(self, queries: np.ndarray, limits: np.ndarray, points: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _nearest(self, queries: np.ndarray, radii: np.ndarray, points: np.ndarray) -> Hits:
+        """Compare queries, a bounded number at a time, with only the blocks of points that they reach."""
         tree = CutTree.fit(points, self.metric, BLOCK_POINTS)
-        blocks = _groups(tree.home(points))
+        blocks, results = _groups(tree.home(points)), []
         for chunk in np.array_split(np.argsort(tree.home(queries)), len(queries) // BLOCK_QUERIES + 1):
-            rows, leaves = tree.within(queries[chunk], self.metric, self.reach * limits[chunk])
-            visits = [(chunk[rows[at]], blocks[leaf]) for leaf, at in _groups(leaves).items()]
-            hits = [self._candidates(queries, limits, points, visitors, block) for visitors, block in visits]
-            query, point, reach = map(np.concatenate, zip(*hits, strict=True))
-            distance = self.metric.between(queries[query], points[point])
-            order = np.lexsort((point, distance, query))
-            best = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < self.k]
-            yield query[best], point[best], distance[best], reach[best]
-
-    def _candidates(
-        self, queries: np.ndarray, limits: np.ndarray, points: np.ndarray, visitors: np.ndarray, block: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            rows, leaves = tree.within(queries[chunk], self.metric, self.reach * radii[chunk])
+            visits = ((chunk[rows[at]], blocks[leaf]) for leaf, at in _groups(leaves).items())
+            hits = Hits.joined(self._compare(queries, radii, points, visitors, block) for visitors, block in visits)
+            results.append(hits.nearest(self.k))
+        return Hits.joined(results)
+
+    def _compare(
+        self, queries: np.ndarray, radii: np.ndarray, points: np.ndarray, visitors: np.ndarray, block: np.ndarray
+    ) -> Hits:
         """The pairs of a visiting query and a point of `block` that can be among the query's nearest."""
-        reach = self.metric.to_box(queries[visitors], points[block]) / np.maximum(limits[visitors], 1e-300)
+        reach = self.metric.to_box(queries[visitors], points[block]) / np.maximum(radii[visitors], 1e-200)
         visitors, reach = visitors[reach <= self.reach], reach[reach <= self.reach]
         squared, error = self.metric.estimate(queries[visitors], points[block])
-        row, column = np.divmod(np.flatnonzero(squared <= (limits[visitors] + error)[:, None]), len(block))
-        if len(row) > 4 * self.k * len(visitors):
+        row, column = np.divmod(np.flatnonzero(squared <= (radii[visitors] + error)[:, None]), len(block))
+        if len(row) > 2 * self.k * len(visitors):
             close = squared[row, column] <= (_kth_smallest(squared, self.k) + 2 * error)[row]
             row, column = row[close], column[close]
-        return visitors[row], block[column], reach[row]
+        query, point = visitors[row], block[column]
+        return Hits(query, point, self.metric.between(queries[query], points[point]), reach[row])

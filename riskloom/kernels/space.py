@@ -9,6 +9,7 @@ import numpy as np
 
 LEAF = -1
 ROUNDING = 1e-12
+WIDTH_SAMPLE = 128
 
 
 @dataclass(frozen=True)
@@ -22,11 +23,16 @@ class Metric:
     scales: tuple[float, ...]
     mismatch: float = 0.0
 
+    def along(self, gaps: np.ndarray, axes: np.ndarray | None = None) -> np.ndarray:
+        """What gaps along the given axes, by default all in order, add to a squared distance."""
+        axes = np.arange(gaps.shape[-1]) if axes is None else axes
+        scaled, is_number = np.square(gaps / np.take(self.scales, axes, mode="clip")), axes < len(self.scales)
+        return scaled if is_number.all() else np.where(is_number, scaled, self.mismatch * (gaps != 0))
+
     def between(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Row-by-row distances. Subtracting before scaling keeps equal gaps exactly equal."""
-        width = len(self.scales)
-        gaps = (left[:, :width] - right[:, :width]) / self.scales
-        return np.sqrt(np.square(gaps).sum(axis=1) + self.mismatch * (left[:, width:] != right[:, width:]).sum(axis=1))
+        parts, width = self.along(left - right), len(self.scales)
+        return np.sqrt(parts[:, :width].sum(axis=1) + parts[:, width:].sum(axis=1))
 
     def estimate(self, queries: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Squared distances of two small blocks by matrix product, and a bound on each row's rounding error."""
@@ -41,20 +47,24 @@ class Metric:
 
     def to_box(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
         """Squared distances to the bounding box of `points`; no point is nearer than that."""
-        queries, points = queries[:, : len(self.scales)], points[:, : len(self.scales)]
-        return np.square((queries - queries.clip(points.min(axis=0), points.max(axis=0))) / self.scales).sum(axis=1)
+        return self.along(queries - queries.clip(points.min(axis=0), points.max(axis=0))).sum(axis=1)
 
 
-def _median_cut(numbers: np.ndarray, scales: tuple[float, ...]) -> tuple[int, float] | None:
-    """The widest axis, ignoring its outer tenths, and a cut between two values near its median."""
-    ranked = np.sort(numbers[:: len(numbers) // 128 + 1], axis=0)
-    tenth = len(ranked) // 10
-    widths = ranked[-1 - tenth] - ranked[tenth]
-    widths = widths if widths.any() else np.ptp(numbers, axis=0)
+def _median_cut(points: np.ndarray, metric: Metric) -> tuple[int, float] | None:
+    """The widest axis, and a cut between two values near its median.
+
+    A number's outer tenths do not count towards its width. A rare category does: left among others,
+    its rows would have to look far for neighbors.
+    """
+    ranked = np.sort(points[:: len(points) // WIDTH_SAMPLE + 1], axis=0)
+    tenth, numbers = len(ranked) // 10, len(metric.scales)
+    trimmed = ranked[-1 - tenth] - ranked[tenth]
+    widths = metric.along(np.append(trimmed[:numbers], np.ptp(points[:, numbers:], axis=0)))
+    widths = widths if widths.any() else metric.along(np.ptp(points, axis=0))
     if not widths.any():
         return None
-    axis = int(np.argmax(widths / scales))
-    values = numbers[:, axis]
+    axis = int(np.argmax(widths))
+    values = points[:, axis]
     median = np.partition(values, len(values) // 2)[len(values) // 2]
     below, above = values[values < median], values[values > median]
     low, high = (below.max(), median) if len(below) >= len(above) else (median, above.min())
@@ -70,10 +80,10 @@ class CutTree:
 
     @classmethod
     def fit(cls, points: np.ndarray, metric: Metric, leaf_size: float) -> CutTree:
-        nodes, pending = [(0, 0.0, LEAF)], [(0, points[:, : len(metric.scales)])]
+        nodes, pending = [(0, 0.0, LEAF)], [(0, points)]
         while pending:
             node, members = pending.pop()
-            if len(members) > leaf_size and (split := _median_cut(members, metric.scales)):
+            if len(members) > leaf_size and (split := _median_cut(members, metric)):
                 lower = members[:, split[0]] <= split[1]
                 nodes[node] = (*split, len(nodes))
                 pending += [(len(nodes), members[lower]), (len(nodes) + 1, members[~lower])]
@@ -114,14 +124,15 @@ class CutTree:
     def within(self, points: np.ndarray, metric: Metric, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every (point, leaf) whose squared distance is at most the point's limit."""
         rows, nodes, distances = np.arange(len(points)), np.zeros(len(points), dtype=np.int64), np.zeros(len(points))
-        found = []
+        found = [(rows[:0], nodes[:0])]
         while len(rows):
             done = self.left[nodes] == LEAF
             found.append((rows[done], nodes[done]))
             rows, nodes, distances = rows[~done], nodes[~done], distances[~done]
-            x, cut, scale = points[rows, self.axis[nodes]], self.cut[nodes], np.take(metric.scales, self.axis[nodes])
-            counted = x - x.clip(self.low[nodes], self.high[nodes])
-            beyond = distances + np.square((x - cut) / scale) - np.square(counted / scale)
+            axes, cut = self.axis[nodes], self.cut[nodes]
+            x = points[rows, axes]
+            already_counted = metric.along(x - x.clip(self.low[nodes], self.high[nodes]), axes)
+            beyond = distances + metric.along(x - cut, axes) - already_counted
             crosses = beyond <= limits[rows]
             near, far = self.left[nodes] + (x > cut), self.left[nodes] + (x <= cut)
             rows, nodes = np.append(rows, rows[crosses]), np.append(near, far[crosses])

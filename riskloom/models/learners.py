@@ -115,7 +115,8 @@ class Network:
     seed: int = DEFAULT_SEED
 
     def fit(self, train: Examples, validation: Examples | None = None) -> Predictor:
-        scaler = StandardScaler(withMean=True, inputCol="features", outputCol="scaled").fit(with_mllib_vector(train.rows))
+        scaling = StandardScaler(withMean=True, inputCol="features", outputCol="scaled")
+        scaler = scaling.fit(with_mllib_vector(train.rows))
         rows = scaler.transform(with_mllib_vector(_repeat_defaults(train).rows))
         layers = [len(scaler.mean), *self.hidden, 2]
         estimator = MultilayerPerceptronClassifier(featuresCol="scaled", layers=layers, seed=self.seed)
@@ -124,10 +125,11 @@ class Network:
 
         best, best_auc = None, -1.0
         for done in range(0, self.passes, self.patience):
-            candidate = PipelinePredictor.of(scaler, estimator.setMaxIter(min(self.patience, self.passes - done)).fit(rows))
+            network = estimator.setMaxIter(min(self.patience, self.passes - done)).fit(rows)
+            candidate = PipelinePredictor.of(scaler, network)
             auc = _validation_auc(candidate, validation)
             if auc <= best_auc:
                 break
             best, best_auc = candidate, auc
-            estimator.setInitialWeights(candidate.models[0].weights)
+            estimator.setInitialWeights(network.weights)
         return best

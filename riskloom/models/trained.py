@@ -33,7 +33,8 @@ class Member:
 
 def fit_members(examples: Examples, target: str, learners: Mapping[str, Learner]) -> list[Member]:
     """Fit the named learners side by side, as equally weighted models of `target`."""
-    predictors = concurrently(examples.rows.sparkSession, *(partial(learner.fit, examples) for learner in learners.values()))
+    fits = [partial(learner.fit, examples) for learner in learners.values()]
+    predictors = concurrently(examples.rows.sparkSession, *fits)
     return [Member(name, target, predictor) for name, predictor in zip(learners, predictors, strict=True)]
 
 
@@ -91,6 +92,9 @@ class TrainedModels:
         names = [member.name for member in members]
         if len(set(names)) < len(names):
             raise ValueError(f"Blended models need different names, but got {names}")
+        unserved = sorted(set(targets) - {member.predicts for member in members})
+        if unserved:
+            raise ValueError(f"None of the trained models predicts {unserved}")
         for models in self.sets:
             loans = models.predict(loans, targets)
         weights = {target: {quoted(m.name): m.weight for m in members if m.predicts == target} for target in targets}

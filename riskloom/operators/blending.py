@@ -10,7 +10,7 @@ from itertools import batched, combinations_with_replacement
 from pyspark.sql import DataFrame, Row
 
 from riskloom.columns import KEY, derive, named
-from riskloom.functions.literals import double, text
+from riskloom.functions.literals import double, doubles, text
 from riskloom.operators.curves import binned_roc_auc, roc_auc
 from riskloom.operators.metrics import metric_sql, outcome_counts
 
@@ -18,6 +18,7 @@ log = logging.getLogger(__name__)
 
 BLEND_METRICS = ("auc", "f1", "tpr_fpr")
 WEIGHT_STEPS = 10
+MAX_BLENDED_MODELS = 10
 AUC_TOLERANCE = 0.001
 SCREENING_BINS = 1_024
 FINALISTS = 3
@@ -52,6 +53,8 @@ def blend(matrix: DataFrame, weights: Weights) -> DataFrame:
 
 def weight_grid(model_count: int) -> list[Weights]:
     """Equal weights first, then every way to share the weight out in tenths."""
+    if model_count > MAX_BLENDED_MODELS:
+        raise ValueError(f"The grid of weights is too large for more than {MAX_BLENDED_MODELS} models")
     shares = combinations_with_replacement(range(model_count), WEIGHT_STEPS)
     tenths = [tuple(share.count(model) / WEIGHT_STEPS for model in range(model_count)) for share in shares]
     return list(dict.fromkeys([(1 / model_count,) * model_count, *tenths]))
@@ -63,11 +66,8 @@ def _measure(
     """Apply a grouped measure to many blends at once, by expanding each loan to one row per blend."""
     results = {}
     for batch in batched(candidates, BLENDS_PER_SCAN):
-        by_model = [",".join(map(repr, column)) for column in zip(*batch, strict=True)]
-        products = " + ".join(
-            f"CAST(split('{column}', ',') AS array<double>)[blend] * scores[{index}]"
-            for index, column in enumerate(by_model)
-        )
+        by_model = enumerate(zip(*batch, strict=True))
+        products = " + ".join(f"{doubles(weights)}[blend] * scores[{index}]" for index, weights in by_model)
         blends = derive(derive(matrix, blend=f"explode(sequence(0, {len(batch) - 1}))"), probability=products)
         results |= {batch[row.blend]: row for row in sorted(measure(blends, ["blend"]).collect())}
     return results
@@ -79,11 +79,12 @@ def _auc_contenders(matrix: DataFrame, grid: Sequence[Weights]) -> dict[Weights,
     screened = {weights: row for weights, row in screened.items() if row.roc_auc is not None}
     leaders = sorted(screened, key=lambda weights: -screened[weights].roc_auc)[:FINALISTS]
     pending = [weights for weights in screened if weights in (grid[0], *leaders) or max(weights) == 1]
+    ceilings = {weights: row.roc_auc + row.max_error for weights, row in screened.items()}
     exact: dict[Weights, float] = {}
     while pending:
         exact |= {weights: row.roc_auc for weights, row in _measure(matrix, pending, roc_auc).items()}
         bar = max(exact.values()) + AUC_TOLERANCE
-        pending = [weights for weights, row in screened.items() if weights not in exact and row.roc_auc + row.max_error > bar]
+        pending = [weights for weights, ceiling in ceilings.items() if ceiling > bar and weights not in exact]
     return exact
 
 

@@ -12,14 +12,12 @@ from pyspark.sql import DataFrame
 from riskloom.columns import derive, named
 from riskloom.functions.literals import double, doubles, quoted, text
 from riskloom.functions.numeric import bucket, clip, sigmoid
-from riskloom.operators.curves import score_counts
+from riskloom.operators.curves import MAX_MODELS, model_names, score_counts
 from riskloom.operators.logistic import MAX_STEPS, NewtonSearch
 from riskloom.operators.metrics import surprise
 from riskloom.operators.rows import union_all
 from riskloom.runtime import collect_small, concurrently, materialize
 
-MAX_MODELS = 1_000
-
 # The log loss of a sigmoid calibration over score counts, then its gradient, then its Hessian.
 _MARGIN = "(slope * probability + intercept)"
 _LOANS = "(positives + negatives)"
@@ -82,7 +80,7 @@ class IsotonicCalibration:
         """Tied scores are pooled before MLlib sorts them, so a popular score is no hot key."""
         counts = score_counts(scores, ["model"])
         rates = materialize(derive(counts, loans="positives + negatives", rate="positives / (positives + negatives)"))
-        models = [row.model for row in collect_small(rates.select("model").distinct(), "models", MAX_MODELS)]
+        models = model_names(rates)
 
         def fit_model(model: str) -> IsotonicRegressionModel:
             columns = {"featuresCol": "probability", "labelCol": "rate", "weightCol": "loans"}
@@ -104,9 +102,8 @@ def calibration_report(calibrated: DataFrame, by: Sequence[str], bins: int = 10)
     The calibration error 'ece' is the unweighted mean gap over the non-empty bins. Calibrated values
     are rounded to nine decimals, so that a pooled rate such as 3/10 stays on its bin's edge.
     """
-    staged = calibrated.selectExpr(
-        *map(quoted, by), "true_label", "stack(2, 'before', probability, 'after', rint(calibrated * 1e9) / 1e9) AS (stage, p)"
-    )
+    both = "stack(2, 'before', probability, 'after', rint(calibrated * 1e9) / 1e9) AS (stage, p)"
+    staged = calibrated.selectExpr(*map(quoted, by), "true_label", both)
     per_bin = {
         "loans": "count(*)",
         "squared_error": "sum(pow(p - true_label, 2))",
@@ -117,5 +114,5 @@ def calibration_report(calibrated: DataFrame, by: Sequence[str], bins: int = 10)
     binned = derive(staged, bin=_bin("p", bins)).groupBy(*by, "stage", "bin").agg(*named(per_bin))
     measured = binned.groupBy(*by, "stage").agg(*named({"metrics": metrics}))
     stages = {f"{stage}_value": f"max(IF(stage = '{stage}', value, NULL))" for stage in ("before", "after")}
-    compared = measured.selectExpr("*", "explode(metrics) AS (metric, value)").groupBy(*by, "metric").agg(*named(stages))
-    return derive(compared, improvement="before_value - after_value")
+    listed = measured.selectExpr("*", "explode(metrics) AS (metric, value)")
+    return derive(listed.groupBy(*by, "metric").agg(*named(stages)), improvement="before_value - after_value")

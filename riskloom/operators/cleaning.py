@@ -111,7 +111,8 @@ class NumberRule:
     scale: float = 1.0
 
     def applied_to(self, x: str) -> str:
-        capped = f"least(greatest(coalesce({finite(x)}, {double(self.median)}), {double(self.low)}), {double(self.high)})"
+        filled = f"coalesce({finite(x)}, {double(self.median)})"
+        capped = f"least(greatest({filled}, {double(self.low)}), {double(self.high)})"
         return f"({capped} - {double(self.center)}) / {double(self.scale)}"
 
 
@@ -191,13 +192,14 @@ class Cleaner:
     def transform(self, table: DataFrame, keep: Sequence[str] = (KEY,)) -> DataFrame:
         """The columns `keep`, unchanged, and the cleaned features. An absent feature starts as null."""
         numbers, texts = self._filled(table)
-        filled = table.selectExpr(*map(quoted, keep), *aliased({name: (numbers | texts)[name] for name in self.state.features}))
-        return self.state.vocabulary.encode(filled, list(texts))
+        in_order = {name: numbers.get(name) or texts[name] for name in self.state.features}
+        return self.state.vocabulary.encode(table.selectExpr(*map(quoted, keep), *aliased(in_order)), list(texts))
 
     def vectorize(self, table: DataFrame, keep: Sequence[str] = (KEY,)) -> DataFrame:
         """As `transform`, with the features in the one array `vector`."""
         numbers, texts = self._filled(table)
-        filled = table.selectExpr(*map(quoted, keep), f"array({', '.join(numbers.values())}) AS vector", *aliased(texts))
+        packed = {"vector": f"array({', '.join(numbers.values())})", **texts}
+        filled = table.selectExpr(*map(quoted, keep), *aliased(packed))
         vector = f"CAST(concat(vector, array({', '.join(map(quoted, texts))})) AS array<double>) AS vector"
         return self.state.vocabulary.encode(filled, list(texts)).selectExpr(*map(quoted, keep), vector)
 

@@ -14,20 +14,22 @@ from riskloom.columns import derive, named
 from riskloom.functions.literals import double, quoted
 from riskloom.operators.ordering import with_row_numbers, with_running_totals
 from riskloom.operators.rows import join_groups
-from riskloom.runtime import materialize
+from riskloom.runtime import collect_small, materialize
+
+MAX_MODELS = 1_000
 
 CLASS_COUNTS = {"positives": "count_if(true_label = 1)", "negatives": "count_if(true_label = 0)"}
 CLASS_TOTALS = {"positives": "sum(positives)", "negatives": "sum(negatives)"}
 
 _PAIRS = "(double(sum(positives)) * sum(negatives))"
-_PRECISION = "running_positives / (running_positives + running_negatives)"
-_PRECISION_BEFORE = (
-    "coalesce(try_divide(running_positives - positives, running_positives + running_negatives - positives - negatives), 1)"
-)
+_FLAGGED = "(running_positives + running_negatives)"
+_PRECISION = f"running_positives / {_FLAGGED}"
+_PRECISION_BEFORE = f"coalesce(try_divide(running_positives - positives, {_FLAGGED} - positives - negatives), 1)"
+_TRAPEZOIDS = f"sum(positives * ({_PRECISION} + {_PRECISION_BEFORE}) / 2)"
 
 # Aggregates over the rows of `operating_points`.
 ROC_AUC = f"try_divide(sum(negatives * (running_positives - positives / 2)), {_PAIRS})"
-PR_AUC = f"IF({_PAIRS} > 0, try_divide(sum(positives * ({_PRECISION} + {_PRECISION_BEFORE}) / 2), sum(positives)), NULL)"
+PR_AUC = f"IF({_PAIRS} > 0, try_divide({_TRAPEZOIDS}, sum(positives)), NULL)"
 
 
 def usable_scores(table: DataFrame) -> DataFrame:
@@ -35,6 +37,11 @@ def usable_scores(table: DataFrame) -> DataFrame:
     return table.where("true_label IN (0, 1) AND probability BETWEEN 0 AND 1").distinct()
 
 
+def model_names(scores: DataFrame) -> list[str]:
+    """The models that have scores, in order of name."""
+    return sorted(row.model for row in collect_small(scores.select("model").distinct(), "models", MAX_MODELS))
+
+
 def score_counts(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """The `positives` and `negatives` at each distinct probability."""
     return scores.groupBy(*by, "probability").agg(*named(CLASS_COUNTS))

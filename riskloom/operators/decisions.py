@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.columns import derive
-from riskloom.functions.literals import double, text
+from riskloom.functions.literals import double, text, texts
 from riskloom.functions.numeric import at_least, at_most
+from riskloom.functions.parsing import EMPLOYMENT_LABELS
 from riskloom.models.scorer import Scorer
 from riskloom.operators.loss import EXPECTED_LOSS
 from riskloom.operators.what_if import Lever, first_successes, per_lever
@@ -136,11 +137,11 @@ def complete(submissions: DataFrame, template: Mapping[str, Any] = DEFAULT_TEMPL
     as_loans = derive(
         derive(submissions, term_months="IF(term = 0, 36, 60)"),
         term="concat(' ', term_months, ' months')",
-        emp_length="CASE emp_length WHEN 0 THEN '< 1 year' WHEN 1 THEN '1 year' WHEN 10 THEN '10+ years' "
-        "ELSE concat(emp_length, ' years') END",
+        emp_length=f"get({texts(EMPLOYMENT_LABELS)}, int(emp_length))",
         fico_range_high="fico_range_low + 4",
     )
-    return as_loans.withColumns({name: F.lit(value) for name, value in template.items() if name not in as_loans.columns})
+    assumed = {name: F.lit(value) for name, value in template.items() if name not in as_loans.columns}
+    return as_loans.withColumns(assumed)
 
 
 def _by_tier(literal: Callable[[Tier], str]) -> str:

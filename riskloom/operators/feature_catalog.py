@@ -36,7 +36,8 @@ def score(*terms: str) -> Feature:
 
 def graded(comparison: str, grades: Mapping[int, int]) -> Feature:
     """The grade of the first limit that the comparison holds for, else 0."""
-    return value(f"CASE {' '.join(f'WHEN {comparison} {limit} THEN {grade}' for limit, grade in grades.items())} ELSE 0 END")
+    branches = " ".join(f"WHEN {comparison} {limit} THEN {grade}" for limit, grade in grades.items())
+    return value(f"CASE {branches} ELSE 0 END")
 
 
 def flag(condition: str) -> Feature:

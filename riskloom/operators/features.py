@@ -47,9 +47,13 @@ def _plain_inputs(loans: DataFrame) -> dict[str, str]:
     return inputs | {"fico": fico} if fico else inputs
 
 
+def _placeholders(template: str) -> set[str]:
+    return {name for _, name, _, _ in Formatter().parse(template) if name}
+
+
 def _resolve(feature: Feature, inputs: Mapping[str, str]) -> str | None:
     """The feature's SQL, or None if the table has the inputs of none of its terms."""
-    usable = [term for term in feature.terms if all(name in inputs for _, name, _, _ in Formatter().parse(term) if name)]
+    usable = [term for term in feature.terms if _placeholders(term) <= inputs.keys()]
     return f"({' + '.join(term.format_map(inputs) for term in usable)})" if usable else None
 
 

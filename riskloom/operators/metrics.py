@@ -24,7 +24,9 @@ COUNT_METRICS = {
     "fpr": rate("fp", "fp + tn"),
     "fnr": rate("fn", "fn + tp"),
     "mcc": rate("double(tp) * tn - double(fp) * fn", "sqrt(double(tp + fp) * (tp + fn) * (tn + fp) * (tn + fn))"),
-    "kappa": rate("2 * (double(tp) * tn - double(fp) * fn)", "double(tp + fp) * (fp + tn) + double(tp + fn) * (fn + tn)"),
+    "kappa": rate(
+        "2 * (double(tp) * tn - double(fp) * fn)", "double(tp + fp) * (fp + tn) + double(tp + fn) * (fn + tn)"
+    ),
     "tpr_fpr": rate(
         "double(tp) * greatest(fp + tn, 1) - double(fp) * greatest(tp + fn, 1)",
         "double(greatest(tp + fn, 1)) * greatest(fp + tn, 1)",
@@ -32,8 +34,13 @@ COUNT_METRICS = {
 }
 
 # The order that puts the best model first, for each metric on which models compete.
-CONTESTS = {"auc": "roc_auc DESC", "precision": "precision_score DESC", "recall": "recall_score DESC",
-            "f1": "f1_score DESC", "fpr": "fpr"}
+CONTESTS = {
+    "auc": "roc_auc DESC",
+    "precision": "precision_score DESC",
+    "recall": "recall_score DESC",
+    "f1": "f1_score DESC",
+    "fpr": "fpr",
+}
 LIFTS = {"auc_lift_pct": "roc_auc", "recall_lift_pct": "recall_score", "f1_lift_pct": "f1_score"}
 
 
@@ -63,7 +70,7 @@ def with_predicted_label(scores: DataFrame, threshold: float = DEFAULT_THRESHOLD
 def outcome_counts(scores: DataFrame, by: Sequence[str], threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """True and false positives and negatives per group."""
     cells = {"tp": (1, 1), "fp": (0, 1), "tn": (0, 0), "fn": (1, 0)}
-    counts = {name: f"count_if(true_label = {true} AND predicted_label = {said})" for name, (true, said) in cells.items()}
+    counts = {name: "count_if(true_label = {} AND predicted_label = {})".format(*pair) for name, pair in cells.items()}
     return with_predicted_label(scores, threshold).groupBy(*by).agg(*named(counts))
 
 
@@ -77,7 +84,9 @@ def confusion_matrix(scores: DataFrame, by: Sequence[str], threshold: float = DE
     return derive(cells, class_share=rate("row_count", "class_count")).drop("class_count")
 
 
-def classification_report(scores: DataFrame, by: Sequence[str], threshold: float | str = DEFAULT_THRESHOLD) -> DataFrame:
+def classification_report(
+    scores: DataFrame, by: Sequence[str], threshold: float | str = DEFAULT_THRESHOLD
+) -> DataFrame:
     """Counts, rates, exact curve areas and probability losses per group, from one pass over the scores.
 
     `threshold` is a number, or the name of a column in `by` that holds each group's own.

@@ -37,6 +37,7 @@ MAX_TASKS_PER_PARTITION = 8
 SAMPLES_PER_CELL = 64
 MAX_PARTS_PER_STEP = 1_024
 CALIBRATION_QUERIES = 512
+MIN_REACH = 1e-6
 CUTS_SCHEMA = "cell bigint, axis array<bigint>, cut array<double>, left array<bigint>"
 
 
@@ -46,7 +47,8 @@ def standardized_points(loans: DataFrame, columns: Sequence[str]) -> tuple[DataF
     summary = summarize_columns(rows, columns, {"mean": "mean", "deviation": "population_std"}).fillna(0.0)
     moments = defaultdict(lambda: (0.0, 0.0), {name: pair for name, *pair in summary.collect()})
     values = ", ".join(f"coalesce({finite(quoted(name))}, {double(moments[name][0])})" for name in columns)
-    return rows.selectExpr(KEY, f"array({values}) AS vector"), Metric(tuple(moments[name][1] or 1.0 for name in columns))
+    scales = tuple(moments[name][1] or 1.0 for name in columns)
+    return rows.selectExpr(KEY, f"array({values}) AS vector"), Metric(scales)
 
 
 def _distinct_sites(points: DataFrame, k: int) -> DataFrame:
@@ -71,7 +73,8 @@ def _cuts_per_cell(sites: DataFrame, search: CellSearch, part_rows: int) -> list
     """For each current cell, the cuts that divide it into parts of about `part_rows` rows."""
     part_size = min(SAMPLES_PER_CELL, part_rows)
     sample = sites.where(f"{uniform('key', 'cells')} < {double(part_size / part_rows)}")
-    cuts = _placed(sample, search).groupBy("cell").applyInArrow(lambda cell: search.divide(cell, part_size), CUTS_SCHEMA)
+    by_cell = _placed(sample, search).groupBy("cell")
+    cuts = by_cell.applyInArrow(lambda cell: search.divide(cell, part_size), CUTS_SCHEMA)
     return [(cell, CutTree(*arrays)) for cell, *arrays in sorted(cuts.collect())]
 
 
@@ -104,7 +107,8 @@ def _search(sites: DataFrame, search: CellSearch, tasks: int) -> DataFrame:
 def _calibrated(sites: DataFrame, query_count: int, search: CellSearch, tasks: int, recall: float) -> CellSearch:
     """The search with the shortest reach that finds the share `recall` of sampled queries' true neighbors."""
     sampled = f"is_query AND {uniform('key', 'calibration')} < {double(CALIBRATION_QUERIES / query_count)}"
-    needed = sorted(row.reach for row in _search(derive(sites, is_query=sampled), search, tasks).select("reach").collect())
+    true_neighbors = _search(derive(sites, is_query=sampled), search, tasks)
+    needed = sorted(max(row.reach, MIN_REACH) for row in true_neighbors.select("reach").collect())
     return replace(search, reach=needed[math.ceil(recall * len(needed)) - 1]) if needed else search
 
 

@@ -137,7 +137,7 @@ def sample_rejected(
 ) -> DataFrame:
     """A repeatable uniform sample of up to `size` rejected loans, numbered in `sample_no`."""
     rejected = scored.where(f"pd >= {double(threshold)}")
-    return top_ranked(rejected, [uniform(KEY, "review", seed), KEY], size, "sample_no")
+    return top_ranked(rejected, [uniform(KEY, "sample", seed), KEY], size, "sample_no")
 
 
 def recourse_options(
@@ -187,14 +187,14 @@ def summarize_recourse(plans: DataFrame) -> DataFrame:
 
 
 def check_plans(changes: DataFrame, rules: DataFrame) -> DataFrame:
-    """Judge proposed changes, one row per `plan_id` and `feature`, against the rule for each feature.
+    """Check proposed changes, one row per `plan_id` and `feature`, against the rule for each feature.
 
     Adds each change's `verdict` and `cost_score`, and its plan's `plan_cost` and `plan_feasible`. A
     feature without a rule is free to change. Plans are totalled in salted parts, so an outsized
     plan is never gathered in one task.
     """
     joined = one_per_key(changes, "plan_id", "feature").join(rules, "feature", "left")
-    judged = derive(joined, **as_numbers(joined, PLAN_NUMBERS)).selectExpr(
+    checked = derive(joined, **as_numbers(joined, PLAN_NUMBERS)).selectExpr(
         "plan_id",
         "feature",
         f"{VERDICT} AS verdict",
@@ -203,8 +203,8 @@ def check_plans(changes: DataFrame, rules: DataFrame) -> DataFrame:
     )
     subtotals = {"plan_cost": "sum(cost_score)", "plan_feasible": "bool_and(verdict IN ('ok', 'unlisted'))"}
     totals = derive(
-        judged.groupBy("plan_id", "part").agg(*named(subtotals)),
+        checked.groupBy("plan_id", "part").agg(*named(subtotals)),
         plan_cost="sum(plan_cost) OVER (PARTITION BY plan_id)",
         plan_feasible="bool_and(plan_feasible) OVER (PARTITION BY plan_id)",
     )
-    return judged.join(totals, ["plan_id", "part"]).drop("part")
+    return checked.join(totals, ["plan_id", "part"]).drop("part")

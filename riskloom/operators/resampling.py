@@ -95,8 +95,8 @@ class LoanSpace:
         spreads = (deviations(standardize, "true"), deviations(bool(categories), f"{LABEL} = 1"))
         repaid, defaulted, overall, among_defaults = points.selectExpr(*counts, *spreads).first()
         scales = tuple(deviation or 1.0 for deviation in overall)
-        typical = statistics.median((spread or 0.0) / scale for spread, scale in zip(among_defaults, scales, strict=True))
-        return cls(points, features, categories, Metric(scales, typical**2), repaid, defaulted)
+        scaled = [(deviation or 0.0) / scale for deviation, scale in zip(among_defaults, scales, strict=True)]
+        return cls(points, features, categories, Metric(scales, statistics.median(scaled) ** 2), repaid, defaulted)
 
     @classmethod
     def of_vectors(cls, prepared: DataFrame) -> LoanSpace:

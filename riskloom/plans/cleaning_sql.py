@@ -33,7 +33,8 @@ _FILLED_NUMBER = f"coalesce({finite('{0}')}, {_number('middle')})"
 _FILLED_TEXT = "coalesce({0}, (SELECT category FROM categories WHERE feature = '{0}' AND commonest))"
 
 IMPUTE_MISSING = f"""{_FROM_SETTLED}
-    SELECT id, {each(MEASURES, _FILLED_NUMBER + " AS {0}")}, {each(TEXTS, _FILLED_TEXT + " AS {0}")} FROM {_CONFORMED}"""
+    SELECT id, {each(MEASURES, _FILLED_NUMBER + " AS {0}")}, {each(TEXTS, _FILLED_TEXT + " AS {0}")}
+    FROM {_CONFORMED}"""
 
 _NEW_TEXTS = (*TEXTS, "disbursement_method")
 
@@ -54,7 +55,8 @@ CAP_OUTLIERS_IQR = _capped("q1 - 3 * (q3 - q1)", "q3 + 3 * (q3 - q1)")
 PREPROCESS_NEW_LOANS = f"""{_FROM_SETTLED},
     numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS n FROM {_CONFORMED}), cleaned AS (
         SELECT n, id, feature,
-               (least(greatest(coalesce({finite("x")}, middle), q1 - 3 * (q3 - q1)), q3 + 3 * (q3 - q1)) - center) / scale AS x
+               (least(greatest(coalesce({finite("x")}, middle), q1 - 3 * (q3 - q1)), q3 + 3 * (q3 - q1)) - center)
+                   / scale AS x
         FROM {cells("numbered", MEASURES, keep="n, id,")} JOIN numbers USING (feature) WHERE kept
         UNION ALL
         SELECT n, id, cell.feature, coalesce(own.code, 0)
@@ -69,7 +71,8 @@ PREPROCESS_NEW_LOANS = f"""{_FROM_SETTLED},
 _CODED = tuple(name for name in TEXTS if name != "loan_desc")
 
 ENCODE_CATEGORIES = f"""{_learned(SETTLED, MEASURES, _CODED)}
-    SELECT feature, category, {each(["code", "fit_count", "new_count"], "coalesce({0}, 0) AS {0}")}, kept IS NULL AS unseen
+    SELECT feature, category, {each(["code", "fit_count", "new_count"], "coalesce({0}, 0) AS {0}")},
+           kept IS NULL AS unseen
     FROM categories FULL JOIN (
         SELECT feature, x AS category, count(*) AS new_count
         FROM {cells("new_loans", _CODED, "VARCHAR")} WHERE x IS NOT NULL GROUP BY ALL

@@ -68,11 +68,13 @@ def scored(rows: str) -> str:
     """`rows` with pd, lgd, ead and el, found by joining every value to the terms that match it."""
 
     def blend(target: str) -> str:
-        return f"sum(weight * output) FILTER (predicts = '{target}') / nullif(sum(weight) FILTER (predicts = '{target}'), 0)"
+        own = f"FILTER (predicts = '{target}')"
+        return f"sum(weight * output) {own} / nullif(sum(weight) {own}, 0)"
 
     return f"""(
         WITH inputs AS MATERIALIZED (
-            SELECT *, row_number() OVER () AS input_no, loan_amnt / nullif(annual_inc + 1, 0) AS loan_to_income FROM {rows}
+            SELECT *, row_number() OVER () AS input_no, loan_amnt / nullif(annual_inc + 1, 0) AS loan_to_income
+            FROM {rows}
         ), matches AS (
             SELECT input_no, model, base + IF(kind = 'range', slope * x, 0) AS part
             FROM {cells("inputs", _MODEL_NUMBERS, keep="input_no,")} JOIN model_terms USING (feature)
@@ -89,7 +91,8 @@ def scored(rows: str) -> str:
                    IF(predicts = 'pd', 1 / (1 + exp(-intercept - sum(part))), intercept + sum(part)) AS output
             FROM matches JOIN saved_models USING (model) GROUP BY input_no, model, predicts, weight, intercept
         ), blends AS (
-            SELECT input_no, {blend("pd")} AS pd, {clip(blend("lgd"), 0, 1)} AS lgd, {clip(blend("ead"), 0, 35000)} AS ead
+            SELECT input_no, {blend("pd")} AS pd, {clip(blend("lgd"), 0, 1)} AS lgd,
+                   {clip(blend("ead"), 0, 35000)} AS ead
             FROM outputs GROUP BY input_no
         )
         SELECT * EXCLUDE (input_no), pd * lgd * ead AS el FROM inputs LEFT JOIN blends USING (input_no))"""

@@ -31,12 +31,14 @@ _POINTS = f"""(
 _CORNERS = f"""(
     SELECT *, row_number() OVER ({_CURVE}) AS point_no, 1 + count(*) OVER (PARTITION BY model, split) AS point_count
     FROM (FROM {_POINTS} WHERE tp + fn > 0 AND fp + tn > 0
-          QUALIFY row_number() OVER ({_CURVE}) = 1 OR lead([bad, good]) OVER ({_CURVE}) IS DISTINCT FROM [bad, good]))"""
+          QUALIFY row_number() OVER ({_CURVE}) = 1 OR lead([bad, good]) OVER ({_CURVE}) IS DISTINCT FROM [bad,
+          good]))"""
 
 # The rank-sum form of the area under the ROC curve.
 _AUC = f"""(
     SELECT model, split,
-           (avg(mid_rank) FILTER (true_label = 1) - (sum(true_label) + 1) / 2) / nullif(sum(1 - true_label), 0) AS roc_auc
+           (avg(mid_rank) FILTER (true_label = 1) - (sum(true_label) + 1) / 2)
+               / nullif(sum(1 - true_label), 0) AS roc_auc
     FROM (SELECT *, rank() OVER (PARTITION BY model, split ORDER BY probability)
                     + (count(*) OVER (PARTITION BY model, split, probability) - 1) / 2 AS mid_rank FROM {USABLE_SCORES})
     GROUP BY ALL)"""
@@ -51,13 +53,15 @@ PUBLISH_PREDICTIONS = f"""
 
 PREDICTION_MATRIX = f"""
     SELECT id, split, max(true_label) AS true_label,
-           {each(_BASE_MODELS, "any_value(probability) FILTER (model = '{0}') AS {0}")}, count(*)::INTEGER AS model_count
+           {each(_BASE_MODELS, "any_value(probability) FILTER (model = '{0}') AS {0}")},
+           count(*)::INTEGER AS model_count
     FROM {USABLE_SCORES} WHERE model IN ({each(_BASE_MODELS, "'{0}'")}) GROUP BY id, split"""
 
 EVALUATION_REPORT = f"""
     WITH totals AS (
         SELECT model, split, {_counts("0.5")}, avg((probability - true_label) ** 2) AS brier_score,
-               -avg(ln(least(greatest(IF(true_label = 1, probability, 1 - probability), 2 ** -52), 1 - 2 ** -52))) AS log_loss,
+               -avg(ln(least(greatest(IF(true_label = 1, probability, 1 - probability), 2 ** -52), 1 - 2 ** -52)))
+                   AS log_loss,
                avg(true_label) AS actual, avg(IF(probability >= 0.5, 1, 0)) AS said
         FROM {USABLE_SCORES} GROUP BY model, split
     ), areas AS (
@@ -68,17 +72,18 @@ EVALUATION_REPORT = f"""
     )
     SELECT * EXCLUDE (actual, said), {_ACCURACY} AS accuracy, {_SCORES}, {_ratio("tn", "tn + fp")} AS specificity,
            {_FPR} AS fpr, {_ratio("fn", "fn + tp")} AS fnr,
-           {_ratio("tp / (tp + fp + tn + fn) - actual * said", "sqrt(actual * said * (1 - actual) * (1 - said))")} AS mcc,
+           {_ratio("tp / (tp + fp + tn + fn) - actual * said", "sqrt(actual * said * (1 - actual) * (1 - said))")}
+               AS mcc,
            coalesce(1 - (1 - accuracy) / nullif(actual + said - 2 * actual * said, 0), 0) AS kappa
     FROM totals JOIN {_AUC} USING (model, split) LEFT JOIN areas USING (model, split)"""
 
 
 def _titles(orders: dict[str, str], window: str, tie_break: str, eligible: str = "true") -> str:
-    wins = (
-        f"IF({eligible.format(order.split()[0])} AND row_number() OVER ({window} ORDER BY {order}, {tie_break}) = 1, '{name}', NULL)"
-        for name, order in orders.items()
-    )
-    return f"nullif(concat_ws(',', {', '.join(wins)}), '')"
+    def title(name: str, order: str) -> str:
+        first = f"row_number() OVER ({window} ORDER BY {order}, {tie_break}) = 1"
+        return f"IF({eligible.format(order.split()[0])} AND {first}, '{name}', NULL)"
+
+    return f"nullif(concat_ws(',', {', '.join(title(name, order) for name, order in orders.items())}), '')"
 
 
 _BEST = {"precision": "precision_score DESC", "recall": "recall_score DESC", "f1": "f1_score DESC"}
@@ -90,7 +95,8 @@ COMPARE_MODELS = f"""
         FROM {_UNIT_GRID} WHERE tp + fn > 0 AND fp + tn > 0 GROUP BY model
     ), tested AS (
         SELECT model, threshold, roc_auc, {_SCORES}, {_FPR} AS fpr
-        FROM (SELECT model, split, threshold, {_counts("threshold")} FROM {USABLE_SCORES} JOIN tuned USING (model) GROUP BY ALL)
+        FROM (SELECT model, split, threshold, {_counts("threshold")} FROM {USABLE_SCORES} JOIN tuned USING (model)
+              GROUP BY ALL)
         JOIN {_AUC} USING (model, split) WHERE split = 'test' AND roc_auc IS NOT NULL
     )
     SELECT *, (row_number() OVER (ORDER BY round(recall_score - fpr, 12) DESC, model))::INTEGER AS tradeoff_rank,
@@ -124,7 +130,8 @@ THRESHOLD_SWEEP = f"""
     FROM (SELECT model, step, threshold, {_SCORES}, {_ACCURACY} AS accuracy FROM {_UNIT_GRID})"""
 
 BEST_THRESHOLD_GRID = f"""
-    SELECT model, metric, IF(max(x) > 0, first(threshold ORDER BY x DESC, step), 0.5) AS threshold, max(x) AS metric_value
+    SELECT model, metric, IF(max(x) > 0, first(threshold ORDER BY x DESC, step), 0.5) AS threshold,
+           max(x) AS metric_value
     FROM (SELECT *, unnest(['precision', 'recall', 'f1', 'accuracy']) AS metric,
                  unnest([{_PRECISION}, {_RECALL}, {_F1}, {_ACCURACY}]) AS x FROM {_UNIT_GRID})
     GROUP BY model, metric"""
@@ -136,7 +143,8 @@ BEST_THRESHOLD_RANGE = f"""
     )
     FROM (SELECT *, unnest(['f1', 'precision', 'recall', 'tpr_fpr']) AS metric,
                  unnest([{_F1}, {_PRECISION}, {_RECALL}, {_RECALL} - {_FPR}]) AS metric_value
-          FROM (SELECT model, threshold, {_counts("threshold")} FROM {_VALIDATION} JOIN candidates USING (model) GROUP BY ALL))
+          FROM (SELECT model, threshold, {_counts("threshold")} FROM {_VALIDATION} JOIN candidates USING (model)
+                GROUP BY ALL))
     QUALIFY row_number() OVER (PARTITION BY model, metric ORDER BY round(metric_value, 13) DESC, threshold) = 1"""
 
 BEST_THRESHOLD_ROC = f"""

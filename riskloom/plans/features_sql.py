@@ -41,7 +41,8 @@ CREDIT_BEHAVIOR_FEATURES = f"""
            bad_marks AS delinquency_score, total_acc - open_acc AS closed_acc,
            total_bal_ex_mort / nullif(total_acc + 1, 0) AS avg_account_balance,
            account_diversity AS account_activity_ratio, num_actv_bc_tl / nullif(num_bc_tl + 1, 0) AS active_bc_ratio,
-           coalesce({clip("3 * account_diversity", 0, 3)} + {clip("2 * active_bc_ratio", 0, 2)}, 0) AS account_health_score
+           coalesce({clip("3 * account_diversity", 0, 3)} + {clip("2 * active_bc_ratio", 0, 2)}, 0)
+               AS account_health_score
     FROM {_LOANS}"""
 
 RISK_FLAGS = f"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +27,8 @@ class DataFolder:
 
     def table_and_scorecards(self, name: str) -> tuple[DataFrame, Scorecards]:
         """A table, and the models in service to score it with."""
-        table, models = concurrently(self.spark, lambda: self.table(name), lambda: Scorecards.load(self.spark, self.root))
+        load_models = partial(Scorecards.load, self.spark, self.root)
+        table, models = concurrently(self.spark, partial(self.table, name), load_models)
         return table, models
 
     @cached_property

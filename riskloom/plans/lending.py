@@ -30,7 +30,8 @@ def invalid_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _decided(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Scorer]:
     applications, scorer = DataFolder(spark, data_dir).table_and_scorecards("applications")
-    return decisions.decide(one_per_key(decisions.valid_submissions(applications), decisions.SUBMISSION), scorer), scorer
+    submissions = one_per_key(decisions.valid_submissions(applications), decisions.SUBMISSION)
+    return decisions.decide(submissions, scorer), scorer
 
 
 def price_approved_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +87,7 @@ def recourse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recourse_feasibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Advisers' proposed changes, judged against what borrowers can change, and costed."""
+    """Advisers' proposed changes, checked against what borrowers can change, and costed."""
     data = DataFolder(spark, data_dir)
     return recourse.check_plans(data.table("change_plans"), data.table("recourse_rules"))
 

@@ -21,7 +21,8 @@ _DECIDED = f"""(
                IF(el > 8000, 'Expected loss exceeds risk tolerance (£8,000)', NULL)), '') AS reject_reasons,
            1 + (pd >= 0.2)::INTEGER + (pd >= 0.3)::INTEGER + (pd >= 0.4)::INTEGER AS grade,
            IF(reject_reasons IS NULL, ['Prime', 'Standard', 'Subprime', 'High Risk'][grade], 'Auto-Reject') AS tier,
-           IF(reject_reasons IS NULL, ['APPROVED', 'APPROVED', 'CONDITIONAL', 'REJECTED'][grade], 'REJECTED') AS decision
+           IF(reject_reasons IS NULL, ['APPROVED', 'APPROVED', 'CONDITIONAL', 'REJECTED'][grade], 'REJECTED')
+               AS decision
     FROM {scored(_VALID)})"""
 
 DECIDE_APPLICATIONS = f"""
@@ -54,11 +55,12 @@ def _tried(*levers: tuple[str, str, str, str]) -> str:
 
 
 _RAISED_FICO = "IF(fico_range_low + step > 850, 850, fico_range_low + step) AS fico_range_low"
+_AMOUNT_CUT = "loan_amnt * step / 100"
 _LEVER_VALUES = "[fico_range_low, dti, loan_amnt, revol_util, delinq_2yrs]"
 _ADVICE_TRIED = _tried(
     ("fico_range_low", "range(10, 81, 10)", _RAISED_FICO, "true"),
     ("dti", "range(5, 26, 5)", _lowered("dti", "step"), "dti > 5"),
-    ("loan_amnt", "range(10, 41, 5)", _lowered("loan_amnt", "loan_amnt * step / 100"), "true"),
+    ("loan_amnt", "range(10, 41, 5)", _lowered("loan_amnt", _AMOUNT_CUT), "true"),
     ("revol_util", "range(10, 31, 5)", _lowered("revol_util", "step"), "revol_util > 10"),
     ("delinq_2yrs", "range(delinq_2yrs)", "step AS delinq_2yrs", "true"),
 )
@@ -69,7 +71,8 @@ APPLICATION_ADVICE = f"""
                IF(decision = 'REJECTED', 0.3, 0.2)::DOUBLE AS target_pd
         FROM {_DECIDED} WHERE decision <> 'APPROVED'
     )
-    SELECT submission_id, (row_number() OVER (PARTITION BY submission_id ORDER BY lever_no))::INTEGER AS option_no, lever,
+    SELECT submission_id, (row_number() OVER (PARTITION BY submission_id ORDER BY lever_no))::INTEGER AS option_no,
+           lever,
            current_values[lever_no] AS current_value, {_LEVER_VALUES}[lever_no] AS target_value,
            pd AS new_pd, original_pd AS pd, target_pd,
            [IF(step > 60, 'Very High', IF(step > 30, 'High', 'Medium')), IF(step > 15, 'High', 'Medium'),
@@ -81,7 +84,7 @@ _COMBINED = f"fico_range_low + 20 AS fico_range_low, {_lowered('dti', '5')}, {_l
 _STRATEGIES_TRIED = _tried(
     ("Improve FICO Score", "range(10, 101, 10)", _RAISED_FICO, "true"),
     ("Reduce Debt-to-Income Ratio", "range(2, 21, 2)", _lowered("dti", "step"), "dti > 5"),
-    ("Reduce Loan Amount", "range(5, 31, 5)", _lowered("loan_amnt", "loan_amnt * step / 100", 1000), "loan_amnt > 1000"),
+    ("Reduce Loan Amount", "range(5, 31, 5)", _lowered("loan_amnt", _AMOUNT_CUT, 1000), "loan_amnt > 1000"),
     ("Reduce Credit Utilization", "range(5, 51, 5)", _lowered("revol_util", "step"), "revol_util > 10"),
     ("Combined Small Improvements", "[1]", _COMBINED, "true"),
 )
@@ -98,7 +101,8 @@ RANKED_OPTIONS = f"""
 
 COUNTERFACTUAL_RECOURSE = f"""
     SELECT * EXCLUDE (option_rank),
-           CASE strategy WHEN 'Improve FICO Score' THEN 2 WHEN 'Combined Small Improvements' THEN 4 ELSE 1 END AS num_changes
+           CASE strategy WHEN 'Improve FICO Score' THEN 2 WHEN 'Combined Small Improvements' THEN 4 ELSE 1 END
+               AS num_changes
     FROM ({RANKED_OPTIONS}) WHERE option_rank = 1"""
 
 RECOURSE_SUMMARY = f"""

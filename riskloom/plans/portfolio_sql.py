@@ -45,7 +45,8 @@ RISK_SEGMENTS = band_totals(BOOK)
 
 PORTFOLIO_SUMMARY = f"""
     SELECT IF(grouping(state), 'book', 'state') AS scope, IF(grouping(state), 'ALL', state) AS segment,
-           count(*) AS loan_count, {each(["pd", "lgd", "ead", "el"], "avg({0}) AS mean_{0}, median({0}) AS median_{0}")},
+           count(*) AS loan_count,
+           {each(["pd", "lgd", "ead", "el"], "avg({0}) AS mean_{0}, median({0}) AS median_{0}")},
            sum(el) AS total_el
     FROM (SELECT *, coalesce(addr_state, 'unknown') AS state FROM {scored(BOOK)}) GROUP BY ROLLUP (state)"""
 

@@ -55,7 +55,8 @@ FEATURE_STATISTICS = f"""
     SELECT feature, IF(feature = 'is_default', 'int', 'double') AS data_type, {_CARDINALITY}, {_DISTRIBUTION},
            CASE WHEN count(x) > 2 THEN IF(min(x) = max(x), 0, skewness(x - center)) END AS skewness,
            CASE WHEN count(x) > 3 THEN IF(min(x) = max(x), 0, kurtosis(x - center)) END AS kurtosis
-    FROM (SELECT *, avg(x) OVER (PARTITION BY feature) AS center FROM {_finite_cells("loans", ["is_default", *MEASURES])})
+    FROM (SELECT *, avg(x) OVER (PARTITION BY feature) AS center
+          FROM {_finite_cells("loans", ["is_default", *MEASURES])})
     GROUP BY feature
     UNION ALL BY NAME
     SELECT feature, 'string' AS data_type, {_CARDINALITY} FROM {cells("loans", TEXTS, "VARCHAR")} GROUP BY feature"""
@@ -73,8 +74,10 @@ NUMERIC_HISTOGRAMS = f"""
     FROM (SELECT *, unnest(range(30))::INTEGER AS bin FROM ranges) LEFT JOIN counts USING (feature, bin)"""
 
 OUTLIER_REPORT = f"""
-    WITH summary AS (SELECT feature, {_DISTRIBUTION} FROM {_finite_cells("loans", MEASURES)} GROUP BY feature), bounds AS (
-        SELECT feature, 'iqr' AS outlier_method, p25 - 3 * (p75 - p25) AS lower_bound, p75 + 3 * (p75 - p25) AS upper_bound
+    WITH summary AS (SELECT feature, {_DISTRIBUTION} FROM {_finite_cells("loans", MEASURES)} GROUP BY feature),
+    bounds AS (
+        SELECT feature, 'iqr' AS outlier_method, p25 - 3 * (p75 - p25) AS lower_bound,
+               p75 + 3 * (p75 - p25) AS upper_bound
         FROM summary
         UNION ALL SELECT feature, 'zscore', mean_value - 3 * std_value, mean_value + 3 * std_value FROM summary
     )
@@ -85,7 +88,8 @@ OUTLIER_REPORT = f"""
 
 CORRELATION_MATRIX = f"""
     WITH numbered AS MATERIALIZED (
-        SELECT * REPLACE (IF(is_default IN (0, 1), is_default, NULL) AS is_default), row_number() OVER () AS n FROM loans
+        SELECT * REPLACE (IF(is_default IN (0, 1), is_default, NULL) AS is_default), row_number() OVER () AS n
+        FROM loans
     ), long AS (FROM {_finite_cells("numbered", ["is_default", *MEASURES], "n,")})
     SELECT a.feature AS feature_a, b.feature AS feature_b, count(a.x + b.x) AS pair_count,
            {finite("corr(a.x, b.x)")} AS correlation

@@ -110,7 +110,8 @@ def stress_test_trained(spark: SparkSession, data_dir: str) -> DataFrame:
     """New loans under each scenario, with all features derived again from the shocked values."""
     data = DataFolder(spark, data_dir)
     models = _train_risk_models(data, data.path("loan_losses"))
-    comparison = portfolio.stress_expected_loss(spark, data.path("new_loans"), models, data.output, data.path("scenarios"))
+    loans, scenarios = data.path("new_loans"), data.path("scenarios")
+    comparison = portfolio.stress_expected_loss(spark, loans, models, data.output, scenarios)
     return comparison.select("scenario", "loan_count", "mean_pd", "mean_lgd", "mean_ead", "total_el")
 
 

@@ -28,6 +28,15 @@ def read_pandas(data_dir, name):
     return pd.read_parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_distinct(data_dir, name):
+    """A table with one row per id, indexed and sorted by it."""
+    return read_pandas(data_dir, name).drop_duplicates("id").set_index("id").sort_index()
+
+
+def by_id(frame):
+    return as_pandas(frame).set_index("id").sort_index()
+
+
 def run_sql(data_dir, statement):
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -99,7 +99,9 @@ def test_capping_needs_two_values_and_is_idempotent(table):
 
 
 def test_repair_falls_back_to_zero(table):
-    given = table("id int, x double, empty double, note string", (1, 1.0, NAN, None), (2, INF, None, None), (3, 2.0, INF, None))
+    given = table(
+        "id int, x double, empty double, note string", (1, 1.0, NAN, None), (2, INF, None, None), (3, 2.0, INF, None)
+    )
     assert rows(repair_nonfinite(given), "id") == [(1, 1.0, 0.0, "0"), (2, 1.5, 0.0, "0"), (3, 2.0, 0.0, "0")]
 
 
@@ -138,7 +140,9 @@ def test_a_missing_value_zeroes_the_whole_score_only_after_later_scores_have_rea
 
 def test_risk_grades_at_their_limits(table):
     months, utilization = [None, 12.0, 13.0, 36.0, 37.0], ["80%", "80.1%", "40%", "n/a", "40.1"]
-    given = table("id int, mths_since_last_delinq double, revol_util string", *zip(range(5), months, utilization, strict=True))
+    given = table(
+        "id int, mths_since_last_delinq double, revol_util string", *zip(range(5), months, utilization, strict=True)
+    )
     derived = FeatureEngineer().transform(given)
     assert column(derived, "delinq_recency_risk") == [0, 3, 2, 1, 0]
     assert column(derived, "high_utilization_risk") == [2, 3, 0, 0, 1]
@@ -147,7 +151,9 @@ def test_risk_grades_at_their_limits(table):
 def test_feature_groups_switch_off_and_fitted_edges_are_saved(spark, table, tmp_path):
     fit = table("annual_inc double, loan_amnt double", *((float(x), None) for x in range(0, 101, 10)))
     FeatureEngineer([group for group in ALL_GROUPS if group != "ratios"]).fit(fit).save(spark, str(tmp_path))
-    later = table("id int, annual_inc double, loan_amnt double", *((i, x, 5.0) for i, x in enumerate([-1, 0, 60, 61, 101])))
+    later = table(
+        "id int, annual_inc double, loan_amnt double", *((i, x, 5.0) for i, x in enumerate([-1, 0, 60, 61, 101]))
+    )
     derived = FeatureEngineer.load(spark, str(tmp_path)).transform(later)
     assert "loan_to_income" not in derived.columns
     assert column(derived, "income_bucket") == [None, 0, 2, 3, None]

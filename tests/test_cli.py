@@ -22,6 +22,7 @@ def test_options_take_the_types_and_defaults_of_the_parameters():
 
 @pytest.mark.usefixtures("spark")
 def test_a_job_runs_and_prints_its_result(small_data, tmp_path, capsys):
-    cli.main(["stress-default-risk", "--loans", f"{small_data}/loans.parquet", "--models", small_data, "--output", str(tmp_path)])
+    inputs = ["--loans", f"{small_data}/loans.parquet", "--models", small_data]
+    cli.main(["stress-default-risk", *inputs, "--output", str(tmp_path)])
     assert "Severe" in capsys.readouterr().out
     assert (tmp_path / "comparison.csv").is_dir()

@@ -50,7 +50,9 @@ def test_a_single_class_has_no_areas_and_no_roc_curve(scores, label):
 
 def test_roc_curve_drops_only_points_inside_a_straight_run(scores):
     curve = curves.roc_curve(scores([1, 1, 1, 0, 0], [0.9, 0.8, 0.7, 0.6, 0.5]), BY)
-    assert rows(curve.drop("model"), "point_no") == [(0, None, 0, 0), (1, 0.9, 0, 1 / 3), (2, 0.7, 0, 1), (3, 0.5, 1, 1)]
+    assert rows(curve.drop("model"), "point_no") == [
+        (0, None, 0, 0), (1, 0.9, 0, 1 / 3), (2, 0.7, 0, 1), (3, 0.5, 1, 1)
+    ]
 
 
 def test_estimated_auc_holds_its_tolerance_for_spread_tied_and_bunched_scores(scores):
@@ -100,7 +102,9 @@ def test_regression_metrics_skip_zero_labels_and_constant_ones(table):
 def test_sigmoid_calibration_sits_at_the_optimum_of_the_validation_loss(spark, dirty_data, stored):
     result = as_pandas(queries.calibrate_sigmoid(spark, dirty_data))
     assert len(result) == (stored.split == "test").sum()
-    np.testing.assert_allclose(result.calibrated, 1 / (1 + np.exp(-result.slope * result.probability - result.intercept)))
+    np.testing.assert_allclose(
+        result.calibrated, 1 / (1 + np.exp(-result.slope * result.probability - result.intercept))
+    )
     for model, (slope, intercept) in result.groupby("model")[["slope", "intercept"]].first().iterrows():
         fit = stored[(stored.model == model) & (stored.split == "validation")]
         residuals = 1 / (1 + np.exp(-slope * fit.probability - intercept)) - fit.true_label
@@ -128,17 +132,23 @@ def calibration_errors(labels, probabilities):
     bins = np.searchsorted(np.arange(1, 10) / 10, probabilities)
     given = np.clip(np.where(labels == 1, probabilities, 1 - probabilities), 2.0**-52, 1 - 2.0**-52)
     gaps = pd.Series(probabilities - labels).groupby(bins).mean()
-    return {"brier": np.square(probabilities - labels).mean(), "log_loss": -np.log(given).mean(), "ece": gaps.abs().mean()}
+    return {
+        "brier": np.square(probabilities - labels).mean(), "log_loss": -np.log(given).mean(), "ece": gaps.abs().mean()
+    }
 
 
 def test_isotonic_calibration_and_its_report_match_the_closed_form(spark, dirty_data, stored):
     result = as_pandas(queries.calibrate_isotonic(spark, dirty_data)).set_index(["model", "id"]).sort_index()
     report = as_pandas(queries.calibration_report(spark, dirty_data)).set_index(["model", "metric"])
     for model, test in stored[stored.split == "test"].sort_values("id").groupby("model"):
-        expected = isotonic_by_min_max(stored[(stored.model == model) & (stored.split == "validation")], test.probability)
+        expected = isotonic_by_min_max(
+            stored[(stored.model == model) & (stored.split == "validation")], test.probability
+        )
         np.testing.assert_allclose(result.calibrated[model], expected, atol=1e-12)
         labels = test.true_label.to_numpy()
-        assert report.before_value[model].to_dict() == pytest.approx(calibration_errors(labels, test.probability.to_numpy()))
+        assert report.before_value[model].to_dict() == pytest.approx(
+            calibration_errors(labels, test.probability.to_numpy())
+        )
         assert report.after_value[model].to_dict() == pytest.approx(calibration_errors(labels, expected.round(9)))
 
 
@@ -151,13 +161,17 @@ def test_blend_is_as_good_as_any_in_tenths_and_reports_its_own_results(spark, di
         return pairwise_auc(split.index.get_level_values("true_label"), split @ np.array(weights))
 
     assert (found.validation_loans, found.test_loans) == (len(validation), len(test))
-    assert (found.validation_auc, found.test_auc) == pytest.approx((auc(validation, result.weight), auc(test, result.weight)))
+    assert (found.validation_auc, found.test_auc) == pytest.approx(
+        (auc(validation, result.weight), auc(test, result.weight))
+    )
     assert found.validation_auc >= max(auc(validation, weights) for weights in [*np.eye(4), [0.25] * 4]) - 1e-12
     assert found.validation_auc >= max(auc(validation, weights) for weights in blending.weight_grid(4)) - 0.001
 
     blended = validation @ result.weight.to_numpy()
     grid = np.linspace(blended.min(), blended.max(), 100)
-    assert found.threshold == pytest.approx(max(grid, key=lambda t: (blended[1] >= t).mean() - (blended[0] >= t).mean()))
+    assert found.threshold == pytest.approx(
+        max(grid, key=lambda t: (blended[1] >= t).mean() - (blended[0] >= t).mean())
+    )
     assert read_json(spark, f"{tmp_path}/weights.json") == dict(zip(result.model, result.weight, strict=True))
 
 
@@ -189,5 +203,5 @@ def test_reports_are_written_sorted_rounded_and_long(spark, small_data, tmp_path
         job(spark, f"{small_data}/model_scores.parquet", str(tmp_path))
     written = as_pandas(read_table(spark, f"{tmp_path}/evaluation.csv")).roc_auc
     assert written.is_monotonic_decreasing and written.tolist() == written.round(4).tolist()
-    counts = [read_table(spark, f"{tmp_path}/{name}.csv").count() for name in ("comparison", "comparison_long", "best_thresholds")]
-    assert counts == [4, 24, 16]
+    for name, count in {"comparison": 4, "comparison_long": 24, "best_thresholds": 16}.items():
+        assert read_table(spark, f"{tmp_path}/{name}.csv").count() == count

@@ -69,12 +69,16 @@ def test_any_column_name_can_be_quoted(spark):
 
 def test_draws_have_their_distribution_and_are_independent(spark):
     expressions = [draws.uniform("id", "a"), draws.uniform("id", "b"), draws.uniform("id", "a", seed=1)]
-    drawn = as_pandas(spark.range(20_000).selectExpr("id", *expressions, draws.normal("id", "a"), draws.pick("5", "id", "c")))
+    drawn = as_pandas(
+        spark.range(20_000).selectExpr("id", *expressions, draws.normal("id", "a"), draws.pick("5", "id", "c"))
+    )
     drawn.columns = ["id", "uniform", "other_salt", "other_seed", "normal", "pick"]
     assert drawn.uniform.between(0, 1, inclusive="neither").all()
     assert drawn.uniform.mean() == pytest.approx(0.5, abs=0.01)
     assert (drawn.normal.mean(), drawn.normal.std()) == pytest.approx((0, 1), abs=0.03)
-    assert drawn.pick.value_counts(normalize=True).to_dict() == pytest.approx(dict.fromkeys(range(1, 6), 0.2), abs=0.015)
+    assert drawn.pick.value_counts(normalize=True).to_dict() == pytest.approx(
+        dict.fromkeys(range(1, 6), 0.2), abs=0.015
+    )
     assert np.abs(drawn.corr().to_numpy() - np.eye(6)).max() < 0.03
 
 

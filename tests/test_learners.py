@@ -1,4 +1,4 @@
-"""Each learner on generated rows whose true signal is known, judged on rows that it has not seen."""
+"""Each learner on generated rows whose true signal is known, measured on rows that it has not seen."""
 
 import numpy as np
 import pytest
@@ -44,7 +44,9 @@ def predictions(predictor, examples):
 
 
 @pytest.mark.parametrize("name", CLASSIFIERS)
-def test_classifier_nears_the_true_ranking_and_predicts_the_same_after_reloading(spark, train, held_out, tmp_path, name):
+def test_classifier_nears_the_true_ranking_and_predicts_the_same_after_reloading(
+    spark, train, held_out, tmp_path, name
+):
     predictor = CLASSIFIERS[name].fit(train, held_out)
     scored = predictions(predictor, held_out)
     best_possible = pairwise_auc(scored.label, np.stack(scored.vector)[:, :2] @ [2, 0.7])

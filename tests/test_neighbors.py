@@ -1,28 +1,37 @@
 """The nearest-neighbor join against comparing all pairs."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from hypothesis.extra.numpy import arrays
 
+from riskloom.kernels.arrays import to_lists
+from riskloom.kernels.cells import CellSearch
 from riskloom.kernels.space import CutTree, Metric
 from riskloom.operators import neighbors
 from riskloom.plans.sampling import approx_default_neighbors
-from tests.support import INF, NAN, as_pandas, brute_force_neighbors, read_pandas
+from tests.support import INF, NAN, as_pandas, brute_force_neighbors, read_distinct
 
 RANDOM = np.random.default_rng(5)
 CLOUDS = {
     "skewed": RANDOM.lognormal(0, 1.5, (1_500, 4)),
     "lattice with ties": RANDOM.integers(0, 6, (1_200, 3)).astype(float),
     "a third are copies": RANDOM.permutation(np.vstack([np.ones((400, 3)), RANDOM.normal(1, 1, (800, 3))])),
-    "tight cluster and far outlier": np.vstack([1e6 + 1e-6 * RANDOM.random((600, 2)), RANDOM.random((300, 2)), [[1e12, 0]]]),
+    "tight cluster and far outlier": np.vstack(
+        [1e6 + 1e-6 * RANDOM.random((600, 2)), RANDOM.random((300, 2)), [[1e12, 0]]]
+    ),
     "rare flags": (RANDOM.random((900, 12)) < 0.04).astype(float),
     "all equal": np.zeros((40, 2)),
     "fewer than k": RANDOM.random((3, 2)),
 }
 
 
-def search(table, cloud, scales, **options):
+def search(table, cloud, scales, mismatch=0.0, **options):
     points = table("id bigint, vector array<double>", *enumerate(cloud.tolist()))
-    found = as_pandas(neighbors.nearest_neighbors(points, Metric(scales), 5, "id", **options))
+    found = as_pandas(neighbors.nearest_neighbors(points, Metric(scales, mismatch), 5, "id", **options))
     return found.sort_values(["key", "neighbor_rank"])
 
 
@@ -43,11 +52,38 @@ def test_cells_refined_in_several_steps_give_the_same_answer_for_chosen_queries(
     assert found.neighbor.tolist() == brute_force_neighbors(cloud, 5)[0][:100].ravel().tolist()
 
 
+@pytest.mark.parametrize("mismatch", [0.0, 0.25])
+def test_categories_add_their_penalty_and_rare_ones_still_find_neighbors(table, mismatch):
+    random = np.random.default_rng(10)
+    numbers, categories = random.normal(size=(1_200, 2)).round(1), random.geometric(0.6, (1_200, 2)) * 7_919 % 13
+    penalties = mismatch * (categories[:, None] != categories).sum(axis=2)
+    found = search(table, np.hstack([numbers, categories]), (1.0, 1.0), mismatch, cell_rows=80)
+    assert found.neighbor.tolist() == brute_force_neighbors(numbers, 5, 1.0, penalties)[0].ravel().tolist()
+
+
 @pytest.mark.parametrize("size", [0, 1])
 def test_a_lone_point_has_no_neighbors(table, size):
     assert search(table, np.zeros((size, 2)), (1.0, 1.0)).empty
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(
+    cloud=arrays(float, st.tuples(st.integers(1, 40), st.just(3)), elements=st.floats(-1e6, 1e6, width=32)),
+    cell_size=st.integers(1, 10),
+)
+def test_routing_and_answering_lose_no_neighbor_of_any_cloud(cloud, cell_size):
+    metric = Metric((1.0, 0.3, 7.0))
+    steps = CellSearch(CutTree.fit(cloud[::2], metric, cell_size), metric, k=4)
+    batch = pa.record_batch({"key": np.arange(len(cloud)), "vector": to_lists(cloud), "is_query": [True] * len(cloud)})
+    placed = pa.Table.from_batches(steps.place([batch]))
+    cells = {cell: placed.filter(pc.field("cell") == cell) for cell in set(placed["cell"].to_pylist())}
+    probes = pa.concat_tables(map(steps.route, cells.values()))
+    answers = pa.concat_tables(steps.answer(probes.filter(pc.field("cell") == cell), cells[cell]) for cell in cells)
+    ranked = answers.to_pandas().query("key != neighbor").sort_values(["key", "distance", "neighbor"])
+    expected, _ = brute_force_neighbors(cloud, 3, metric.scales)
+    assert ranked.groupby("key").head(3).neighbor.tolist() == expected.ravel().tolist()
+
+
 def test_cells_visited_per_query_do_not_grow_with_the_number_of_cells():
     metric, visits = Metric((1.0,) * 3), []
     for size in (4_000, 64_000):
@@ -69,7 +105,7 @@ def test_approximate_search_meets_its_recall_and_is_repeatable(table):
 
 
 def test_neighbors_over_all_measures_treat_gaps_as_average(spark, dirty_data):
-    defaults = read_pandas(dirty_data, "loans").drop_duplicates("id").query("is_default == 1").set_index("id").sort_index()
+    defaults = read_distinct(dirty_data, "loans").query("is_default == 1")
     numbers = defaults.drop(columns="is_default").select_dtypes("number").replace([INF, -INF], NAN)
     scaled = ((numbers - numbers.mean()) / numbers.std(ddof=0)).fillna(0)
     found = as_pandas(approx_default_neighbors(spark, dirty_data)).sort_values(["id", "neighbor_rank"])

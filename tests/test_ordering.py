@@ -17,8 +17,12 @@ FRACTIONS = {"q0": 0.0, "q10": 0.1, "q50": 0.5, "q60": 0.6, "q100": 1.0}
 def test_running_totals_and_look_ahead_cross_slice_borders(table):
     random = np.random.default_rng(1)
     groups = random.choice(["hot", "hot", "hot", "cold", None], 400).tolist()
-    given = table("g string, x int, n bigint", *zip(groups, random.permutation(400), random.integers(0, 9, 400), strict=True))
-    result = as_pandas(with_running_totals(given, ["g"], ["-x"], ["n"], look_ahead=True)).sort_values("x", ascending=False)
+    given = table(
+        "g string, x int, n bigint", *zip(groups, random.permutation(400), random.integers(0, 9, 400), strict=True)
+    )
+    result = as_pandas(with_running_totals(given, ["g"], ["-x"], ["n"], look_ahead=True)).sort_values(
+        "x", ascending=False
+    )
     amounts = result.groupby("g", dropna=False).n
     assert len(result) == 400
     assert result.running_n.tolist() == amounts.cumsum().tolist()

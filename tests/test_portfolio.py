@@ -12,7 +12,7 @@ from riskloom.operators import loss, stress
 from riskloom.operators.loss_labels import label_summary, with_derived_ead, with_derived_lgd
 from riskloom.plans import portfolio as queries
 from riskloom.sources.tables import read_table
-from tests.support import INF, NAN, as_pandas, column, read_pandas, rows
+from tests.support import INF, NAN, as_pandas, by_id, column, read_distinct, read_pandas, rows
 
 
 def exposure_model(*terms):
@@ -51,7 +51,9 @@ def test_models_without_terms_are_skipped_and_blends_are_clipped(table):
         ("a", "pd", 1.0, 0.0), ("b", "pd", 3.0, math.log(3)), ("lost", "pd", 9.0, 5.0),
         ("c", "ead", 1.0, 1e6), ("d", "lgd", 0.0, 0.5),
     )
-    terms = table(TERM_SCHEMA, *((i, name, "dti", "range", None, None, None, 0.0, 0.0) for i, name in enumerate("abcd")))
+    terms = table(
+        TERM_SCHEMA, *((i, name, "dti", "range", None, None, None, 0.0, 0.0) for i, name in enumerate("abcd"))
+    )
     scorer = Scorecards.from_tables(models, terms)
     assert scorer.skipped == ("lost",)
     assert rows(scorer.score(table("dti double", (1.0,)))) == [(1.0, pytest.approx(0.6875), None, 35_000.0)]
@@ -85,16 +87,21 @@ def test_a_loan_hit_by_a_mild_scenario_is_hit_by_every_harsher_one(spark):
 
 def test_without_a_baseline_there_is_no_increase(table):
     compared = stress.compare_pd(table("scenario string, pd double", ("Severe", 0.25), ("Severe", 0.75))).first()
-    assert (compared.median_pd, compared.std_pd, compared.pd_increase, compared.pd_increase_pct) == (0.5, 0.25, None, None)
+    assert (compared.median_pd, compared.std_pd, compared.pd_increase, compared.pd_increase_pct) == (
+        0.5, 0.25, None, None
+    )
 
 
 def test_expected_loss_job_needs_no_label_and_its_reports_agree(spark, small_data, tmp_path):
     for _ in range(2):
-        scored = as_pandas(portfolio.compute_expected_loss(spark, f"{small_data}/new_loans.parquet", [small_data], str(tmp_path)))
+        scored = as_pandas(
+            portfolio.compute_expected_loss(spark, f"{small_data}/new_loans.parquet", [small_data], str(tmp_path))
+        )
     assert "actual_default" not in scored and len(scored) == read_pandas(small_data, "new_loans").id.nunique()
     summary = read_table(spark, f"{tmp_path}/summary.csv").first()
     assert (summary.total_el, summary.median_pd) == pytest.approx((scored.expected_loss.sum(), scored.pd.median()))
-    assert as_pandas(read_table(spark, f"{tmp_path}/risk_segments.csv")).total_el.sum() == pytest.approx(summary.total_el)
+    segments = as_pandas(read_table(spark, f"{tmp_path}/risk_segments.csv"))
+    assert segments.total_el.sum() == pytest.approx(summary.total_el)
 
 
 def test_stress_job_writes_one_folder_per_standard_scenario(spark, small_data, tmp_path):
@@ -106,7 +113,7 @@ def test_stress_job_writes_one_folder_per_standard_scenario(spark, small_data, t
 
 
 def readable_book(data_dir):
-    loans = read_pandas(data_dir, "loans").drop_duplicates("id").set_index("id").sort_index().replace([INF, -INF], NAN)
+    loans = read_distinct(data_dir, "loans").replace([INF, -INF], NAN)
     return loans.assign(revol_util=pd.to_numeric(loans.revol_util.str.replace("%", ""), errors="coerce"))
 
 
@@ -118,9 +125,11 @@ def test_derived_labels_follow_their_formulas_with_independent_normal_noise(spar
     home = np.where(defaults.home_ownership.isin(["OWN", "MORTGAGE"]), -0.1, 0.05)
     marks = (0.02 * defaults.delinq_2yrs).clip(upper=0.05)
 
-    lgd = as_pandas(loss_models.derive_lgd(spark, f"{dirty_data}/loans.parquet", str(tmp_path))).set_index("id").sort_index()
-    ead = as_pandas(queries.derive_ead_labels(spark, dirty_data)).set_index("id").sort_index()
-    np.testing.assert_allclose(lgd.lgd_base, 0.45 - 0.15 * score + home + 0.08 * burden + (sizes / sizes.max()) @ [0.1, -0.08])
+    lgd = by_id(loss_models.derive_lgd(spark, f"{dirty_data}/loans.parquet", str(tmp_path)))
+    ead = by_id(queries.derive_ead_labels(spark, dirty_data))
+    np.testing.assert_allclose(
+        lgd.lgd_base, 0.45 - 0.15 * score + home + 0.08 * burden + (sizes / sizes.max()) @ [0.1, -0.08]
+    )
     np.testing.assert_allclose(lgd.lgd, (lgd.lgd_base + lgd.noise).clip(0.05, 0.95))
     utilization = 0.85 + defaults.revol_util.fillna(50) / 1000 + 0.08 * burden - 0.06 * score + marks
     np.testing.assert_allclose(ead.utilization_base, utilization)
@@ -158,14 +167,18 @@ def term_by_term(loans, terms, intercept):
 
 def test_saved_loss_models_are_measured_on_finite_labels(spark, dirty_data):
     report = as_pandas(queries.loss_model_accuracy(spark, dirty_data)).set_index(["predicts", "model"])
-    losses = read_pandas(dirty_data, "loan_losses").drop_duplicates("id").set_index("id")
+    losses = read_distinct(dirty_data, "loan_losses")
     loans = readable_book(dirty_data).query("is_default == 1").join(losses, how="inner")
     loans["loan_to_income"] = loans.loan_amnt / (loans.annual_inc + 1).replace(0, NAN)
     models, terms = read_pandas(dirty_data, "saved_models").set_index("model"), read_pandas(dirty_data, "model_terms")
     for target, single_limit, blend_limit in (("lgd", 1, 1), ("ead", INF, 35_000)):
         labelled, own = loans.dropna(subset=target), models[models.predicts == target]
-        sums = pd.DataFrame({name: term_by_term(labelled, terms[terms.model == name], own.intercept[name]) for name in own.index})
-        predictions = sums.clip(0, single_limit).assign(ensemble=(sums @ own.weight / own.weight.sum()).clip(0, blend_limit))
+        sums = pd.DataFrame(
+            {name: term_by_term(labelled, terms[terms.model == name], own.intercept[name]) for name in own.index}
+        )
+        predictions = sums.clip(0, single_limit).assign(
+            ensemble=(sums @ own.weight / own.weight.sum()).clip(0, blend_limit)
+        )
         errors, found = predictions.sub(labelled[target], axis=0), report.loc[target]
         r2 = 1 - errors.pow(2).mean() / labelled[target].var(ddof=0)
         assert set(found.loan_count) == {len(labelled)}

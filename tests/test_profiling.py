@@ -41,7 +41,9 @@ def test_shape_statistics_need_enough_values(table):
 
 def test_an_empty_table_still_lists_its_columns(table):
     empty = table("x double, note string")
-    assert rows(profiling.feature_statistics(empty).select("feature", "distinct_count"), "feature") == [("note", 0), ("x", 0)]
+    assert rows(profiling.feature_statistics(empty).select("feature", "distinct_count"), "feature") == [
+        ("note", 0), ("x", 0)
+    ]
     assert rows(profiling.approx_profile(empty).select("feature", "value_count"), "feature") == [("note", 0), ("x", 0)]
     assert rows(profiling.validate(empty).select("all_null")) == [(True,), (True,)]
 
@@ -107,7 +109,9 @@ def test_variance_inflation_matches_one_regression_per_column(spark, dirty_data)
 def test_a_perfect_fit_has_no_inflation_factor_and_does_not_disturb_the_others(spark):
     frame = pd.DataFrame(np.random.default_rng(4).normal(size=(50, 3)), columns=["a", "b", "free"])
     given = spark.createDataFrame(frame.assign(total=1e6 * (frame.a + frame.b), constant=1.0))
-    found = {row.feature: (row.vif, row.high_vif) for row in collinearity.variance_inflation(given, given.columns).collect()}
+    found = {
+        row.feature: (row.vif, row.high_vif) for row in collinearity.variance_inflation(given, given.columns).collect()
+    }
     expected = dict.fromkeys(["a", "b", "total"], (None, True))
     assert found == expected | {"free": (pytest.approx(brute_force_inflation(frame, "free")), False)}
     assert collinearity.variance_inflation(given.limit(0), given.columns).isEmpty()

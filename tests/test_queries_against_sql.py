@@ -1,6 +1,7 @@
 """Every named query that has a DuckDB statement returns what that statement returns."""
 
 import importlib
+import inspect
 import pkgutil
 
 import pytest
@@ -15,9 +16,10 @@ def stated_queries():
     modules = {module.name for module in pkgutil.iter_modules(plans.__path__)}
     for topic in sorted(name for name in modules if f"{name}_sql" in modules):
         queries = importlib.import_module(f"riskloom.plans.{topic}")
-        for name, statement in vars(importlib.import_module(f"riskloom.plans.{topic}_sql")).items():
-            if name.isupper() and not name.startswith("_") and hasattr(queries, name.lower()):
-                yield pytest.param(getattr(queries, name.lower()), statement, id=name.lower())
+        statements = vars(importlib.import_module(f"riskloom.plans.{topic}_sql"))
+        for name, query in inspect.getmembers(queries, inspect.isfunction):
+            if query.__module__ == queries.__name__ and name.upper() in statements:
+                yield pytest.param(query, statements[name.upper()], id=name)
 
 
 @pytest.mark.parametrize(("query", "statement"), list(stated_queries()))

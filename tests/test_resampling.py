@@ -12,7 +12,7 @@ from riskloom.plans import sampling as queries
 from riskloom.sources.files import read_json
 from riskloom.sources.stores import read_split
 from riskloom.sources.tables import read_table
-from tests.support import INF, NAN, as_pandas, brute_force_neighbors, read_pandas, rows
+from tests.support import INF, NAN, as_pandas, brute_force_neighbors, read_distinct, rows
 
 FEATURES = list(jobs.SIMILARITY_FEATURES)
 
@@ -21,7 +21,7 @@ class Book:
     """The complete, settled loans of a data folder, in id order."""
 
     def __init__(self, data_dir):
-        loans = read_pandas(data_dir, "loans").drop_duplicates("id").set_index("id").sort_index()
+        loans = read_distinct(data_dir, "loans")
         self.loans = loans[loans.is_default.isin([0, 1]) & np.isfinite(loans[FEATURES]).all(axis=1)]
         self.defaults = self.loans[self.loans.is_default == 1]
         self.scales = self.loans[FEATURES].std(ddof=0).to_numpy()
@@ -39,7 +39,8 @@ class Book:
     def assert_on_lines(self, synthetic, penalties=0.0):
         seeds, targets = (self.defaults.loc[synthetic[key], FEATURES].to_numpy() for key in ("seed_id", "neighbor_id"))
         np.testing.assert_allclose(synthetic[FEATURES], seeds + synthetic[["gap"]].to_numpy() * (targets - seeds))
-        chosen = self.nearest_defaults(penalties).loc[synthetic.seed_id].to_numpy() == synthetic[["neighbor_id"]].to_numpy()
+        nearest = self.nearest_defaults(penalties).loc[synthetic.seed_id]
+        chosen = nearest.to_numpy() == synthetic[["neighbor_id"]].to_numpy()
         assert chosen.any(axis=1).all()
         assert chosen.mean(axis=0) == pytest.approx([0.2] * 5, abs=0.1)
 
@@ -95,7 +96,9 @@ def test_svm_seeds_interpolate_on_the_border_and_extrapolate_elsewhere(spark, sm
 
 def test_svm_seeds_lie_near_the_margin(table):
     positions = np.random.default_rng(7).normal([-1.5] * 500 + [1.5] * 100)
-    loans = table("id bigint, is_default int, x double", *((i, int(i >= 500), x) for i, x in enumerate(positions.tolist())))
+    loans = table(
+        "id bigint, is_default int, x double", *((i, int(i >= 500), x) for i, x in enumerate(positions.tolist()))
+    )
     seeds = as_pandas(resampling.svm_smote(LoanSpace.of(loans, ["x"]))).seed_id
     assert len(seeds) == 200
     assert positions[seeds].max() < np.median(positions[500:])
@@ -160,7 +163,7 @@ def test_prepared_training_data_is_complete_and_learned_from_train_only(spark, s
     assert np.isfinite(prepared[features]).all(axis=None) and "id" not in features
     assert len(synthetic) == (train.is_default == 0).sum() * 2 // 5 - train.is_default.sum()
 
-    income = read_pandas(small_data, "loans").drop_duplicates("id").set_index("id").annual_inc.replace([INF, -INF], NAN)
+    income = read_distinct(small_data, "loans").annual_inc.replace([INF, -INF], NAN)
     q1, median, q3 = income[train.index].quantile([0.25, 0.5, 0.75])
     filled = income[real.index].fillna(median)
     capped = filled.clip(q1 - 3 * (q3 - q1), q3 + 3 * (q3 - q1))

@@ -17,7 +17,9 @@ AWKWARD_TEXTS = [
 
 
 def test_csv_round_trip_keeps_awkward_text(table, tmp_path):
-    stored = store_table(table("note string, id int", *((t, i) for i, t in enumerate(AWKWARD_TEXTS))), f"{tmp_path}/t.csv")
+    stored = store_table(
+        table("note string, id int", *((t, i) for i, t in enumerate(AWKWARD_TEXTS))), f"{tmp_path}/t.csv"
+    )
     assert column(stored, "note") == AWKWARD_TEXTS
 
 
@@ -82,7 +84,9 @@ def test_csv_files_with_different_layouts_are_stacked_and_a_rerun_replaces_them(
     (tmp_path / "b.csv").write_text("title,id\r\nHouse,2\r\nCar,1\r\n")
     for _ in range(2):
         loans = ingest_extracts(spark, [f"{tmp_path}/*.csv"], f"{tmp_path}/out")
-    assert rows(loans.select("id", "dti", "title"), "id", "dti") == [(1, None, "Car"), (1, 5.0, "Car"), (2, None, "House")]
+    assert rows(loans.select("id", "dti", "title"), "id", "dti") == [
+        (1, None, "Car"), (1, 5.0, "Car"), (2, None, "House")
+    ]
     quarantine = read_table(spark, f"{tmp_path}/out/quarantine.parquet").orderBy("line").collect()
     assert [(row.file_name[-5:], row.line) for row in quarantine] == [("a.csv", "footer"), ("a.csv", "id,dti,title")]
 
@@ -90,7 +94,9 @@ def test_csv_files_with_different_layouts_are_stacked_and_a_rerun_replaces_them(
 def test_republishing_a_model_replaces_all_its_rows_and_no_others(spark, table, tmp_path):
     store = PredictionStore(spark, str(tmp_path))
     names = ["a", "b/c=d%", "7"]
-    store.publish(table(PREDICTION_SCHEMA, *((name, split, 1, 0, 0.1, 0) for name in names for split in ("test", "train"))))
+    store.publish(
+        table(PREDICTION_SCHEMA, *((name, split, 1, 0, 0.1, 0) for name in names for split in ("test", "train")))
+    )
     store.publish(table(PREDICTION_SCHEMA, ("a", "test", 2, 1, 0.9, 1)))
     stored = store.read([*names, "never"], "test").select("model", "id")
     assert rows(stored, "model") == [("7", 1), ("a", 2), ("b/c=d%", 1)]
@@ -118,7 +124,9 @@ def test_compact_table_needs_limits_strictly_outside_the_values(spark, table, tm
 
 
 def test_tables_stack_by_name_and_align_by_key(table):
-    left, right = table("id int, a string", (1, "x"), (1, "x"), (2, "y")), table("b int, id int", (5, 2), (6, 3), (6, 3))
+    left, right = table("id int, a string", (1, "x"), (1, "x"), (2, "y")), table(
+        "b int, id int", (5, 2), (6, 3), (6, 3)
+    )
     assert rows(stack({"l": left, "r": right}).distinct(), "dataset", "id") == [
         ("l", 1, "x", None), ("l", 2, "y", None), ("r", 2, None, 5), ("r", 3, None, 6),
     ]

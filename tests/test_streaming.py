@@ -55,7 +55,9 @@ def test_result_survives_a_crash_late_rows_and_redelivery(spark, small_data, tmp
 
 
 def test_backfill_takes_several_batches_and_quarantines_every_invalid_submission(spark, small_data, tmp_path):
-    monitors.track_decisions(spark, Inbox.backfill(spark, f"{small_data}/applications.parquet"), small_data, str(tmp_path))
+    monitors.track_decisions(
+        spark, Inbox.backfill(spark, f"{small_data}/applications.parquet"), small_data, str(tmp_path)
+    )
     assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]*"))) >= 3
     valid = run_sql(small_data, lending_sql.DECIDE_APPLICATIONS)["submission_id"].to_pylist()
     quarantined = {row.submission_id for row in read_table(spark, f"{tmp_path}/quarantine.parquet").collect()}
