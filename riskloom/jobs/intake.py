@@ -12,18 +12,18 @@ from riskloom.operators import collinearity, profiling
 from riskloom.operators.schema import conform, narrow_types
 from riskloom.runtime import concurrently, materialize, small_table
 from riskloom.sources.extracts import parse_extracts, read_lines
-from riskloom.sources.tables import read_table, store_table, write_table
+from riskloom.sources.tables import read_source, read_table, store_table, write_table
 
 
 def ingest_extracts(spark: SparkSession, extracts: Sequence[str], output: str) -> DataFrame:
-    """Load CSV extracts into `loans.parquet`, and their bad lines into `quarantine.parquet`."""
+    """Load CSV extracts into `ingested.parquet`, and their bad lines into `quarantine.parquet`."""
     parsed = parse_extracts(read_lines(spark, extracts))
     parsed = materialize(derive(parsed, line="IF(problem IS NULL, NULL, line)"))
     good = parsed.where("problem IS NULL").drop("line", "problem")
     bad = parsed.where("problem IS NOT NULL").select("file_name", "line", "problem")
     stored, _ = concurrently(
         spark,
-        lambda: store_table(good, f"{output}/loans.parquet"),
+        lambda: store_table(good, f"{output}/ingested.parquet"),
         lambda: write_table(bad, f"{output}/quarantine.parquet"),
     )
     return stored
@@ -31,12 +31,12 @@ def ingest_extracts(spark: SparkSession, extracts: Sequence[str], output: str) -
 
 def export_table(spark: SparkSession, table: str, destination: str) -> DataFrame:
     """Copy a table to a `.csv` or `.parquet` destination, and return what is read back from there."""
-    return store_table(read_table(spark, table), destination)
+    return store_table(read_source(spark, table, destination), destination)
 
 
 def compact_table(spark: SparkSession, table: str, destination: str) -> DataFrame:
     """Copy a table with each number column in its narrowest safe type, and return the choices."""
-    rows = read_table(spark, table)
+    rows = read_source(spark, table, destination)
     choices = narrow_types(rows)
     types = dict(rows.dtypes) | {choice.column_name: choice.narrow_type for choice in choices}
     write_table(conform(rows, types), destination)

@@ -15,7 +15,7 @@ from riskloom.operators.rows import settled
 from riskloom.operators.schema import column_roles, conform
 from riskloom.runtime import concurrently, small_table
 from riskloom.sources.files import write_json
-from riskloom.sources.tables import read_table, store_table, write_table
+from riskloom.sources.tables import read_source, read_table, store_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -34,10 +34,11 @@ def select_columns(
     types = dict(labelled.dtypes)
     kept = [role for role in roles if role.column_role not in ("leakage", "sparse")]
     shape = {role.column_name: types[role.column_name] for role in kept if role.column_role != "label"}
+    selected = settled(labelled).select(*(role.column_name for role in kept))
     concurrently(
         spark,
-        lambda: write_table(settled(labelled).select(*(role.column_name for role in kept)), f"{output}/loans.parquet"),
-        lambda: write_table(conform(later, shape), f"{output}/new_loans.parquet"),
+        lambda: write_table(selected, f"{output}/selected.parquet"),
+        lambda: write_table(conform(later, shape), f"{output}/conformed.parquet"),
     )
     rows = [(*role, all_rows - role.fit_rows, role.column_name not in later.columns) for role in roles]
     return small_table(spark, rows, ROLE_SCHEMA)
@@ -52,7 +53,7 @@ def encode_text(spark: SparkSession, loans: str, new_loans: str, output: str, ex
     concurrently(
         spark,
         lambda: vocabulary.save(f"{output}/vocabulary"),
-        lambda: write_table(vocabulary.encode(later, shared), f"{output}/new_loans.parquet"),
+        lambda: write_table(vocabulary.encode(later, shared), f"{output}/encoded.parquet"),
     )
     return vocabulary.coverage(later, columns)
 
@@ -78,7 +79,7 @@ def apply_cleaning(spark: SparkSession, loans: str, state: str, output: str) ->
         log.warning("Filling columns that the loans lack: %s", ", ".join(absent))
     cleaned, unseen = concurrently(
         spark,
-        lambda: store_table(cleaner.transform(table), f"{output}/loans.parquet"),
+        lambda: store_table(cleaner.transform(table), f"{output}/cleaned.parquet"),
         lambda: cleaner.unseen_values(table).collect(),
     )
     report = {
@@ -99,4 +100,5 @@ def fit_features(
 
 def apply_features(spark: SparkSession, loans: str, state: str, destination: str) -> DataFrame:
     """Write loans with every feature of a saved state that their columns allow."""
-    return store_table(FeatureEngineer.load(spark, state).transform(read_table(spark, loans)), destination)
+    engineer = FeatureEngineer.load(spark, state)
+    return store_table(engineer.transform(read_source(spark, loans, destination)), destination)

@@ -19,7 +19,7 @@ from riskloom.operators.splits import stratified_split
 from riskloom.runtime import concurrently, materialize
 from riskloom.sources.files import write_json
 from riskloom.sources.stores import write_splits
-from riskloom.sources.tables import read_table, write_table
+from riskloom.sources.tables import read_source, read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +46,8 @@ def _choose(options: Mapping[str, Callable[..., DataFrame]], method: str) -> Cal
 
 def split_loans(spark: SparkSession, loans: str, destination: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Write the settled loans as train, validation and test splits with equal class shares."""
-    return write_splits(stratified_split(one_per_key(settled(read_table(spark, loans))), seed=seed), destination)
+    book = one_per_key(settled(read_source(spark, loans, destination)))
+    return write_splits(stratified_split(book, seed=seed), destination)
 
 
 def oversample(
@@ -61,7 +62,7 @@ def oversample(
 ) -> DataFrame:
     """Write the chosen columns of the complete loans together with synthetic defaults, and return those."""
     oversampler = _choose(OVERSAMPLERS, method)
-    real = complete_loans(read_table(spark, loans), features).select(KEY, LABEL, *features, *categories)
+    real = complete_loans(read_source(spark, loans, destination), features).select(KEY, LABEL, *features, *categories)
     synthetic = materialize(oversampler(LoanSpace.of(real, features, categories), Oversampling(ratio, neighbors)))
     write_table(with_synthetic(real, synthetic), destination)
     return synthetic
@@ -78,7 +79,7 @@ def oversample_and_clean(
 ) -> DataFrame:
     """Add synthetic defaults, write the rows that border cleaning keeps, and return all rows marked."""
     mark_kept = _choose(CLEANERS, method)
-    real = complete_loans(read_table(spark, loans), features).select(KEY, LABEL, *features)
+    real = complete_loans(read_source(spark, loans, destination), features).select(KEY, LABEL, *features)
     space = LoanSpace.of(real, features)
     rows = with_synthetic(real, resampling.smote(space, Oversampling(ratio, neighbors)))
     rows = materialize(rows.select("is_synthetic", "row_id", LABEL, "seed_id", "neighbor_id", *features))

@@ -24,9 +24,9 @@ STARTUP_SETTINGS = {
 }
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply the speed settings that the session's owner has not chosen already."""
-    for name, value in SPEED_SETTINGS.items():
+def tune(spark: SparkSession, settings: Mapping[str, str] = SPEED_SETTINGS) -> SparkSession:
+    """Apply those of `settings` that the session's owner has not chosen already."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

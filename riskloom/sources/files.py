@@ -21,6 +21,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether `path` is `folder` or lies below it, however the two are spelled."""
+    located = (locate(spark, path), locate(spark, folder))
+    inner, outer = (f"{file_system.makeQualified(location).toString()}/" for file_system, location in located)
+    return inner.startswith(outer)
+
+
 def write_json(spark: SparkSession, document: Any, path: str) -> None:
     """Write settings or statistics as one JSON file, replacing an earlier one."""
     file_system, location = locate(spark, path)

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from riskloom.columns import derive, measure_columns
 from riskloom.functions.literals import quoted
 from riskloom.functions.numeric import nan_to_null
+from riskloom.sources.files import is_within
 
 FORMAT_BY_SUFFIX = {".csv": "csv", ".parquet": "parquet", ".pq": "parquet"}
 
@@ -52,6 +53,13 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
     return load(spark, path, source, schema=schema, **options)
 
 
+def read_source(spark: SparkSession, path: str, destination: str) -> DataFrame:
+    """Read the input of a job that replaces `destination`, unless that would destroy the input."""
+    if is_within(spark, path, destination):
+        raise ValueError(f"Writing {destination!r} would overwrite the input {path!r}")
+    return read_table(spark, path)
+
+
 def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a table in place of an earlier one. In CSV, NaN and empty text become empty fields."""
     source, options = table_format(path), {"partitionOverwriteMode": "static"}

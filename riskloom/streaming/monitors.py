@@ -1,7 +1,7 @@
 """The streaming jobs. Each keeps its table and its checkpoint in `output` and returns the table.
 
 Repeats and late rows can arrive after any delay and must still count correctly, so there is no
-watermark: the state holds one key per loan or submission. On a cluster, keep it in RocksDB.
+watermark: the state holds one key per loan or submission.
 """
 
 from __future__ import annotations

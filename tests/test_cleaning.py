@@ -108,7 +108,7 @@ def test_repair_falls_back_to_zero(table):
 def test_selected_tables_share_their_features(spark, small_data, tmp_path):
     paths = (f"{small_data}/loans.parquet", f"{small_data}/new_loans.parquet")
     preprocessing.select_columns(spark, *paths, str(tmp_path), leakage=["int_rate"])
-    fit, later = (read_table(spark, f"{tmp_path}/{name}.parquet") for name in ("loans", "new_loans"))
+    fit, later = (read_table(spark, f"{tmp_path}/{name}.parquet") for name in ("selected", "conformed"))
     assert fit.drop("is_default").dtypes == later.dtypes
     assert {"int_rate", "hardship_amount"}.isdisjoint(fit.columns)
     assert later.where("total_bc_limit IS NOT NULL").isEmpty()

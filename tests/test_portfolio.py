@@ -106,7 +106,7 @@ def test_expected_loss_job_needs_no_label_and_its_reports_agree(spark, small_dat
 
 def test_stress_job_writes_one_folder_per_standard_scenario(spark, small_data, tmp_path):
     compared = portfolio.stress_expected_loss(spark, f"{small_data}/loans.parquet", [small_data], str(tmp_path))
-    folders = {path.name for path in (tmp_path / "loans.parquet").glob("scenario=*")}
+    folders = {path.name for path in (tmp_path / "stressed.parquet").glob("scenario=*")}
     assert folders == {"scenario=Baseline", "scenario=Adverse", "scenario=Severe"}
     assert column(compared, "scenario", "el_increase") == ["Baseline", "Adverse", "Severe"]
     assert column(compared, "el_increase", "el_increase")[0] == 0
@@ -138,8 +138,8 @@ def test_derived_labels_follow_their_formulas_with_independent_normal_noise(spar
         assert noise.notna().tolist() == (loans.is_default == 1).tolist()
         assert (noise.mean(), noise.std()) == pytest.approx((0, 0.05), abs=0.004)
     assert abs(lgd.noise.corr(ead.noise)) < 0.07
-    assert read_table(spark, f"{tmp_path}/defaults.parquet").count() == (loans.is_default == 1).sum()
-    assert read_table(spark, f"{tmp_path}/summary.csv").first().median_value == pytest.approx(lgd.lgd.median())
+    assert read_table(spark, f"{tmp_path}/defaults_with_lgd.parquet").count() == (loans.is_default == 1).sum()
+    assert read_table(spark, f"{tmp_path}/lgd_summary.csv").first().median_value == pytest.approx(lgd.lgd.median())
 
 
 def test_absent_attributes_have_no_effect_and_undefined_ones_leave_no_label(table):

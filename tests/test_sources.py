@@ -50,6 +50,13 @@ def test_missing_paths_and_unknown_suffixes_fail(spark, tmp_path):
         export_table(spark, f"{tmp_path}/t.pq", f"{tmp_path}/t.json")
 
 
+def test_a_job_refuses_to_overwrite_its_own_input(spark, tmp_path):
+    write_table(spark.range(1), f"{tmp_path}/t.parquet")
+    with pytest.raises(ValueError, match="overwrite the input"):
+        compact_table(spark, f"{tmp_path}/t.parquet", f"file:{tmp_path}/./t.parquet")
+    assert read_table(spark, f"{tmp_path}/t.parquet").count() == 1
+
+
 def test_json_documents_round_trip(spark, tmp_path):
     document = {"name": "é", "limits": [-INF, 0.1]}
     write_json(spark, {"replaced": True}, f"{tmp_path}/new/d.json")
