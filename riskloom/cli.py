@@ -67,6 +67,9 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., Any]) -> No
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskloom", description="Credit-risk jobs on Spark.")
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit was given")
+    parser.add_argument(
+        "--conf", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="a Spark setting"
+    )
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for job in JOBS:
@@ -79,10 +82,15 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    job, master, shown = options.pop("job"), options.pop("master"), options.pop("show")
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
+    job, master, settings, shown = (options.pop(name) for name in ("job", "master", "conf", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
-    result = job(build_session(master), **options)
+    spark = build_session(master, dict(settings))
+    try:
+        result = job(spark, **options)
+    except (FileNotFoundError, ValueError) as error:
+        parser.exit(1, f"{parser.prog}: error: {error}\n")
     if result is not None and shown:
         result.show(shown)

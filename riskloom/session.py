@@ -35,4 +35,7 @@ def tune(spark: SparkSession, settings: Mapping[str, str] = SPEED_SETTINGS) -> S
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName("riskloom").config(map={**STARTUP_SETTINGS, **(settings or {})})
-    return tune((builder.master(master) if master else builder).getOrCreate())
+    spark = tune((builder.master(master) if master else builder).getOrCreate())
+    if spark.sparkContext.master.startswith("local"):
+        tune(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+    return spark

@@ -39,6 +39,6 @@ def read_json(spark: SparkSession, path: str) -> Any:
     """Read a document that `write_json` wrote."""
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
-        raise FileNotFoundError(path)
+        raise FileNotFoundError(f"There is no file at {path!r}")
     with closing(file_system.open(location)) as stream:
         return json.loads(stream.readAllBytes())

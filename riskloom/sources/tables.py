@@ -35,7 +35,7 @@ def load(spark: SparkSession, path: str, source: str, **options: Any) -> DataFra
         return spark.read.load(path, source, **options)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
-            raise FileNotFoundError(path) from error
+            raise FileNotFoundError(f"There is no table at {path!r}") from error
         raise
 
 

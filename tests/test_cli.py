@@ -26,3 +26,11 @@ def test_a_job_runs_and_prints_its_result(small_data, tmp_path, capsys):
     cli.main(["stress-default-risk", *inputs, "--output", str(tmp_path)])
     assert "Severe" in capsys.readouterr().out
     assert (tmp_path / "comparison.csv").is_dir()
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_wrong_path_ends_with_one_line(small_data, tmp_path, capsys):
+    inputs = ["--loans", f"{small_data}/loans.parquet", "--models", "nowhere"]
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["compute-expected-loss", *inputs, "--output", str(tmp_path)])
+    assert capsys.readouterr().err == "riskloom: error: There are no saved models at 'nowhere'\n"
