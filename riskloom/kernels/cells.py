@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +17,14 @@ BLOCK_QUERIES = 8_192
 RADIUS_MARGIN = 1 + 1e-9
 
 
+class Probes(NamedTuple):
+    """Queries as one cell sees them."""
+
+    vectors: np.ndarray
+    radii: np.ndarray
+    at_home: np.ndarray
+
+
 class Hits(NamedTuple):
     """Pairs of positions, with their distance and the reach that it took to find them."""
 
@@ -52,7 +60,8 @@ def _kth_smallest(values: np.ndarray, k: int) -> np.ndarray:
 class CellSearch:
     """Finds each query's `k` nearest points, itself included. Radii are squared distances.
 
-    A query looks as far as `reach` times its radius; with a reach of 1 the result is exact.
+    A query searches its own cell in full, which guarantees it `k` points. Elsewhere it looks as far
+    as `reach` times its radius; with a reach of 1 the result is exact.
     """
 
     cells: CutTree
@@ -76,9 +85,9 @@ class CellSearch:
         points, queries = to_matrix(members["vector"]), np.flatnonzero(members["is_query"].to_numpy())
         radii = self._block_radii(points)[queries]
         if len(points) >= self.k:
-            at_home = replace(self, reach=1.0)._nearest(points[queries], radii, points)
+            hits = self._nearest(Probes(points[queries], radii, np.ones(len(queries), dtype=bool)), points)
             radii = np.zeros(len(queries))
-            np.maximum.at(radii, at_home.query, np.square(at_home.distance) * RADIUS_MARGIN)
+            np.maximum.at(radii, hits.query, np.square(hits.distance) * RADIUS_MARGIN)
         rows, cells = self.cells.within(points[queries], self.metric, self.reach * radii)
         probes = members.select(["key", "vector"]).take(queries[rows])
         return probes.append_column("radius", pa.array(radii[rows])).append_column("cell", pa.array(cells))
@@ -87,7 +96,9 @@ class CellSearch:
         """Each probe's nearest members within its radius."""
         members, hits = members.sort_by("key"), Hits.joined([])
         if len(probes) and len(members):
-            hits = self._nearest(to_matrix(probes["vector"]), probes["radius"].to_numpy(), to_matrix(members["vector"]))
+            queries = to_matrix(probes["vector"])
+            at_home = self.cells.home(queries) == members["cell"][0].as_py()
+            hits = self._nearest(Probes(queries, probes["radius"].to_numpy(), at_home), to_matrix(members["vector"]))
         keys = {"key": probes["key"].take(hits.query), "neighbor": members["key"].take(hits.point)}
         return pa.table(keys | {"distance": hits.distance, "reach": hits.reach})
 
@@ -101,27 +112,29 @@ class CellSearch:
                 radii[rows] = (_kth_smallest(squared, self.k) + error) * RADIUS_MARGIN
         return radii
 
-    def _nearest(self, queries: np.ndarray, radii: np.ndarray, points: np.ndarray) -> Hits:
+    def _nearest(self, probes: Probes, points: np.ndarray) -> Hits:
         """Compare queries, a bounded number at a time, with only the blocks of points that they reach."""
         tree = CutTree.fit(points, self.metric, BLOCK_POINTS)
         blocks, results = _groups(tree.home(points)), []
-        for chunk in np.array_split(np.argsort(tree.home(queries)), len(queries) // BLOCK_QUERIES + 1):
-            rows, leaves = tree.within(queries[chunk], self.metric, self.reach * radii[chunk])
+        limits = np.where(probes.at_home, 1.0, self.reach) * probes.radii
+        for chunk in np.array_split(np.argsort(tree.home(probes.vectors)), len(limits) // BLOCK_QUERIES + 1):
+            rows, leaves = tree.within(probes.vectors[chunk], self.metric, limits[chunk])
             visits = ((chunk[rows[at]], blocks[leaf]) for leaf, at in _groups(leaves).items())
-            hits = Hits.joined(self._compare(queries, radii, points, visitors, block) for visitors, block in visits)
+            hits = Hits.joined(self._compare(probes, points, visitors, block) for visitors, block in visits)
             results.append(hits.nearest(self.k))
         return Hits.joined(results)
 
-    def _compare(
-        self, queries: np.ndarray, radii: np.ndarray, points: np.ndarray, visitors: np.ndarray, block: np.ndarray
-    ) -> Hits:
+    def _compare(self, probes: Probes, points: np.ndarray, visitors: np.ndarray, block: np.ndarray) -> Hits:
         """The pairs of a visiting query and a point of `block` that can be among the query's nearest."""
-        reach = self.metric.to_box(queries[visitors], points[block]) / np.maximum(radii[visitors], 1e-200)
-        visitors, reach = visitors[reach <= self.reach], reach[reach <= self.reach]
-        squared, error = self.metric.estimate(queries[visitors], points[block])
-        row, column = np.divmod(np.flatnonzero(squared <= (radii[visitors] + error)[:, None]), len(block))
+        gaps = self.metric.to_box(probes.vectors[visitors], points[block])
+        reach = np.where(probes.at_home[visitors], 0.0, gaps / np.maximum(probes.radii[visitors], 1e-200))
+        reached = (gaps <= probes.radii[visitors]) & (reach <= self.reach)
+        visitors, reach = visitors[reached], reach[reached]
+
+        squared, error = self.metric.estimate(probes.vectors[visitors], points[block])
+        row, column = np.divmod(np.flatnonzero(squared <= (probes.radii[visitors] + error)[:, None]), len(block))
         if len(row) > 2 * self.k * len(visitors):
             close = squared[row, column] <= (_kth_smallest(squared, self.k) + 2 * error)[row]
             row, column = row[close], column[close]
         query, point = visitors[row], block[column]
-        return Hits(query, point, self.metric.between(queries[query], points[point]), reach[row])
+        return Hits(query, point, self.metric.between(probes.vectors[query], points[point]), reach[row])

@@ -28,14 +28,20 @@ from riskloom.kernels.space import CutTree, Metric
 from riskloom.operators.quantiles import summarize_columns
 from riskloom.runtime import broadcast_if_small, materialize
 
+# Cell sizes depend on the data alone, so that an approximate result is the same on any cluster.
 MIN_CELL_ROWS = 2_048
 MAX_CELL_VALUES = 2**20
 PREFERRED_CELLS = 32
 MAX_CELLS = 2**20
-TASK_ROWS = 16_384
-MAX_TASKS_PER_PARTITION = 8
+
+# Their product bounds the sample from which one task fits cuts.
 SAMPLES_PER_CELL = 64
 MAX_PARTS_PER_STEP = 1_024
+
+# Searching costs far more per byte than other shuffled work, so it gets more and smaller tasks.
+TASK_ROWS = 16_384
+MAX_TASKS_PER_PARTITION = 8
+
 CALIBRATION_QUERIES = 512
 MIN_REACH = 1e-6
 CUTS_SCHEMA = "cell bigint, axis array<bigint>, cut array<double>, left array<bigint>"

@@ -19,7 +19,7 @@ from riskloom.plans.folder import DataFolder
 from riskloom.runtime import materialize, small_table
 
 NEIGHBORS = 5
-NEIGHBOR_RECALL = 0.9
+NEIGHBOR_RECALL = 0.92
 
 
 def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:

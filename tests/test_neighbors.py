@@ -94,14 +94,16 @@ def test_cells_visited_per_query_do_not_grow_with_the_number_of_cells():
     assert visits[1] < 1.5 * visits[0] < 8
 
 
-def test_approximate_search_meets_its_recall_and_is_repeatable(table):
+@pytest.mark.parametrize("cell_rows", [100, 900], ids=["one block per cell", "several blocks per cell"])
+def test_approximate_search_is_complete_meets_its_recall_and_is_repeatable(table, cell_rows):
     cloud = np.random.default_rng(6).normal(size=(2_000, 16))
-    found = search(table, cloud, (1.0,) * 16, recall=0.9, cell_rows=100)
+    found = search(table, cloud, (1.0,) * 16, recall=0.9, cell_rows=cell_rows)
     fifth = brute_force_neighbors(cloud, 5)[1][:, -1]
     assert found.groupby("key").neighbor.nunique().tolist() == [5] * 2_000
     np.testing.assert_allclose(found.distance, np.linalg.norm(cloud[found.key] - cloud[found.neighbor], axis=1))
     assert 0.86 < (found.distance <= fifth[found.key]).mean() < 0.97
-    assert found.neighbor.tolist() == search(table, cloud, (1.0,) * 16, recall=0.9, cell_rows=100).neighbor.tolist()
+    again = search(table, cloud, (1.0,) * 16, recall=0.9, cell_rows=cell_rows)
+    assert found.neighbor.tolist() == again.neighbor.tolist()
 
 
 def test_neighbors_over_all_measures_treat_gaps_as_average(spark, dirty_data):
