@@ -17,7 +17,7 @@ from riskloom.operators.metrics import (
     with_predicted_label,
 )
 from riskloom.operators.thresholds import SWEEP_METRICS, best_thresholds, recommended_thresholds, sweep, unit_grid
-from riskloom.runtime import concurrently, materialize
+from riskloom.runtime import as_lookup, concurrently, materialize
 from riskloom.sources.stores import PredictionStore
 from riskloom.sources.tables import read_table, write_table
 
@@ -47,7 +47,7 @@ def compare_models(spark: SparkSession, scores: str, output: str, baseline: str
     usable = usable_scores(read_table(spark, scores))
     grid = unit_grid(usable.where("split = 'validation'"), ["model"])
     tuned = best_thresholds(grid, ["model"], ["f1"]).where("tp + fn > 0 AND fp + tn > 0").select("model", "threshold")
-    test = usable.where("split = 'test'").join(tuned, "model")
+    test = usable.where("split = 'test'").join(as_lookup(tuned), "model")
     report = classification_report(test, ["model", "split", "threshold"], "threshold").where("roc_auc IS NOT NULL")
     ranked = materialize(rank_models(report, baseline).select(*COMPARISON_COLUMNS))
     long = ranked.unpivot("model", COMPARED_METRICS, "metric", "value")

@@ -14,7 +14,7 @@ from riskloom.columns import derive, named
 from riskloom.functions.literals import double, quoted
 from riskloom.operators.ordering import with_row_numbers, with_running_totals
 from riskloom.operators.rows import join_groups
-from riskloom.runtime import collect_small, materialize
+from riskloom.runtime import broadcast_if_small, collect_small, materialize
 
 MAX_MODELS = 1_000
 
@@ -122,6 +122,7 @@ def approx_roc_auc(scores: DataFrame, by: Sequence[str], tolerance: float = 0.00
     estimates = materialize(binned_roc_auc(scores, by, bins))
     too_coarse = f"max_error > {double(tolerance)} * (roc_auc - max_error)"
     accepted, redo = estimates.where(f"({too_coarse}) IS NOT TRUE").drop("max_error"), estimates.where(too_coarse)
-    if redo.isEmpty():
+    if not (redo_count := redo.count()):
         return accepted
-    return accepted.unionByName(roc_auc(join_groups(scores, redo.select(*by), by, "left_semi"), by))
+    bunched = join_groups(scores, broadcast_if_small(redo.select(*by), redo_count), by, "left_semi")
+    return accepted.unionByName(roc_auc(bunched, by))

@@ -65,6 +65,11 @@ def test_risk_bands_at_their_limits(table):
     assert bands == [None, "Low Risk", "Medium Risk", "High Risk", "Very High Risk", None]
 
 
+def test_an_empty_book_still_has_its_summary_row(table):
+    empty = table("pd double, lgd double, ead double, expected_loss double")
+    assert rows(loss.portfolio_summary(empty).select("segment", "loan_count", "total_el")) == [("ALL", 0, None)]
+
+
 def test_shocks_act_on_raw_units_and_leave_gaps_open(table):
     loans = table(
         "id int, dti double, revol_util string, annual_inc double, fico_range_low double",
