@@ -203,8 +203,6 @@ def borderline_smote(space: LoanSpace, settings: Oversampling = Oversampling())
 
 def _inside_margin(space: LoanSpace) -> str:
     """The condition for defaults that support a class-balanced linear SVM: on or inside its margin."""
-    if not space.repaid or not space.defaulted:
-        return "false"
     weighted = derive(space.points, weight=f"IF({LABEL} = 1, {double(space.repaid / space.defaulted)}, 1D)")
     svm = LinearSVC(labelCol=LABEL, weightCol="weight", regParam=0.5 / space.repaid, maxIter=20, tol=1e-3)
     model = svm.fit(weighted.withColumn("features", array_to_vector("vector")))
@@ -218,11 +216,12 @@ def svm_smote(space: LoanSpace, settings: Oversampling = Oversampling()) -> Data
     Half interpolate from seeds `on_border`. Half extrapolate from the safer seeds away from their
     neighbor, which shows as a negative `gap`. If there is only one kind of seed, it supplies all.
     """
-    surroundings, neighborhoods = _both_searches(space, settings, BORDER_NEIGHBORS, _inside_margin(space))
+    numbers = range(1, space.shortfall(settings.ratio) + 1)
+    supporting = _inside_margin(space) if numbers else "false"
+    surroundings, neighborhoods = _both_searches(space, settings, BORDER_NEIGHBORS, supporting)
     support = surroundings.where(f"majority_neighbors < {BORDER_NEIGHBORS}")
     support = derive(support, on_border=f"majority_neighbors >= {BORDER_NEIGHBORS // 2}")
     border, safe = support.selectExpr("count_if(on_border)", "count_if(NOT on_border)").first()
-    numbers = range(1, space.shortfall(settings.ratio) + 1)
     interpolated = len(numbers) // 2 if border and safe else len(numbers) * bool(border)
     draws = _draw_seeds(support.where("on_border"), border, numbers[:interpolated], settings.seed).unionByName(
         _draw_seeds(support.where("NOT on_border"), safe, numbers[interpolated:], settings.seed)

@@ -18,7 +18,7 @@ def stated_queries():
         queries = importlib.import_module(f"riskloom.plans.{topic}")
         statements = vars(importlib.import_module(f"riskloom.plans.{topic}_sql"))
         for name, query in inspect.getmembers(queries, inspect.isfunction):
-            if query.__module__ == queries.__name__ and name.upper() in statements:
+            if query.__module__ == queries.__name__ and not name.startswith("_") and name.upper() in statements:
                 yield pytest.param(query, statements[name.upper()], id=name)
 
 
