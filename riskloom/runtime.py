@@ -9,20 +9,26 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from typing import Any, Self
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskloom.session import tuned
 from riskloom.sources.files import locate
+from riskloom.sources.tables import store_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SMALL_TABLE_ROWS = 100_000
 MAX_CONCURRENT_ACTIONS = 8
 
+# Once a table is written, nothing reads the shuffle files behind it again.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _folder_lock = threading.Lock()
 
 
@@ -56,6 +62,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class Workspace:
+    """A new folder in the shared folder for the intermediate tables of one job.
+
+    Unlike a checkpoint, a table lets its readers skip columns and partitions. Used in a `with`
+    statement, the workspace removes its folder at the end, so results must be materialized by then.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = scratch_folder(spark, purpose)
+
+    def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write `rows` as Parquet and return the written copy."""
+        with tuned(self._spark, RELEASE_SHUFFLES):
+            return store_table(rows, f"{self._folder}/{uuid.uuid4().hex}.parquet", partition_by)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        file_system, location = locate(self._spark, self._folder)
+        file_system.delete(location, True)
+
+
 class RollingCheckpoint:
     """The checkpoints of a loop. Each step removes the files that the step before it wrote."""
 
@@ -72,6 +102,11 @@ class RollingCheckpoint:
         return stored
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session deals a shuffle out to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def collect_small(rows: DataFrame, what: str, limit: int = SMALL_TABLE_ROWS) -> list[Row]:
     """Fetch a table of settings or statistics, refusing one that is larger than `limit`."""
     fetched = rows.take(limit + 1)
@@ -91,6 +126,20 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(stored, stored.count())
 
 
+def join_skewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], matches: str) -> DataFrame:
+    """Inner join with a materialized, narrow `table` of unique keys, some of which may be very frequent in `rows`.
+
+    The column `matches` tells how many rows have each key. Keys with more than one `SMALL_TABLE_ROWS`th
+    of all matches are broadcast, and there cannot be more of them than that; only the rest are shuffled.
+    """
+    keys = list(keys)
+    size, total = table.agg(F.count("*"), F.sum(matches)).first()
+    if size <= SMALL_TABLE_ROWS:
+        return rows.join(table.hint("broadcast"), keys)
+    frequent = table.where(F.col(matches) > total / SMALL_TABLE_ROWS).hint("broadcast")
+    return rows.join(frequent, keys).unionByName(rows.join(frequent, keys, "left_anti").join(table, keys))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """Turn a few computed tuples into a DataFrame that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)

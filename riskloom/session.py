@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +33,17 @@ def tune(spark: SparkSession, settings: Mapping[str, str] = SPEED_SETTINGS) -> S
     return spark
 
 
+@contextmanager
+def tuned(spark: SparkSession, settings: Mapping[str, str] = SPEED_SETTINGS) -> Iterator[SparkSession]:
+    """Like `tune`, but the session is left as it was found."""
+    unchosen = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        yield tune(spark, settings)
+    finally:
+        for name in unchosen:
+            spark.conf.unset(name)
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName("riskloom").config(map={**STARTUP_SETTINGS, **(settings or {})})
