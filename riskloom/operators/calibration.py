@@ -13,7 +13,7 @@ from riskloom.columns import derive, named
 from riskloom.functions.literals import double, doubles, quoted, text
 from riskloom.functions.numeric import bucket, clip, sigmoid
 from riskloom.operators.curves import MAX_MODELS, model_names, score_counts
-from riskloom.operators.logistic import MAX_STEPS, NewtonSearch
+from riskloom.operators.logistic import MAX_STEPS, NewtonSearch, warn_unconverged
 from riskloom.operators.metrics import surprise
 from riskloom.operators.rows import union_all
 from riskloom.runtime import collect_small, concurrently, materialize
@@ -59,6 +59,8 @@ class SigmoidCalibration:
                 break
             for model, sums in cls(trials).transform(counts).groupBy("model").agg(*totals).collect():
                 searches[model].advance(sums)
+        else:
+            warn_unconverged("The sigmoid calibration", MAX_STEPS)
         return cls({model: tuple(search.trial.tolist()) for model, search in searches.items()})
 
     def transform(self, scores: DataFrame) -> DataFrame:

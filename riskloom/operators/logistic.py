@@ -7,6 +7,7 @@ Newton step is one aggregation of the gradient and the Hessian, and about seven
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -18,10 +19,15 @@ from riskloom.functions.literals import double
 from riskloom.functions.numeric import sigmoid
 from riskloom.kernels.moments import log_loss_sums
 
-MAX_STEPS = 100
+MAX_STEPS = 1_000
 LOSS_TOLERANCE = 1e-11
 
 
+def warn_unconverged(what: str, steps: int) -> None:
+    """Tell the caller that a fit ran out of steps, and that its last state is used."""
+    warnings.warn(f"{what} did not converge in {steps} steps", RuntimeWarning, stacklevel=3)
+
+
 @dataclass(frozen=True)
 class LogisticCurve:
     """Log-odds that are linear in the inputs."""
@@ -76,5 +82,7 @@ def fit_logistic(rows: DataFrame, penalty: float = 1.0, max_steps: int = MAX_STE
         search.advance(parts.groupBy("entry").sum("part").toArrow().sort_by("entry")[1].to_numpy())
         if search.converged:
             break
+    else:
+        warn_unconverged("The logistic regression", max_steps)
     curve = search.curve
     return LogisticCurve(curve.coefficients, curve.intercept - float(np.dot(curve.coefficients, origin)))
