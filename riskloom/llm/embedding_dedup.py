@@ -28,7 +28,8 @@ from riskloom.llm.kernels.binary_codes import (
     doubtful_pairs,
     roots_of,
 )
-from riskloom.runtime import Workspace, as_lookup, join_skewed, materialize
+from riskloom.llm.workspace import Workspace
+from riskloom.runtime import as_lookup, join_skewed, materialize
 
 BUCKET_VECTORS = 256
 BLOCK_VECTORS = 768

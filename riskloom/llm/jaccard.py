@@ -25,15 +25,8 @@ from riskloom.llm.columns import column, or_empty
 from riskloom.llm.groups import connected_components, exact_copies
 from riskloom.llm.kernels import shingles
 from riskloom.llm.kernels.texts import sliced
-from riskloom.runtime import (
-    SMALL_TABLE_ROWS,
-    Workspace,
-    as_lookup,
-    join_skewed,
-    materialize,
-    shuffle_partitions,
-    small_table,
-)
+from riskloom.llm.workspace import Workspace
+from riskloom.runtime import SMALL_TABLE_ROWS, as_lookup, join_skewed, materialize, shuffle_partitions, small_table
 
 SHINGLES_PER_FRAGMENT = 1_500_000
 MIN_HOT_COUNT = 1000

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.kernels.texts import byte_grams, word_tokens
 from riskloom.llm.tallies import Lookup, count_keys, sum_by_document
-from riskloom.runtime import Workspace
+from riskloom.llm.workspace import Workspace
 
 ALPHABET = 256
 MAX_ORDER = 6

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.columns import column, let, lines_of, or_empty, words_of
-from riskloom.runtime import Workspace, broadcast_if_small, join_skewed, materialize
+from riskloom.llm.workspace import Workspace
+from riskloom.runtime import broadcast_if_small, join_skewed, materialize
 
 
 @dataclass(frozen=True)
