@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
@@ -17,11 +16,14 @@ from riskloom.llm.columns import column, map_texts, with_fields
 from riskloom.llm.kernels.chains import forward_backward, has_next, with_neighbors
 from riskloom.llm.kernels.line_features import FEATURES, describe_lines
 from riskloom.llm.kernels.texts import offsets_of, owners_of
-from riskloom.runtime import Workspace, as_lookup
+from riskloom.llm.workspace import Workspace
+from riskloom.operators.logistic import MAX_STEPS, warn_unconverged
+from riskloom.runtime import as_lookup
 from riskloom.sources.files import read_json, write_json
 
 DOCUMENTS_PER_CHAIN = 2
-MAX_STEPS = 1000
+# A feature that hardly varies in the sample would otherwise get an enormous weight at little penalty.
+MIN_SCALE = 0.2
 TOLERANCE = 1e-6
 
 
@@ -93,7 +95,7 @@ def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size:
         projection = np.eye(size) - np.outer(step, change) / (step @ change)
         inverse = projection @ inverse @ projection.T + np.outer(step, step) / (step @ change)
         point, (value, gradient) = point + step, reached
-    warnings.warn(f"The line model did not converge in {MAX_STEPS} steps", RuntimeWarning, stacklevel=2)
+    warn_unconverged("The line model", MAX_STEPS)
     return point
 
 
@@ -102,8 +104,7 @@ def _fit_chains(features: np.ndarray, labels: np.ndarray, offsets: np.ndarray, p
     design = with_neighbors(features, offsets)
     if not len(design):
         return LineCrf([0.0] * design.shape[1], 0.0)
-    centers, scales = np.append(0, design[:, 1:].mean(axis=0)), design.std(axis=0)
-    scales[scales < 1e-9] = 1
+    centers, scales = np.append(0, design[:, 1:].mean(axis=0)), design.std(axis=0).clip(MIN_SCALE)
     design -= centers
     design /= scales
     agreements = (labels == np.roll(labels, -1))[has_next(offsets)].sum()
