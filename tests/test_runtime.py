@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from riskloom import runtime
-from riskloom.session import tune
+from riskloom.session import tune, tuned
+from tests.support import rows
 
 
 def session_without_folder(master):
@@ -42,8 +43,8 @@ def test_large_tables_are_neither_collected_nor_broadcast(spark):
     assert len(runtime.collect_small(spark.range(3), "rules", limit=3)) == 3
     with pytest.raises(ValueError, match="at most 3 rules"):
         runtime.collect_small(spark.range(4), "rules", limit=3)
-    rows = spark.range(1)
-    assert runtime.broadcast_if_small(rows, runtime.SMALL_TABLE_ROWS + 1) is rows
+    lone = spark.range(1)
+    assert runtime.broadcast_if_small(lone, runtime.SMALL_TABLE_ROWS + 1) is lone
 
 
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
@@ -57,3 +58,26 @@ def test_tuning_respects_what_the_owner_has_set(spark):
     session.conf.set("spark.sql.codegen.hugeMethodLimit", "9000")
     assert tune(session).conf.get("spark.sql.codegen.hugeMethodLimit") == "9000"
     assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
+def test_scoped_tuning_leaves_the_session_as_it_was(spark):
+    with tuned(spark, {"spark.sql.shuffle.partitions": "99", "spark.sql.pivotMaxValues": "7"}):
+        assert (runtime.shuffle_partitions(spark), spark.conf.get("spark.sql.pivotMaxValues")) == (4, "7")
+    assert (runtime.shuffle_partitions(spark), spark.conf.get("spark.sql.pivotMaxValues", None)) == (4, None)
+
+
+def test_a_workspace_removes_its_own_tables_only(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    kept = runtime.Workspace(spark, "trial").stage(spark.range(2))
+    with runtime.Workspace(spark, "trial") as workspace:
+        assert workspace.stage(spark.range(3)).count() == 3 and len(list(shared.glob("trial-*"))) == 2
+    assert kept.count() == 2 and len(list(shared.glob("trial-*"))) == 1
+
+
+def test_a_skewed_join_broadcasts_only_the_frequent_keys(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "SMALL_TABLE_ROWS", 5)
+    large = spark.range(90).selectExpr("id", "IF(id < 30, -1, id) AS key")
+    counts = large.where("id < 80").groupBy("key").count()
+    joined = runtime.join_skewed(large, counts, ["key"], "count")
+    assert rows(joined, "id") == rows(large.join(counts, "key"), "id")
+    assert "LeftAnti" in joined._jdf.queryExecution().executedPlan().toString()
