@@ -1,77 +1,80 @@
 """Gradient-boosted trees with early stopping by validation AUC.
 
-MLlib's own boosting cannot be resumed, stops at the first tree that does not help, and scans the
-data once per level of every tree. Here MLlib's forest grows `trees_per_pass` trees side by side on
-the current Newton residuals (Friedman, Hastie and Tibshirani 2000). Each tree has its own sample of
-rows and features and joins the model at the learning rate; then the residuals are refreshed. At
-small rates the residuals barely move between trees, so this fits as well as refreshing after each
-(`trees_per_pass=1`) in a fraction of the scans. The result is an ordinary MLlib model.
+Every round has MLlib fit one tree to the Newton residuals that all earlier trees leave (Friedman, Hastie
+and Tibshirani 2000), and adds it at the learning rate. MLlib's own boosting is not used, because it gives
+its first tree full weight, takes plain gradient steps and stops at the first tree that does not help.
+The result is an ordinary MLlib model all the same.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.columns import derive
+from riskloom.columns import aliased, derive
 from riskloom.functions.draws import DEFAULT_SEED
 from riskloom.functions.literals import double
 from riskloom.functions.numeric import sigmoid
 from riskloom.models.predictors import PipelinePredictor, Predictor, prediction_column
 from riskloom.models.preparation import Examples, with_mllib_vector
 from riskloom.operators.curves import approx_roc_auc
-from riskloom.runtime import RollingCheckpoint, concurrently
+from riskloom.runtime import RollingCheckpoint
 
 # The floor keeps a confidently wrong row from asking for an enormous step.
 _CURVATURE = f"greatest({sigmoid('margin')} * {sigmoid('-margin')}, 0.01D)"
 LOG_LOSS_STEP = {"label": f"(label - {sigmoid('margin')}) / {_CURVATURE}", "weight": f"weight * {_CURVATURE}"}
-SQUARED_LOSS_STEP = {"label": "label - margin"}
+SQUARED_LOSS_STEP = {"label": "label - margin", "weight": "weight"}
+
+# Up to so many trees are applied while the rows are read, before their margins are written out again.
+ROUNDS_PER_CHECKPOINT = 20
 
 Trees = Sequence[DecisionTreeRegressionModel]
 
 
 def _sum_of(spark: SparkSession, trees: Trees, weight: float) -> GBTRegressionModel:
-    """Trees as one additive model. Its constructor is public, but has no Python wrapper."""
-    regression = spark._jvm.org.apache.spark.ml.regression
-    members = spark.sparkContext._gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
-    weights = spark.sparkContext._gateway.new_array(spark._jvm.double, len(trees))
+    """Trees as a new additive model, which leaves them unchanged. Its public constructor has no Python wrapper."""
+    gateway, package = spark.sparkContext._gateway, "org.apache.spark.ml.regression"
+    members = gateway.new_array(getattr(spark._jvm, f"{package}.DecisionTreeRegressionModel"), len(trees))
+    weights = gateway.new_array(spark._jvm.double, len(trees))
     for index, tree in enumerate(trees):
-        members[index], weights[index] = tree._java_obj, weight
-    return GBTRegressionModel(regression.GBTRegressionModel(f"boosted_{trees[0].uid}", members, weights))
+        members[index], weights[index] = tree._java_obj, float(weight)
+    construct = getattr(spark._jvm, f"{package}.GBTRegressionModel")
+    return GBTRegressionModel(construct(f"boosted_{trees[0].uid}", members, weights))
 
 
 class _Margins:
     """Rows with the `margin` that the trees so far give them."""
 
     def __init__(self, rows: DataFrame, start: float, rate: float):
-        self.rows = derive(with_mllib_vector(rows).drop("vector"), margin=double(start))
-        self.rate, self.rounds = rate, 0
-        self._start, self._checkpoint = start, RollingCheckpoint()
+        self.trees: list[DecisionTreeRegressionModel] = []
+        self._start, self._rate, self._checkpoint = start, rate, RollingCheckpoint()
+        self._rows = self._checkpoint.advance(derive(with_mllib_vector(rows).drop("vector"), margin=double(start)))
+
+    def after(self, trees: Trees) -> DataFrame:
+        """The rows as they would be with further `trees`."""
+        if not trees:
+            return self._rows
+        predicted = _sum_of(self._rows.sparkSession, trees, self._rate).transform(self._rows)
+        return predicted.selectExpr("* EXCEPT (margin, prediction)", "margin + prediction AS margin")
 
     def add(self, trees: Trees) -> None:
-        predicted = _sum_of(self.rows.sparkSession, trees, self.rate).transform(self.rows)
-        self.rows = self._checkpoint.advance(derive(predicted, margin="margin + prediction").drop("prediction"))
-        self.rounds += len(trees)
+        self._rows = self._checkpoint.advance(self.after(trees))
+        self.trees += trees
 
-    def add_and_measure(self, trees: Trees) -> list[float]:
-        """Add the trees and return the ROC AUC after each of them."""
-        predicted, outputs = self.rows, [f"_tree_{index}" for index in range(len(trees))]
+    def measure(self, trees: Trees) -> list[float]:
+        """The ROC AUC that the rows would have after each of further `trees`."""
+        predicted, outputs = self._rows, [f"_tree_{index}" for index in range(len(trees))]
         for tree, output in zip(trees, outputs, strict=True):
-            predicted = tree.setPredictionCol(output).transform(predicted)
-        stages = [f"margin + {double(self.rate)} * ({' + '.join(outputs[: count + 1])})" for count in range(len(trees))]
-        staged = self._checkpoint.advance(
-            derive(predicted, stages=f"array({', '.join(stages)})", margin=stages[-1]).drop(*outputs)
-        )
+            predicted = _sum_of(predicted.sparkSession, [tree], self._rate).setPredictionCol(output).transform(predicted)
+        stages = ", ".join(f"margin + ({' + '.join(outputs[: count + 1])})" for count in range(len(trees)))
+        scores = predicted.selectExpr("label AS true_label", f"posexplode(array({stages})) AS (tree, stage)")
         # Early margins are tiny. Stretching them keeps their order and spreads them over the AUC's bins.
-        stretched = f"(stage - {double(self._start)}) / least(1, {double(self.rate)} * ({self.rounds} + tree + 1))"
-        scores = staged.selectExpr("label AS true_label", "posexplode(stages) AS (tree, stage)")
+        stretched = f"(stage - {double(self._start)}) / least(1, {double(self._rate)} * ({len(self.trees)} + tree + 1))"
         measured = approx_roc_auc(derive(scores, probability=sigmoid(stretched)), ["tree"]).collect()
-        self.rows, self.rounds = staged.drop("stages"), self.rounds + len(trees)
         return [row.roc_auc or 0.0 for row in sorted(measured)]
 
 
@@ -88,49 +91,49 @@ class History:
         return self.validation_auc.index(max(self.validation_auc)) + 1
 
 
-def stopping_round(aucs: Sequence[float], patience: int) -> int | None:
-    """The first round, counted from 1, that lies `patience` rounds after the best so far."""
-    best = 0
-    for index, auc in enumerate(aucs):
-        best = index if auc > aucs[best] else best
-        if index - best == patience:
-            return index + 1
-    return None
+def rounds_to_go(aucs: Sequence[float], patience: int) -> int:
+    """How many more rounds must be run before the last lies `patience` rounds after the first best one."""
+    return (aucs.index(max(aucs)) if aucs else 0) + 1 + patience - len(aucs)
 
 
 @dataclass(frozen=True)
 class _Boosting:
+    """Each tree sees a share `row_share` of the rows, and each split a share `feature_share` of the features."""
+
     rounds: int = 100
     depth: int = 6
     rate: float = 0.1
-    row_share: float = 0.8
-    feature_share: float = 0.8
-    min_leaf_rows: int = 20
-    trees_per_pass: int = 5
+    row_share: float = 1.0
+    feature_share: float = 1.0
+    min_leaf_rows: int = 1
     seed: int = DEFAULT_SEED
 
-    def _passes(self, train: _Margins, step: dict[str, str]) -> Iterator[Trees]:
-        """The trees of each pass; the caller adds them to `train` before asking for more."""
-        while train.rounds < self.rounds:
-            forest = RandomForestRegressor(
-                numTrees=min(self.trees_per_pass, self.rounds - train.rounds),
-                maxDepth=self.depth,
-                minInstancesPerNode=self.min_leaf_rows,
-                subsamplingRate=self.row_share,
-                featureSubsetStrategy=str(float(self.feature_share)),
-                bootstrap=False,
-                weightCol="weight",
-                seed=hash((self.seed, train.rounds)),
-            )
-            yield forest.fit(derive(train.rows, **step)).trees
-
-    def _all_rounds(self, train: _Margins, step: dict[str, str]) -> Trees:
-        trees = []
-        for new_trees in self._passes(train, step):
-            train.add(new_trees)
-            trees += new_trees
+    def __post_init__(self) -> None:
+        if self.rounds < 1:
+            raise ValueError("Boosting needs at least one round")
+
+    def _grow(self, train: _Margins, step: Mapping[str, str], at_most: int = ROUNDS_PER_CHECKPOINT) -> Trees:
+        """The trees of the next rounds, none once all have been run. The caller adds them to `train`."""
+        grower = RandomForestRegressor(
+            numTrees=1,
+            maxDepth=self.depth,
+            minInstancesPerNode=self.min_leaf_rows,
+            subsamplingRate=self.row_share,
+            featureSubsetStrategy=str(float(self.feature_share)),
+            bootstrap=False,
+            weightCol="weight",
+        )
+        trees, done = [], len(train.trees)
+        for round_no in range(done, min(done + min(at_most, ROUNDS_PER_CHECKPOINT), self.rounds)):
+            residuals = train.after(trees).selectExpr("features", *aliased(step))
+            trees += grower.setSeed(hash((self.seed, round_no))).fit(residuals).trees
         return trees
 
+    def _all_rounds(self, train: _Margins, step: Mapping[str, str]) -> Trees:
+        while trees := self._grow(train, step):
+            train.add(trees)
+        return train.trees
+
 
 @dataclass(frozen=True)
 class BoostedRegressor(_Boosting):
@@ -145,19 +148,21 @@ class BoostedRegressor(_Boosting):
 
 @dataclass(frozen=True)
 class BoostedClassifier(_Boosting):
-    """Log-loss boosting. Given validation rows, it stops after `patience` rounds without gain."""
+    """Log-loss boosting. Given validation rows, it stops after `patience` rounds without gain, unless that is None."""
 
     rounds: int = 1_000
     depth: int = 8
     rate: float = 0.05
-    trees_per_pass: int = 10
-    patience: int = 50
+    row_share: float = 0.8
+    feature_share: float = 0.8
+    min_leaf_rows: int = 20
+    patience: int | None = 50
     balanced: bool = True
 
     def fit(self, train: Examples, validation: Examples | None = None) -> Predictor:
-        """The model up to its best round, or with all rounds if there is nothing to validate on."""
+        """The model up to its best round, or with all rounds if it is not to stop early."""
         start = self._start(train)
-        if validation is None:
+        if validation is None or self.patience is None:
             trees = self._all_rounds(_Margins(train.weighted(self.balanced), start, self.rate), LOG_LOSS_STEP)
         else:
             trees, history = self._until_stopped(train, validation, watch_train=False)
@@ -176,15 +181,10 @@ class BoostedClassifier(_Boosting):
     def _until_stopped(self, train: Examples, validation: Examples, watch_train: bool) -> tuple[Trees, History]:
         fitted = _Margins(train.weighted(self.balanced), self._start(train), self.rate)
         held_out = _Margins(validation.rows, self._start(train), self.rate)
-        add_to_train = fitted.add_and_measure if watch_train else fitted.add
-        trees, train_auc, validation_auc, stop = [], [], [], None
-        for new_trees in self._passes(fitted, LOG_LOSS_STEP):
-            on_train, on_validation = concurrently(
-                train.rows.sparkSession, partial(add_to_train, new_trees), partial(held_out.add_and_measure, new_trees)
-            )
-            trees += new_trees
-            train_auc += on_train or []
-            validation_auc += on_validation
-            if stop := stopping_round(validation_auc, self.patience):
-                break
-        return trees[:stop], History(train_auc[:stop], validation_auc[:stop])
+        patience, train_auc, validation_auc = self.rounds if self.patience is None else self.patience, [], []
+        while trees := self._grow(fitted, LOG_LOSS_STEP, rounds_to_go(validation_auc, patience)):
+            train_auc += fitted.measure(trees) if watch_train else []
+            validation_auc += held_out.measure(trees)
+            fitted.add(trees)
+            held_out.add(trees)
+        return fitted.trees, History(train_auc, validation_auc)

@@ -77,10 +77,10 @@ class ForestClassifier(_Forest):
 
 @dataclass(frozen=True)
 class ForestRegressor(_Forest):
-    """A random forest that tries `features_per_split`, in MLlib's terms; a third is usual for regression."""
+    """A random forest that tries `features_per_split`, in MLlib's terms, such as 'all' or 'onethird'."""
 
     trees: int = 100
-    features_per_split: str = "onethird"
+    features_per_split: str = "all"
 
     def fit(self, train: Examples, validation: Examples | None = None) -> Predictor:
         return self._grow(partial(RandomForestRegressor, featureSubsetStrategy=self.features_per_split), train.rows)
@@ -105,13 +105,15 @@ def _validation_auc(predictor: Predictor, validation: Examples) -> float:
 class Network:
     """A multilayer perceptron on standardized inputs, with both classes weighing the same.
 
-    It trains `patience` passes at a time, stops when such a stretch brings no gain in validation
-    AUC, and keeps the best weights.
+    It is measured on the validation rows after every `passes_per_check` passes, stops after `patience`
+    passes without gain in AUC, and keeps the best weights. MLlib's optimizer forgets what it has learned
+    about curvature at each check, so more frequent checks make for a weaker network.
     """
 
     hidden: tuple[int, ...] = (256, 128, 64)
     passes: int = 50
     patience: int = 10
+    passes_per_check: int = 10
     seed: int = DEFAULT_SEED
 
     def fit(self, train: Examples, validation: Examples | None = None) -> Predictor:
@@ -123,13 +125,13 @@ class Network:
         if validation is None:
             return PipelinePredictor.of(scaler, estimator.setMaxIter(self.passes).fit(rows))
 
-        best, best_auc = None, -1.0
-        for done in range(0, self.passes, self.patience):
-            network = estimator.setMaxIter(min(self.patience, self.passes - done)).fit(rows)
+        best, best_auc, best_at = None, -1.0, 0
+        for done in range(0, self.passes, self.passes_per_check):
+            network = estimator.setMaxIter(min(self.passes_per_check, self.passes - done)).fit(rows)
             candidate = PipelinePredictor.of(scaler, network)
-            auc = _validation_auc(candidate, validation)
-            if auc <= best_auc:
+            if (auc := _validation_auc(candidate, validation)) > best_auc:
+                best, best_auc, best_at = candidate, auc, done
+            elif done - best_at >= self.patience:
                 break
-            best, best_auc = candidate, auc
             estimator.setInitialWeights(network.weights)
         return best

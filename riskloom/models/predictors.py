@@ -22,6 +22,7 @@ class LinearPredictor:
     """A logistic regression, which scores as a plain SQL expression."""
 
     curve: LogisticCurve
+    tree_count = 0
 
     def predict(self, rows: DataFrame, column: str) -> DataFrame:
         """`rows` with the probability of default in `column`."""
@@ -57,6 +58,10 @@ class PipelinePredictor:
     def models(self) -> list[PredictionModel]:
         return [stage for stage in self.pipeline.stages if isinstance(stage, PredictionModel)]
 
+    @property
+    def tree_count(self) -> int:
+        return sum(getattr(model, "getNumTrees", 0) for model in self.models)
+
     def predict(self, rows: DataFrame, column: str) -> DataFrame:
         """`rows` with the output in `column`."""
         classifiers = [model for model in self.models if isinstance(model, ProbabilisticClassificationModel)]

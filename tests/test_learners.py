@@ -3,15 +3,17 @@
 import numpy as np
 import pytest
 
-from riskloom.models.boosting import BoostedClassifier, BoostedRegressor, stopping_round
+from riskloom.models import boosting
+from riskloom.models.boosting import BoostedClassifier, BoostedRegressor, rounds_to_go
 from riskloom.models.importance import importances, top_features
 from riskloom.models.learners import ForestClassifier, ForestRegressor, Logistic, Network
 from riskloom.models.predictors import load_predictor
 from riskloom.models.preparation import Examples
+from riskloom.operators.logistic import fit_logistic
 from tests.support import as_pandas, column, pairwise_auc
 
 FEATURES = ["strong", "weak", "noise", "constant", "wide"]
-SMALL_BOOSTER = BoostedClassifier(rounds=60, depth=3, rate=0.2, trees_per_pass=3, patience=5)
+SMALL_BOOSTER = BoostedClassifier(rounds=60, depth=3, rate=0.2, patience=5)
 CLASSIFIERS = {
     "logistic": Logistic(),
     "forest": ForestClassifier(trees=30, depth=5),
@@ -77,13 +79,25 @@ def test_regressor_explains_most_of_the_variance(table, learner):
     assert np.square(scored.score - scored.label).mean() < 0.1 * scored.label.var()
 
 
-def test_growing_trees_side_by_side_fits_as_well_as_one_at_a_time(table):
-    train, held_out = generate(table, 3, 2_000, binary=False), generate(table, 4, 500, binary=False)
-    errors = []
-    for trees_per_pass in (1, 5):
-        scored = predictions(BoostedRegressor(rounds=15, depth=4, trees_per_pass=trees_per_pass).fit(train), held_out)
-        errors.append(np.square(scored.score - scored.label).mean())
-    assert errors[1] < 1.05 * errors[0]
+@pytest.mark.parametrize("rounds", [1, 2, 10])
+def test_each_round_shrinks_the_error_on_a_noiseless_target_by_the_rate(table, monkeypatch, rounds):
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 4)
+    step = Examples.of(table("id int, vector array<double>, y int", *((n, [n % 4.0], n % 4 // 2) for n in range(40))), "y")
+    scored = predictions(BoostedRegressor(rounds=rounds, depth=1, rate=0.1).fit(step), step)
+    np.testing.assert_allclose((scored.score - scored.label).abs(), 0.5 * 0.9**rounds)
+
+
+def test_measuring_leaves_the_trees_unchanged(train):
+    margins = boosting._Margins(train.weighted(balanced=False), 0.0, 0.1)
+    trees = SMALL_BOOSTER._grow(margins, boosting.LOG_LOSS_STEP, 2)
+    before = [tree._java_obj.extractParamMap().toString() for tree in trees]
+    assert len(margins.measure(trees)) == 2
+    assert [tree._java_obj.extractParamMap().toString() for tree in trees] == before
+
+
+def test_an_unconverged_fit_warns(train):
+    with pytest.warns(RuntimeWarning, match="did not converge in 2 steps"):
+        fit_logistic(train.weighted(balanced=False), max_steps=2)
 
 
 def test_boosting_stops_after_its_patience_and_keeps_the_best_round(train, held_out):
@@ -95,9 +109,10 @@ def test_boosting_stops_after_its_patience_and_keeps_the_best_round(train, held_
         assert pairwise_auc(scored.label, scored.score) == pytest.approx(aucs[history.best_round - 1], abs=0.001)
 
 
-def test_a_tie_is_no_gain_and_later_gains_do_not_undo_a_stop():
-    assert stopping_round([0.5, 0.6, 0.6, 0.6, 0.9], patience=2) == 4
-    assert stopping_round([0.5, 0.6, 0.5, 0.7], patience=2) is None
+def test_a_tie_is_no_gain_and_a_gain_renews_the_patience():
+    assert rounds_to_go([], patience=2) == 3
+    assert rounds_to_go([0.5, 0.6, 0.6, 0.6], patience=2) == 0
+    assert rounds_to_go([0.5, 0.6, 0.5, 0.7], patience=2) == 2
 
 
 def test_equally_important_features_are_listed_by_name(spark):
