@@ -22,20 +22,18 @@ class Probes(NamedTuple):
 
     vectors: np.ndarray
     radii: np.ndarray
-    at_home: np.ndarray
 
 
 class Hits(NamedTuple):
-    """Pairs of positions, with their distance and the reach that it took to find them."""
+    """Pairs of positions, with their distance."""
 
     query: np.ndarray
     point: np.ndarray
     distance: np.ndarray
-    reach: np.ndarray
 
     @classmethod
     def joined(cls, parts: Iterable[Hits]) -> Hits:
-        nothing = cls(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0), np.empty(0))
+        nothing = cls(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))
         return cls(*map(np.concatenate, zip(nothing, *parts, strict=True)))
 
     def nearest(self, k: int) -> Hits:
@@ -44,6 +42,11 @@ class Hits(NamedTuple):
         ranks = np.arange(len(order)) - np.searchsorted(self.query[order], self.query[order])
         return Hits(*(column[order[ranks < k]] for column in self))
 
+    def between(self, queries: pa.Table, points: pa.Table) -> pa.Table:
+        """The pairs by the keys of their rows."""
+        keys = {"key": queries["key"].take(self.query), "neighbor": points["key"].take(self.point)}
+        return pa.table(keys | {"distance": self.distance})
+
 
 def _groups(labels: np.ndarray) -> dict[int, np.ndarray]:
     """The positions that hold each label."""
@@ -60,23 +63,27 @@ def _kth_smallest(values: np.ndarray, k: int) -> np.ndarray:
 class CellSearch:
     """Finds each query's `k` nearest points, itself included. Radii are squared distances.
 
-    A query searches its own cell in full, which guarantees it `k` points. Elsewhere it looks as far
-    as `reach` times its radius; with a reach of 1 the result is exact.
+    The `cells` are cut along the axes of the metric's rotated `view`.
     """
 
     cells: CutTree
     metric: Metric
     k: int
-    reach: float = 1.0
+    view: int = 0
+
+    def home(self, vectors: np.ndarray) -> np.ndarray:
+        """The cell that each vector lies in."""
+        return self.cells.home(self.metric.rotated(vectors, self.view))
 
     def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Append each row's `cell`."""
         for batch in filter(len, batches):
-            yield batch.append_column("cell", pa.array(self.cells.home(to_matrix(batch["vector"]))))
+            yield batch.append_column("cell", pa.array(self.home(to_matrix(batch["vector"]))))
 
     def divide(self, sample: pa.Table, part_size: int) -> pa.Table:
         """The cuts that divide one cell's sampled rows into parts of at most `part_size`."""
-        tree = CutTree.fit(to_matrix(sample.sort_by("key")["vector"]), self.metric, part_size)
+        points = self.metric.rotated(to_matrix(sample.sort_by("key")["vector"]), self.view)
+        tree = CutTree.fit(points, self.metric, part_size)
         return pa.table({"cell": sample["cell"][:1], "axis": [tree.axis], "cut": [tree.cut], "left": [tree.left]})
 
     def route(self, members: pa.Table) -> pa.Table:
@@ -85,10 +92,10 @@ class CellSearch:
         points, queries = to_matrix(members["vector"]), np.flatnonzero(members["is_query"].to_numpy())
         radii = self._block_radii(points)[queries]
         if len(points) >= self.k:
-            hits = self._nearest(Probes(points[queries], radii, np.ones(len(queries), dtype=bool)), points)
+            hits = self._nearest(Probes(points[queries], radii), points)
             radii = np.zeros(len(queries))
             np.maximum.at(radii, hits.query, np.square(hits.distance) * RADIUS_MARGIN)
-        rows, cells = self.cells.within(points[queries], self.metric, self.reach * radii)
+        rows, cells = self.cells.within(self.metric.rotated(points[queries], self.view), self.metric, radii)
         probes = members.select(["key", "vector"]).take(queries[rows])
         return probes.append_column("radius", pa.array(radii[rows])).append_column("cell", pa.array(cells))
 
@@ -96,11 +103,19 @@ class CellSearch:
         """Each probe's nearest members within its radius."""
         members, hits = members.sort_by("key"), Hits.joined([])
         if len(probes) and len(members):
-            queries = to_matrix(probes["vector"])
-            at_home = self.cells.home(queries) == members["cell"][0].as_py()
-            hits = self._nearest(Probes(queries, probes["radius"].to_numpy(), at_home), to_matrix(members["vector"]))
-        keys = {"key": probes["key"].take(hits.query), "neighbor": members["key"].take(hits.point)}
-        return pa.table(keys | {"distance": hits.distance, "reach": hits.reach})
+            visitors = Probes(to_matrix(probes["vector"]), probes["radius"].to_numpy())
+            hits = self._nearest(visitors, to_matrix(members["vector"]))
+        return hits.between(probes, members)
+
+    def answer_at_home(self, members: pa.Table) -> pa.Table:
+        """Each query's nearest members of its own cell."""
+        members, parts = members.sort_by("key"), []
+        points, queries = to_matrix(members["vector"]), np.flatnonzero(members["is_query"].to_numpy())
+        for rows in np.array_split(queries, len(queries) // BLOCK_POINTS + 1):
+            squared, error = self.metric.estimate(points[rows], points)
+            row, point = np.nonzero(squared <= (_kth_smallest(squared, self.k) + 2 * error)[:, None])
+            parts.append(Hits(rows[row], point, self.metric.between(points[rows[row]], points[point])).nearest(self.k))
+        return Hits.joined(parts).between(members, members)
 
     def _block_radii(self, points: np.ndarray) -> np.ndarray:
         """A first radius that holds k points: the k-th nearest in each point's own block."""
@@ -116,9 +131,8 @@ class CellSearch:
         """Compare queries, a bounded number at a time, with only the blocks of points that they reach."""
         tree = CutTree.fit(points, self.metric, BLOCK_POINTS)
         blocks, results = _groups(tree.home(points)), []
-        limits = np.where(probes.at_home, 1.0, self.reach) * probes.radii
-        for chunk in np.array_split(np.argsort(tree.home(probes.vectors)), len(limits) // BLOCK_QUERIES + 1):
-            rows, leaves = tree.within(probes.vectors[chunk], self.metric, limits[chunk])
+        for chunk in np.array_split(np.argsort(tree.home(probes.vectors)), len(probes.radii) // BLOCK_QUERIES + 1):
+            rows, leaves = tree.within(probes.vectors[chunk], self.metric, probes.radii[chunk])
             visits = ((chunk[rows[at]], blocks[leaf]) for leaf, at in _groups(leaves).items())
             hits = Hits.joined(self._compare(probes, points, visitors, block) for visitors, block in visits)
             results.append(hits.nearest(self.k))
@@ -126,15 +140,11 @@ class CellSearch:
 
     def _compare(self, probes: Probes, points: np.ndarray, visitors: np.ndarray, block: np.ndarray) -> Hits:
         """The pairs of a visiting query and a point of `block` that can be among the query's nearest."""
-        gaps = self.metric.to_box(probes.vectors[visitors], points[block])
-        reach = np.where(probes.at_home[visitors], 0.0, gaps / np.maximum(probes.radii[visitors], 1e-200))
-        reached = (gaps <= probes.radii[visitors]) & (reach <= self.reach)
-        visitors, reach = visitors[reached], reach[reached]
-
+        visitors = visitors[self.metric.to_box(probes.vectors[visitors], points[block]) <= probes.radii[visitors]]
         squared, error = self.metric.estimate(probes.vectors[visitors], points[block])
         row, column = np.divmod(np.flatnonzero(squared <= (probes.radii[visitors] + error)[:, None]), len(block))
         if len(row) > 2 * self.k * len(visitors):
             close = squared[row, column] <= (_kth_smallest(squared, self.k) + 2 * error)[row]
             row, column = row[close], column[close]
         query, point = visitors[row], block[column]
-        return Hits(query, point, self.metric.between(probes.vectors[query], points[point]), reach[row])
+        return Hits(query, point, self.metric.between(probes.vectors[query], points[point]))

@@ -45,6 +45,14 @@ class Metric:
             squared += self.mismatch * (queries[:, column, None] != points[:, column])
         return squared, ROUNDING * (left_norms + right_norms.max() + self.mismatch)
 
+    def rotated(self, points: np.ndarray, view: int) -> np.ndarray:
+        """The points under the random rotation numbered `view`, which keeps their distances; view 0 is no rotation."""
+        if not view:
+            return points
+        width = len(self.scales)
+        rotation = np.linalg.qr(np.random.default_rng(view).standard_normal((width, width))).Q
+        return np.hstack([points[:, :width] / self.scales @ rotation * self.scales, points[:, width:]])
+
     def to_box(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
         """Squared distances to the bounding box of `points`; no point is nearer than that."""
         return self.along(queries - queries.clip(points.min(axis=0), points.max(axis=0))).sum(axis=1)

@@ -6,27 +6,32 @@
    and is sent to the cells which that radius touches.
 4. Each cell answers its visitors, and a window keeps the best answers per query.
 
-In many dimensions a radius touches many cells. A `recall` below 1 then shortens it, by as much as an
-exact search for a sample of the queries shows to be safe.
+In many dimensions a radius touches most cells, and the cost grows with the square of the table. With a
+`recall` below 1, space is instead cut under several random rotations, and a query looks only at its own
+cell in each. An exact search for a sample of the queries tells how many rotations that takes.
 """
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from riskloom.columns import KEY, derive
 from riskloom.functions.draws import uniform
 from riskloom.functions.literals import double, quoted
 from riskloom.functions.numeric import finite
+from riskloom.kernels.arrays import to_matrix
 from riskloom.kernels.cells import CellSearch
 from riskloom.kernels.space import CutTree, Metric
 from riskloom.operators.quantiles import summarize_columns
-from riskloom.runtime import broadcast_if_small, materialize
+from riskloom.runtime import as_lookup, broadcast_if_small, concurrently, materialize, shuffle_partitions
 
 # Cell sizes depend on the data alone, so that an approximate result is the same on any cluster.
 MIN_CELL_ROWS = 2_048
@@ -43,7 +48,9 @@ TASK_ROWS = 16_384
 MAX_TASKS_PER_PARTITION = 8
 
 CALIBRATION_QUERIES = 512
-MIN_REACH = 1e-6
+VIEWS_PER_STEP = 8
+MAX_VIEWS = 512
+MAX_CELLS_PER_VIEW = 2**15
 CUTS_SCHEMA = "cell bigint, axis array<bigint>, cut array<double>, left array<bigint>"
 
 
@@ -84,38 +91,73 @@ def _cuts_per_cell(sites: DataFrame, search: CellSearch, part_rows: int) -> list
     return [(cell, CutTree(*arrays)) for cell, *arrays in sorted(cuts.collect())]
 
 
-def _divide_space(sites: DataFrame, site_count: int, cell_rows: int, metric: Metric, k: int) -> CellSearch:
+def _divide_space(sites: DataFrame, site_count: int, cell_rows: int, metric: Metric, k: int, view: int) -> CellSearch:
     """Refine the cells in steps, so that no task sees more than a bounded sample."""
-    search, rows_per_cell = CellSearch(CutTree(), metric, k + 1), site_count
+    search, rows_per_cell = CellSearch(CutTree(), metric, k + 1, view), site_count
     while rows_per_cell > cell_rows:
         rows_per_cell = max(cell_rows, rows_per_cell // MAX_PARTS_PER_STEP)
         search = replace(search, cells=search.cells.refined(_cuts_per_cell(sites, search, rows_per_cell)))
     return search
 
 
-def _cell_rows(site_count: int, metric: Metric) -> int:
+def _cell_rows(site_count: int, metric: Metric, exact: bool) -> int:
     """Cells that fit a task with ease, unless there would be too many for their cuts to be broadcast."""
-    comfortable = min(site_count // PREFERRED_CELLS, MAX_CELL_VALUES // len(metric.scales))
-    return max(MIN_CELL_ROWS, comfortable, site_count // MAX_CELLS)
+    wanted = site_count // (PREFERRED_CELLS if exact else MAX_CELLS_PER_VIEW)
+    return max(MIN_CELL_ROWS, min(wanted, MAX_CELL_VALUES // len(metric.scales)), site_count // MAX_CELLS)
+
+
+def _answer_schema(sites: DataFrame) -> StructType:
+    return sites.selectExpr("key", "key AS neighbor", "0D AS distance").schema
+
+
+def _ranked(answers: DataFrame, search: CellSearch) -> DataFrame:
+    rank = "row_number() OVER (PARTITION BY key ORDER BY distance, neighbor)"
+    return derive(answers.where("key <> neighbor"), neighbor_rank=rank).where(f"neighbor_rank < {search.k}")
 
 
 def _search(sites: DataFrame, search: CellSearch, tasks: int) -> DataFrame:
     members = _placed(sites, search).repartition(tasks, "cell").groupBy("cell")
     probe_schema = sites.selectExpr("key", "vector", "0D AS radius", "0L AS cell").schema
-    answer_schema = sites.selectExpr("key", "key AS neighbor", "0D AS distance", "0D AS reach").schema
     probes = members.applyInArrow(lambda cell: search.route(cell), probe_schema)
     visits = probes.repartition(tasks, "cell").groupBy("cell").cogroup(members)
-    answers = visits.applyInArrow(lambda visitors, cell: search.answer(visitors, cell), answer_schema)
-    rank = "row_number() OVER (PARTITION BY key ORDER BY distance, neighbor)"
-    return derive(answers.where("key <> neighbor"), neighbor_rank=rank).where(f"neighbor_rank < {search.k}")
+    return _ranked(visits.applyInArrow(lambda guests, cell: search.answer(guests, cell), _answer_schema(sites)), search)
 
 
-def _calibrated(sites: DataFrame, query_count: int, search: CellSearch, tasks: int, recall: float) -> CellSearch:
-    """The search with the shortest reach that finds the share `recall` of sampled queries' true neighbors."""
+def _sampled_true_pairs(sites: DataFrame, query_count: int, search: CellSearch, tasks: int) -> pa.Table:
+    """The `vector` of about `CALIBRATION_QUERIES` queries, each beside that of every `true_neighbor`."""
     sampled = f"is_query AND {uniform('key', 'calibration')} < {double(CALIBRATION_QUERIES / query_count)}"
-    true_neighbors = _search(derive(sites, is_query=sampled), search, tasks)
-    needed = sorted(max(row.reach, MIN_REACH) for row in true_neighbors.select("reach").collect())
-    return replace(search, reach=needed[math.ceil(recall * len(needed)) - 1]) if needed else search
+    pairs = sites.join(as_lookup(_search(derive(sites, is_query=sampled), search, tasks)), "key")
+    neighbors = sites.selectExpr("key AS neighbor", "vector AS true_neighbor")
+    return neighbors.join(as_lookup(pairs), "neighbor").select("vector", "true_neighbor").toArrow()
+
+
+def _enough_views(
+    spark: SparkSession, true_pairs: pa.Table, divide: Callable[[int], CellSearch], recall: float
+) -> list[CellSearch]:
+    """Add rotated divisions of space until the share `recall` of the pairs has met in a cell of one of them."""
+    queries, neighbors = map(to_matrix, true_pairs.columns)
+    views, has_met = [], np.zeros(len(queries), dtype=bool)
+    while has_met.mean() < recall:
+        if len(views) >= MAX_VIEWS:
+            raise ValueError(f"A recall of {recall} is out of reach of {MAX_VIEWS} rotations; search exactly instead")
+        for view in concurrently(spark, *(partial(divide, len(views) + step) for step in range(VIEWS_PER_STEP))):
+            views.append(view)
+            has_met |= view.home(queries) == view.home(neighbors)
+    return views
+
+
+def _search_views(sites: DataFrame, views: Sequence[CellSearch], tasks: int) -> DataFrame:
+    """Send each row to one cell per view, and keep the best of the answers that it gets there."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            vectors = to_matrix(batch["vector"])
+            yield from (batch.append_column("cell", pa.array(v.home(vectors) * len(views) + v.view)) for v in views)
+
+    search, placed = views[0], sites.mapInArrow(place, sites.selectExpr("*", "0L AS cell").schema)
+    cells = placed.repartition(tasks, "cell").groupBy("cell")
+    answers = cells.applyInArrow(lambda cell: search.answer_at_home(cell), _answer_schema(sites))
+    return _ranked(answers.repartition("key").distinct(), search)
 
 
 def nearest_neighbors(
@@ -139,15 +181,17 @@ def nearest_neighbors(
     site_count, query_count, crowd_count = sites.selectExpr("count(*)", "count_if(is_query)", "count(crowd)").first()
     crowds, sites = sites.where("crowd IS NOT NULL").select("vector", "crowd"), sites.select(*points.columns)
 
-    cell_rows = cell_rows or _cell_rows(site_count, metric)
-    cell_count = site_count // cell_rows + 1
-    partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cell_rows = cell_rows or _cell_rows(site_count, metric, exact=recall == 1)
+    cell_count, partitions = site_count // cell_rows + 1, shuffle_partitions(points.sparkSession)
     tasks = min(2 * cell_count, max(partitions, min(site_count // TASK_ROWS, MAX_TASKS_PER_PARTITION * partitions)))
-    search = _divide_space(sites, site_count, cell_rows, metric, k)
+    divide = partial(_divide_space, sites, site_count, cell_rows, metric, k)
     if recall < 1 and cell_count > 1 and query_count > CALIBRATION_QUERIES:
-        search = _calibrated(sites, query_count, search, tasks, recall)
+        true_pairs = _sampled_true_pairs(sites, query_count, divide(0), tasks)
+        found = _search_views(sites, _enough_views(points.sparkSession, true_pairs, divide, recall), tasks)
+    else:
+        found = _search(sites, divide(0), tasks)
 
-    found = _search(sites, search, tasks).select("key", "neighbor_rank", "neighbor", "distance")
+    found = found.select("key", "neighbor_rank", "neighbor", "distance")
     if crowd_count:
         found = found.unionByName(_crowded_out(points, broadcast_if_small(crowds, crowd_count * len(metric.scales)), k))
     return found

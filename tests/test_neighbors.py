@@ -35,6 +35,11 @@ def search(table, cloud, scales, mismatch=0.0, **options):
     return found.sort_values(["key", "neighbor_rank"])
 
 
+def scaled_measures(loans):
+    numbers = loans.drop(columns="is_default").select_dtypes("number").replace([INF, -INF], NAN)
+    return ((numbers - numbers.mean()) / numbers.std(ddof=0)).fillna(0)
+
+
 @pytest.mark.parametrize("name", CLOUDS)
 def test_exact_search_over_many_cells_equals_brute_force(table, name):
     cloud = CLOUDS[name]
@@ -101,15 +106,29 @@ def test_approximate_search_is_complete_meets_its_recall_and_is_repeatable(table
     fifth = brute_force_neighbors(cloud, 5)[1][:, -1]
     assert found.groupby("key").neighbor.nunique().tolist() == [5] * 2_000
     np.testing.assert_allclose(found.distance, np.linalg.norm(cloud[found.key] - cloud[found.neighbor], axis=1))
-    assert 0.86 < (found.distance <= fifth[found.key]).mean() < 0.97
+    assert (found.distance <= fifth[found.key]).mean() > 0.89
     again = search(table, cloud, (1.0,) * 16, recall=0.9, cell_rows=cell_rows)
     assert found.neighbor.tolist() == again.neighbor.tolist()
 
 
+def test_cells_visited_per_query_stay_level_at_eight_times_the_rows_of_all_measures(table, dirty_data, monkeypatch):
+    visits, search_views = [], neighbors._search_views
+
+    def counting(sites, views, tasks):
+        visits.append(len(views))
+        return search_views(sites, views, tasks)
+
+    monkeypatch.setattr(neighbors, "_search_views", counting)
+    measures = scaled_measures(read_distinct(dirty_data, "loans")).to_numpy()
+    for cloud in (measures[::8], measures):
+        found = search(table, cloud, (1.0,) * cloud.shape[1], recall=0.85, cell_rows=200).query("key < 300")
+        fifth = np.array([np.sort(np.linalg.norm(cloud - point, axis=1))[5] for point in cloud[:300]])
+        assert (found.distance <= fifth[found.key] + 1e-9).mean() >= 0.8
+    assert visits == [8, 8]
+
+
 def test_neighbors_over_all_measures_treat_gaps_as_average(spark, dirty_data):
-    defaults = read_distinct(dirty_data, "loans").query("is_default == 1")
-    numbers = defaults.drop(columns="is_default").select_dtypes("number").replace([INF, -INF], NAN)
-    scaled = ((numbers - numbers.mean()) / numbers.std(ddof=0)).fillna(0)
+    scaled = scaled_measures(read_distinct(dirty_data, "loans").query("is_default == 1"))
     found = as_pandas(approx_default_neighbors(spark, dirty_data)).sort_values(["id", "neighbor_rank"])
     gaps = scaled.loc[found.id].to_numpy() - scaled.loc[found.neighbor_id].to_numpy()
     np.testing.assert_allclose(found.distance, np.linalg.norm(gaps, axis=1), atol=1e-9)
