@@ -104,12 +104,13 @@ def roc_auc(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     return operating_points(scores, by).groupBy(*by).agg(*named({**CLASS_TOTALS, "roc_auc": ROC_AUC}))
 
 
-def binned_roc_auc(scores: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
+def binned_roc_auc(scores: DataFrame, by: Sequence[str], bins: int, position: str = "probability") -> DataFrame:
     """ROC AUC from a histogram of the scores, with a proven `max_error`, in one scan and without a sort.
 
-    Only pairs inside one bin are in doubt, and not even those if the bin holds a single value.
+    Only pairs inside one bin are in doubt, and not even those if the bin holds a single value. The bins divide
+    `position` evenly from 0 to 1; that expression must never fall as the probability rises.
     """
-    cells = derive(scores, _bin=f"int(probability * {bins})").groupBy(*by, "_bin")
+    cells = derive(scores, _bin=f"int({position} * {bins})").groupBy(*by, "_bin")
     cells = cells.agg(*named({**CLASS_COUNTS, "mixed": "min(probability) < max(probability)"}))
     running = f"sum(positives) OVER (PARTITION BY {', '.join(map(quoted, by))} ORDER BY _bin DESC)"
     doubt = f"try_divide(sum(IF(mixed, positives / 2 * negatives, 0)), {_PAIRS})"

@@ -15,7 +15,7 @@ from riskloom.columns import KEY, derive, named
 from riskloom.functions.draws import DEFAULT_SEED, pick, uniform
 from riskloom.functions.literals import quoted
 from riskloom.operators.rows import join_groups
-from riskloom.runtime import materialize
+from riskloom.runtime import materialize, shuffle_partitions
 
 RANDOM_SLICES_PER_PARTITION = 16
 
@@ -89,7 +89,7 @@ def with_random_row_numbers(
 
     The draws are uniform, so equal ranges of them are balanced slices and nothing has to be sampled.
     """
-    slice_count = RANDOM_SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_count = RANDOM_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     sliced = derive(rows, _slice=pick(str(slice_count), quoted(key), salt, seed))
     return _numbered(sliced, by, random_order(salt, seed, key))
 

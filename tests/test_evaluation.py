@@ -190,6 +190,17 @@ def test_weight_search_is_exact_when_the_histogram_cannot_tell(table):
     assert blending.search_weights(matrix, 2) == (0.2, 0.8)
 
 
+def test_twelve_models_are_blended_without_the_full_grid(table):
+    random = np.random.default_rng(4)
+    opinions = random.random((300, 12))
+    labels = (opinions[:, :3] @ [0.6, 0.3, 0.1] > 0.5).astype(int)
+    matrix = table("true_label int, scores array<double>", *zip(labels.tolist(), opinions.tolist(), strict=True))
+    assert len(blending.weight_grid(12)) <= blending.BLENDS_PER_SCAN and len(blending.weight_grid(4)) == 287
+    weights = blending.search_weights(matrix, 12)
+    assert len(weights) == 12 and min(weights) >= 0 and sum(weights) == pytest.approx(1)
+    assert pairwise_auc(labels, opinions @ weights) > 0.995
+
+
 def test_one_model_or_one_class_gives_no_blend(spark, scores, tmp_path):
     alone = scores([0, 1], [0.2, 0.8]).unionByName(scores([0, 1], [0.2, 0.8], split="test"))
     partner = scores([0, 1], [0.2, 0.8], "n").unionByName(scores([0], [0.2], "n", "test"))
