@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.scorecards import Scorecards
 from riskloom.runtime import concurrently, scratch_folder
-from riskloom.session import tune
 from riskloom.sources.tables import read_table
 
 
@@ -16,7 +15,7 @@ class DataFolder:
     """The inputs of one query, and the place for its outputs."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = tune(spark)
+        self.spark = spark
         self.root = str(root)
 
     def path(self, name: str) -> str:

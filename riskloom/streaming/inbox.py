@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.runtime import scratch_folder
-from riskloom.session import tune
+from riskloom.session import tuned
 from riskloom.sources.tables import read_table, store_table
 
 # State grows with every key ever seen, so it is kept on disk and only its changes are checkpointed.
@@ -52,7 +52,8 @@ def run_stream(
     A later run with the same `checkpoint` resumes where this one ended. It may repeat the last
     batch, so `write_batch` has to be idempotent.
     """
-    tune(rows.sparkSession, STATE_SETTINGS)
     writer = rows.writeStream.outputMode(mode).foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer.trigger(**trigger).start().awaitTermination()
+    with tuned(rows.sparkSession, STATE_SETTINGS):
+        query = writer.trigger(**trigger).start()
+    query.awaitTermination()

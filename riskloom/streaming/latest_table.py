@@ -1,31 +1,77 @@
-"""A plain Parquet table that holds the latest row per key and takes upserts."""
+"""Parquet tables that a stream can change, batch by batch, while they are being read."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from itertools import count
+from json import JSONDecodeError
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import derive
 from riskloom.functions.literals import quoted
-from riskloom.runtime import materialize
-from riskloom.sources.files import exists, read_json, write_json
-from riskloom.sources.tables import read_table, write_table
+from riskloom.operators.rows import union_all
+from riskloom.runtime import materialize, small_table
+from riskloom.sources.files import read_json, write_json
+from riskloom.sources.tables import read_table, store_table
+
+
+class Part(NamedTuple):
+    """One Parquet folder of a table."""
+
+    slot: int
+    rows: int
 
 
 @dataclass(frozen=True)
-class LatestTable:
-    """Of the rows with one `key`, keeps the one that is greatest by the columns `recency`.
+class LiveTable:
+    """A folder of Parquet parts, and a manifest that names those that count.
 
-    Keys are hashed into `buckets` folders, and an upsert rewrites only those that it touches. The
-    number of buckets must stay the same for the life of the table.
+    A change is written to a slot that is not in use and takes effect with the next manifest, so the table is
+    never seen half changed. Two manifests are written in turn; one that was cut short leaves the other in force.
     """
 
     path: str
+
+    def _state(self, spark: SparkSession) -> tuple[int, list[Part]]:
+        states = [(0, [])]
+        for turn in (0, 1):
+            with suppress(FileNotFoundError, JSONDecodeError):
+                manifest = read_json(spark, f"{self.path}/manifest-{turn}.json")
+                states.append((manifest["version"], [Part(**part) for part in manifest["parts"]]))
+        return max(states)
+
+    def _read_parts(self, spark: SparkSession, parts: Sequence[Part], schema: str) -> DataFrame:
+        tables = [read_table(spark, f"{self.path}/part-{part.slot}.parquet", schema) for part in parts]
+        return union_all(tables or [small_table(spark, [], schema)])
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The rows as of now; none before the first change."""
+        return self._read_parts(spark, self._state(spark)[1], schema)
+
+    def replace(self, rows: DataFrame, keep_parts: int = 0) -> None:
+        """Put `rows` in the place of all parts but the first `keep_parts`."""
+        version, parts = self._state(rows.sparkSession)
+        slot = next(slot for slot in count() if all(part.slot != slot for part in parts))
+        written = Part(slot, store_table(rows, f"{self.path}/part-{slot}.parquet").count())
+        manifest = {"version": version + 1, "parts": [part._asdict() for part in (*parts[:keep_parts], written)]}
+        write_json(rows.sparkSession, manifest, f"{self.path}/manifest-{version % 2}.json")
+
+
+@dataclass(frozen=True)
+class LatestTable(LiveTable):
+    """Of the rows with one `key`, holds the one that is greatest by the columns `recency`.
+
+    Changes are appended as a part of their own, and the latest row is picked on reading. A new part absorbs
+    the parts before it while they are at most twice its size. So a small batch writes little, there are only
+    logarithmically many parts, and a row is rewritten only logarithmically often.
+    """
+
     key: str
     recency: Sequence[str]
-    buckets: int = 8
 
     def latest(self, rows: DataFrame) -> DataFrame:
         """The latest of `rows` per key. Each task sends on only its own latest, so a busy key is harmless."""
@@ -33,33 +79,16 @@ class LatestTable:
         numbered = derive(rows, _age=f"row_number() OVER (PARTITION BY {quoted(self.key)} ORDER BY {order})")
         return numbered.where("_age = 1").drop("_age")
 
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        return self.latest(super().read(spark, schema))
+
     def upsert(self, changes: DataFrame) -> None:
-        """Merge `changes` in. Repeating an upsert, or applying old ones late, changes nothing.
-
-        Swapping folders is not atomic. So the merged buckets are staged and marked as pending first,
-        and a swap that was cut short is completed by the next upsert.
-        """
-        spark = changes.sparkSession
-        changes = materialize(derive(changes, bucket=f"int(pmod(xxhash64({quoted(self.key)}), {self.buckets}))"))
-        if exists(spark, self._marker) and read_json(spark, self._marker)["pending"]:
-            self._publish_staged(spark, changes.schema.toDDL())
-        if exists(spark, self.path):
-            touched = [row.bucket for row in changes.select("bucket").distinct().collect()]
-            current = read_table(spark, self.path, changes.schema)
-            changes = changes.unionByName(current.where(current.bucket.isin(touched)))
-        write_table(self.latest(changes), self._staged)
-        write_json(spark, {"pending": True}, self._marker)
-        self._publish_staged(spark, changes.schema.toDDL())
-
-    def _publish_staged(self, spark: SparkSession, schema: str) -> None:
-        writer = read_table(spark, self._staged, schema).hint("rebalance", "bucket").write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite", partitionBy="bucket")
-        write_json(spark, {"pending": False}, self._marker)
-
-    @property
-    def _staged(self) -> str:
-        return f"{self.path}.staging/buckets.parquet"
-
-    @property
-    def _marker(self) -> str:
-        return f"{self.path}.staging/state.json"
+        """Merge `changes` in. Repeating an upsert, or applying old ones late, changes nothing."""
+        spark, changes = changes.sparkSession, materialize(changes)
+        if size := changes.count():
+            (_, parts), absorbed = self._state(spark), []
+            while parts and parts[-1].rows <= 2 * size:
+                absorbed.append(parts.pop())
+                size += absorbed[-1].rows
+            merged = changes.unionByName(self._read_parts(spark, absorbed, changes.schema.toNullable().toDDL()))
+            self.replace(self.latest(merged), keep_parts=len(parts))

@@ -13,10 +13,8 @@ from riskloom.models.scorecards import Scorecards
 from riskloom.operators import decisions, loss
 from riskloom.operators.decisions import SUBMISSION
 from riskloom.runtime import concurrently, small_table
-from riskloom.sources.files import exists
-from riskloom.sources.tables import read_table, write_table
 from riskloom.streaming.inbox import Inbox, run_stream
-from riskloom.streaming.latest_table import LatestTable
+from riskloom.streaming.latest_table import LatestTable, LiveTable
 
 LOAN_SCHEMA = (
     "id bigint, loan_amnt double, annual_inc double, dti double, fico_range_low double, "
@@ -39,17 +37,11 @@ DAILY_TOTALS = {
 }
 
 
-def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The result table, which is empty until a first batch has arrived."""
-    empty = small_table(spark, [], schema)
-    return read_table(spark, path, schema).select(*empty.columns) if exists(spark, path) else empty
-
-
 def _keep_totals(totals: DataFrame, output: str, interval: str | None) -> DataFrame:
     """The totals are few, so each batch stores all of them, which makes a repeated batch harmless."""
-    path = f"{output}/totals.parquet"
-    run_stream(totals, "complete", lambda batch, _: write_table(batch, path), f"{output}/checkpoint", interval)
-    return _stored(totals.sparkSession, path, totals.schema.toDDL())
+    table = LiveTable(f"{output}/totals")
+    run_stream(totals, "complete", lambda batch, _: table.replace(batch), f"{output}/checkpoint", interval)
+    return table.read(totals.sparkSession, totals.schema.toDDL())
 
 
 def track_risk_segments(
@@ -71,11 +63,11 @@ def track_tier_mix(
 
 
 def track_decisions(
-    spark: SparkSession, applications: Inbox, models: str, output: str, interval: str | None = None, buckets: int = 8
+    spark: SparkSession, applications: Inbox, models: str, output: str, interval: str | None = None
 ) -> DataFrame:
     """Keep the decision on each applicant's latest valid submission, and quarantine invalid ones."""
     scorer = Scorecards.load(spark, models)
-    table = LatestTable(f"{output}/decisions.parquet", "applicant_id", ["submitted_at", SUBMISSION], buckets)
+    table = LatestTable(f"{output}/decisions", "applicant_id", ["submitted_at", SUBMISSION])
     columns = small_table(spark, [], DECISION_SCHEMA).columns
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -88,4 +80,4 @@ def track_decisions(
         )
 
     run_stream(applications.stream(spark, APPLICATION_SCHEMA), "append", write_batch, f"{output}/checkpoint", interval)
-    return _stored(spark, table.path, DECISION_SCHEMA)
+    return table.read(spark, DECISION_SCHEMA)

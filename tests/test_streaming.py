@@ -1,5 +1,6 @@
 """Streams that stop, resume and repeat batches end with the same tables as one batch job."""
 
+import json
 from pathlib import Path
 
 import numpy as np
@@ -9,9 +10,9 @@ from pyspark.errors import StreamingQueryException
 
 from riskloom.plans import lending_sql
 from riskloom.sources.tables import read_table
-from riskloom.streaming import monitors
-from riskloom.streaming.inbox import Inbox
-from riskloom.streaming.latest_table import LatestTable
+from riskloom.streaming import latest_table, monitors
+from riskloom.streaming.inbox import STATE_SETTINGS, Inbox
+from riskloom.streaming.latest_table import LatestTable, LiveTable
 from tests.support import assert_same_table, read_pandas, rows, run_sql
 
 MONITORS = {
@@ -52,6 +53,7 @@ def test_result_survives_a_crash_late_rows_and_redelivery(spark, small_data, tmp
 
     pq.write_table(arrivals.take(np.append(older, newer[:50])), tmp_path / "inbox" / "second.parquet")
     assert_same_table(monitor(*arguments).drop("submitted_at").toArrow(), run_sql(small_data, statement))
+    assert all(spark.conf.get(setting, None) is None for setting in STATE_SETTINGS)
 
 
 def test_backfill_takes_several_batches_and_quarantines_every_invalid_submission(spark, small_data, tmp_path):
@@ -64,28 +66,36 @@ def test_backfill_takes_several_batches_and_quarantines_every_invalid_submission
     assert quarantined == set(read_pandas(small_data, "applications").submission_id) - set(valid)
 
 
-def test_upsert_rewrites_only_touched_buckets_and_ignores_stale_rows(spark, table, tmp_path):
-    latest = LatestTable(f"{tmp_path}/t.parquet", "key", ["version"], buckets=4)
-    latest.upsert(table(VERSION_SCHEMA, *((key, 5, "first") for key in range(20))))
+def test_a_small_upsert_writes_little_and_ignores_stale_rows(spark, table, tmp_path):
+    latest = LatestTable(f"{tmp_path}/t", "key", ["version"])
+    latest.upsert(table(VERSION_SCHEMA, *((key, 5, "first") for key in range(2_000))))
     files = set(Path(latest.path).glob("*/*.parquet"))
-    latest.upsert(table(VERSION_SCHEMA, (3, 6, "newer"), (3, 4, "stale")))
-    assert len({path.parent for path in files if not path.exists()}) == 1
-    expected = [(3, 6, "newer") if key == 3 else (key, 5, "first") for key in range(20)]
-    assert rows(read_table(spark, latest.path).drop("bucket"), "key") == expected
+    latest.upsert(table(VERSION_SCHEMA, (3, 6, "newer"), (3, 4, "stale"), (4, 1, "stale")))
+    written = set(Path(latest.path).glob("*/*.parquet")) - files
+    assert all(path.exists() for path in files) and sum(pq.read_metadata(path).num_rows for path in written) == 2
+    expected = [(3, 6, "newer") if key == 3 else (key, 5, "first") for key in range(2_000)]
+    assert rows(latest.read(spark, VERSION_SCHEMA), "key") == expected
 
 
-def test_a_swap_that_was_cut_short_is_completed_from_the_staged_copy(spark, table, tmp_path, monkeypatch):
-    latest = LatestTable(f"{tmp_path}/t.parquet", "key", ["version"], buckets=1)
-    latest.upsert(table(VERSION_SCHEMA, (1, 1, "kept")))
-    change = table(VERSION_SCHEMA, (2, 1, "added"))
+def test_many_upserts_leave_few_parts(spark, table, tmp_path):
+    latest = LatestTable(f"{tmp_path}/t", "key", ["version"])
+    for key in range(12):
+        latest.upsert(table(VERSION_SCHEMA, (key, 1, "added")))
+    assert latest.read(spark, VERSION_SCHEMA).count() == 12 and len(list(Path(latest.path).glob("part-*"))) <= 4
 
-    def lose_the_bucket(*_):
-        for path in Path(latest.path).glob("*/*.parquet"):
-            path.unlink()
+
+@pytest.mark.parametrize("written_bytes", [0, 20])
+def test_a_change_that_was_cut_short_leaves_the_table_as_it_was(spark, table, tmp_path, monkeypatch, written_bytes):
+    totals = LiveTable(f"{tmp_path}/t")
+    totals.replace(table(VERSION_SCHEMA, (1, 1, "old")))
+
+    def crash(_, document, path):
+        Path(path).write_text(json.dumps(document)[:written_bytes])
         raise OSError("made-up crash")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
-        patch.setattr(LatestTable, "_publish_staged", lose_the_bucket)
-        latest.upsert(change)
-    latest.upsert(change)
-    assert rows(read_table(spark, latest.path).drop("bucket"), "key") == [(1, 1, "kept"), (2, 1, "added")]
+        patch.setattr(latest_table, "write_json", crash)
+        totals.replace(table(VERSION_SCHEMA, (1, 2, "new")))
+    assert rows(totals.read(spark, VERSION_SCHEMA)) == [(1, 1, "old")]
+    totals.replace(table(VERSION_SCHEMA, (1, 2, "new")))
+    assert rows(totals.read(spark, VERSION_SCHEMA)) == [(1, 2, "new")]
