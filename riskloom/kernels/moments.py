@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,29 +21,51 @@ def _first_shared(values: np.ndarray, present: np.ndarray, order: np.ndarray) ->
     return np.array([values[rows[present[rows].argmax(axis=0)], i] for i, rows in enumerate(order.T)])
 
 
+def _batch_moments(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+    """At [i, j], the centered moments and extremes of column i over the rows that have both columns."""
+    values = to_matrix(batch["vector"])
+    present = ~np.isnan(values)
+    rising = np.argsort(values, axis=0)
+    columns = np.arange(values.shape[1])
+    # Products of values near their median lose no digits to a large common offset.
+    medians = np.nan_to_num(values[rising[present.sum(axis=0) // 2, columns], columns])
+    shifted, weights = np.where(present, values - medians, 0.0), present.astype(np.float64)
+
+    counts, sums = weights.T @ weights, shifted.T @ weights
+    offsets = sums / np.maximum(counts, 1)
+    return {
+        "n": counts,
+        "comoment": shifted.T @ shifted - sums * offsets.T,
+        "mean": medians[:, None] + offsets,
+        "spread": np.square(shifted).T @ weights - sums * offsets,
+        "min": np.where(counts, _first_shared(values, present, rising), np.inf),
+        "max": np.where(counts, _first_shared(values, present, np.argsort(-values, axis=0)), -np.inf),
+    }
+
+
+def _pooled(one: dict[str, np.ndarray], other: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """The moments of two sets of rows together (Chan, Golub and LeVeque 1979)."""
+    counts, gap = one["n"] + other["n"], other["mean"] - one["mean"]
+    share = other["n"] / np.maximum(counts, 1)
+    return {
+        "n": counts,
+        "comoment": one["comoment"] + other["comoment"] + one["n"] * share * gap * gap.T,
+        "mean": np.where(one["n"], one["mean"] + share * gap, other["mean"]),
+        "spread": one["spread"] + other["spread"] + one["n"] * share * gap * gap,
+        "min": np.minimum(one["min"], other["min"]),
+        "max": np.maximum(one["max"], other["max"]),
+    }
+
+
 def pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch and pair of columns, the centered moments and extremes over the rows that have both."""
-    for batch in filter(len, batches):
-        values = to_matrix(batch["vector"])
-        present = ~np.isnan(values)
-        rising = np.argsort(values, axis=0)
-        columns = np.arange(values.shape[1])
-        # Products of values near their median lose no digits to a large common offset.
-        medians = values[rising[present.sum(axis=0) // 2, columns], columns]
-        shifted, weights = np.where(present, values - medians, 0.0), present.astype(np.float64)
-
-        counts, sums = weights.T @ weights, shifted.T @ weights
-        offsets = sums / np.maximum(counts, 1)
-        one_sided = {
-            "mean": medians[:, None] + offsets,
-            "spread": np.square(shifted).T @ weights - sums * offsets,
-            "min": _first_shared(values, present, rising),
-            "max": _first_shared(values, present, np.argsort(-values, axis=0)),
-        }
-        a, b = np.nonzero(np.triu(counts, 1))
-        result = {"a": a.astype(np.int32), "b": b.astype(np.int32), "n": counts[a, b].astype(np.int64)}
-        result["comoment"] = (shifted.T @ shifted - sums * offsets.T)[a, b]
-        for name, matrix in one_sided.items():
+    """One row per pair of columns, with its moments and extremes over a partition's rows that have both."""
+    parts = map(_batch_moments, filter(len, batches))
+    if first := next(parts, None):
+        moments = reduce(_pooled, parts, first)
+        a, b = np.nonzero(np.triu(moments["n"], 1))
+        result = {"a": a.astype(np.int32), "b": b.astype(np.int32), "n": moments.pop("n")[a, b].astype(np.int64)}
+        result["comoment"] = moments.pop("comoment")[a, b]
+        for name, matrix in moments.items():
             result |= {f"{name}_a": matrix[a, b], f"{name}_b": matrix[b, a]}
         yield pa.record_batch(result)
 

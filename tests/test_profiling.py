@@ -7,6 +7,7 @@ import pytest
 from riskloom.jobs.intake import profile_table
 from riskloom.operators import collinearity, profiling
 from riskloom.plans import profiling as queries
+from riskloom.session import tuned
 from tests.support import INF, NAN, as_pandas, read_pandas, rows
 
 
@@ -121,3 +122,14 @@ def test_profile_job_writes_every_report(spark, small_data, tmp_path):
     assert profile_table(spark, f"{small_data}/loan_losses.parquet", str(tmp_path)).count() == 4
     expected = {"validation", "missing", "statistics", "histograms", "outliers", "correlations", "variance_inflation"}
     assert {path.stem for path in tmp_path.iterdir()} == expected
+
+
+def test_correlations_are_the_same_when_a_task_pools_many_batches(spark, table):
+    random = np.random.default_rng(8)
+    values = pd.DataFrame(random.normal(1e6, 1, (200, 3)).cumsum(axis=1), columns=list("abc"))
+    values = values.mask(random.random(values.shape) < 0.4)
+    given = table("a double, b double, c double", *values.to_numpy().tolist()).coalesce(2)
+    with tuned(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        found = as_pandas(collinearity.correlation_matrix(given, list("abc")))
+    expected = [values[a].corr(values[b]) for a, b in zip(found.feature_a, found.feature_b, strict=True)]
+    np.testing.assert_allclose(found.correlation, expected)
