@@ -7,11 +7,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.columns import text_columns
+from riskloom.columns import KEY, LABEL, require_columns, text_columns
+from riskloom.functions.literals import quoted
 from riskloom.operators.categories import Vocabulary
 from riskloom.operators.cleaning import OUTLIER_THRESHOLD, Cleaner, CleaningSettings
 from riskloom.operators.features import ALL_GROUPS, FeatureEngineer
-from riskloom.operators.rows import settled
+from riskloom.operators.rows import binarize_target, settled
 from riskloom.operators.schema import column_roles, conform
 from riskloom.runtime import concurrently, small_table
 from riskloom.sources.files import write_json
@@ -19,12 +20,45 @@ from riskloom.sources.tables import read_source, read_table, store_table, write_
 
 log = logging.getLogger(__name__)
 
+# What a servicer's statuses say about a loan's outcome.
+UNCERTAIN_STATUSES = ("Current", "In Arrears", "Disputed")
+REPAID_STATUSES = ("Fully Paid", "Paid Early")
+DEFAULTED_STATUSES = ("Charged Off", "Default", "Disputed")
+
 ROLE_SCHEMA = (
     "column_name string, column_role string, missing_count bigint, "
     "fit_rows bigint, excluded_rows bigint, absent_later boolean"
 )
 
 
+def label_loans(
+    spark: SparkSession,
+    loans: str,
+    statuses: str,
+    output: str,
+    status: str = "loan_status",
+    excluded: Sequence[str] = UNCERTAIN_STATUSES,
+    repaid: Sequence[str] = REPAID_STATUSES,
+    defaulted: Sequence[str] = DEFAULTED_STATUSES,
+) -> DataFrame:
+    """Write the loans whose outcome is certain, labelled by the servicer's status for their id.
+
+    The first of the three lists that holds a status, compared exactly, decides. A loan without a listed status is
+    dropped. `report.json` counts the dropped rows and each label.
+    """
+    destination = f"{output}/labelled.parquet"
+    book, reported = read_source(spark, loans, destination), read_source(spark, statuses, destination)
+    require_columns(reported, [KEY, status], "status table")
+    labels = binarize_target(reported.selectExpr(KEY, quoted(status)), status, defaulted, repaid, excluded).distinct()
+    joined = book.drop(LABEL).join(labels, KEY).selectExpr(*map(quoted, dict.fromkeys([*book.columns, LABEL])))
+    labelled, all_rows = concurrently(spark, lambda: store_table(joined, destination), book.count)
+    counts = labelled.selectExpr(f"count_if({LABEL} = 0) AS repaid", f"count_if({LABEL} = 1) AS defaulted").first()
+    report = {"dropped_rows": all_rows - sum(counts), **counts.asDict()}
+    log.info("Labelled the loans: %s", report)
+    write_json(spark, report, f"{output}/report.json")
+    return labelled
+
+
 def select_columns(
     spark: SparkSession, loans: str, new_loans: str, output: str, leakage: Sequence[str] = ()
 ) -> DataFrame:

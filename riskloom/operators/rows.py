@@ -30,11 +30,19 @@ def settled(loans: DataFrame) -> DataFrame:
 
 
 def binarize_target(
-    loans: DataFrame, status: str = LABEL, defaulted: Sequence[Any] = (1,), repaid: Sequence[Any] = (0,)
+    loans: DataFrame,
+    status: str = LABEL,
+    defaulted: Sequence[Any] = (1,),
+    repaid: Sequence[Any] = (0,),
+    excluded: Sequence[Any] = (),
 ) -> DataFrame:
-    """Replace a status column by the 0/1 label, dropping loans whose status is in neither list."""
+    """Replace a status column by the 0/1 label, dropping the loans whose status is excluded, unlisted or null.
+
+    A status in several lists is excluded before it is repaid, and repaid before it is defaulted.
+    """
     column = F.col(quoted(status))
-    labelled = loans.where(column.isin(*defaulted, *repaid)).withColumn(LABEL, column.isin(*defaulted).cast("int"))
+    certain = loans.where(column.isin([value for value in (*repaid, *defaulted) if value not in excluded]))
+    labelled = certain.withColumn(LABEL, (~column.isin(list(repaid))).cast("int"))
     return labelled if status == LABEL else labelled.drop(status)
 
 

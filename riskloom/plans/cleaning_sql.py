@@ -89,3 +89,8 @@ SELECT_TRAINING_COLUMNS = f"""
           FROM {cells(SETTLED, ["id", "is_default", *MEASURES])}
           UNION ALL SELECT feature, 'categorical', x IS NULL FROM {cells(SETTLED, TEXTS, "VARCHAR")})
     GROUP BY feature, kind"""
+
+LABEL_LOAN_STATUSES = """
+    SELECT loans.* REPLACE ((loan_status IN ('Charged Off', 'Default'))::INTEGER AS is_default)
+    FROM loans JOIN (SELECT DISTINCT id, loan_status FROM loan_statuses) USING (id)
+    WHERE loan_status IN ('Fully Paid', 'Paid Early', 'Charged Off', 'Default')"""

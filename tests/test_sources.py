@@ -147,3 +147,5 @@ def test_statuses_become_labels_and_the_rest_is_dropped(table):
     labelled = binarize_target(loans, "status", defaulted=["Charged Off", "Default"], repaid=["Fully Paid"])
     assert labelled.columns == ["id", "is_default"]
     assert rows(labelled, "id") == [(1, 1), (2, 0)]
+    overlapping = binarize_target(loans, "status", ["Charged Off", "Fully Paid"], ["Fully Paid"], ["Charged Off"])
+    assert rows(overlapping) == [(2, 0)]
