@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass
 from typing import Any, get_args, get_origin, get_type_hints
 
 from riskloom.jobs import default_models, evaluation, intake, lending, loss_models, portfolio, preprocessing, sampling
 from riskloom.session import build_session
+from riskloom.settings import Changes, adjusted
 from riskloom.streaming import monitors
 
 JOBS: Sequence[Callable[..., Any]] = (
@@ -17,6 +20,7 @@ JOBS: Sequence[Callable[..., Any]] = (
     intake.export_table,
     intake.compact_table,
     intake.profile_table,
+    preprocessing.label_loans,
     preprocessing.select_columns,
     preprocessing.encode_text,
     preprocessing.fit_cleaning,
@@ -30,6 +34,8 @@ JOBS: Sequence[Callable[..., Any]] = (
     default_models.train_default_model,
     default_models.train_stacked_model,
     default_models.train_blend,
+    default_models.rank_features,
+    default_models.trace_boosting,
     loss_models.derive_lgd,
     loss_models.derive_ead,
     loss_models.train_loss_models,
@@ -49,6 +55,20 @@ JOBS: Sequence[Callable[..., Any]] = (
 )
 
 
+def _reader(hint: Any, default: Any) -> Callable[[str], Any]:
+    """What turns an option's text into its value. Groups of settings are given as a JSON object of changes."""
+
+    def settings(text: str) -> Any:
+        try:
+            changes = dict(json.loads(text))
+            return adjusted(default, changes) if is_dataclass(default) else changes
+        except ValueError as error:
+            raise argparse.ArgumentTypeError(error) from error
+
+    kind = next(iter(get_args(hint)), hint)
+    return settings if is_dataclass(default) or kind == Changes else kind
+
+
 def _add_options(parser: argparse.ArgumentParser, job: Callable[..., Any]) -> None:
     hints = get_type_hints(job)
     _, *parameters = inspect.signature(job).parameters.values()
@@ -56,7 +76,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., Any]) -> No
         hint, required = hints[parameter.name], parameter.default is parameter.empty
         parser.add_argument(
             f"--{parameter.name.replace('_', '-')}",
-            type=next(iter(get_args(hint)), hint),
+            type=_reader(hint, parameter.default),
             nargs="+" if get_origin(hint) is Sequence else None,
             required=required,
             default=None if required else parameter.default,
@@ -64,15 +84,15 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., Any]) -> No
         )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="riskloom", description="Credit-risk jobs on Spark.")
+def build_parser(jobs: Sequence[Callable[..., Any]] = JOBS, program: str = "riskloom") -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Runs one job on Spark.")
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit was given")
     parser.add_argument(
         "--conf", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="a Spark setting"
     )
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job)
         name, summary = job.__name__.replace("_", "-"), description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -81,8 +101,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    parser = parser or build_parser()
     options = vars(parser.parse_args(arguments))
     job, master, settings, shown = (options.pop(name) for name in ("job", "master", "conf", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")

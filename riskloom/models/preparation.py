@@ -9,21 +9,26 @@ from dataclasses import dataclass, field
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.columns import KEY, LABEL, as_numbers, derive, require_columns
+from riskloom.columns import KEY, LABEL, as_numbers, derive, numeric_columns, require_columns
 from riskloom.functions.draws import DEFAULT_SEED
 from riskloom.functions.literals import double, quoted, text
-from riskloom.operators.cleaning import Cleaner
+from riskloom.operators.cleaning import Cleaner, CleaningSettings
 from riskloom.operators.features import FeatureEngineer
 from riskloom.operators.loss_labels import LOSS_LABELS
 from riskloom.operators.resampling import LoanSpace, Oversampling, smote
 from riskloom.operators.rows import one_per_key, settled
 from riskloom.operators.splits import stratified_split
-from riskloom.runtime import materialize
+from riskloom.runtime import Workspace, materialize
 
 # Columns that identify a loan, place it in an experiment or reveal its outcome.
 NEVER_FEATURES = (KEY, LABEL, *LOSS_LABELS, "lgd_base", "utilization_base", "noise", "split", "fold", "row_no")
 
-TRAINING_OVERSAMPLING = Oversampling(ratio=0.4, recall=0.95)
+# Rare flags keep their signal, no code outweighs the numbers in a distance, and dates enter only once parsed.
+MODEL_CLEANING = CleaningSettings(
+    ignored=("issue_d", "earliest_cr_line"), cap_to_constant=False, standardize_codes=True
+)
+TRAINING_OVERSAMPLING = Oversampling(ratio=0.4)
+
 SMALL_PARTITION_ROWS = 2_000
 SMALL_PARTITIONS = 8
 FULL_PARTITION_ROWS = 200_000
@@ -36,7 +41,7 @@ def with_mllib_vector(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Preparation:
-    """Derives features from raw units first, then cleans loan columns and features alike."""
+    """Drops leakage columns, derives features from raw units, then cleans loan columns and features alike."""
 
     engineer: FeatureEngineer = field(default_factory=FeatureEngineer)
     cleaner: Cleaner = field(default_factory=Cleaner)
@@ -53,13 +58,23 @@ class Preparation:
 
     def fit(self, train: DataFrame) -> Preparation:
         """A preparation whose edges, statistics and codes come from `train` only."""
-        inputs = self._with_numeric_utilization(train.drop(*NEVER_FEATURES))
+        inputs = self._with_numeric_utilization(train.drop(*NEVER_FEATURES, *self.cleaner.settings.leakage))
         engineer = self.engineer.fit(inputs)
-        return Preparation(engineer, self.cleaner.fit(materialize(engineer.transform(inputs))))
+        featured = engineer.transform(inputs)
+        with Workspace(train.sparkSession, "features") as workspace:
+            numbers = workspace.stage(featured.selectExpr(*map(quoted, numeric_columns(featured))))
+            return Preparation(engineer, self.cleaner.fit(featured, numbers))
 
     def transform(self, loans: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns `keep`, and the prepared features as the array `vector`."""
-        return self.cleaner.vectorize(self.engineer.transform(self._with_numeric_utilization(loans)), keep)
+        inputs = self.cleaner.with_codes(loans.drop(*set(self.cleaner.settings.leakage) - set(keep)))
+        return self.cleaner.vectorize(self.engineer.transform(self._with_numeric_utilization(inputs)), keep)
+
+    def dropped_columns(self, loans: DataFrame) -> list[str]:
+        """The columns of `loans` that were left out as leakage or as mostly empty."""
+        settings = self.cleaner.settings
+        dropped = {*settings.leakage, *set(self.cleaner.state.dropped) - set(settings.ignored)}
+        return [name for name in loans.columns if name in dropped]
 
     def unpack(self, rows: DataFrame) -> DataFrame:
         """Replace `vector` by one named column per feature."""
@@ -126,10 +141,15 @@ def _labelled(rows: DataFrame, identity: str, label: str) -> DataFrame:
     return rows.selectExpr(f"xxhash64({identity}) AS example_id", "vector", f"double({label}) AS label")
 
 
+def staged_by_split(rows: DataFrame) -> DataFrame:
+    """Rows written to the shared folder, so that each of many passes reads only its own `split` and columns."""
+    return Workspace(rows.sparkSession, "splits").stage(rows, partition_by=["split"])
+
+
 def split_settled(loans: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Each settled loan once, with its `split`, materialized for the many passes that follow."""
+    """Each settled loan once, with its `split`."""
     require_columns(loans, [KEY, LABEL], "loan table")
-    return materialize(stratified_split(one_per_key(settled(loans)), seed=seed))
+    return staged_by_split(stratified_split(one_per_key(settled(loans)), seed=seed))
 
 
 @dataclass(frozen=True)
@@ -140,10 +160,10 @@ class Experiment:
     prepared: DataFrame
 
     @classmethod
-    def of(cls, splits: DataFrame, label: str = LABEL) -> Experiment:
-        """`splits` holds materialized loans with a `split`, as `split_settled` returns them."""
-        preparation = Preparation().fit(splits.where("split = 'train'"))
-        return cls(preparation, materialize(preparation.transform(splits, [KEY, "split", label])))
+    def of(cls, splits: DataFrame, label: str = LABEL, cleaning: CleaningSettings = MODEL_CLEANING) -> Experiment:
+        """`splits` holds stored loans with a `split`, as `split_settled` returns them."""
+        preparation = Preparation(cleaner=Cleaner(cleaning)).fit(splits.where("split = 'train'"))
+        return cls(preparation, staged_by_split(preparation.transform(splits, [KEY, "split", label])))
 
     def split(self, name: str) -> DataFrame:
         return self.prepared.where(f"split = {text(name)}")

@@ -165,6 +165,10 @@ class Scorecards:
         """The models of `targets`, each under a column name that is safe whatever the model is called."""
         return {f"_output_{index}": model for index, model in enumerate(self.models) if model.predicts in targets}
 
+    def with_codes(self, loans: DataFrame) -> DataFrame:
+        """Scorecards join nothing."""
+        return loans
+
     def score(self, loans: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
         """Add each target as the blend of its models."""
         models = self.by_output_column(targets)

@@ -21,6 +21,9 @@ OUTPUT_RANGES = {**TARGET_RANGES, "ead": (0.0, math.inf)}
 class Scorer(Protocol):
     """Scores loans in raw units. It derives its own features, so they follow any changed input."""
 
+    def with_codes(self, loans: DataFrame) -> DataFrame:
+        """`loans` with working columns that spare `score` its joins for any copies of them with the same texts."""
+
     def score(self, loans: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
         """`loans` unchanged, with one added or replaced column per target."""
 

@@ -45,12 +45,16 @@ class ModelSet:
     preparation: Preparation
     members: Sequence[Member]
 
+    def with_codes(self, loans: DataFrame) -> DataFrame:
+        return self.preparation.cleaner.with_codes(loans)
+
     def predict(self, loans: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
         """Raw `loans` with one column per model of the `targets`, named after the model."""
         names = [quoted(member.name) for member in self.members if member.predicts in targets]
         if not names:
             return loans
-        prepared = self.preparation.transform(loans.selectExpr("*", "struct(*) AS _loan"), ["_loan"])
+        whole = f"struct({', '.join(map(quoted, loans.columns))}) AS _loan"
+        prepared = self.preparation.transform(self.with_codes(loans).selectExpr("*", whole), ["_loan"])
         return self.predict_prepared(prepared, targets).selectExpr("_loan.*", *names)
 
     def predict_prepared(self, prepared: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
@@ -87,6 +91,11 @@ class TrainedModels:
 
     sets: Sequence[ModelSet]
 
+    def with_codes(self, loans: DataFrame) -> DataFrame:
+        for models in self.sets:
+            loans = models.with_codes(loans)
+        return loans
+
     def score(self, loans: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
         members = [member for models in self.sets for member in models.members if member.predicts in targets]
         names = [member.name for member in members]

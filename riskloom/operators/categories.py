@@ -8,11 +8,11 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.columns import derive, named
+from riskloom.columns import KEY, derive, named
 from riskloom.functions.literals import quoted, text, texts
 from riskloom.operators.ordering import with_row_numbers
 from riskloom.operators.rows import long_form
-from riskloom.runtime import materialize
+from riskloom.runtime import materialize, shuffle_partitions
 from riskloom.sources.files import read_json, write_json
 from riskloom.sources.tables import read_table, write_table
 
@@ -71,38 +71,49 @@ class Vocabulary:
 
     def encode(self, table: DataFrame, columns: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
         """Replace text `columns` by their codes. Unseen values get code 0 and nulls stay null."""
-        # Packed into one struct, a wide row passes through each join as a single block of bytes.
-        others = ", ".join(quoted(name) for name in table.columns if name not in columns)
-        joined, codes = table.selectExpr(f"struct({others}) AS _row", *map(quoted, columns)), {}
-        for index, name in enumerate(columns):
-            joined, found = self._look_up(joined, name, f"_code_{index}", broadcast_bytes)
-            codes[name] = f"IF({quoted(name)} IS NULL, NULL, coalesce({found}, 0L)) AS {quoted(name)}"
-        return joined.selectExpr(*(codes.get(name, f"_row.{quoted(name)}") for name in table.columns))
-
-    def _look_up(self, table: DataFrame, name: str, alias: str, broadcast_bytes: int) -> tuple[DataFrame, str]:
-        """Returns `table`, joined to one column's codes unless they are few, and SQL for the code.
-
-        A small vocabulary is broadcast. Of a large one only the frequent values are: an entry
-        qualifies if its share of the rows exceeds its share of the byte budget, so together they fit
-        the budget. Rows that they settle are spread evenly through the shuffle join with the rest.
+        joined, codes = self.look_up(table, {name: quoted(name) for name in columns}, broadcast_bytes)
+        coded = {name: f"IF({quoted(name)} IS NULL, NULL, {code}) AS {quoted(name)}" for name, code in codes.items()}
+        return joined.selectExpr(*(coded.get(name, quoted(name)) for name in table.columns))
+
+    def look_up(
+        self, table: DataFrame, values: Mapping[str, str], broadcast_bytes: int = BROADCAST_BYTES
+    ) -> tuple[DataFrame, dict[str, str]]:
+        """Given SQL for each feature's value, returns `table` joined to what it needs, and SQL for each code.
+
+        A few categories need no join, and a small vocabulary is broadcast. A large one is first joined to the
+        distinct values, each with a salt, so that no value, known or not, gathers its rows in one task.
         """
-        if name not in self.columns:
-            return table, "NULL"
-        column, facts = quoted(name), self.columns[name]
-        if facts.few:
-            return table, f"greatest(array_position({texts(facts.few)}, {column}) - 1, 0)"
-
-        entries = self.codes.where(f"feature = {text(name)}")
-        fits = facts.size_bytes <= broadcast_bytes
-        frequent = "true" if fits else f"fit_count / {facts.value_count} > {ENTRY_BYTES} / {broadcast_bytes}"
-        head = entries.where(frequent).selectExpr(f"category AS {alias}_category", f"code AS {alias}")
-        table = table.join(F.broadcast(head), F.expr(f"{column} = {alias}_category"), "left")
-        if fits:
-            return table, alias
-
-        tail = entries.selectExpr(f"category AS {alias}_rare_category", f"code AS {alias}_rare").hint("merge")
-        route = f"IF({alias} IS NULL AND {column} IS NOT NULL, {column}, string(xxhash64(_row)))"
-        return table.join(tail, F.expr(f"{route} = {alias}_rare_category"), "left"), f"{alias}, {alias}_rare"
+        joined, codes = table, {}
+        for index, (name, value) in enumerate(values.items()):
+            facts, alias = self.columns.get(name), f"_code_{index}"
+            if facts is None or facts.few:
+                codes[name] = f"greatest(array_position({texts(facts.few if facts else ())}, {value}) - 1, 0)"
+                continue
+            entries = self.codes.where(f"feature = {text(name)}")
+            entries, matches = entries.selectExpr(f"category AS {alias}_of", f"code AS {alias}"), f"{value} = {alias}_of"
+            if facts.size_bytes <= broadcast_bytes:
+                entries = F.broadcast(entries)
+            else:
+                row = KEY if KEY in table.columns else ", ".join(map(quoted, table.columns))
+                salt = f"pmod(xxhash64({row}), {shuffle_partitions(table.sparkSession)})"
+                wanted = table.selectExpr(f"{value} AS {alias}_of", f"{salt} AS {alias}_salt").distinct()
+                entries, matches = wanted.join(entries, f"{alias}_of"), f"{matches} AND {salt} = {alias}_salt"
+            joined, codes[name] = joined.join(entries, F.expr(matches), "left"), f"coalesce({alias}, 0L)"
+        return joined, codes
+
+    def moments(self, rows: int) -> dict[str, tuple[float, float]]:
+        """The mean and population deviation of each column's codes over the `rows` of the fit, gaps filled."""
+        sums = {
+            "present": "sum(fit_count)",
+            "total": "sum(double(code) * fit_count)",
+            "squares": "sum(double(code) * code * fit_count)",
+            "filler": "min(struct(-fit_count, code)).code",
+        }
+        moments = {}
+        for feature, present, total, squares, filler in self.codes.groupBy("feature").agg(*named(sums)).collect():
+            mean = (total + (rows - present) * filler) / rows
+            moments[feature] = mean, max((squares + (rows - present) * filler**2) / rows - mean**2, 0) ** 0.5 or 1.0
+        return moments
 
     def coverage(self, table: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Every category of the fit or of `table`, with its rows in each and whether it is `unseen`."""

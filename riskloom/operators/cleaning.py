@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -23,6 +24,7 @@ OUTLIER_STATISTICS = {"iqr": {"q1": 0.25, "q3": 0.75}, "zscore": {"mean": "mean"
 UNBOUNDED = (-math.inf, math.inf)
 
 Bounds = tuple[float, float]
+Scalings = Mapping[str, tuple[float, float]]
 
 
 class NotFittedError(RuntimeError):
@@ -90,7 +92,13 @@ def cap(table: DataFrame, bounds: Mapping[str, Bounds]) -> DataFrame:
 
 @dataclass(frozen=True)
 class CleaningSettings:
-    """`outlier_method` None switches capping off; `uncapped` does so for single columns."""
+    """What is dropped, capped and scaled.
+
+    `leakage` and `ignored` columns are both dropped, but a model may use features derived from ignored ones.
+    `outlier_method` None switches capping off, and `uncapped` does so for single columns. Without
+    `cap_to_constant` it is also off where both bounds coincide, as for a rare flag. Category codes are
+    standardized like numbers only with `standardize_codes`.
+    """
 
     leakage: Sequence[str] = ()
     max_missing_share: float = MAX_MISSING_SHARE
@@ -98,6 +106,9 @@ class CleaningSettings:
     outlier_threshold: float = OUTLIER_THRESHOLD
     uncapped: Sequence[str] = ()
     standardize: bool = True
+    ignored: Sequence[str] = ()
+    cap_to_constant: bool = True
+    standardize_codes: bool = False
 
 
 @dataclass(frozen=True)
@@ -133,16 +144,20 @@ def _fit_numbers(table: DataFrame, columns: Sequence[str], settings: CleaningSet
         if found.present and found.rows - found.present <= settings.max_missing_share * found.rows:
             capped = method and found.feature not in settings.uncapped
             bounds = _bounds(found, method, settings.outlier_threshold) if capped else UNBOUNDED
+            if bounds[0] == bounds[1] and not settings.cap_to_constant:
+                bounds = UNBOUNDED
             scaling = _filled_moments(found) if settings.standardize else ()
             rules[found.feature] = NumberRule(found.median, *bounds, *scaling)
     return rules
 
 
-def _fit_texts(table: DataFrame, columns: Sequence[str], settings: CleaningSettings) -> Vocabulary:
+def _fit_texts(table: DataFrame, columns: Sequence[str], settings: CleaningSettings) -> tuple[Vocabulary, Scalings]:
     """Sparse columns are found first, so that long, mostly empty text is never shuffled."""
     rows, *present = table.selectExpr("count(*)", *(f"count({quoted(name)})" for name in columns)).first()
     limit = settings.max_missing_share * rows
-    return Vocabulary.fit(table, [name for name, count in zip(columns, present, strict=True) if rows - count <= limit])
+    filled_enough = [name for name, count in zip(columns, present, strict=True) if rows - count <= limit]
+    vocabulary = Vocabulary.fit(table, filled_enough)
+    return vocabulary, vocabulary.moments(rows) if settings.standardize and settings.standardize_codes else {}
 
 
 @dataclass(frozen=True)
@@ -153,6 +168,8 @@ class CleaningState:
     dropped: Sequence[str]
     numbers: Mapping[str, NumberRule]
     vocabulary: Vocabulary
+    code_scalings: Scalings
+    codes_column: str = field(default_factory=lambda: f"_codes_{uuid.uuid4().hex}", compare=False)
 
     @property
     def vector_order(self) -> list[str]:
@@ -177,31 +194,55 @@ class Cleaner:
             raise NotFittedError("The cleaner has not been fitted")
         return self.fitted
 
-    def fit(self, table: DataFrame) -> Cleaner:
-        """A cleaner that has learned its statistics from all rows of `table`."""
-        excluded = [KEY, LABEL, *self.settings.leakage]
-        numbers, vocabulary = concurrently(
+    def fit(self, table: DataFrame, stored_numbers: DataFrame | None = None) -> Cleaner:
+        """A cleaner that has learned its statistics from all rows of `table`.
+
+        The number columns are scanned several times. If they are costly, pass a stored copy of them too.
+        """
+        excluded = [KEY, LABEL, *self.settings.leakage, *self.settings.ignored]
+        numbers, (vocabulary, code_scalings) = concurrently(
             table.sparkSession,
-            partial(_fit_numbers, table, numeric_columns(table, excluded), self.settings),
+            partial(_fit_numbers, stored_numbers or table, numeric_columns(table, excluded), self.settings),
             partial(_fit_texts, table, text_columns(table, excluded), self.settings),
         )
         features = [name for name in table.columns if name in numbers or name in vocabulary.columns]
         dropped = [name for name in table.columns if name not in {KEY, LABEL, *features}]
-        return replace(self, fitted=CleaningState(features, dropped, numbers, vocabulary))
+        return replace(self, fitted=CleaningState(features, dropped, numbers, vocabulary, code_scalings))
+
+    def with_codes(self, table: DataFrame) -> DataFrame:
+        """`table` with one more column, which holds the codes that take a join to find.
+
+        The other methods use that column if it is there. So rows that are about to be multiplied, with their texts
+        unchanged, need to be joined only once.
+        """
+        vocabulary = self.state.vocabulary
+        values = {name: sql for name, sql in self._filled(table)[1].items() if not vocabulary.columns[name].few}
+        if not values or self.state.codes_column in table.columns:
+            return table
+        joined, codes = vocabulary.look_up(table, values)
+        packed = f"struct({', '.join(aliased(codes))}) AS {self.state.codes_column}"
+        return joined.selectExpr(*map(quoted, table.columns), packed)
 
     def transform(self, table: DataFrame, keep: Sequence[str] = (KEY,)) -> DataFrame:
         """The columns `keep`, unchanged, and the cleaned features. An absent feature starts as null."""
-        numbers, texts = self._filled(table)
-        in_order = {name: numbers.get(name) or texts[name] for name in self.state.features}
-        return self.state.vocabulary.encode(table.selectExpr(*map(quoted, keep), *aliased(in_order)), list(texts))
+        cleaned = self._cleaned(table)
+        in_order = {name: cleaned[name] for name in self.state.features}
+        return self.with_codes(table).selectExpr(*map(quoted, keep), *aliased(in_order))
 
     def vectorize(self, table: DataFrame, keep: Sequence[str] = (KEY,)) -> DataFrame:
         """As `transform`, with the features in the one array `vector`."""
-        numbers, texts = self._filled(table)
-        packed = {"vector": f"array({', '.join(numbers.values())})", **texts}
-        filled = table.selectExpr(*map(quoted, keep), *aliased(packed))
-        vector = f"CAST(concat(vector, array({', '.join(map(quoted, texts))})) AS array<double>) AS vector"
-        return self.state.vocabulary.encode(filled, list(texts)).selectExpr(*map(quoted, keep), vector)
+        cleaned = self._cleaned(table)
+        vector = f"array({', '.join(f'double({cleaned[name]})' for name in self.state.vector_order)}) AS vector"
+        return self.with_codes(table).selectExpr(*map(quoted, keep), vector)
+
+    def _cleaned(self, table: DataFrame) -> dict[str, str]:
+        """SQL for every feature, over the rows of `with_codes`."""
+        state, (numbers, texts) = self.state, self._filled(table)
+        few = {name: sql for name, sql in texts.items() if state.vocabulary.columns[name].few}
+        codes = {name: f"{state.codes_column}.{quoted(name)}" for name in texts} | state.vocabulary.look_up(table, few)[1]
+        for name, (center, scale) in state.code_scalings.items():
+            codes[name] = f"({codes[name]} - {double(center)}) / {double(scale)}"
+        return numbers | codes
 
     def _filled(self, table: DataFrame) -> tuple[dict[str, str], dict[str, str]]:
         """SQL for the finished numbers, and for the texts before they are coded."""
@@ -230,6 +271,7 @@ class Cleaner:
             "features": state.features,
             "dropped": state.dropped,
             "numbers": {name: asdict(rule) for name, rule in state.numbers.items()},
+            "code_scalings": state.code_scalings,
         }
         state.vocabulary.save(f"{folder}/vocabulary")
         write_json(state.vocabulary.codes.sparkSession, document, f"{folder}/cleaning.json")
@@ -239,5 +281,6 @@ class Cleaner:
         document = read_json(spark, f"{folder}/cleaning.json")
         numbers = {name: NumberRule(**rule) for name, rule in document["numbers"].items()}
         vocabulary = Vocabulary.load(spark, f"{folder}/vocabulary")
-        state = CleaningState(document["features"], document["dropped"], numbers, vocabulary)
+        scalings = document.get("code_scalings", {})
+        state = CleaningState(document["features"], document["dropped"], numbers, vocabulary, scalings)
         return cls(CleaningSettings(**document["settings"]), state)

@@ -147,7 +147,8 @@ def recourse_options(
 
     Costs are compared at six decimals, and ties keep the order of `strategies`.
     """
-    rejected = derive(scorer.score(loans, ["pd"]), target_pd=double(threshold)).where("pd >= target_pd")
+    scored = scorer.score(scorer.with_codes(loans), ["pd"])
+    rejected = derive(scored, target_pd=double(threshold)).where("pd >= target_pd")
     priced = derive(
         first_successes(rejected, scorer, strategies, KEY),
         strategy="lever",

@@ -41,7 +41,7 @@ def first_successes(loans: DataFrame, scorer: Scorer, levers: Sequence[Lever], k
     changed = list(dict.fromkeys(name for lever in levers for name in lever.new_values))
     numbers = dict.fromkeys(changed, double(None)) | as_numbers(loans, changed)
     options = derive(
-        derive(loans, **numbers, original_pd="pd"),
+        derive(scorer.with_codes(loans), **numbers, original_pd="pd"),
         before=f"struct({', '.join(changed)})",
         lever_no=f"explode(sequence(0, {len(levers) - 1}))",
     )

@@ -2,29 +2,22 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import derive
 from riskloom.jobs import default_models, lending, loss_models, portfolio
-from riskloom.models.boosting import BoostedClassifier
-from riskloom.models.importance import importances, top_features
-from riskloom.models.learners import ForestClassifier, Learner, Logistic
-from riskloom.models.preparation import Examples, Experiment, split_settled
+from riskloom.models.preparation import MODEL_CLEANING
+from riskloom.operators.resampling import Oversampling
+from riskloom.plans.cleaning import LEAKAGE_COLUMNS
 from riskloom.plans.folder import DataFolder
-from riskloom.runtime import concurrently, small_table
-
-HISTORY_SCHEMA = "round_no int, train_auc double, validation_auc double, is_best boolean, loan_count bigint"
-
-# A ranking of features settles long before a model's accuracy does, so these are modest in size.
-EXPLAINED_LEARNERS = (Logistic(), ForestClassifier(trees=100, depth=10), BoostedClassifier(rounds=100, depth=6))
+from riskloom.sources.files import read_json
 
 
 def _train_default_model(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
-    return default_models.train_default_model(spark, data.path("loans"), data.output, kind)
+    return default_models.train_default_model(spark, data.path("loans"), data.output, kind).drop("calibrated")
 
 
 def train_pd_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +25,33 @@ def train_pd_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_default_model(spark, data_dir, "logistic_regression")
 
 
+def train_pd_class_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every settled loan, scored by a logistic regression in which both classes weigh the same, and calibrated."""
+    data = DataFolder(spark, data_dir)
+    return default_models.train_default_model(spark, data.path("loans"), data.output, "weighted_logistic_regression")
+
+
+def train_pd_with_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every settled loan, scored by a hundred boosted trees that see no leakage column, under a laxer cleaning."""
+    data = DataFolder(spark, data_dir)
+    scored = default_models.train_default_model(
+        spark,
+        data.path("loans"),
+        data.output,
+        "boosted_trees",
+        settings={"rounds": 100, "depth": 6, "rate": 0.1, "patience": None},
+        cleaning=replace(MODEL_CLEANING, leakage=LEAKAGE_COLUMNS, max_missing_share=0.8, outlier_method=None),
+        oversampling=Oversampling(ratio=0.6),
+    )
+    record = read_json(spark, f"{data.output}/{default_models.TRAINING_RECORD}")
+    return derive(
+        scored.drop("calibrated"),
+        dropped_columns=str(len(record["dropped_columns"])),
+        synthetic_rows=f"{record['synthetic_rows']}L",
+        tree_count=str(record["tree_count"]),
+    )
+
+
 def train_pd_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every settled loan, scored by a class-balanced forest of 200 trees."""
     return _train_default_model(spark, data_dir, "random_forest")
@@ -73,25 +93,12 @@ def train_ead_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty features that matter most to a logistic, a forest and a boosted default model."""
-    experiment = Experiment.of(split_settled(DataFolder(spark, data_dir).table("loans")))
-    examples, features = Examples.of(experiment.split("train")), experiment.preparation.features
-
-    def explain(learner: Learner) -> dict:
-        return importances(spark, learner.fit(examples), features)
-
-    measures = concurrently(spark, *(partial(explain, learner) for learner in EXPLAINED_LEARNERS))
-    return top_features(spark, ChainMap(*measures), features)
+    return default_models.rank_features(spark, DataFolder(spark, data_dir).path("loans"))
 
 
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and validation AUC of the boosted default model after each round, until it stops."""
-    experiment = Experiment.of(split_settled(DataFolder(spark, data_dir).table("loans")))
-    train, validation = (Examples.of(experiment.split(name)) for name in ("train", "validation"))
-    loan_count = experiment.prepared.count()
-    history = BoostedClassifier().history(train, validation)
-    aucs = enumerate(zip(history.train_auc, history.validation_auc, strict=True), 1)
-    rows = [(number, *pair, number == history.best_round, loan_count) for number, pair in aucs]
-    return small_table(spark, rows, HISTORY_SCHEMA)
+    return default_models.trace_boosting(spark, DataFolder(spark, data_dir).path("loans"))
 
 
 def _train_risk_models(data: DataFolder, losses: str | None) -> list[str]:

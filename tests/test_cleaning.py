@@ -79,8 +79,8 @@ def test_saved_cleaning_gives_the_same_rows_and_reports_what_is_new(spark, clean
     assert report["unseen_values"] == [{"feature": "job", "unseen_categories": 1, "unseen_rows": 2}]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [10**6, 500, 1])
-def test_codes_are_the_same_whether_the_vocabulary_is_broadcast_split_or_shuffled(table, broadcast_bytes):
+@pytest.mark.parametrize("broadcast_bytes", [10**6, 1])
+def test_codes_are_the_same_whether_the_vocabulary_is_broadcast_or_shuffled(table, broadcast_bytes):
     titles = ["Teacher"] * 100 + [f"job {number}" for number in range(200)]
     vocabulary = Vocabulary.fit(table("id int, title string", *enumerate(titles)), ["title"])
     later = table("id int, title string", *enumerate([*titles, "unseen", None]))

@@ -20,6 +20,15 @@ def test_options_take_the_types_and_defaults_of_the_parameters():
     assert (options.ratio, options.neighbors, options.features) == (0.5, 3, ["dti", "int_rate"])
 
 
+def test_groups_of_settings_are_changed_by_json_and_keep_their_other_values(capsys):
+    job = "train-default-model --loans a.csv --model m".split()
+    options = cli.build_parser().parse_args([*job, "--settings", '{"depth": 6}', "--oversampling", '{"recall": 0.9}'])
+    assert (options.settings, options.oversampling.recall, options.oversampling.ratio) == ({"depth": 6}, 0.9, 0.4)
+    with pytest.raises(SystemExit, match="2"):
+        cli.build_parser().parse_args([*job, "--cleaning", '{"leaks": []}'])
+    assert "Unknown settings ['leaks']" in capsys.readouterr().err
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_job_runs_and_prints_its_result(small_data, tmp_path, capsys):
     inputs = ["--loans", f"{small_data}/loans.parquet", "--models", small_data]
