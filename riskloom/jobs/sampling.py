@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, replace
+from dataclasses import asdict
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import KEY, LABEL, derive
 from riskloom.functions.draws import DEFAULT_SEED
-from riskloom.models.preparation import TRAINING_OVERSAMPLING, Experiment, split_settled
+from riskloom.models.preparation import TRAINING_OVERSAMPLING, Experiment, Preparation, split_settled
 from riskloom.operators import resampling
 from riskloom.operators.audit import SplitCounts, audit_resampling, count_splits
+from riskloom.operators.cleaning import CleaningSettings
 from riskloom.operators.resampling import LoanSpace, Oversampling, complete_loans, with_synthetic
 from riskloom.operators.rows import one_per_key, settled
 from riskloom.operators.splits import stratified_split
@@ -59,11 +61,17 @@ def oversample(
     categories: Sequence[str] = (),
     ratio: float = 0.6,
     neighbors: int = 5,
+    recall: float = 1.0,
 ) -> DataFrame:
-    """Write the chosen columns of the complete loans together with synthetic defaults, and return those."""
+    """Write the complete loans, unchanged, together with synthetic defaults, and return those.
+
+    A synthetic loan has values for the `features` and `categories` only. A `recall` below 1 trades exact neighbors
+    for speed.
+    """
     oversampler = _choose(OVERSAMPLERS, method)
-    real = complete_loans(read_source(spark, loans, destination), features).select(KEY, LABEL, *features, *categories)
-    synthetic = materialize(oversampler(LoanSpace.of(real, features, categories), Oversampling(ratio, neighbors)))
+    real = complete_loans(read_source(spark, loans, destination), features)
+    settings = Oversampling(ratio, neighbors, recall=recall)
+    synthetic = materialize(oversampler(LoanSpace.of(real, features, categories), settings))
     write_table(with_synthetic(real, synthetic), destination)
     return synthetic
 
@@ -79,12 +87,14 @@ def oversample_and_clean(
 ) -> DataFrame:
     """Add synthetic defaults, write the rows that border cleaning keeps, and return all rows marked."""
     mark_kept = _choose(CLEANERS, method)
-    real = complete_loans(read_source(spark, loans, destination), features).select(KEY, LABEL, *features)
+    real = complete_loans(read_source(spark, loans, destination), features)
     space = LoanSpace.of(real, features)
     rows = with_synthetic(real, resampling.smote(space, Oversampling(ratio, neighbors)))
     rows = materialize(rows.select("is_synthetic", "row_id", LABEL, "seed_id", "neighbor_id", *features))
     marked = materialize(mark_kept(rows, space))
-    write_table(marked.where("kept").drop("kept"), destination)
+    removed = marked.where("NOT kept AND NOT is_synthetic").selectExpr(f"row_id AS {KEY}")
+    added = marked.where("kept AND is_synthetic").withColumnRenamed("row_id", "synthetic_no").drop("kept")
+    write_table(with_synthetic(real.join(removed, KEY, "left_anti"), added), destination)
     return marked
 
 
@@ -92,23 +102,44 @@ def _statistics(splits: Mapping[str, SplitCounts]) -> dict[str, dict]:
     return {name: {"rows": split.rows, **asdict(split), "imbalance": split.imbalance} for name, split in splits.items()}
 
 
+class ResampledSplits(NamedTuple):
+    """Prepared loans with synthetic training defaults, and the counts of each split before and after."""
+
+    preparation: Preparation
+    rows: DataFrame
+    before: Mapping[str, SplitCounts]
+    after: Mapping[str, SplitCounts]
+
+
+def resample_splits(
+    loans: DataFrame, settings: Oversampling = TRAINING_OVERSAMPLING, cleaning: CleaningSettings = CleaningSettings()
+) -> ResampledSplits:
+    """Split all settled loans, prepare them by what the train split teaches, and oversample that split."""
+    splits = split_settled(loans)
+    experiment = Experiment.of(splits, cleaning=cleaning)
+    synthetic = materialize(resampling.smote(LoanSpace.of_vectors(experiment.split("train")), settings))
+    rows = with_synthetic(experiment.prepared, derive(synthetic, split="'train'")).select(*ROW_COLUMNS, "vector")
+    counts = concurrently(loans.sparkSession, lambda: count_splits(splits), lambda: count_splits(rows))
+    return ResampledSplits(experiment.preparation, rows, *counts)
+
+
 def prepare_training_data(
-    spark: SparkSession, loans: str, output: str, ratio: float = TRAINING_OVERSAMPLING.ratio, neighbors: int = 5
+    spark: SparkSession,
+    loans: str,
+    output: str,
+    ratio: float = TRAINING_OVERSAMPLING.ratio,
+    neighbors: int = 5,
+    recall: float = 1.0,
+    cleaning: CleaningSettings = CleaningSettings(),
 ) -> DataFrame:
     """Split, derive features, clean and oversample; write `splits.parquet` only if the audit passes.
 
-    The fitted preparation and `statistics.json` are written beside it. After a failed audit the
-    result is empty and the failed checks are logged.
+    The fitted preparation and `statistics.json` are written beside it. After a failed audit the result
+    is empty and the failed checks are logged. With millions of defaults, set a `recall` below 1.
     """
-    splits = split_settled(read_table(spark, loans))
-    experiment = Experiment.of(splits)
-    settings = replace(TRAINING_OVERSAMPLING, ratio=ratio, neighbors=neighbors)
-    synthetic = resampling.smote(LoanSpace.of_vectors(experiment.split("train")), settings)
-    rows = with_synthetic(experiment.prepared, derive(synthetic, split="'train'"))
-    rows = materialize(rows.select(*ROW_COLUMNS, "vector"))
-    table = experiment.preparation.unpack(rows)
-
-    before, after = concurrently(spark, lambda: count_splits(splits), lambda: count_splits(rows))
+    settings = Oversampling(ratio, neighbors, recall=recall)
+    preparation, rows, before, after = resample_splits(read_table(spark, loans), settings, cleaning)
+    table = preparation.unpack(rows)
     checks = audit_resampling(before, after)
     failed = [check.check_name for check in checks if check.required and not check.passed]
     if failed:
@@ -118,7 +149,7 @@ def prepare_training_data(
     written, _ = concurrently(
         spark,
         lambda: write_splits(table, f"{output}/splits.parquet"),
-        lambda: experiment.preparation.save(spark, f"{output}/preparation"),
+        lambda: preparation.save(spark, f"{output}/preparation"),
     )
     report = {"before": _statistics(before), "after": _statistics(after), "checks": [c._asdict() for c in checks]}
     write_json(spark, report, f"{output}/statistics.json")

@@ -22,24 +22,27 @@ from riskloom.functions.draws import DEFAULT_SEED, pick, uniform
 from riskloom.functions.literals import double, quoted
 from riskloom.functions.numeric import is_finite
 from riskloom.kernels.space import Metric
+from riskloom.operators.logistic import MAX_STEPS, warn_unconverged
 from riskloom.operators.neighbors import nearest_neighbors
 from riskloom.operators.ordering import with_random_row_numbers
 from riskloom.operators.rows import one_per_key, settled, union_all
 from riskloom.operators.splits import exact_share
-from riskloom.runtime import concurrently, materialize
+from riskloom.runtime import SMALL_TABLE_ROWS, broadcast_if_small, concurrently, materialize
 
 MISSING_CATEGORY = "missing"
 BORDER_NEIGHBORS = 10
 EXTRAPOLATION_STEP = 0.5
 EDITING_NEIGHBORS = 3
 COPIES_PER_BLOCK = 50_000
+MAX_BROADCAST_VALUES = 4 * SMALL_TABLE_ROWS
 
 
 @dataclass(frozen=True)
 class Oversampling:
     """Add defaults until there are `ratio` per repaid loan, each near one of its seed's `neighbors`.
 
-    A `recall` below 1 accepts that share of the true neighbors, which pays off with many features.
+    Neighbors are exact, which with many features costs time in the square of the number of defaults. A
+    `recall` below 1 accepts that share of the true neighbors, and then the cost is nearly linear.
     """
 
     ratio: float = 0.6
@@ -100,7 +103,7 @@ class LoanSpace:
 
     @classmethod
     def of_vectors(cls, prepared: DataFrame) -> LoanSpace:
-        """Materialized loans whose `vector` is on a common scale already."""
+        """Stored loans whose `vector` is on a common scale already."""
         counts = (f"count_if({LABEL} = 0)", f"count_if({LABEL} = 1)", "coalesce(max(size(vector)), 1)")
         repaid, defaulted, width = prepared.selectExpr(*counts).first()
         return cls(prepared, (), (), Metric((1.0,) * width), repaid, defaulted)
@@ -129,7 +132,7 @@ def _draw_seeds(seeds: DataFrame, seed_count: int, numbers: range, seed: int) ->
     numbered = with_random_row_numbers(seeds, [], "seed order", seed, "seed_id").drop("group_size")
     wanted = seeds.sparkSession.range(numbers.start, numbers.stop if seed_count else numbers.start)
     draws = wanted.selectExpr("id AS synthetic_no", f"{pick(f'{seed_count}L', 'id', 'seed', seed)} AS row_no")
-    return draws.join(numbered, "row_no").drop("row_no")
+    return draws.join(broadcast_if_small(numbered, seed_count), "row_no").drop("row_no")
 
 
 def _join_neighbor(pairs: DataFrame, space: LoanSpace, *columns: str) -> DataFrame:
@@ -152,21 +155,38 @@ def _neighborhoods(space: LoanSpace, settings: Oversampling) -> DataFrame:
 
 
 def _synthesize(
-    draws: DataFrame, draw_key: str, neighborhoods: DataFrame, space: LoanSpace, seed: int, stretch: str = "1"
+    draws: DataFrame,
+    draw_key: str,
+    neighborhoods: DataFrame,
+    seed_count: int,
+    space: LoanSpace,
+    settings: Oversampling,
+    stretch: str = "1",
 ) -> DataFrame:
-    """Give each drawn seed a random neighbor, and the values at a random `gap` of the way to it."""
-    neighbor = f"element_at(nearest, int({pick('size(nearest)', draw_key, 'neighbor', seed)}))"
+    """Give each drawn seed a random neighbor, and the values at a random `gap` of the way to it.
+
+    Many seeds spread the draws evenly over a shuffle. Few do not, but then what they need can be broadcast.
+    """
+    if are_few := seed_count * (settings.neighbors + 1) * len(space.metric.scales) <= MAX_BROADCAST_VALUES:
+        drawn = F.broadcast(draws.select("seed_id").distinct())
+        neighborhoods = F.broadcast(materialize(neighborhoods.join(drawn, "seed_id", "left_semi")))
+    neighbor = f"element_at(nearest, int({pick('size(nearest)', draw_key, 'neighbor', settings.seed)}))"
     paired = derive(
         draws.join(neighborhoods, "seed_id"),
         neighbor_id=f"{neighbor}.neighbor_id",
         distance=f"{neighbor}.distance",
-        gap=f"{stretch} * {uniform(draw_key, 'gap', seed)}",
+        gap=f"{stretch} * {uniform(draw_key, 'gap', settings.seed)}",
     )
     values = [
         f"vector[{index}] + gap * (target[{index}] - vector[{index}]) AS {quoted(name)}"
         for index, name in enumerate(space.features)
     ] or ["zip_with(vector, target, (start, stop) -> start + gap * (stop - start)) AS vector"]
-    located = _join_neighbor(paired, space, "vector AS target")
+    if are_few:
+        wanted = F.broadcast(neighborhoods.selectExpr("explode(nearest.neighbor_id) AS neighbor_id"))
+        targets = space.defaults.selectExpr(f"{KEY} AS neighbor_id", "vector AS target")
+        located = paired.join(F.broadcast(targets.join(wanted, "neighbor_id", "left_semi")), "neighbor_id")
+    else:
+        located = _join_neighbor(paired, space, "vector AS target")
     return located.selectExpr(*draws.columns, "neighbor_id", "gap", *values, *map(quoted, space.categories))
 
 
@@ -174,7 +194,7 @@ def smote(space: LoanSpace, settings: Oversampling = Oversampling()) -> DataFram
     """Synthetic defaults seeded uniformly from all real ones."""
     seeds = space.defaults.selectExpr(f"{KEY} AS seed_id")
     draws = _draw_seeds(seeds, space.defaulted, range(1, space.shortfall(settings.ratio) + 1), settings.seed)
-    return _synthesize(draws, "synthetic_no", _neighborhoods(space, settings), space, settings.seed)
+    return _synthesize(draws, "synthetic_no", _neighborhoods(space, settings), space.defaulted, space, settings)
 
 
 def smote_mixed(space: LoanSpace, settings: Oversampling = Oversampling()) -> DataFrame:
@@ -197,15 +217,18 @@ def borderline_smote(space: LoanSpace, settings: Oversampling = Oversampling())
     """Synthetic defaults seeded from those of whose ten nearest loans at least half, but not all, were repaid."""
     surroundings, neighborhoods = _both_searches(space, settings, BORDER_NEIGHBORS)
     seeds = surroundings.where(f"majority_neighbors BETWEEN {BORDER_NEIGHBORS // 2} AND {BORDER_NEIGHBORS - 1}")
-    draws = _draw_seeds(seeds, seeds.count(), range(1, space.shortfall(settings.ratio) + 1), settings.seed)
-    return _synthesize(draws, "synthetic_no", neighborhoods, space, settings.seed)
+    seed_count = seeds.count()
+    draws = _draw_seeds(seeds, seed_count, range(1, space.shortfall(settings.ratio) + 1), settings.seed)
+    return _synthesize(draws, "synthetic_no", neighborhoods, seed_count, space, settings)
 
 
 def _inside_margin(space: LoanSpace) -> str:
     """The condition for defaults that support a class-balanced linear SVM: on or inside its margin."""
     weighted = derive(space.points, weight=f"IF({LABEL} = 1, {double(space.repaid / space.defaulted)}, 1D)")
-    svm = LinearSVC(labelCol=LABEL, weightCol="weight", regParam=0.5 / space.repaid, maxIter=20, tol=1e-3)
+    svm = LinearSVC(labelCol=LABEL, weightCol="weight", regParam=0.5 / space.repaid, maxIter=MAX_STEPS, tol=1e-3)
     model = svm.fit(weighted.withColumn("features", array_to_vector("vector")))
+    if model.summary().totalIterations >= MAX_STEPS:
+        warn_unconverged("The support vector machine", MAX_STEPS)
     products = " + ".join(f"{double(weight)} * vector[{index}]" for index, weight in enumerate(model.coefficients))
     return f"{products} + {double(model.intercept)} <= 1"
 
@@ -227,13 +250,14 @@ def svm_smote(space: LoanSpace, settings: Oversampling = Oversampling()) -> Data
         _draw_seeds(support.where("NOT on_border"), safe, numbers[interpolated:], settings.seed)
     )
     stretch = f"IF(on_border, 1D, {double(-EXTRAPOLATION_STEP)})"
-    return _synthesize(draws, "synthetic_no", neighborhoods, space, settings.seed, stretch)
+    return _synthesize(draws, "synthetic_no", neighborhoods, border + safe, space, settings, stretch)
 
 
 def adasyn(space: LoanSpace, settings: Oversampling = Oversampling()) -> DataFrame:
     """Synthetic defaults shared among seeds in proportion to their repaid neighbors, numbered by `copy_no`."""
     surroundings, neighborhoods = _both_searches(space, settings, settings.neighbors)
-    (total,) = surroundings.selectExpr("coalesce(sum(majority_neighbors), 0)").first()
+    seeds = surroundings.where("majority_neighbors > 0")
+    seed_count, total = seeds.selectExpr("count(*)", "coalesce(sum(majority_neighbors), 0)").first()
     quota = f"bigint(rint(try_divide(majority_neighbors * {space.shortfall(settings.ratio)}D, {total}D)))"
     # A lone seed can be owed every copy, so its copies are made in blocks spread over the cluster.
     blocks = derive(
@@ -241,7 +265,7 @@ def adasyn(space: LoanSpace, settings: Oversampling = Oversampling()) -> DataFra
     )
     copies = f"explode(sequence(int(start), int(least(start + {COPIES_PER_BLOCK - 1}, quota)))) AS copy_no"
     draws = blocks.repartition("seed_id", "start").selectExpr("seed_id", copies, "majority_neighbors")
-    return _synthesize(draws, "seed_id, copy_no", neighborhoods, space, settings.seed)
+    return _synthesize(draws, "seed_id, copy_no", neighborhoods, seed_count, space, settings)
 
 
 def with_synthetic(loans: DataFrame, synthetic: DataFrame) -> DataFrame:

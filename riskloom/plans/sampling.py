@@ -6,17 +6,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.columns import KEY, LABEL, derive, measure_columns
+from riskloom.columns import KEY, LABEL, measure_columns
 from riskloom.functions.parsing import loan_date
 from riskloom.jobs import sampling
 from riskloom.operators import splits
-from riskloom.operators.audit import CHECK_SCHEMA, audit_resampling, count_splits
+from riskloom.operators.audit import CHECK_SCHEMA, audit_resampling
 from riskloom.operators.neighbors import nearest_neighbors, standardized_points
-from riskloom.operators.resampling import LoanSpace, complete_loans, smote, with_synthetic
+from riskloom.operators.resampling import LoanSpace, complete_loans
 from riskloom.operators.rows import one_per_key, settled
 from riskloom.operators.schema import conform
 from riskloom.plans.folder import DataFolder
-from riskloom.runtime import materialize, small_table
+from riskloom.runtime import small_table
 
 NEIGHBORS = 5
 NEIGHBOR_RECALL = 0.92
@@ -58,7 +58,7 @@ def default_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_default_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five near defaults for each default over all measures; about nine in ten are among the true five."""
+    """Five near defaults for each default over all measures; nine in ten or more are among the true five."""
     loans = DataFolder(spark, data_dir).table("loans")
     points, metric = standardized_points(one_per_key(loans.where(f"{LABEL} = 1")), measure_columns(loans))
     return _as_loan_pairs(nearest_neighbors(points, metric, NEIGHBORS, KEY, recall=NEIGHBOR_RECALL))
@@ -95,13 +95,9 @@ def adasyn_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verify_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit's findings after splitting the complete loans and oversampling the train split."""
-    features = sampling.SIMILARITY_FEATURES
-    loans = complete_loans(DataFolder(spark, data_dir).table("loans"), features).select(KEY, LABEL, *features)
-    real = materialize(splits.stratified_split(loans))
-    synthetic = derive(smote(LoanSpace.of(real.where("split = 'train'"), features)), split="'train'")
-    together = derive(with_synthetic(real, synthetic), vector=f"array({', '.join(features)})")
-    return small_table(spark, audit_resampling(count_splits(real), count_splits(together)), CHECK_SCHEMA)
+    """The audit's findings after splitting and preparing all settled loans and oversampling the train split."""
+    resampled = sampling.resample_splits(DataFolder(spark, data_dir).table("loans"))
+    return small_table(spark, audit_resampling(resampled.before, resampled.after), CHECK_SCHEMA)
 
 
 def smote_tomek(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from riskloom.jobs import sampling as jobs
 from riskloom.operators import resampling
 from riskloom.operators.audit import SplitCounts, audit_resampling, count_splits
+from riskloom.operators.neighbors import MIN_CELL_ROWS
 from riskloom.operators.resampling import LoanSpace, Oversampling
 from riskloom.plans import sampling as queries
 from riskloom.sources.files import read_json
@@ -61,7 +62,7 @@ def test_smote_draws_seeds_neighbors_and_gaps_uniformly(spark, small_data, book,
     written = as_pandas(read_table(spark, f"{tmp_path}/out.parquet"))
     real = written[~written.is_synthetic].set_index("row_id").sort_index()
     assert written.is_synthetic.sum() == book.shortfall
-    pd.testing.assert_frame_equal(real[FEATURES], book.loans[FEATURES], check_names=False)
+    pd.testing.assert_frame_equal(real[book.loans.columns], book.loans, check_names=False, check_dtype=False)
 
 
 def test_mixed_types_count_differing_categories_and_take_the_commonest(spark, small_data, book):
@@ -138,6 +139,35 @@ def test_draws_do_not_depend_on_partitioning_even_with_masses_of_copies(spark):
     assert first == second and len(first) == 168
 
 
+def test_the_draws_of_a_single_seed_are_never_shuffled_by_it(table, monkeypatch):
+    places = [*range(100, 2_100), 0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 98.0]
+    loans = table("id bigint, is_default int, x double", *((i, int(x < 100), float(x)) for i, x in enumerate(places)))
+    synthetic = resampling.adasyn(LoanSpace.of(loans, ["x"]))
+    found = rows(synthetic, "copy_no")
+    assert len(found) == 1_193 and {row[0] for row in found} == {2_006}
+    assert "SortMergeJoin" not in synthetic._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(resampling, "MAX_BROADCAST_VALUES", 0)
+    assert rows(resampling.adasyn(LoanSpace.of(loans, ["x"])), "copy_no") == found
+
+
+def test_cleaned_rows_are_written_with_all_their_columns(spark, small_data, book, tmp_path):
+    marked = as_pandas(jobs.oversample_and_clean(spark, f"{small_data}/loans.parquet", f"{tmp_path}/out.parquet"))
+    written, key = as_pandas(read_table(spark, f"{tmp_path}/out.parquet")), ["is_synthetic", "row_id"]
+    assert sorted(written[key].to_numpy().tolist()) == sorted(marked.loc[marked.kept, key].to_numpy().tolist())
+    assert set(book.loans) < set(written)
+
+
+def test_training_neighbors_stay_exact_beyond_one_cell(table):
+    random = np.random.default_rng(11)
+    loans = ((i, int(i < 3_400), *values) for i, values in enumerate(random.normal(size=(14_000, 8)).tolist()))
+    schema = "id bigint, is_default int, " + ", ".join(f"x{index} double" for index in range(8))
+    train = as_pandas(jobs.resample_splits(table(schema, *loans)).rows.where("split = 'train' AND is_default = 1"))
+    real, synthetic = train[~train.is_synthetic].sort_values("row_id"), train[train.is_synthetic]
+    assert len(real) > MIN_CELL_ROWS and len(synthetic) > 500
+    nearest = pd.DataFrame(real.row_id.to_numpy()[brute_force_neighbors(np.stack(real.vector), 5)[0]], real.row_id)
+    assert (nearest.loc[synthetic.seed_id].to_numpy() == synthetic[["neighbor_id"]].to_numpy()).any(axis=1).all()
+
+
 @pytest.mark.parametrize("method", ["smote", "borderline", "svm", "adasyn"])
 @pytest.mark.parametrize("labels", [[0, 0, 0, 0, 0, 1], [1, 1, 1]], ids=["one default", "no shortfall"])
 def test_nothing_is_added_when_nothing_can_or_need_be(table, method, labels):
