@@ -66,7 +66,7 @@ def test_lines_of_a_mixed_document_are_labelled_apart_and_weighted_by_length(cor
 def test_a_line_is_judged_by_its_neighbors_too(corpus, model):
     texts = [f"{kind('a', 2)}\nSee ALSO\n{kind('b', 2)}" for kind in (good, bad)]
     among_good, among_bad = (scores[2] for scores in column(model.score(corpus(*texts)), "line_scores", "doc_id"))
-    assert model.coupling > 0 and among_good > among_bad + 0.1
+    assert model.coupling > 0 and among_good / (1 - among_good) > 10 * among_bad / (1 - among_bad)
 
 
 def test_odd_and_very_long_texts_get_the_score_that_they_get_alone(corpus, model):
