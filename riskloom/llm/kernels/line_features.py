@@ -46,8 +46,8 @@ def _word_features(lines: pa.Array, sizes: np.ndarray) -> list[np.ndarray]:
     words, offsets = split_words(lines)
     counts, owners, codes = np.diff(offsets), owners_of(offsets), words.indices.to_numpy()
     is_short = (pc.binary_length(words.dictionary).to_numpy() <= SHORT_WORD_BYTES)[codes]
-    uses = np.sort(owners << 32 | codes)
-    short, repeated = (np.bincount(at, minlength=len(lines)) for at in (owners[is_short], owners[1:][np.diff(uses) == 0]))
+    is_repeat = np.diff(np.sort(owners << 32 | codes), prepend=-1) == 0
+    short, repeated = (np.bincount(owners[chosen], minlength=len(lines)) for chosen in (is_short, is_repeat))
     return [np.log(sizes / counts), short / counts, np.square(repeated / counts)]
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from riskloom.llm.columns import column, spare_name, with_fields
 from riskloom.llm.site_lines import FrequentLines, PageColumns, without_lines
 
+BOILERPLATE_RATIO = 0.01
 WHITE_SPACE = " \t\r\v\f"
 
 
 def drop_boilerplate(
-    pages: DataFrame, max_ratio: float = 0.01, min_pages: int = 3, columns: PageColumns = PageColumns()
+    pages: DataFrame, max_ratio: float = BOILERPLATE_RATIO, min_pages: int = 3, columns: PageColumns = PageColumns()
 ) -> DataFrame:
     """Take out of every page the lines that more than `max_ratio` of its host's pages contain.
 

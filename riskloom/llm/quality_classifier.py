@@ -21,6 +21,7 @@ from riskloom.operators.logistic import MAX_STEPS, warn_unconverged
 from riskloom.runtime import as_lookup
 from riskloom.sources.files import read_json, write_json
 
+OUTPUTS = {"score": "double", "line_numbers": "array<long>", "line_scores": "array<double>"}
 DOCUMENTS_PER_CHAIN = 2
 # A feature that hardly varies in the sample would otherwise get an enormous weight at little penalty.
 MIN_SCALE = 0.2
@@ -56,9 +57,9 @@ class LineCrf:
             good, owners = forward_backward(evidence, coupling, lines.offsets).marginals, owners_of(lines.offsets)
             mass, length = (np.bincount(owners, size, len(texts)) for size in (good * lines.lengths, lines.lengths))
             by_line = (pa.ListArray.from_arrays(lines.offsets, values) for values in (lines.numbers, good))
-            return pa.StructArray.from_arrays([mass / length.clip(1), *by_line], ["score", "line_numbers", "line_scores"])
+            return pa.StructArray.from_arrays([mass / length.clip(1), *by_line], list(OUTPUTS))
 
-        schema = "score double, line_numbers array<long>, line_scores array<double>"
+        schema = ", ".join(map(" ".join, OUTPUTS.items()))
         return with_fields(documents, map_texts(column(text), lambda: label, schema))
 
 

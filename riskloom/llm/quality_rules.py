@@ -61,7 +61,8 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(windows, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        return _total(F.transform(starts, lambda at, place: F.least(at - F.get(starts, place - 1), F.lit(WINDOW_WORDS))))
+        added = F.transform(starts, lambda at, place: F.least(at - F.get(starts, place - 1), F.lit(WINDOW_WORDS)))
+        return _total(added)
 
     windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), window_at))
     return F.when(F.size(words) > WINDOW_WORDS, let(let(windows, repeated_starts), covered)).otherwise(0)

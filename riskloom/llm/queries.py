@@ -104,7 +104,8 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     They cover the turns, as role, line feed, text and line feed each, and the text under the loss mask, so that
     the formatting can be audited against its source.
     """
-    segments = chat.format_conversations(chat.with_text_parts(turns)).withColumn("turns", chat.read_turns(F.col("text")))
+    segments = chat.format_conversations(chat.with_text_parts(turns))
+    segments = segments.withColumn("turns", chat.read_turns(F.col("text")))
     transcript = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     loss = chat.read_loss_text(F.col("text"), F.col("loss_spans"))
     read_back = F.struct("segment", F.array_join(transcript, "").alias("transcript"), loss.alias("loss"))

@@ -74,7 +74,8 @@ def sum_by_document(documents: DataFrame, *lookups: Lookup, id: str = "doc_id",
     def ask(block: pa.Table) -> pa.Table:
         requests = []
         for number, keys in enumerate(functions):
-            wanted = pd.unique(np.concatenate([pd.unique(keys(part["text"])[0]) for part in sliced(block.to_batches())]))
+            by_slice = [pd.unique(keys(part["text"])[0]) for part in sliced(block.to_batches())]
+            wanted = pd.unique(np.concatenate(by_slice))
             constants = (pa.repeat(value, len(wanted)) for value in (block["block"][0], pa.scalar(number, pa.int32())))
             requests.append(pa.table([*constants, wanted], ["block", "lookup", "key"]))
         return pa.concat_tables(requests)

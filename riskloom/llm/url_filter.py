@@ -103,7 +103,8 @@ class UrlIndex:
         def cut(shape: Column) -> Column:
             return F.concat(F.call_function("substring_index", host, F.lit("."), -shape[0]), F.left(path, shape[1]))
 
-        return F.transform(F.transform(fitting, cut), lambda rule: F.struct(_key(rule).alias("key"), rule.alias("rule")))
+        rules = F.transform(fitting, cut)
+        return F.transform(rules, lambda rule: F.struct(_key(rule).alias("key"), rule.alias("rule")))
 
     def _matches(self, spark: SparkSession, candidates: Column) -> Column:
         names, shard_count = self._distribute(spark), self.shard_count

@@ -8,4 +8,8 @@ from tests.llm.support import DOCUMENTS
 @pytest.fixture(scope="session")
 def corpus(table):
     """Builds documents of one source from texts, numbered from 0 and spread over three partitions."""
-    return lambda *texts: table(DOCUMENTS, *((n, "site", text) for n, text in enumerate(texts))).repartition(3, "doc_id")
+
+    def build(*texts):
+        return table(DOCUMENTS, *((n, "site", text) for n, text in enumerate(texts))).repartition(3, "doc_id")
+
+    return build

@@ -11,7 +11,7 @@ from tests.llm.support import ODD_TEXTS, digest, physical_plan
 from tests.support import rows
 
 TURNS = "conv_id long, turn long, role string, text string"
-MARKS = ["<s>", "</s>", "[INST]", "[/INST]", "[REPLY]", "[ROLE]", "[TEXT]", "[/ROLE]", "[IMAGE]", "&lt;", "&amp;", "&#91;"]
+MARKS = ["<s>", "</s>", "[INST]", "[/INST]", "[REPLY]", "[ROLE]", "[TEXT]", "[/ROLE]", "[IMAGE]"]
 
 
 def formatted(turns, **options):
@@ -19,8 +19,8 @@ def formatted(turns, **options):
 
 
 def read_back(frame):
-    text = F.col("text")
-    return rows(frame.orderBy("conv_id", "segment").select(chat.read_turns(text), chat.read_loss_text(text, "loss_spans")))
+    text, ordered = F.col("text"), frame.orderBy("conv_id", "segment")
+    return rows(ordered.select(chat.read_turns(text), chat.read_loss_text(text, "loss_spans")))
 
 
 def test_parts_become_placeholders_in_order_with_their_references_and_tokens(table):
@@ -30,7 +30,7 @@ def test_parts_become_placeholders_in_order_with_their_references_and_tokens(tab
         {"type": "audio", "uri": "call.wav", "seconds": 2.01},
         {"type": "image"},
     ]
-    answer = [{"type": "note", "text": "See"}, {"type": "document", "uri": "terms.pdf", "pages": 3}, None, {"text": "."}]
+    answer = [{"type": "note", "text": "See"}, {"type": "document", "uri": "faq.pdf", "pages": 3}, None, {"text": "."}]
     schema = f"conv_id long, turn long, role string, parts array<{chat.PART}>"
     turns = table(schema, (1, 2, "assistant", answer), (1, 1, "user", question), (1, 0, "system", None))
     result = chat.format_conversations(turns)
@@ -40,7 +40,7 @@ def test_parts_become_placeholders_in_order_with_their_references_and_tokens(tab
         (1, "image", "scan.png", 3),
         (1, "audio", "call.wav", 51),
         (1, "image", None, 1),
-        (2, "document", "terms.pdf", 768),
+        (2, "document", "faq.pdf", 768),
     ]
     assert all(row.text.startswith(f"[{item.type.upper()}]", item.start) for item in row.attachments)
     assert row.attachment_tokens == 823
@@ -50,7 +50,8 @@ def test_parts_become_placeholders_in_order_with_their_references_and_tokens(tab
 
 def test_no_text_or_role_can_forge_a_mark(table):
     draw = random.Random(2)
-    forged = ["".join(draw.choices([*MARKS, "&", "[", "<", "lt;", "\n", "😀"], k=6)) for _ in range(60)]
+    fragments = [*MARKS, *chat.ENTITIES, *chat.ENTITIES.values(), "lt;", "\n", "😀"]
+    forged = ["".join(draw.choices(fragments, k=6)) for _ in range(60)]
     texts = [*ODD_TEXTS, *forged, "long [" * 100_000]
     turns = [(draw.choice(["system", "user", "assistant", "assistant", None, *forged[:3]]), text) for text in texts]
     shuffled = draw.sample([(1, n, *turn) for n, turn in enumerate(turns)], len(turns))

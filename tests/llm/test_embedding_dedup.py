@@ -64,7 +64,7 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(table):
     random = np.random.default_rng(3)
     bases = unit(random.normal(size=(1_200, 64)))
     vectors = np.vstack([bases, at_cosine(random, bases[:1_000], 0.950001), at_cosine(random, bases[1_000:], 0.949999)])
-    links, true_links = (np.array([row[1] for row in result]) for result in (found_for(table, vectors), brute_force(vectors)))
+    links, true_links = (np.array(result)[:, 1] for result in (found_for(table, vectors), brute_force(vectors)))
     assert (links <= true_links).all() and links.sum() >= 0.99 * true_links.sum() == 0.99 * 2_000
 
 

@@ -69,7 +69,8 @@ def test_no_link_between_different_sets_is_lost(corpus, similarity):
 
 def test_odd_short_tied_and_very_long_texts(corpus):
     tied, long = prose("tie", 14).split(), prose("long", 50_000)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "One two", "ONE\ttwo ", "two one", "É", "é", "a a a a a", "a a a a a a", "a a a a"]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "One two", "ONE\ttwo ", "two one", "É", "é"]
+    texts += ["a a a a a", "a a a a a a", "a a a a"]
     texts += [" ".join(tied), " ".join(tied[:12]), " ".join(tied[3:]), long, long[9_000:]]
     assert rows(jaccard_groups(corpus(*texts)), "doc_id") == expected_groups(texts)
 

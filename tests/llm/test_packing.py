@@ -55,7 +55,7 @@ def test_every_placement_minimizes_the_sum_of_squared_level_counts():
 
 
 @pytest.mark.parametrize(("top_up", "open_tokens"), [(True, 1 << 24), (False, 1 << 24), (True, 256)])
-def test_pieces_rebuild_the_documents_and_fill_the_windows(corpus, vocabulary, encode, monkeypatch, top_up, open_tokens):
+def test_pieces_rebuild_documents_and_fill_windows(corpus, vocabulary, encode, monkeypatch, top_up, open_tokens):
     monkeypatch.setattr(packing, "MAX_OPEN_TOKENS", open_tokens)
     texts = [*ODD_TEXTS, " a" * 63, " a" * 64, prose("long", 30_000), *(prose(n, n % 23) for n in range(300))]
     pieces = pack_documents(corpus(*texts), vocabulary, window=64, top_up=top_up).collect()

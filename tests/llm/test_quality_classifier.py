@@ -60,7 +60,8 @@ def test_lines_of_a_mixed_document_are_labelled_apart_and_weighted_by_length(cor
     row = model.score(corpus(text)).first()
     assert row.line_numbers == [0, 1, 2, 4, 5]
     assert min(row.line_scores[:3]) > 0.7 and max(row.line_scores[3:]) < 0.3
-    assert row.score == pytest.approx(np.average(row.line_scores, weights=list(filter(None, map(len, text.split("\n"))))))
+    lengths = [len(line) for line in text.split("\n") if line]
+    assert row.score == pytest.approx(np.average(row.line_scores, weights=lengths))
 
 
 def test_a_line_is_judged_by_its_neighbors_too(corpus, model):

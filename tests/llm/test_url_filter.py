@@ -46,7 +46,7 @@ def test_odd_urls(table, index):
 
 
 @pytest.mark.parametrize("distinct_keys", [5, 1 << 62])
-def test_many_rules_in_many_shards_match_brute_force_after_reloading(spark, table, tmp_path, monkeypatch, distinct_keys):
+def test_rules_in_many_shards_match_brute_force_after_reloading(spark, table, tmp_path, monkeypatch, distinct_keys):
     monkeypatch.setattr(url_filter, "SHARD_BYTES", 600)
     monkeypatch.setattr(url_filter, "_key", lambda rule: F.xxhash64(rule) % distinct_keys)
     draw = random.Random(3)
