@@ -69,7 +69,8 @@ class _Margins:
         """The ROC AUC that the rows would have after each of further `trees`."""
         predicted, outputs = self._rows, [f"_tree_{index}" for index in range(len(trees))]
         for tree, output in zip(trees, outputs, strict=True):
-            predicted = _sum_of(predicted.sparkSession, [tree], self._rate).setPredictionCol(output).transform(predicted)
+            alone = _sum_of(predicted.sparkSession, [tree], self._rate)
+            predicted = alone.setPredictionCol(output).transform(predicted)
         stages = ", ".join(f"margin + ({' + '.join(outputs[: count + 1])})" for count in range(len(trees)))
         scores = predicted.selectExpr("label AS true_label", f"posexplode(array({stages})) AS (tree, stage)")
         # Early margins are tiny. Stretching them keeps their order and spreads them over the AUC's bins.

@@ -110,7 +110,8 @@ def _best_of(matrix: DataFrame, candidates: Sequence[Weights], metric: str) -> W
     if metric == "auc":
         values = _auc_contenders(matrix, candidates)
     else:
-        rated = _measure(matrix, candidates, lambda rows, by: derive(outcome_counts(rows, by), value=metric_sql(metric)))
+        formula = metric_sql(metric)
+        rated = _measure(matrix, candidates, lambda rows, by: derive(outcome_counts(rows, by), value=formula))
         values = {weights: row.value for weights, row in rated.items()}
     return max(values, key=values.get, default=None)
 

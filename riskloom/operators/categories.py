@@ -89,8 +89,8 @@ class Vocabulary:
             if facts is None or facts.few:
                 codes[name] = f"greatest(array_position({texts(facts.few if facts else ())}, {value}) - 1, 0)"
                 continue
-            entries = self.codes.where(f"feature = {text(name)}")
-            entries, matches = entries.selectExpr(f"category AS {alias}_of", f"code AS {alias}"), f"{value} = {alias}_of"
+            entries, matches = self.codes.where(f"feature = {text(name)}"), f"{value} = {alias}_of"
+            entries = entries.selectExpr(f"category AS {alias}_of", f"code AS {alias}")
             if facts.size_bytes <= broadcast_bytes:
                 entries = F.broadcast(entries)
             else:

@@ -239,7 +239,8 @@ class Cleaner:
         """SQL for every feature, over the rows of `with_codes`."""
         state, (numbers, texts) = self.state, self._filled(table)
         few = {name: sql for name, sql in texts.items() if state.vocabulary.columns[name].few}
-        codes = {name: f"{state.codes_column}.{quoted(name)}" for name in texts} | state.vocabulary.look_up(table, few)[1]
+        codes = {name: f"{state.codes_column}.{quoted(name)}" for name in texts}
+        codes |= state.vocabulary.look_up(table, few)[1]
         for name, (center, scale) in state.code_scalings.items():
             codes[name] = f"({codes[name]} - {double(center)}) / {double(scale)}"
         return numbers | codes

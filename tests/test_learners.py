@@ -82,7 +82,8 @@ def test_regressor_explains_most_of_the_variance(table, learner):
 @pytest.mark.parametrize("rounds", [1, 2, 10])
 def test_each_round_shrinks_the_error_on_a_noiseless_target_by_the_rate(table, monkeypatch, rounds):
     monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 4)
-    step = Examples.of(table("id int, vector array<double>, y int", *((n, [n % 4.0], n % 4 // 2) for n in range(40))), "y")
+    points = ((n, [n % 4.0], n % 4 // 2) for n in range(40))
+    step = Examples.of(table("id int, vector array<double>, y int", *points), "y")
     scored = predictions(BoostedRegressor(rounds=rounds, depth=1, rate=0.1).fit(step), step)
     np.testing.assert_allclose((scored.score - scored.label).abs(), 0.5 * 0.9**rounds)
 
