@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
+import re
 from array import array
-from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
+from collections.abc import Callable, Iterable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from riskloom.llm.kernels.texts import raw_bytes
 
 MAX_REMEMBERED_CHUNKS = 400_000
+LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 # The last but one byte of every white-space character outside ASCII.
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
@@ -55,13 +56,32 @@ class ChunkEncoder:
         return pa.ListArray.from_arrays(offsets[bounds] // ids.itemsize, ids)
 
 
+def latin_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """A table that translates a `LATIN_WORD` into the one piece that the tokenizer's model gets for it.
+
+    Translating saves the tracking of offsets that takes most of the library's time. The table is empty if
+    the tokenizer does not treat such words letter by letter.
+    """
+
+    def pieces(text: str) -> list[str]:
+        normalized = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
+    letters = "".join(filter(LATIN_WORD.fullmatch, map(chr, range(256))))
+    table = {ord(character): "".join(pieces(character)) for character in f" {letters}"}
+    is_faithful = all(pieces(word) == [word.translate(table)] for word in (letters, f" {letters[::-1]}"))
+    adds_words = any(LATIN_WORD.fullmatch(added.content) for added in tokenizer.get_added_tokens_decoder().values())
+    return table if is_faithful and not adds_words else {}
+
+
 def library_encoder(definition: str) -> ChunkEncoder:
-    """An encoder that leaves new chunks to the tokenizers library, on the task's one core."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    """An encoder that leaves new chunks to the tokenizers library."""
     tokenizer = Tokenizer.from_str(definition)
+    tokenize, spellings = tokenizer.model.tokenize, latin_spellings(tokenizer)
 
-    def encode(chunks: list[str]) -> Iterator[list[int]]:
-        for batch in batched(chunks, 1024):
-            yield from (encoding.ids for encoding in tokenizer.encode_batch_fast(batch, add_special_tokens=False))
+    def encode(chunk: str) -> list[int]:
+        if spellings and LATIN_WORD.fullmatch(chunk):
+            return [token.id for token in tokenize(chunk.translate(spellings))]
+        return tokenizer.encode(chunk, add_special_tokens=False).ids
 
-    return ChunkEncoder(encode)
+    return ChunkEncoder(partial(map, encode))
