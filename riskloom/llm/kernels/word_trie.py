@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from riskloom.llm.kernels.chunks import LATIN_WORD, latin_spellings
 from riskloom.llm.kernels.texts import offsets_of
 
 # Longer prefixes are hardly ever shared; the rest of such a word is walked from its node without branching.
@@ -102,7 +103,7 @@ class Codec:
         settings, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
         self._merges = Merges(settings["model"])
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._decoder = tokenizer.decoder
+        self._decoder, self._latin = tokenizer.decoder, latin_spellings(tokenizer)
         self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
@@ -111,6 +112,8 @@ class Codec:
 
     def _split(self, text: str) -> list[str | int]:
         """The normalized words of a text, with the ids of added tokens between them."""
+        if self._latin and LATIN_WORD.fullmatch(text):
+            return [text.translate(self._latin)]
         items: list[str | int] = []
         for part in self._added_pattern.split(text):
             if part in self._added:
