@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.columns import column, let, lines_of, or_empty, words_of
 from riskloom.llm.workspace import Workspace
-from riskloom.runtime import broadcast_if_small, join_skewed, materialize
+from riskloom.runtime import join_skewed, materialize
 
 
 @dataclass(frozen=True)
@@ -64,9 +64,7 @@ class FrequentLines:
 
     def mark(self, pages: DataFrame, columns: PageColumns, rows: DataFrame, name: str) -> DataFrame:
         """In `rows`, replace the page key in the column `name` by the positions of that page's frequent lines."""
-        found = self.find(pages, columns)
-        n_lines = found.agg(F.sum(F.size("positions"))).first()[0] or 0
-        left, right = rows.alias("rows"), broadcast_if_small(found, n_lines).alias("found")
+        left, right = rows.alias("rows"), self.find(pages, columns).alias("found")
         positions = F.coalesce(right["positions"], F.array().cast("array<int>"))
         joined = left.join(right, left[name] == right["page"], "left")
         return joined.withColumn(name, positions).drop(right["page"], right["positions"])
