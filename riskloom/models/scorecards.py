@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.columns import as_numbers, derive, derive_once
 from riskloom.functions.literals import double, doubles, text, texts
 from riskloom.functions.numeric import bucket, clip, finite, sigmoid
-from riskloom.models.scorer import TARGET_RANGES, TARGETS, weighted_mean
+from riskloom.models.scorer import TARGET_RANGES, TARGETS, Scorer, weighted_mean
 from riskloom.runtime import collect_small, concurrently
 from riskloom.sources.tables import read_table
 
@@ -125,7 +125,7 @@ def blend_of(models: Mapping[str, Scorecard], target: str) -> str:
 
 
 @dataclass(frozen=True)
-class Scorecards:
+class Scorecards(Scorer):
     """The models in service. Models that have no terms are `skipped`, and their weight is shared out."""
 
     models: tuple[Scorecard, ...]
@@ -165,10 +165,6 @@ class Scorecards:
         """The models of `targets`, each under a column name that is safe whatever the model is called."""
         return {f"_output_{index}": model for index, model in enumerate(self.models) if model.predicts in targets}
 
-    def with_codes(self, loans: DataFrame) -> DataFrame:
-        """Scorecards join nothing."""
-        return loans
-
     def score(self, loans: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
         """Add each target as the blend of its models."""
         models = self.by_output_column(targets)

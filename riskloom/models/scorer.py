@@ -23,6 +23,7 @@ class Scorer(Protocol):
 
     def with_codes(self, loans: DataFrame) -> DataFrame:
         """`loans` with working columns that spare `score` its joins for any copies of them with the same texts."""
+        return loans
 
     def score(self, loans: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
         """`loans` unchanged, with one added or replaced column per target."""

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import KEY
-from riskloom.jobs import default_models, evaluation
+from riskloom.jobs import evaluation
 from riskloom.operators import blending, calibration, curves, metrics, thresholds
 from riskloom.plans.folder import DataFolder
 from riskloom.sources.stores import PredictionStore
 
-BASE_MODELS = tuple(default_models.MODEL_KINDS)
+BASE_MODELS = ("logistic_regression", "random_forest", "boosted_trees", "neural_network")
 BY_MODEL = ("model",)
 BY_MODEL_AND_SPLIT = ("model", "split")
 VALIDATION = "split = 'validation'"

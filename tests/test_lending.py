@@ -6,6 +6,7 @@ import pytest
 
 from riskloom.columns import derive
 from riskloom.jobs import lending as jobs
+from riskloom.models.scorer import Scorer
 from riskloom.operators import decisions, recourse
 from riskloom.plans import lending as queries
 from riskloom.plans.portfolio_sql import EXPECTED_LOSS_RUN
@@ -21,7 +22,7 @@ FORM = {
 
 
 @dataclass
-class Formula:
+class Formula(Scorer):
     """A scorer given as SQL."""
 
     pd: str
