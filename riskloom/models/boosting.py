@@ -1,82 +1,43 @@
 """Gradient-boosted trees with early stopping by validation AUC.
 
-Every round has MLlib fit one tree to the Newton residuals that all earlier trees leave (Friedman, Hastie
-and Tibshirani 2000), and adds it at the learning rate. MLlib's own boosting is not used, because it gives
-its first tree full weight, takes plain gradient steps and stops at the first tree that does not help.
-The result is an ordinary MLlib model all the same.
+Every round fits one tree by a Newton step to what all earlier trees leave unexplained, and adds it at the
+learning rate (Friedman, Hastie and Tibshirani 2000). The rows are binned once. A level of a tree is then one
+Spark aggregation of histograms, whose size depends on the nodes and features but not on the rows.
+
+MLlib's boosting gives its first tree full weight and stops at the first tree that does not help. Calling its
+tree learner once per round would bin all rows anew each time, at several times the cost.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
+from itertools import batched, islice
 
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark import RDD, StorageLevel
 
-from riskloom.columns import aliased, derive
-from riskloom.functions.draws import DEFAULT_SEED
+from riskloom.columns import derive
+from riskloom.functions.draws import DEFAULT_SEED, uniform
 from riskloom.functions.literals import double
 from riskloom.functions.numeric import sigmoid
-from riskloom.models.predictors import PipelinePredictor, Predictor, prediction_column
-from riskloom.models.preparation import Examples, with_mllib_vector
+from riskloom.kernels.arrays import to_matrix
+from riskloom.kernels.trees import Block, Round, Tree
+from riskloom.models.predictors import BoostedPredictor, Predictor, tree_sums
+from riskloom.models.preparation import Examples
 from riskloom.operators.curves import approx_roc_auc
-from riskloom.runtime import RollingCheckpoint
-
-# The floor keeps a confidently wrong row from asking for an enormous step.
-_CURVATURE = f"greatest({sigmoid('margin')} * {sigmoid('-margin')}, 0.01D)"
-LOG_LOSS_STEP = {"label": f"(label - {sigmoid('margin')}) / {_CURVATURE}", "weight": f"weight * {_CURVATURE}"}
-SQUARED_LOSS_STEP = {"label": "label - margin", "weight": "weight"}
 
-# Up to so many trees are applied while the rows are read, before their margins are written out again.
+BLOCK_ROWS = 40_000
+EDGE_SAMPLE_ROWS = 20_000
+MAX_BINS = 256
+NODES_PER_PASS = 256
+MERGED_HISTOGRAMS = 32
 ROUNDS_PER_CHECKPOINT = 20
 
-Trees = Sequence[DecisionTreeRegressionModel]
-
-
-def _sum_of(spark: SparkSession, trees: Trees, weight: float) -> GBTRegressionModel:
-    """Trees as a new additive model, which leaves them unchanged. Its public constructor has no Python wrapper."""
-    gateway, package = spark.sparkContext._gateway, "org.apache.spark.ml.regression"
-    members = gateway.new_array(getattr(spark._jvm, f"{package}.DecisionTreeRegressionModel"), len(trees))
-    weights = gateway.new_array(spark._jvm.double, len(trees))
-    for index, tree in enumerate(trees):
-        members[index], weights[index] = tree._java_obj, float(weight)
-    construct = getattr(spark._jvm, f"{package}.GBTRegressionModel")
-    return GBTRegressionModel(construct(f"boosted_{trees[0].uid}", members, weights))
-
-
-class _Margins:
-    """Rows with the `margin` that the trees so far give them."""
-
-    def __init__(self, rows: DataFrame, start: float, rate: float):
-        self.trees: list[DecisionTreeRegressionModel] = []
-        self._start, self._rate, self._checkpoint = start, rate, RollingCheckpoint()
-        self._rows = self._checkpoint.advance(derive(with_mllib_vector(rows).drop("vector"), margin=double(start)))
-
-    def after(self, trees: Trees) -> DataFrame:
-        """The rows as they would be with further `trees`."""
-        if not trees:
-            return self._rows
-        predicted = _sum_of(self._rows.sparkSession, trees, self._rate).transform(self._rows)
-        return predicted.selectExpr("* EXCEPT (margin, prediction)", "margin + prediction AS margin")
-
-    def add(self, trees: Trees) -> None:
-        self._rows = self._checkpoint.advance(self.after(trees))
-        self.trees += trees
-
-    def measure(self, trees: Trees) -> list[float]:
-        """The ROC AUC that the rows would have after each of further `trees`."""
-        predicted, outputs = self._rows, [f"_tree_{index}" for index in range(len(trees))]
-        for tree, output in zip(trees, outputs, strict=True):
-            alone = _sum_of(predicted.sparkSession, [tree], self._rate)
-            predicted = alone.setPredictionCol(output).transform(predicted)
-        stages = ", ".join(f"margin + ({' + '.join(outputs[: count + 1])})" for count in range(len(trees)))
-        scores = predicted.selectExpr("label AS true_label", f"posexplode(array({stages})) AS (tree, stage)")
-        # Early margins are tiny. Stretching them keeps their order and spreads them over the AUC's bins.
-        stretched = f"(stage - {double(self._start)}) / least(1, {double(self._rate)} * ({len(self.trees)} + tree + 1))"
-        measured = approx_roc_auc(derive(scores, probability=sigmoid(stretched)), ["tree"]).collect()
-        return [row.roc_auc or 0.0 for row in sorted(measured)]
+# A split must lower the loss by more than rounding can, which is this share of the terms that are compared.
+ROUNDING = 1e-10
 
 
 @dataclass(frozen=True)
@@ -97,9 +58,26 @@ def rounds_to_go(aucs: Sequence[float], patience: int) -> int:
     return (aucs.index(max(aucs)) if aucs else 0) + 1 + patience - len(aucs)
 
 
+def _as_tree(nodes: Sequence[Tree]) -> Tree:
+    return Tree(*map(np.array, zip(*nodes, strict=True)))
+
+
+def _histograms(blocks: RDD, fit: Round, tree: Tree, nodes: Sequence[int]) -> np.ndarray:
+    steps = max(math.ceil(math.log(blocks.getNumPartitions(), MERGED_HISTOGRAMS)), 1)
+    return blocks.map(lambda block: block.histograms(fit, tree, nodes)).treeReduce(np.add, steps)
+
+
+def _with_tree(blocks: RDD, tree: Tree) -> RDD:
+    return blocks.map(lambda block: block.with_tree(tree))
+
+
 @dataclass(frozen=True)
 class _Boosting:
-    """Each tree sees a share `row_share` of the rows, and each split a share `feature_share` of the features."""
+    """Each tree sees the share `row_share` of the rows and `feature_share` of the features.
+
+    A feature is split between `bins` quantile ranges, whose edges come from `EDGE_SAMPLE_ROWS` of the rows.
+    `penalty` is the L2 penalty on a leaf's value.
+    """
 
     rounds: int = 100
     depth: int = 6
@@ -107,33 +85,73 @@ class _Boosting:
     row_share: float = 1.0
     feature_share: float = 1.0
     min_leaf_rows: int = 1
+    penalty: float = 0.0
+    bins: int = 64
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
-        if self.rounds < 1:
-            raise ValueError("Boosting needs at least one round")
-
-    def _grow(self, train: _Margins, step: Mapping[str, str], at_most: int = ROUNDS_PER_CHECKPOINT) -> Trees:
-        """The trees of the next rounds, none once all have been run. The caller adds them to `train`."""
-        grower = RandomForestRegressor(
-            numTrees=1,
-            maxDepth=self.depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.feature_share)),
-            bootstrap=False,
-            weightCol="weight",
+        if min(self.rounds, self.depth, self.min_leaf_rows) < 1 or not 2 <= self.bins <= MAX_BINS:
+            raise ValueError(f"Rounds, depth and leaf rows must be positive, and bins between 2 and {MAX_BINS}")
+
+    def _step(self, sums: np.ndarray) -> np.ndarray:
+        """The Newton step for rows with the given summed residual and curvature."""
+        return sums[..., 0] / np.maximum(sums[..., 1] + self.penalty, ROUNDING)
+
+    def _leaf(self, number: int, sums: np.ndarray) -> Tree:
+        return Tree(0, MAX_BINS, math.inf, number, self.rate * self._step(sums), 0.0, sums[1])
+
+    def _best_split(self, histogram: np.ndarray) -> tuple[int, int, float, np.ndarray] | None:
+        """The feature's place, the bin, the gain and both sides' sums of a node's best split, if any helps."""
+        below = histogram.cumsum(axis=1)
+        total, sides = below[0, -1], np.stack([below, below[:, -1:] - below])
+        allowed = sides[..., 2].min(axis=0) >= self.min_leaf_rows
+        merits = (sides[..., 0] * self._step(sides)).sum(axis=0) * allowed
+        place, cut = np.unravel_index(merits.argmax(), merits.shape)
+        gain = (merits[place, cut] - total[0] * self._step(total)) / 2
+        return (place, cut, gain, sides[:, place, cut]) if gain > ROUNDING * merits[place, cut] else None
+
+    def _grow(self, blocks: RDD, fit: Round, edges: np.ndarray) -> Tree:
+        nodes, level = [self._leaf(0, np.zeros(3))], [0]
+        for _ in range(self.depth):
+            tree, deeper = _as_tree(nodes), []
+            for group in batched(level, NODES_PER_PASS):
+                for number, histogram in zip(group, _histograms(blocks, fit, tree, group), strict=True):
+                    nodes[number] = self._leaf(number, histogram[0].sum(axis=0))
+                    if split := self._best_split(histogram):
+                        place, cut, gain, sides = split
+                        feature, left = fit.features[place], len(nodes)
+                        rule = {"feature": feature, "cut": cut, "threshold": edges[feature, cut], "left": left}
+                        nodes[number] = nodes[number]._replace(gain=gain, **rule)
+                        nodes += [self._leaf(*child) for child in enumerate(sides, left)]
+                        deeper += [child for child, sums in enumerate(sides, left) if sums[2] >= 2 * self.min_leaf_rows]
+            level = deeper
+        return _as_tree(nodes)
+
+    def _trees(self, train: Examples, start: float, logistic: bool, balanced: bool = False) -> Iterator[Tree]:
+        """The tree of each round. Blocks stay on the executors between rounds, and are checkpointed now and then."""
+        sample = train.rows.where(f"{uniform('example_id', 'edges')} < {double(EDGE_SAMPLE_ROWS / train.count)}")
+        vectors = to_matrix(sample.select("vector").toArrow()["vector"])
+        edges = np.quantile(vectors, np.arange(self.bins - 1) / (self.bins - 1), axis=0, method="lower").T
+        rows = train.weighted(balanced).select("example_id", "vector", "label", "weight")
+        blocks = rows.coalesce(math.ceil(train.count / BLOCK_ROWS)).rdd.mapPartitions(
+            lambda part: (Block.of(batch, edges, start) for batch in batched(part, BLOCK_ROWS))
         )
-        trees, done = [], len(train.trees)
-        for round_no in range(done, min(done + min(at_most, ROUNDS_PER_CHECKPOINT), self.rounds)):
-            residuals = train.after(trees).selectExpr("features", *aliased(step))
-            trees += grower.setSeed(hash((self.seed, round_no))).fit(residuals).trees
-        return trees
-
-    def _all_rounds(self, train: _Margins, step: Mapping[str, str]) -> Trees:
-        while trees := self._grow(train, step):
-            train.add(trees)
-        return train.trees
+        random, cached = np.random.default_rng(self.seed), []
+        try:
+            for round_no in range(1, self.rounds + 1):
+                cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+                if round_no % ROUNDS_PER_CHECKPOINT == 0:
+                    blocks.checkpoint()
+                features = np.sort(random.permutation(len(edges))[: math.ceil(self.feature_share * len(edges))])
+                fit = Round(logistic, self.row_share, random.integers(2**64, dtype=np.uint64), features, self.bins)
+                tree = self._grow(blocks, fit, edges)
+                if len(cached) > 1:
+                    cached.pop(0).unpersist()
+                yield tree
+                blocks = _with_tree(blocks, tree)
+        finally:
+            for stored in cached:
+                stored.unpersist()
 
 
 @dataclass(frozen=True)
@@ -142,9 +160,7 @@ class BoostedRegressor(_Boosting):
 
     def fit(self, train: Examples, validation: Examples | None = None) -> Predictor:
         start = train.label_total / train.count
-        trees = self._all_rounds(_Margins(train.weighted(balanced=False), start, self.rate), SQUARED_LOSS_STEP)
-        model = _sum_of(train.rows.sparkSession, trees, self.rate)
-        return PipelinePredictor.of(model, output=f"{double(start)} + {prediction_column()}")
+        return BoostedPredictor(list(self._trees(train, start, logistic=False)), start, logistic=False)
 
 
 @dataclass(frozen=True)
@@ -157,19 +173,18 @@ class BoostedClassifier(_Boosting):
     row_share: float = 0.8
     feature_share: float = 0.8
     min_leaf_rows: int = 20
+    penalty: float = 1.0
     patience: int | None = 50
     balanced: bool = True
 
     def fit(self, train: Examples, validation: Examples | None = None) -> Predictor:
         """The model up to its best round, or with all rounds if it is not to stop early."""
-        start = self._start(train)
         if validation is None or self.patience is None:
-            trees = self._all_rounds(_Margins(train.weighted(self.balanced), start, self.rate), LOG_LOSS_STEP)
+            trees = list(self._classifying_trees(train))
         else:
             trees, history = self._until_stopped(train, validation, watch_train=False)
             trees = trees[: history.best_round]
-        model = _sum_of(train.rows.sparkSession, trees, self.rate)
-        return PipelinePredictor.of(model, output=sigmoid(f"{double(start)} + {prediction_column()}"))
+        return BoostedPredictor(trees, self._start(train), logistic=True)
 
     def history(self, train: Examples, validation: Examples) -> History:
         """Fit as `fit` does, measuring the training rows too."""
@@ -179,13 +194,24 @@ class BoostedClassifier(_Boosting):
         repaid, defaulted = train.class_sizes
         return 0.0 if self.balanced else math.log(defaulted / repaid)
 
-    def _until_stopped(self, train: Examples, validation: Examples, watch_train: bool) -> tuple[Trees, History]:
-        fitted = _Margins(train.weighted(self.balanced), self._start(train), self.rate)
-        held_out = _Margins(validation.rows, self._start(train), self.rate)
-        patience, train_auc, validation_auc = self.rounds if self.patience is None else self.patience, [], []
-        while trees := self._grow(fitted, LOG_LOSS_STEP, rounds_to_go(validation_auc, patience)):
-            train_auc += fitted.measure(trees) if watch_train else []
-            validation_auc += held_out.measure(trees)
-            fitted.add(trees)
-            held_out.add(trees)
-        return fitted.trees, History(train_auc, validation_auc)
+    def _classifying_trees(self, train: Examples) -> Iterator[Tree]:
+        return self._trees(train, self._start(train), logistic=True, balanced=self.balanced)
+
+    def _aucs(self, examples: Examples, trees: Sequence[Tree], rounds: int) -> list[float]:
+        """The ROC AUC after each of the last `rounds` trees."""
+        staged = examples.rows.select("label", tree_sums(trees, rounds).alias("sums"))
+        scores = staged.selectExpr("label AS true_label", "posexplode_outer(sums) AS (stage, margin)")
+        # Early margins are tiny. Stretching them keeps their order and spreads them over the AUC's bins.
+        stretched = f"margin / least(1, {double(self.rate)} * ({len(trees) - rounds} + stage + 1))"
+        measured = approx_roc_auc(derive(scores, probability=sigmoid(stretched)), ["stage"]).collect()
+        return [row.roc_auc or 0.0 for row in sorted(measured)]
+
+    def _until_stopped(self, train: Examples, validation: Examples, watch_train: bool) -> tuple[list[Tree], History]:
+        patience = self.rounds if self.patience is None else self.patience
+        trees, train_auc, validation_auc = [], [], []
+        with closing(self._classifying_trees(train)) as rounds:
+            while grown := list(islice(rounds, rounds_to_go(validation_auc, patience))):
+                trees += grown
+                train_auc += self._aucs(train, trees, len(grown)) if watch_train else []
+                validation_auc += self._aucs(validation, trees, len(grown))
+        return trees, History(train_auc, validation_auc)

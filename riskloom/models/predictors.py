@@ -1,20 +1,33 @@
-"""Fitted models over a prepared `vector`, in the two forms that learners produce."""
+"""Fitted models over a prepared `vector`, in the three forms that learners produce."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel, PredictionModel, Transformer
 from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskloom.functions.literals import quoted
+from riskloom.functions.literals import double, quoted
+from riskloom.functions.numeric import sigmoid
+from riskloom.kernels.arrays import to_lists, to_matrix
+from riskloom.kernels.trees import Tree, staged_sums
 from riskloom.models.preparation import with_mllib_vector
 from riskloom.operators.logistic import LogisticCurve
+from riskloom.runtime import collect_small, small_table
 from riskloom.sources.files import read_json, write_json
+from riskloom.sources.tables import read_table, write_table
 
 DESCRIPTION = "predictor.json"
+TREE_SCHEMA = (
+    "round_no int, feature array<int>, cut array<int>, threshold array<double>, left array<int>, "
+    "value array<double>, gain array<double>, cover array<double>"
+)
 
 
 @dataclass(frozen=True)
@@ -33,6 +46,40 @@ class LinearPredictor:
         write_json(spark, {"curve": asdict(self.curve)}, f"{folder}/{DESCRIPTION}")
 
 
+def tree_sums(trees: Sequence[Tree], stages: int = 1) -> Column:
+    """An array with the sum of the trees' predictions for a row's `vector`, up to each of the last `stages` trees."""
+
+    @F.arrow_udf("array<double>")
+    def predict(vectors: pa.Array) -> pa.Array:
+        return to_lists(staged_sums(trees, to_matrix(vectors), stages))
+
+    return predict("vector")
+
+
+@dataclass(frozen=True)
+class BoostedPredictor:
+    """Trees whose predictions add to `start`. If the model is `logistic`, that sum is the log-odds of default."""
+
+    trees: Sequence[Tree]
+    start: float
+    logistic: bool
+
+    @property
+    def tree_count(self) -> int:
+        return len(self.trees)
+
+    def predict(self, rows: DataFrame, column: str) -> DataFrame:
+        """`rows` with the output in `column`."""
+        margin = f"{double(self.start)} + _sums[0]"
+        output = f"{sigmoid(margin) if self.logistic else margin} AS {quoted(column)}"
+        return rows.withColumn("_sums", tree_sums(self.trees)).selectExpr("* EXCEPT (_sums)", output)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        rows = [(number, *(nodes.tolist() for nodes in tree)) for number, tree in enumerate(self.trees, 1)]
+        write_table(small_table(spark, rows, TREE_SCHEMA).coalesce(1), f"{folder}/trees.parquet")
+        write_json(spark, {"start": self.start, "logistic": self.logistic}, f"{folder}/{DESCRIPTION}")
+
+
 def prediction_column(index: int = 0) -> str:
     """The column with the prediction of a pipeline's model; for a classifier, its probability of default."""
     return f"prediction_{index}"
@@ -74,12 +121,15 @@ class PipelinePredictor:
         write_json(spark, {"output": self.output}, f"{folder}/{DESCRIPTION}")
 
 
-Predictor = LinearPredictor | PipelinePredictor
+Predictor = LinearPredictor | BoostedPredictor | PipelinePredictor
 
 
 def load_predictor(spark: SparkSession, folder: str) -> Predictor:
-    """The predictor, of either form, that was saved in `folder`."""
+    """The predictor, of any form, that was saved in `folder`."""
     description = read_json(spark, f"{folder}/{DESCRIPTION}")
     if "curve" in description:
         return LinearPredictor(LogisticCurve(**description["curve"]))
+    if "start" in description:
+        rounds = sorted(collect_small(read_table(spark, f"{folder}/trees.parquet", TREE_SCHEMA), "trees"))
+        return BoostedPredictor([Tree(*map(np.array, nodes)) for _, *nodes in rounds], **description)
     return PipelinePredictor(PipelineModel.read().session(spark).load(f"{folder}/pipeline"), description["output"])

@@ -58,7 +58,7 @@ def test_classifier_nears_the_true_ranking_and_predicts_the_same_after_reloading
     predictor.save(spark, str(tmp_path))
     assert predictions(load_predictor(spark, str(tmp_path)), held_out).score.tolist() == scored.score.tolist()
 
-    for measure, values in importances(spark, predictor, FEATURES).items():
+    for measure, values in importances(predictor, FEATURES).items():
         assert values.min() == values[FEATURES.index("constant")] == 0
         assert measure in ("weight", "cover") or FEATURES[values.argmax()] == "strong"
 
@@ -88,12 +88,25 @@ def test_each_round_shrinks_the_error_on_a_noiseless_target_by_the_rate(table, m
     np.testing.assert_allclose((scored.score - scored.label).abs(), 0.5 * 0.9**rounds)
 
 
-def test_measuring_leaves_the_trees_unchanged(train):
-    margins = boosting._Margins(train.weighted(balanced=False), 0.0, 0.1)
-    trees = SMALL_BOOSTER._grow(margins, boosting.LOG_LOSS_STEP, 2)
-    before = [tree._java_obj.extractParamMap().toString() for tree in trees]
-    assert len(margins.measure(trees)) == 2
-    assert [tree._java_obj.extractParamMap().toString() for tree in trees] == before
+def test_a_round_takes_the_best_split_and_a_newton_step(table):
+    points = [(n, [float(n % 7), float(n % 5)], int(n % 5 > 2 or n % 11 == 0)) for n in range(140)]
+    examples = Examples.of(table("id int, vector array<double>, y int", *points), "y")
+    learner = BoostedClassifier(rounds=1, depth=1, rate=0.5, row_share=1, feature_share=1, penalty=2, balanced=False)
+    (tree,), labels = learner.fit(examples).trees, np.array([label for *_, label in points])
+    rate, is_high = labels.mean(), np.arange(140) % 5 > 2
+    steps = [(labels[side] - rate).sum() / (side.sum() * rate * (1 - rate) + 2) for side in (~is_high, is_high)]
+    assert (tree.feature[0], tree.threshold[0]) == (1, 2) and tree.value[1:] == pytest.approx(0.5 * np.array(steps))
+
+
+def test_trees_do_not_depend_on_how_rows_and_nodes_are_dealt_out(spark, train, monkeypatch):
+    learner, cached = BoostedClassifier(rounds=3, depth=3), spark.sparkContext._jsc.getPersistentRDDs
+    whole, cached_before = predictions(learner.fit(train), train).score, len(cached())
+    for name, size in {"BLOCK_ROWS": 300, "NODES_PER_PASS": 3, "ROUNDS_PER_CHECKPOINT": 2}.items():
+        monkeypatch.setattr(boosting, name, size)
+    predictor = learner.fit(train)
+    np.testing.assert_allclose(predictions(predictor, train).score, whole)
+    assert predictor.trees[0].cover[0] == pytest.approx(0.8 * 2 * train.class_sizes[0] / 4, rel=0.05)
+    assert len(cached()) <= cached_before
 
 
 def test_an_unconverged_fit_warns(train):
@@ -104,7 +117,7 @@ def test_an_unconverged_fit_warns(train):
 def test_boosting_stops_after_its_patience_and_keeps_the_best_round(train, held_out):
     history, predictor = SMALL_BOOSTER.history(train, held_out), SMALL_BOOSTER.fit(train, held_out)
     assert len(history.train_auc) == len(history.validation_auc) == history.best_round + 5 < 60
-    assert predictor.models[0].getNumTrees == history.best_round
+    assert predictor.tree_count == history.best_round
     for examples, aucs in ((train, history.train_auc), (held_out, history.validation_auc)):
         scored = predictions(predictor, examples)
         assert pairwise_auc(scored.label, scored.score) == pytest.approx(aucs[history.best_round - 1], abs=0.001)
