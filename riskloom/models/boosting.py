@@ -28,12 +28,12 @@ from riskloom.kernels.trees import Block, Round, Tree
 from riskloom.models.predictors import BoostedPredictor, Predictor, tree_sums
 from riskloom.models.preparation import Examples
 from riskloom.operators.curves import approx_roc_auc
+from riskloom.runtime import sum_arrays
 
 BLOCK_ROWS = 40_000
 EDGE_SAMPLE_ROWS = 20_000
 MAX_BINS = 256
 NODES_PER_PASS = 256
-MERGED_HISTOGRAMS = 32
 ROUNDS_PER_CHECKPOINT = 20
 
 # A split must lower the loss by more than rounding can, which is this share of the terms that are compared.
@@ -63,8 +63,7 @@ def _as_tree(nodes: Sequence[Tree]) -> Tree:
 
 
 def _histograms(blocks: RDD, fit: Round, tree: Tree, nodes: Sequence[int]) -> np.ndarray:
-    steps = max(math.ceil(math.log(blocks.getNumPartitions(), MERGED_HISTOGRAMS)), 1)
-    return blocks.map(lambda block: block.histograms(fit, tree, nodes)).treeReduce(np.add, steps)
+    return sum_arrays(blocks.map(lambda block: block.histograms(fit, tree, nodes)))
 
 
 def _with_tree(blocks: RDD, tree: Tree) -> RDD:

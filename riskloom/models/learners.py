@@ -2,28 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Protocol
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator
-from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
-from pyspark.ml.feature import StandardScaler
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.columns import derive
 from riskloom.functions.draws import DEFAULT_SEED
-from riskloom.models.predictors import LinearPredictor, PipelinePredictor, Predictor, prediction_column
+from riskloom.kernels.perceptron import Descent, Perceptron
+from riskloom.models.predictors import (
+    LinearPredictor,
+    NetworkPredictor,
+    PipelinePredictor,
+    Predictor,
+    prediction_column,
+)
 from riskloom.models.preparation import Examples, with_mllib_vector
 from riskloom.models.scorer import weighted_mean
 from riskloom.operators.curves import approx_roc_auc
 from riskloom.operators.logistic import fit_logistic
-from riskloom.operators.ordering import with_random_row_numbers
-from riskloom.runtime import concurrently
+from riskloom.runtime import concurrently, sum_arrays
 
 GROVE_TREES = 25
+# A partition needs about so many rows to make enough steps of descent in one pass.
+MIN_DESCENT_ROWS = 10_000
 
 
 class Learner(Protocol):
@@ -86,52 +97,53 @@ class ForestRegressor(_Forest):
         return self._grow(partial(RandomForestRegressor, featureSubsetStrategy=self.features_per_split), train.rows)
 
 
-def _repeat_defaults(train: Examples) -> Examples:
-    """As many copies of the defaults as there are repaid loans, for a model that takes no weights."""
-    repaid, defaulted = train.class_sizes
-    whole, extra = divmod(repaid, defaulted)
-    numbered = with_random_row_numbers(train.rows.where("label = 1"), [], "repeat", key="example_id")
-    copies = numbered.selectExpr("*", f"posexplode(array_repeat(0, {whole} + int(row_no <= {extra})))")
-    repeated = copies.selectExpr("xxhash64(example_id, pos) AS example_id", "vector", "label")
-    return Examples.arranged(train.rows.where("label = 0").unionByName(repeated), 2 * repaid, repaid)
-
-
 def _validation_auc(predictor: Predictor, validation: Examples) -> float:
     scores = predictor.predict(validation.rows, "score").selectExpr("label AS true_label", "score AS probability")
     return approx_roc_auc(derive(scores, split="'validation'"), ["split"]).first().roc_auc or 0.0
 
 
+def _averaged_pass(network: Perceptron, rows: DataFrame, descent: Descent, seed: Sequence[int]) -> Perceptron:
+    """Train a copy of the network on each partition, and average the copies by their numbers of rows."""
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parameters, count = network.train(descent, seed, batches)
+        yield pa.record_batch({"weighted": [(count * np.append(parameters, 1)).tobytes()]})
+
+    total = sum_arrays(rows.mapInArrow(train, "weighted binary").rdd.map(lambda row: np.frombuffer(row.weighted)))
+    return replace(network, parameters=total[:-1] / total[-1])
+
+
 @dataclass(frozen=True)
-class Network:
+class Network(Descent):
     """A multilayer perceptron on standardized inputs, with both classes weighing the same.
 
-    It is measured on the validation rows after every `passes_per_check` passes, stops after `patience`
-    passes without gain in AUC, and keeps the best weights. MLlib's optimizer forgets what it has learned
-    about curvature at each check, so more frequent checks make for a weaker network.
+    In each pass all partitions train side by side, and their weights are averaged (Zinkevich et al. 2010). The
+    validation AUC is measured after every pass; training stops after `patience` passes without gain and keeps
+    the best weights.
     """
 
-    hidden: tuple[int, ...] = (256, 128, 64)
+    hidden: Sequence[int] = (256, 128, 64)
     passes: int = 50
     patience: int = 10
-    passes_per_check: int = 10
     seed: int = DEFAULT_SEED
 
-    def fit(self, train: Examples, validation: Examples | None = None) -> Predictor:
-        scaling = StandardScaler(withMean=True, inputCol="features", outputCol="scaled")
-        scaler = scaling.fit(with_mllib_vector(train.rows))
-        rows = scaler.transform(with_mllib_vector(_repeat_defaults(train).rows))
-        layers = [len(scaler.mean), *self.hidden, 2]
-        estimator = MultilayerPerceptronClassifier(featuresCol="scaled", layers=layers, seed=self.seed)
-        if validation is None:
-            return PipelinePredictor.of(scaler, estimator.setMaxIter(self.passes).fit(rows))
+    def _after_each_pass(self, train: Examples) -> Iterator[Predictor]:
+        rows = train.weighted(balanced=True).coalesce(math.ceil(train.count / MIN_DESCENT_ROWS))
+        cells = rows.selectExpr("posexplode(vector)").groupBy("pos")
+        _, centers, scales = np.array(sorted(cells.agg(F.avg("col"), F.stddev_pop("col")).collect())).T
+        network = Perceptron.initial(centers, np.where(scales, scales, 1), self.hidden, self.seed)
+        descent = Descent(self.batch_rows, self.rate, self.dropout, self.penalty)
+        for pass_no in range(self.passes):
+            network = _averaged_pass(network, rows, descent, (self.seed, pass_no))
+            yield NetworkPredictor(network)
 
+    def fit(self, train: Examples, validation: Examples | None = None) -> Predictor:
         best, best_auc, best_at = None, -1.0, 0
-        for done in range(0, self.passes, self.passes_per_check):
-            network = estimator.setMaxIter(min(self.passes_per_check, self.passes - done)).fit(rows)
-            candidate = PipelinePredictor.of(scaler, network)
-            if (auc := _validation_auc(candidate, validation)) > best_auc:
-                best, best_auc, best_at = candidate, auc, done
-            elif done - best_at >= self.patience:
+        for pass_no, candidate in enumerate(self._after_each_pass(train)):
+            if validation is None:
+                best = candidate
+            elif (auc := _validation_auc(candidate, validation)) > best_auc:
+                best, best_auc, best_at = candidate, auc, pass_no
+            elif pass_no - best_at >= self.patience:
                 break
-            estimator.setInitialWeights(network.weights)
         return best

@@ -1,4 +1,4 @@
-"""Fitted models over a prepared `vector`, in the three forms that learners produce."""
+"""Fitted models over a prepared `vector`, in the forms that learners produce."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.literals import double, quoted
 from riskloom.functions.numeric import sigmoid
 from riskloom.kernels.arrays import to_lists, to_matrix
+from riskloom.kernels.perceptron import Perceptron
 from riskloom.kernels.trees import Tree, staged_sums
 from riskloom.models.preparation import with_mllib_vector
 from riskloom.operators.logistic import LogisticCurve
@@ -80,6 +81,29 @@ class BoostedPredictor:
         write_json(spark, {"start": self.start, "logistic": self.logistic}, f"{folder}/{DESCRIPTION}")
 
 
+@dataclass(frozen=True)
+class NetworkPredictor:
+    """A perceptron, together with the scaling of its inputs."""
+
+    network: Perceptron
+    tree_count = 0
+
+    def predict(self, rows: DataFrame, column: str) -> DataFrame:
+        """`rows` with the probability of default in `column`."""
+        network = self.network
+
+        @F.arrow_udf("double")
+        def log_odds(vectors: pa.Array) -> pa.Array:
+            return pa.array(network.log_odds(to_matrix(vectors)))
+
+        scored = rows.withColumn("_log_odds", log_odds("vector"))
+        return scored.selectExpr("* EXCEPT (_log_odds)", f"{sigmoid('_log_odds')} AS {quoted(column)}")
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        fields = {name: np.asarray(values).tolist() for name, values in asdict(self.network).items()}
+        write_json(spark, {"network": fields}, f"{folder}/{DESCRIPTION}")
+
+
 def prediction_column(index: int = 0) -> str:
     """The column with the prediction of a pipeline's model; for a classifier, its probability of default."""
     return f"prediction_{index}"
@@ -87,7 +111,7 @@ def prediction_column(index: int = 0) -> str:
 
 @dataclass(frozen=True)
 class PipelinePredictor:
-    """An MLlib pipeline with one or more models. `output` is SQL over their prediction columns."""
+    """An MLlib pipeline with the groves of a forest. `output` is SQL over their prediction columns."""
 
     pipeline: PipelineModel
     output: str
@@ -107,7 +131,7 @@ class PipelinePredictor:
 
     @property
     def tree_count(self) -> int:
-        return sum(getattr(model, "getNumTrees", 0) for model in self.models)
+        return sum(model.getNumTrees for model in self.models)
 
     def predict(self, rows: DataFrame, column: str) -> DataFrame:
         """`rows` with the output in `column`."""
@@ -121,7 +145,7 @@ class PipelinePredictor:
         write_json(spark, {"output": self.output}, f"{folder}/{DESCRIPTION}")
 
 
-Predictor = LinearPredictor | BoostedPredictor | PipelinePredictor
+Predictor = LinearPredictor | BoostedPredictor | NetworkPredictor | PipelinePredictor
 
 
 def load_predictor(spark: SparkSession, folder: str) -> Predictor:
@@ -129,6 +153,8 @@ def load_predictor(spark: SparkSession, folder: str) -> Predictor:
     description = read_json(spark, f"{folder}/{DESCRIPTION}")
     if "curve" in description:
         return LinearPredictor(LogisticCurve(**description["curve"]))
+    if "network" in description:
+        return NetworkPredictor(Perceptron(**{name: np.array(saved) for name, saved in description["network"].items()}))
     if "start" in description:
         rounds = sorted(collect_small(read_table(spark, f"{folder}/trees.parquet", TREE_SCHEMA), "trees"))
         return BoostedPredictor([Tree(*map(np.array, nodes)) for _, *nodes in rounds], **description)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import math
 import shutil
 import tempfile
 import threading
@@ -11,8 +12,9 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, Self
 
+import numpy as np
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import RDD, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -24,6 +26,7 @@ from riskloom.sources.tables import store_table
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SMALL_TABLE_ROWS = 100_000
 MAX_CONCURRENT_ACTIONS = 8
+MAX_MERGED_PARTS = 32
 
 _folder_lock = threading.Lock()
 
@@ -135,6 +138,11 @@ def join_skewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], matches:
     return rows.join(frequent, keys).unionByName(rows.join(frequent, keys, "left_anti").join(table, keys))
 
 
+def sum_arrays(parts: RDD) -> np.ndarray:
+    """Add up equally shaped arrays, in as many steps as it takes for no task to receive too many of them."""
+    return parts.treeReduce(np.add, max(math.ceil(math.log(parts.getNumPartitions(), MAX_MERGED_PARTS)), 1))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """Turn a few computed tuples into a DataFrame that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)

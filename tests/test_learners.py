@@ -1,9 +1,12 @@
 """Each learner on generated rows whose true signal is known, measured on rows that it has not seen."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
-from riskloom.models import boosting
+from riskloom.kernels.perceptron import Descent, Perceptron
+from riskloom.models import boosting, learners
 from riskloom.models.boosting import BoostedClassifier, BoostedRegressor, rounds_to_go
 from riskloom.models.importance import importances, top_features
 from riskloom.models.learners import ForestClassifier, ForestRegressor, Logistic, Network
@@ -18,7 +21,7 @@ CLASSIFIERS = {
     "logistic": Logistic(),
     "forest": ForestClassifier(trees=30, depth=5),
     "boosted": SMALL_BOOSTER,
-    "network": Network(hidden=(8,), passes=20),
+    "network": Network(hidden=(8,), passes=20, rate=0.01, patience=3),
 }
 
 
@@ -109,6 +112,27 @@ def test_trees_do_not_depend_on_how_rows_and_nodes_are_dealt_out(spark, train, m
     assert len(cached()) <= cached_before
 
 
+def test_the_gradient_of_the_network_matches_finite_differences():
+    random = np.random.default_rng(3)
+    network = Perceptron.initial(np.zeros(3), np.ones(3), (4, 3), seed=1)
+    at, inputs = network.parameters + random.normal(0, 0.1, len(network.parameters)), random.normal(size=(20, 3))
+    labels, weights = random.integers(0, 2, 20), random.random(20)
+
+    def loss(parameters):
+        odds = replace(network, parameters=parameters).log_odds(inputs)
+        return np.mean(weights * (np.logaddexp(0, odds) - labels * odds))
+
+    gradient = network._gradient(at, np.column_stack([inputs, labels, weights]), Descent(dropout=0, penalty=0), random)
+    expected = [(loss(at + step) - loss(at - step)) / 2e-6 for step in 1e-6 * np.eye(len(at))]
+    np.testing.assert_allclose(gradient, expected, atol=1e-8)
+
+
+def test_the_network_is_measured_after_every_pass_and_keeps_its_best(train, held_out, monkeypatch):
+    aucs, candidates = iter([0.6, 0.7, 0.7, 0.65, 0.9]), []
+    monkeypatch.setattr(learners, "_validation_auc", lambda candidate, _: candidates.append(candidate) or next(aucs))
+    assert Network(hidden=(2,), patience=2).fit(train, held_out) is candidates[1] and len(candidates) == 4
+
+
 def test_an_unconverged_fit_warns(train):
     with pytest.warns(RuntimeWarning, match="did not converge in 2 steps"):
         fit_logistic(train.weighted(balanced=False), max_steps=2)
