@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 from math import inf
 from typing import Any
 
@@ -23,6 +23,8 @@ from riskloom.llm.kernels.texts import offsets_of
 # Longer prefixes are hardly ever shared; the rest of such a word is walked from its node without branching.
 MAX_TRIE_DEPTH = 32
 
+Tokens = tuple[int, ...]
+
 
 class Merges:
     """The merge rules of a BPE model, with each token's rank, right part and length in symbols."""
@@ -31,7 +33,7 @@ class Merges:
         self._ids: dict[str, int] = model["vocab"]
         self._word_end: str = model.get("end_of_word_suffix") or ""
         size = max(self._ids.values()) + 1
-        self._merged: dict[tuple[int, int], int] = {}
+        self._merged: list[dict[int, int]] = [{} for _ in range(size)]
         self._rank, self._right, self._length = [-1] * size, [-1] * size, [1] * size
         met = set()
         for rank, rule in enumerate(model["merges"]):
@@ -40,7 +42,7 @@ class Merges:
             if token in met:
                 raise ValueError(f"The token {first + second!r} must be made by one merge, before any that uses it")
             met.update((left, right, token))
-            self._merged[left, right] = token
+            self._merged[right][left] = token
             self._rank[token], self._right[token] = rank, right
             self._length[token] = self._length[left] + self._length[right]
 
@@ -52,47 +54,50 @@ class Merges:
         """
         merged, rank, right, length = self._merged, self._rank, self._right, self._length
         token = self._ids[symbol]
-        while length[token] <= len(states):
+        while length[token] <= len(states) and (partners := merged[token]):
             neighbor, gone_at, joined = states[-length[token]], inf, None
             while neighbor >= 0:
-                candidate = merged.get((neighbor, token))
-                if candidate is not None and rank[candidate] < gone_at:
-                    joined = candidate
+                if neighbor in partners and rank[partners[neighbor]] < gone_at:
+                    joined = partners[neighbor]
                 neighbor, gone_at = right[neighbor], rank[neighbor]
             if joined is None:
                 break
             token = joined
         states.append(token)
 
-    def _tokens(self, states: list[int]) -> list[int]:
+    def _tokens(self, states: list[int]) -> Tokens:
         tokens, end = [], len(states)
         while end:
             tokens.append(states[end - 1])
             end -= self._length[tokens[-1]]
-        return tokens[::-1]
+        return tuple(reversed(tokens))
+
+    def encode(self, words: Iterable[str]) -> dict[str, Tokens]:
+        """The ids of distinct, non-empty words.
 
-    def encode(self, words: Iterable[str]) -> dict[str, list[int]]:
-        """The ids of distinct, non-empty words."""
-        root: tuple[dict, list] = ({}, [])
+        A node maps each next symbol to a child. Under the key None it lists the words that end one symbol later.
+        """
+        root: dict = {}
         for word in words:
             node = root
-            for symbol in word[: min(len(word) - 1, MAX_TRIE_DEPTH)]:
-                node = node[0].get(symbol) or node[0].setdefault(symbol, ({}, []))
-            node[1].append(word)
-        encodings: dict[str, list[int]] = {}
-        self._visit(*root, [], encodings)
+            for symbol in word[:-1][:MAX_TRIE_DEPTH]:
+                node = node.get(symbol) or node.setdefault(symbol, {})
+            node.setdefault(None, []).append(word)
+        encodings: dict[str, Tokens] = {}
+        self._visit(root, [], encodings)
         return encodings
 
-    def _visit(self, children: dict, words: list[str], states: list[int], encodings: dict[str, list[int]]) -> None:
+    def _visit(self, node: dict, states: list[int], encodings: dict[str, Tokens]) -> None:
         depth = len(states)
-        for word in words:
-            for symbol in (*word[depth:-1], word[-1] + self._word_end):
+        for word in node.pop(None, ()):
+            for symbol in word[depth:-1]:
                 self._extend(states, symbol)
+            self._extend(states, word[-1] + self._word_end)
             encodings[word] = self._tokens(states)
             del states[depth:]
-        for symbol, child in children.items():
+        for symbol, child in node.items():
             self._extend(states, symbol)
-            self._visit(*child, states, encodings)
+            self._visit(child, states, encodings)
             states.pop()
 
 
@@ -110,10 +115,10 @@ class Codec:
         size = max(tokenizer.get_vocab().values()) + 1
         self._spellings = pa.array(map(tokenizer.id_to_token, range(size)), pa.string())
 
-    def _split(self, text: str) -> list[str | int]:
+    def _split(self, text: str) -> Sequence[str | int]:
         """The normalized words of a text, with the ids of added tokens between them."""
         if self._latin and LATIN_WORD.fullmatch(text):
-            return [text.translate(self._latin)]
+            return (text.translate(self._latin),)
         items: list[str | int] = []
         for part in self._added_pattern.split(text):
             if part in self._added:
@@ -123,11 +128,11 @@ class Codec:
                 items += [word for word, _ in self._splitter.pre_tokenize_str(normalized)]
         return items
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> Iterator[list[int]]:
         """The ids of each text."""
         split = [self._split(text) for text in texts]
         encodings = self._merges.encode({item for items in split for item in items if isinstance(item, str)})
-        return [[token for item in items for token in encodings.get(item) or (item,)] for items in split]
+        return ([token for item in items for token in encodings.get(item) or (item,)] for items in split)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Null and unknown ids are skipped."""

@@ -52,7 +52,7 @@ def test_a_shared_prefix_is_encoded_once(monkeypatch):
     merges, symbols = Merges({"vocab": {"a": 0, "b": 1, "aa": 2, "ab": 3}, "merges": ["a a", "a b"]}), []
     extend = merges._extend
     monkeypatch.setattr(merges, "_extend", lambda states, symbol: (symbols.append(symbol), extend(states, symbol)))
-    assert merges.encode(["aaab", "aaaa", "aaaab"]) == {"aaab": [2, 3], "aaaa": [2, 2], "aaaab": [2, 2, 1]}
+    assert merges.encode(["aaab", "aaaa", "aaaab"]) == {"aaab": (2, 3), "aaaa": (2, 2), "aaaab": (2, 2, 1)}
     assert len(symbols) == 7
 
 
