@@ -85,7 +85,7 @@ class _Boosting:
     feature_share: float = 1.0
     min_leaf_rows: int = 1
     penalty: float = 0.0
-    bins: int = 64
+    bins: int = 32
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
