@@ -5,7 +5,8 @@ cut with it and never travels whole:
 
 1. Each fragment counts its shingles. Those that occur once cannot add to any overlap and go no further, and
    neither do the documents that have too many of them.
-2. Two similar documents must share one of their rarest shingles, so only such pairs are candidates.
+2. Two similar documents must share one of their rarest shingles, so only such pairs are candidates, and only
+   if bitmaps of their shingles leave room for enough overlap (Sandes et al., 2020).
 3. Each fragment counts its part of a candidate pair's overlap, and the parts are summed per pair.
 
 Documents with equal sets take part once. Shingles are compared by 64-bit hashes.
@@ -16,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import chain, count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -31,9 +33,11 @@ from riskloom.runtime import SMALL_TABLE_ROWS, as_lookup, join_skewed, materiali
 SHINGLES_PER_FRAGMENT = 1_500_000
 MIN_HOT_COUNT = 1000
 LANE_DOCUMENTS = 1024
-# With about how many holders of a shingle, beside the most typical one, a document is compared in each pass.
-# The last pass takes them all; the earlier ones only spare it the pairs that are connected by then.
-PASSES = (0, 8, None)
+# A document is compared with the most typical holder of a shingle, then with a few more, then with ever more
+# until it has met them all. Each pass spares the next the pairs that are connected by then.
+FIRST_REACH = 8
+REACH_GROWTH = 32
+POSTING = ("id", "size", "shared", "signature", "rest")
 
 
 @dataclass(frozen=True)
@@ -104,13 +108,13 @@ class _FragmentJoin:
         originals = originals.select("id", "size", (F.col("lot") % groups).alias("destination"))
         return delivered(shared).cogroup(delivered(originals)).applyInArrow(
             lambda parcels, documents: shingles.build_records(parcels, documents, ratio, fragments),
-            "id long, size long, shared long, prefix array<long>, segments array<array<long>>",
+            "id long, size long, shared long, signature array<long>, prefix array<long>, segments array<array<long>>",
         )
 
     def postings(self) -> DataFrame:
         """One row per document and prefix `shingle`; `rest` counts its shingles that are not rarer than that one."""
-        postings = self._records.select("id", "size", "shared", F.posexplode("prefix").alias("place", "shingle"))
-        return postings.selectExpr("shingle", "id", "size", "shared - place AS rest", "1 - shared / size AS oddness")
+        postings = self._records.select("*", F.posexplode("prefix").alias("place", "shingle"))
+        return postings.withColumn("rest", F.col("shared") - F.col("place")).select("shingle", *POSTING)
 
     def contested(self, postings: DataFrame, components: DataFrame) -> DataFrame:
         """The postings of the shingles that still span several components.
@@ -118,12 +122,12 @@ class _FragmentJoin:
         A shingle's `hub` is the most typical document of its largest component. Every link between different
         components has an end outside that one, and such a posting `asks` unless too little of it is left to match.
         """
-        labelled = postings.select("shingle", "id", "size", "rest", "oddness").join(as_lookup(components), "id", "left")
+        labelled = postings.select("shingle", *POSTING).join(as_lookup(components), "id", "left")
         labelled = labelled.withColumn("component", F.coalesce("component", "id"))
         parts = labelled.groupBy("shingle", "component").agg(
             F.count("*").alias("holders"),
             F.min("size").alias("size"),
-            F.min(F.struct("oddness", "size", "id")).alias("typical"),
+            F.min(F.struct(-F.col("shared") / F.col("size"), "size", "id")).alias("typical"),
         )
         spread = parts.groupBy("shingle").agg(
             F.sum("holders").alias("holders"),
@@ -143,19 +147,21 @@ class _FragmentJoin:
         """
         answering = F.col("holders") if reach is None else F.least("holders", F.lit(reach))
         is_drawn = F.pmod(F.xxhash64("id"), 1 << 52) / (1 << 52) * F.col("holders") < answering
-        asks, answers = (F.floor(count / LANE_DOCUMENTS) + 1 for count in (F.col("outsiders"), answering))
+        asks, answers = (F.floor(rows / LANE_DOCUMENTS) + 1 for rows in (F.col("outsiders"), answering))
 
         def side(rows: DataFrame, name: str, lanes: Column, other: str, other_lanes: Column) -> DataFrame:
             own = F.pmod(F.xxhash64("id"), lanes).alias(f"{name}_lane")
             every = F.explode(F.sequence(F.lit(0), other_lanes - 1)).alias(f"{other}_lane")
-            return rows.select("shingle", own, every, F.struct("id", "size", "rest", "component").alias(name))
+            return rows.select("shingle", own, every, F.struct(*POSTING, "component").alias(name))
 
         left = side(contested.where("asks"), "one", asks, "other", answers)
         right = side(contested.where(is_drawn | (F.col("id") == F.col("hub"))), "other", answers, "one", asks)
         pairs = left.join(right, ["shingle", "one_lane", "other_lane"]).where("one.component != other.component")
-        enough_left = self._similarity.is_met(F.least("one.rest", "other.rest"), F.col("one.size"), F.col("other.size"))
-        pairs = pairs.where(enough_left).selectExpr("one.id AS one", "other.id AS other")
-        return self._workspace.stage(pairs.distinct())
+        words = range(shingles.SIGNATURE_WORDS)
+        apart = " + ".join(f"bit_count(one.signature[{word}] ^ other.signature[{word}])" for word in words)
+        most_overlap = F.expr(f"least(one.rest, other.rest, (one.shared + other.shared - ({apart})) DIV 2)")
+        pairs = pairs.where(self._similarity.is_met(most_overlap, F.col("one.size"), F.col("other.size")))
+        return self._workspace.stage(pairs.selectExpr("one.id AS one", "other.id AS other").distinct())
 
     def links(self, candidates: DataFrame) -> DataFrame:
         """The candidates (one, other) that are linked, with their `jaccard` index.
@@ -199,14 +205,14 @@ def jaccard_groups(
     with Workspace(documents.sparkSession, "jaccard") as workspace:
         join = _FragmentJoin(documents, id, text, similarity, workspace)
         postings, components = join.postings(), _no_components(documents)
-        for reach in PASSES:
+        for reach in chain([0], (FIRST_REACH * REACH_GROWTH**power for power in count(1))):
             postings = join.contested(postings, components)
             most_holders = postings.where("asks").agg(F.max("holders")).first()[0]
             if not most_holders:
                 break
-            is_last = reach is None or most_holders <= reach
-            links = join.links(join.candidates(postings, None if is_last else reach))
-            if not links.isEmpty():
+            is_last = most_holders <= reach
+            candidates = join.candidates(postings, None if is_last else reach)
+            if not (candidates.isEmpty() or (links := join.links(candidates)).isEmpty()):
                 components = connected_components(components.union(links.select("one", "other")))
             if is_last:
                 break

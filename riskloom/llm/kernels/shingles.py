@@ -14,6 +14,7 @@ from riskloom.llm.kernels.texts import offsets_of, owners_of, word_hashes
 
 # 2^64 divided by the golden ratio, the usual odd multiplier for mixing bits.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
+SIGNATURE_WORDS = 4
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -110,18 +111,24 @@ def return_shared(parcels: pa.Table, hot: pa.Table, lots: int) -> pa.Table:
     return pa.table(_parcels(lot_of(ids) % lots, ids=ids, shingles=shingles, counts=counts))
 
 
+def _signature(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap in which each shingle flips one bit. Two sets differ in at least as many shingles as bits."""
+    bits = 64 * SIGNATURE_WORDS
+    return np.packbits(np.bincount(shingles % bits, minlength=bits) % 2).view(np.int64)
+
+
 def build_records(parcels: pa.Table, documents: pa.Table, threshold: Fraction, fragments: int) -> pa.Table:
     """Describe those `documents` (id, size) that share enough of their shingles to reach `threshold` with any other.
 
     `segments` holds the shared shingles by fragment. `prefix` holds the rarest of them, so many that the
-    prefixes of two similar documents must meet.
+    prefixes of two similar documents must meet, and `signature` sums them all up.
     """
     ids, shingles, counts = _unpack(parcels, "ids", "shingles", "counts")
     places = _places(ids, documents["id"])
     order = np.argsort(places, kind="stable")
     bounds = np.searchsorted(places[order], np.arange(len(documents) + 1))
     needed = -(-documents["size"].to_numpy() * threshold.numerator // threshold.denominator)
-    chosen, shared, prefixes, segments = [], [], [], []
+    chosen, shared, signatures, prefixes, segments = [], [], [], [], []
     for place in np.flatnonzero(np.diff(bounds) >= needed):
         entries = order[bounds[place] : bounds[place + 1]]
         own, firsts = np.unique(shingles[entries].view(np.uint64), return_index=True)
@@ -129,11 +136,13 @@ def build_records(parcels: pa.Table, documents: pa.Table, threshold: Fraction, f
             own = own.view(np.int64)
             chosen.append(place)
             shared.append(len(own))
+            signatures.append(_signature(own))
             prefixes.append(own[np.argsort(counts[entries[firsts]], kind="stable")[: len(own) - needed[place] + 1]])
             segments.append(np.split(own, np.searchsorted(fragment_of(own, fragments), np.arange(1, fragments))))
     records = documents.select(["id", "size"]).take(pa.array(chosen, pa.int64()))
     return (
         records.append_column("shared", pa.array(shared, pa.int64()))
+        .append_column("signature", pa.array(signatures, pa.list_(pa.int64())))
         .append_column("prefix", pa.array(prefixes, pa.list_(pa.int64())))
         .append_column("segments", pa.array(segments, pa.list_(pa.list_(pa.int64()))))
     )

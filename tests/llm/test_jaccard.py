@@ -75,7 +75,8 @@ def test_odd_short_tied_and_very_long_texts(corpus):
     assert rows(jaccard_groups(corpus(*texts)), "doc_id") == expected_groups(texts)
 
 
-def test_a_large_group_of_near_copies_takes_about_one_comparison_per_document(corpus, monkeypatch):
+@pytest.mark.parametrize(("places", "per_document"), [(1, 1), (60, 25)], ids=["all linked", "linked by nearby edits"])
+def test_a_large_group_of_near_copies_takes_few_comparisons_per_document(corpus, monkeypatch, places, per_document):
     compared, links = [], jaccard._FragmentJoin.links
 
     def counting(join, candidates):
@@ -83,8 +84,10 @@ def test_a_large_group_of_near_copies_takes_about_one_comparison_per_document(co
         return links(join, candidates)
 
     monkeypatch.setattr(jaccard._FragmentJoin, "links", counting)
-    groups = jaccard_groups(corpus(*(f"{prose('base', 80)} {n}" for n in range(3_000))))
-    assert rows(groups.groupBy("component_id").count()) == [(0, 3_000)] and sum(compared) < 3_000
+    base = prose("base", 70).split()
+    edited = ([*base[: n % places + 5], str(n), *base[n % places + 6 :]] for n in range(3_000))
+    groups = jaccard_groups(corpus(*map(" ".join, edited)))
+    assert rows(groups.groupBy("component_id").count()) == [(0, 3_000)] and sum(compared) < per_document * 3_000
 
 
 def test_repeated_rows_null_ids_clashing_columns_and_empty_tables(table, corpus):
