@@ -52,10 +52,15 @@ def check_quality(
     return store_table(apply_quality_rules(read_source(spark, documents, destination), limits, columns), destination)
 
 
-def score_language(spark: SparkSession, training: str, documents: str, destination: str, order: int = 4) -> DataFrame:
-    """Write each document's probability and code length under a partial-matching model of the `training` texts."""
-    model = PartialMatchModel.fit(read_table(spark, training), order)
-    return store_table(model.score(read_source(spark, documents, destination)), destination)
+def train_language_model(spark: SparkSession, documents: str, model: str, order: int = 4) -> None:
+    """Count the byte contexts of all documents, up to `order` bytes long, and save them in the folder `model`."""
+    PartialMatchModel.fit(read_table(spark, documents), order).save(model)
+
+
+def score_language(spark: SparkSession, documents: str, model: str, destination: str) -> DataFrame:
+    """Write each document's probability and code length under a saved partial-matching model."""
+    scores = PartialMatchModel.load(spark, model).score(read_source(spark, documents, destination))
+    return store_table(scores, destination)
 
 
 def train_quality_model(spark: SparkSession, documents: str, labels: str, model: str, label: str = "quality") -> None:
@@ -116,6 +121,7 @@ JOBS = (
     index_urls,
     judge_urls,
     check_quality,
+    train_language_model,
     score_language,
     train_quality_model,
     score_quality,

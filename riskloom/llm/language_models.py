@@ -11,15 +11,18 @@ import math
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.kernels.texts import byte_grams, word_tokens
 from riskloom.llm.tallies import Lookup, count_keys, sum_by_document
 from riskloom.llm.workspace import Workspace
+from riskloom.sources.files import read_json, write_json
+from riskloom.sources.tables import read_table, write_table
 
 ALPHABET = 256
 MAX_ORDER = 6
+TRIE_SCHEMA = "context long, symbols map<long, double>, escape double, order int"
 
 
 def _last_bytes(packed: Column, count: Column | int) -> Column:
@@ -57,7 +60,7 @@ class PartialMatchModel:
     the empty context all remaining bytes are equally likely, which is all that a model of no texts knows.
 
     `trie` has one row per context: its `order`, its bytes as the number `context`, and the logarithms of the
-    probabilities of its `symbols` and its `escape`. It can be written and read like any table.
+    probabilities of its `symbols` and its `escape`.
     """
 
     trie: DataFrame
@@ -72,6 +75,15 @@ class PartialMatchModel:
         grams = workspace.stage(count_keys(documents, partial(byte_grams, order=order), text))
         return cls(workspace.stage(_context_trie(grams, order)), order)
 
+    def save(self, folder: str) -> None:
+        """Write the trie by order, so that each step of a lookup reads only its own contexts."""
+        write_table(self.trie, f"{folder}/trie.parquet", partition_by=["order"])
+        write_json(self.trie.sparkSession, {"order": self.order}, f"{folder}/model.json")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> PartialMatchModel:
+        return cls(read_table(spark, f"{folder}/trie.parquet", TRIE_SCHEMA), **read_json(spark, f"{folder}/model.json"))
+
     def _log_probabilities(self, grams: DataFrame, order: int) -> DataFrame:
         """The `score` of the last byte of each distinct `key`. No join key here has more than 256 rows."""
         if order:

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm import queries, tallies
+from riskloom.llm import jobs, queries, tallies
 from riskloom.llm.language_models import PartialMatchModel
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, ascii_lower, prose, words
 from tests.support import column, read_pandas, rows
@@ -74,6 +74,16 @@ def test_without_training_texts_every_byte_costs_eight_bits(corpus):
         PartialMatchModel.fit(corpus(), 7)
 
 
+@pytest.mark.parametrize("training", [TRAINING, []], ids=["some texts", "no texts"])
+def test_a_saved_model_scores_later_documents(spark, corpus, tmp_path, training):
+    earlier, later, saved = (f"{tmp_path}/{name}" for name in ("earlier.parquet", "later.parquet", "model"))
+    corpus(*training).write.parquet(earlier)
+    corpus(*ODD_TEXTS).write.parquet(later)
+    jobs.train_language_model(spark, earlier, saved, order=1)
+    scores = jobs.score_language(spark, later, saved, f"{tmp_path}/scores.parquet")
+    assert column(scores, "score", "doc_id") == pytest.approx(list(map(brute_force_coder(training, 1), ODD_TEXTS)))
+
+
 def test_query_learns_from_nine_tenths_and_scores_all(spark, small_data):
     texts = dict(read_pandas(small_data, "documents")[["doc_id", "text"]].values)
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 10 == 0 for doc_id in texts}
