@@ -66,6 +66,21 @@ def _histograms(blocks: RDD, fit: Round, tree: Tree, nodes: Sequence[int]) -> np
     return sum_arrays(blocks.map(lambda block: block.histograms(fit, tree, nodes)))
 
 
+def _child_histograms(
+    blocks: RDD, fit: Round, tree: Tree, families: Sequence[tuple[np.ndarray, int, int]]
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each child's number and histogram, given a parent's histogram, smaller child and larger child per family.
+
+    Only the rows of the smaller child are counted. The larger one has what those leave of the parent's sums.
+    """
+    parents, smaller, larger = zip(*families, strict=True)
+    counted = _histograms(blocks, fit, tree, smaller)
+    rest = np.stack(parents) - counted
+    # Rounding must leave nothing in an empty bin, or it would decide between equally good cuts.
+    rest *= rest[..., 2:] > 0
+    return zip(smaller + larger, [*counted, *rest], strict=True)
+
+
 def _with_tree(blocks: RDD, tree: Tree) -> RDD:
     return blocks.map(lambda block: block.with_tree(tree))
 
@@ -110,20 +125,23 @@ class _Boosting:
         return (place, cut, gain, sides[:, place, cut]) if gain > ROUNDING * merits[place, cut] else None
 
     def _grow(self, blocks: RDD, fit: Round, edges: np.ndarray) -> Tree:
-        nodes, level = [self._leaf(0, np.zeros(3))], [0]
-        for _ in range(self.depth):
-            tree, deeper = _as_tree(nodes), []
-            for group in batched(level, NODES_PER_PASS):
-                for number, histogram in zip(group, _histograms(blocks, fit, tree, group), strict=True):
-                    nodes[number] = self._leaf(number, histogram[0].sum(axis=0))
-                    if split := self._best_split(histogram):
-                        place, cut, gain, sides = split
-                        feature, left = fit.features[place], len(nodes)
-                        rule = {"feature": feature, "cut": cut, "threshold": edges[feature, cut], "left": left}
-                        nodes[number] = nodes[number]._replace(gain=gain, **rule)
-                        nodes += [self._leaf(*child) for child in enumerate(sides, left)]
-                        deeper += [child for child, sums in enumerate(sides, left) if sums[2] >= 2 * self.min_leaf_rows]
-            level = deeper
+        """Split groups of nodes depth first, so that few histograms are held at a time however deep the tree is."""
+        (root,) = _histograms(blocks, fit, _as_tree([self._leaf(0, np.zeros(3))]), [0])
+        nodes, pending = [self._leaf(0, root[0].sum(axis=0))], [(1, [(0, root)])]
+        while pending:
+            (level, group), families = pending.pop(), []
+            for number, histogram in group:
+                if split := self._best_split(histogram):
+                    place, cut, gain, sides = split
+                    feature, left = fit.features[place], len(nodes)
+                    rule = {"feature": feature, "cut": cut, "threshold": edges[feature, cut], "left": left}
+                    nodes[number] = nodes[number]._replace(gain=gain, **rule)
+                    nodes += [self._leaf(*child) for child in enumerate(sides, left)]
+                    if level < self.depth and sides[:, 2].max() >= 2 * self.min_leaf_rows:
+                        families.append((histogram, *left + sides[:, 2].argsort()))
+            if families:
+                children = _child_histograms(blocks, fit, _as_tree(nodes), families)
+                pending += [(level + 1, part) for part in batched(children, NODES_PER_PASS)]
         return _as_tree(nodes)
 
     def _trees(self, train: Examples, start: float, logistic: bool, balanced: bool = False) -> Iterator[Tree]:

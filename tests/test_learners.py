@@ -112,6 +112,15 @@ def test_trees_do_not_depend_on_how_rows_and_nodes_are_dealt_out(spark, train, m
     assert len(cached()) <= cached_before
 
 
+def test_every_leaf_of_a_deep_tree_predicts_the_mean_residual_of_its_own_rows(table):
+    examples = generate(table, 5, 600, binary=False)
+    predictor = BoostedRegressor(rounds=1, depth=6, rate=1, min_leaf_rows=7).fit(examples)
+    (tree,), scored = predictor.trees, predictions(predictor, examples)
+    leaves = scored.groupby(tree.leaves(np.stack(scored.vector).T, binned=False)).label
+    assert len(leaves) > 32 and leaves.size().min() >= 7
+    np.testing.assert_allclose(scored.score, leaves.transform("mean"))
+
+
 def test_the_gradient_of_the_network_matches_finite_differences():
     random = np.random.default_rng(3)
     network = Perceptron.initial(np.zeros(3), np.ones(3), (4, 3), seed=1)
