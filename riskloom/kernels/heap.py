@@ -1,0 +1,20 @@
+"""Keeping the many short tasks of an iterative fit cheap."""
+
+from __future__ import annotations
+
+import gc
+from collections.abc import Iterable, Iterator
+
+MAX_WATCHED_OBJECTS = 20_000
+
+
+def then_freeze_heap(items: Iterable) -> Iterator:
+    """Pass `items` on, then exempt the objects alive in this process from the search for cycles, if they are many.
+
+    Spark's Python worker runs that search after every task, and looking through its imported libraries costs
+    more than a short task does. Objects outside cycles are freed as before.
+    """
+    yield from items
+    if len(gc.get_objects()) > MAX_WATCHED_OBJECTS:
+        gc.collect()
+        gc.freeze()

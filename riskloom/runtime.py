@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskloom.kernels.heap import then_freeze_heap
 from riskloom.sources.files import locate
 from riskloom.sources.tables import store_table
 
@@ -140,7 +141,8 @@ def join_skewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], matches:
 
 def sum_arrays(parts: RDD) -> np.ndarray:
     """Add up equally shaped arrays, in as many steps as it takes for no task to receive too many of them."""
-    return parts.treeReduce(np.add, max(math.ceil(math.log(parts.getNumPartitions(), MAX_MERGED_PARTS)), 1))
+    steps = max(math.ceil(math.log(parts.getNumPartitions(), MAX_MERGED_PARTS)), 1)
+    return parts.mapPartitions(then_freeze_heap).treeReduce(np.add, steps)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
