@@ -15,7 +15,7 @@ from riskloom.columns import KEY, derive, named
 from riskloom.functions.draws import DEFAULT_SEED, pick, uniform
 from riskloom.functions.literals import quoted
 from riskloom.operators.rows import join_groups
-from riskloom.runtime import materialize, shuffle_partitions
+from riskloom.runtime import as_lookup, materialize, shuffle_partitions
 
 RANDOM_SLICES_PER_PARTITION = 16
 
@@ -50,7 +50,7 @@ def _accumulate(
             results[f"next_{name}"] = f"coalesce(_next_{name}, _beyond_{name})"
 
     slices = derive(sliced.groupBy(*by, "_slice").agg(*named(per_slice)), **offsets)
-    joined = join_groups(derive(sliced, **local), slices, [*by, "_slice"])
+    joined = join_groups(derive(sliced, **local), as_lookup(slices), [*by, "_slice"])
     kept = [quoted(name) for name in sliced.columns if name != "_slice"]
     return joined.selectExpr(*kept, *(f"{sql} AS {name}" for name, sql in results.items()))
 

@@ -1,6 +1,7 @@
 """Ranks, running totals, quantiles and splits, against sorting everything in one place."""
 
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -9,6 +10,7 @@ import pytest
 from riskloom.operators.ordering import top_ranked, with_row_numbers, with_running_totals
 from riskloom.operators.quantiles import summarize, summarize_columns
 from riskloom.operators.splits import ordered_split, stratified_folds, stratified_split
+from riskloom.session import tuned
 from tests.support import INF, NAN, as_pandas, column, rows
 
 FRACTIONS = {"q0": 0.0, "q10": 0.1, "q50": 0.5, "q60": 0.6, "q100": 1.0}
@@ -36,6 +38,13 @@ def test_row_numbers_follow_code_points_with_nulls_first(table):
     assert rows(numbered, "row_no") == [(x, number, 9) for number, x in enumerate(ordered, 1)]
 
 
+def test_the_totals_of_slices_are_broadcast_by_their_count_and_not_by_an_estimate(spark, capsys):
+    with tuned(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with_row_numbers(spark.range(100), [], ["id"]).explain()
+    plan = capsys.readouterr().out
+    assert re.search("BroadcastHashJoin.*BuildRight", plan) and plan.count("Exchange hashpartitioning") == 1
+
+
 def test_top_ranked_breaks_ties_by_the_later_keys(table):
     given = table("name string, n int", ("b", 2), ("a", 2), ("c", 3), ("d", 1))
     assert rows(top_ranked(given, ["-n", "name"], 3, "place"), "place") == [(1, "c", 3), (2, "a", 2), (3, "b", 2)]
