@@ -110,6 +110,19 @@ def test_republishing_a_model_replaces_all_its_rows_and_no_others(spark, table,
     assert store.absent([*names, "never"], "train") == ["a", "never"]
 
 
+def test_publishing_computes_the_predictions_once_for_all_models(spark, table, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    predictions = table(PREDICTION_SCHEMA, *((name, "test", 1, 0, 0.1, 0) for name in "abc"))
+    PredictionStore(spark, str(tmp_path)).publish(predictions.mapInArrow(count, PREDICTION_SCHEMA))
+    assert computed.value == 3
+
+
 def test_one_split_is_read_from_its_own_folder(spark, table, tmp_path):
     path = f"{tmp_path}/splits.parquet"
     write_splits(table("id int, split string", (1, "train"), (2, "test")), path)
