@@ -13,7 +13,11 @@ from tokenizers import Tokenizer
 
 from riskloom.llm.kernels.texts import raw_bytes
 
-MAX_REMEMBERED_CHUNKS = 400_000
+MAX_REMEMBERED_BYTES = 128 << 20
+KEPT_SHARE = 0.75
+# What Python spends on a remembered chunk besides its characters and its ids.
+ENTRY_BYTES = 130
+
 LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 # The last but one byte of every white-space character outside ASCII.
@@ -36,20 +40,34 @@ def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class ChunkEncoder:
-    """Turns texts into lists of ids, asking `encode` only about chunks that it has not met lately."""
+    """Turns texts into lists of ids, asking `encode` only about chunks that it does not remember.
+
+    Its memory is bounded in bytes, since a text without white space is a single chunk. Frequent chunks are met
+    early, so when the memory is full it forgets those that it met last.
+    """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]):
         self._encode = encode
         self._known: dict[str, bytes] = {}
+        self._known_bytes = 0
+
+    def _learn(self, chunks: list[str]) -> None:
+        encodings = [array("i", ids).tobytes() for ids in self._encode(chunks)]
+        self._known.update(zip(chunks, encodings, strict=True))
+        self._known_bytes += ENTRY_BYTES * len(chunks) + sum(map(len, chunks)) + sum(map(len, encodings))
+
+    def _forget_latest(self) -> None:
+        while self._known_bytes > KEPT_SHARE * MAX_REMEMBERED_BYTES:
+            chunk, encoding = self._known.popitem()
+            self._known_bytes -= ENTRY_BYTES + len(chunk) + len(encoding)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        if len(self._known) > MAX_REMEMBERED_CHUNKS:
-            self._known.clear()
+        if self._known_bytes > MAX_REMEMBERED_BYTES:
+            self._forget_latest()
         chunks, bounds = split_chunks(texts)
         chunks = chunks.dictionary_encode()
         distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        new = [chunk for chunk in distinct if chunk not in self._known]
-        self._known.update(zip(new, (array("i", ids).tobytes() for ids in self._encode(new)), strict=True))
+        self._learn([chunk for chunk in distinct if chunk not in self._known])
         encodings = pa.array([self._known[chunk] for chunk in distinct], pa.large_binary())
         data, offsets = raw_bytes(encodings.take(chunks.indices))
         ids = data.view(np.int32)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskloom.llm.bpe import BytePairTokenizer
+from riskloom.llm.kernels import chunks
 from riskloom.llm.kernels.chunks import ChunkEncoder, library_encoder
 from riskloom.llm.kernels.word_trie import Codec, Merges
 from riskloom.llm.queries import PACKING_TOKENIZER, WORD_TOKENIZER, bpe_round_trip
@@ -48,6 +49,20 @@ def test_any_text_is_encoded_in_chunks_as_the_library_encodes_it_whole(name, tex
         assert encode(pa.array(texts, pa.string())).to_pylist() == [expected(name, text)[0] for text in texts]
 
 
+def test_a_full_memory_forgets_its_latest_chunks_however_few_they_are(monkeypatch):
+    monkeypatch.setattr(chunks, "MAX_REMEMBERED_BYTES", 10_000)
+    asked, unbroken = [], "x" * 20_000
+
+    def lengths(new):
+        asked.extend(new)
+        return ([len(chunk)] for chunk in new)
+
+    encode = ChunkEncoder(lengths)
+    for _ in range(3):
+        assert encode(pa.array(["the end", unbroken])).to_pylist() == [[3, 4], [20_000]]
+    assert asked == ["the", " end", unbroken, unbroken, unbroken]
+
+
 def test_a_shared_prefix_is_encoded_once(monkeypatch):
     merges, symbols = Merges({"vocab": {"a": 0, "b": 1, "aa": 2, "ab": 3}, "merges": ["a a", "a b"]}), []
     extend = merges._extend
