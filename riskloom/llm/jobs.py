@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.llm import chat
+from riskloom.llm.best_fit import WINDOW, cut_documents, place_pieces
 from riskloom.llm.bpe import BytePairTokenizer
 from riskloom.llm.embedding_dedup import CosineSearch, near_duplicate_vectors
 from riskloom.llm.jaccard import Similarity, jaccard_groups
 from riskloom.llm.language_models import PartialMatchModel
 from riskloom.llm.line_dedup import BOILERPLATE_RATIO, drop_boilerplate
 from riskloom.llm.packing import assemble_sequences, pack_documents
+from riskloom.llm.periodic_runs import MIN_RUN_WORDS, collapse_runs
+from riskloom.llm.prefix_trie import build_prefix_trie
 from riskloom.llm.quality_classifier import LineCrf, fit_line_crf
 from riskloom.llm.quality_rules import QualityLimits, apply_quality_rules
 from riskloom.llm.site_lines import PageColumns
 from riskloom.llm.url_filter import ALLOW, UrlIndex
-from riskloom.sources.tables import read_source, read_table, store_table
+from riskloom.sources.tables import read_source, read_table, store_table, write_table
 
 
 def remove_boilerplate(
@@ -90,6 +93,28 @@ def pack_sequences(
     return store_table(assemble_sequences(pieces, window, end_id), destination)
 
 
+def pack_whole_documents(
+    spark: SparkSession, documents: str, tokenizer: str, destination: str, window: int = WINDOW, end_id: int = 1
+) -> DataFrame:
+    """Write the documents as padded training sequences, cutting only those that are longer than `window` tokens."""
+    pieces = cut_documents(read_source(spark, documents, destination), tokenizer, window, end_id)
+    return store_table(assemble_sequences(place_pieces(pieces, window), window, end_id), destination)
+
+
+def collapse_loops(spark: SparkSession, documents: str, destination: str, min_words: int = MIN_RUN_WORDS) -> DataFrame:
+    """Write the documents with their periodic runs, and with their words after each run is cut to one period."""
+    return store_table(collapse_runs(read_source(spark, documents, destination), min_words), destination)
+
+
+def merge_conversations(spark: SparkSession, turns: str, destination: str, ends: str) -> DataFrame:
+    """Write the trie of the conversations, each shared turn once, and to `ends` the node at which each one stops."""
+    read_source(spark, turns, ends)
+    rows = read_source(spark, turns, destination)
+    trie = build_prefix_trie(rows)
+    write_table(trie.ends.selectExpr("explode(conv_ids) AS conv_id", "node"), ends)
+    return store_table(trie.with_turns(rows), destination)
+
+
 def encode_texts(spark: SparkSession, documents: str, tokenizer: str, destination: str) -> DataFrame:
     """Write the documents with their token `ids`."""
     encoded = BytePairTokenizer.from_file(tokenizer).encode(read_source(spark, documents, destination))
@@ -127,6 +152,9 @@ JOBS = (
     score_quality,
     format_chats,
     pack_sequences,
+    pack_whole_documents,
+    collapse_loops,
+    merge_conversations,
     encode_texts,
     decode_ids,
     group_documents,

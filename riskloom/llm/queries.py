@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from hashlib import sha256
+from itertools import batched, groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import chat
+from riskloom.llm.best_fit import cut_documents, place_pieces
 from riskloom.llm.bpe import BytePairTokenizer
 from riskloom.llm.embedding_dedup import near_duplicate_vectors
 from riskloom.llm.jaccard import jaccard_groups
 from riskloom.llm.language_models import PartialMatchModel, UnigramModel
 from riskloom.llm.line_dedup import drop_boilerplate
 from riskloom.llm.packing import pack_documents
+from riskloom.llm.periodic_runs import collapse_runs
+from riskloom.llm.prefix_trie import build_prefix_trie
 from riskloom.llm.quality_classifier import LineCrf, fit_line_crf
 from riskloom.llm.quality_rules import apply_quality_rules
 from riskloom.llm.tallies import sum_by_document
@@ -30,6 +39,7 @@ URL_RULES = [
 MIN_QUALITY = 0.7
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+DIGESTS_PER_BATCH = 10_000
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -151,3 +161,63 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links at a cosine of 0.95 or more, its group, and whether it is the one kept of that group."""
     return near_duplicate_vectors(corpus_table(spark, data_dir, "embeddings"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest, and SHA-256 digests of all runs and of what is left.
+
+    Of equally long runs the earliest counts, and then that with the shortest period. The digest of the runs covers
+    one line 'start,length,period' for each.
+    """
+    lines = "array_join(transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\\n')), '')"
+    longest = "get(runs, int(array_position(runs.length, array_max(runs.length))) - 1)"
+    found = collapse_runs(documents.select("doc_id", "text")).withColumn("longest", F.expr(longest))
+    return found.selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "longest.*",
+        "1000 * longest.length DIV longest.period AS exponent_milli",
+        f"sha2({lines}, 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
+
+
+def _digests_of_ends(ends: DataFrame) -> DataFrame:
+    """Per node, the SHA-256 of its ids joined by commas. They pass through it row by row, so none are gathered."""
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, str]]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        for node, parts in groupby(rows, itemgetter(0)):
+            digest = sha256(next(parts)[1].encode())
+            for _, ids in parts:
+                digest.update(f",{ids}".encode())
+            yield node, digest.hexdigest()
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batched(digests(batches), DIGESTS_PER_BATCH):
+            yield pa.record_batch(list(map(list, zip(*rows, strict=True))), ["node", "ends_sha256"])
+
+    ordered = ends.repartition("node").sortWithinPartitions("node", F.col("conv_ids")[0])
+    listed = ordered.select("node", F.array_join(F.col("conv_ids").cast("array<string>"), ","))
+    return listed.mapInArrow(in_batches, "node binary, ends_sha256 string")
+
+
+def prefix_digests(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' trie, with the code points that it saves and a digest of who ends there."""
+    trie = build_prefix_trie(turns, conversations)
+    return trie.nodes.join(_digests_of_ends(trie.ends), "node", "left").selectExpr(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved AS saved_tokens",
+        "coalesce(ends_sha256, sha2('', 256)) AS ends_sha256",
+    )
+
+
+def best_fit_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in sequences of 4,096 tokens, cut only if it is longer, with a checksum of its ids."""
+    pieces = cut_documents(corpus_table(spark, data_dir, "documents"), tokenizer_path(WORD_TOKENIZER))
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

@@ -2,7 +2,10 @@
 
 import random
 import re
+from collections import Counter, defaultdict
 from hashlib import sha256
+from itertools import groupby
+from operator import eq
 
 DOCUMENTS = "doc_id long, source string, text string"
 
@@ -56,3 +59,37 @@ def components(ids, links):
 
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def periodic_runs(found, min_words=12):
+    """Each run of a list of words as (start, length, period), by trying every period from every word."""
+    smallest = {}
+    for period in range(1, len(found) // 2 + 1):
+        start = 0
+        for repeats, stretch in groupby(map(eq, found, found[period:])):
+            matches = len(list(stretch))
+            if repeats and matches + period >= max(min_words, 2 * period):
+                smallest.setdefault((start, matches + period), period)
+            start += matches
+    return sorted(((*span, period) for span, period in smallest.items()), key=lambda run: (run[0], run[2]))
+
+
+def collapsed(found, runs):
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return " ".join(word for place, word in enumerate(found) if place not in dropped)
+
+
+def trie_nodes(conversations):
+    """The rows of `prefix_digests` for lists of (role, text) by id, from the members of every prefix."""
+    members = defaultdict(list)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    children, nodes = Counter(prefix[:-1] for prefix in members if prefix), []
+    for prefix, ids in members.items():
+        subtree = [other for other in members if other[: len(prefix)] == prefix]
+        saved = sum((len(members[other]) - 1) * len(other[-1][1]) for other in subtree if other)
+        ends = digest(",".join(str(conv_id) for conv_id in ids if len(conversations[conv_id]) == len(prefix)))
+        parent, leaves = members[prefix[:-1]][0] if prefix else None, sum(not children[other] for other in subtree)
+        nodes.append((ids[0], len(prefix), parent, len(ids), children[prefix], leaves, saved, ends))
+    return sorted(nodes)
