@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.columns import derive, measure_columns
-from riskloom.functions.literals import quoted
+from riskloom.functions.literals import quoted, text
 from riskloom.functions.numeric import nan_to_null
 from riskloom.sources.files import is_within
 
@@ -20,6 +21,11 @@ FORMAT_BY_SUFFIX = {".csv": "csv", ".parquet": "parquet", ".pq": "parquet"}
 # Standard CSV: quotes are doubled, a backslash is plain text and blanks belong to the value.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# With one of these options, lines and quotes are not the usual ones, or the caller has said how to read them.
+OWN_DIALECT_OPTIONS = {"multiline", "quote", "escape", "comment", "linesep", "encoding", "charset"}
+MAX_LISTED_FILES = 10_000
+FILE_PATH = "_metadata.file_path"
+
 
 def table_format(path: str) -> str:
     """The format that the suffix of `path` stands for."""
@@ -39,18 +45,43 @@ def load(spark: SparkSession, path: str, source: str, **options: Any) -> DataFra
         raise
 
 
+def _may_continue(line: Column, separator: str) -> Column:
+    """Whether a record may go on beyond this line, because its quotes do not all pair up around whole fields.
+
+    A line of nothing but blanks counts too, since only the reader of whole files keeps it.
+    """
+    edge = f"\\Q{separator}\\E"
+    unpaired = F.regexp_replace(line, f'(?<=^|{edge})"(?:[^"]++|"")*+"(?={edge}|\\z)', "").contains('"')
+    return (line.contains('"') & unpaired) | line.rlike(r"^[\x00-\x20]+\z")
+
+
+def _read_csv(spark: SparkSession, path: str, schema: StructType | str | None, given: Mapping[str, Any]) -> DataFrame:
+    """Split the files in which every line is a record among many tasks, and read each of the others in one."""
+    strict = {"multiLine": True, "mode": "FAILFAST", "enforceSchema": False, "inferSchema": schema is None}
+    options = {name.lower(): value for name, value in {**CSV_DIALECT, **strict, **given, "schema": schema}.items()}
+    if not OWN_DIALECT_OPTIONS.isdisjoint(map(str.lower, given)):
+        return load(spark, path, "csv", **options)
+    continues = _may_continue(F.col("value"), options.get("sep") or options.get("delimiter") or ",")
+    files = load(spark, path, "text", **given).where(continues).select(FILE_PATH).distinct()
+    unsplit = [file for (file,) in files.take(MAX_LISTED_FILES + 1)]
+    table = load(spark, path, "csv", **options | {"multiline": bool(unsplit)})
+    if not unsplit or len(unsplit) > MAX_LISTED_FILES or len(unsplit) == len(table.inputFiles()):
+        return table
+    by_line = load(spark, path, "csv", **options | {"multiline": False, "schema": table.schema})
+    is_unsplit = F.expr(f"{FILE_PATH} IN ({', '.join(map(text, unsplit))})")
+    return table.where(is_unsplit).union(by_line.where(~is_unsplit))
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None, **options: Any) -> DataFrame:
     """Read a table; `options` go to Spark's reader.
 
-    CSV types are inferred, at the cost of a second scan, unless `schema` declares them. Quoted text
-    may span lines, so each CSV file is read by one task; pass `multiLine=False` to split large files
-    that hold no such text.
+    CSV types are inferred, at the cost of a scan, unless `schema` declares them. Quoted text may span lines, and a
+    file that has such text must be read by one task. So all lines are first checked for unpaired quotes, in parallel,
+    and every other file is split among tasks. Pass `multiLine` to spare that scan if you know your files.
     """
-    source = table_format(path)
-    if source == "csv":
-        strict = {"multiLine": True, "mode": "FAILFAST", "enforceSchema": False, "inferSchema": schema is None}
-        options = {**CSV_DIALECT, **strict, **options}
-    return load(spark, path, source, schema=schema, **options)
+    if table_format(path) == "csv":
+        return _read_csv(spark, path, schema, options)
+    return load(spark, path, "parquet", schema=schema, **options)
 
 
 def read_source(spark: SparkSession, path: str, destination: str) -> DataFrame:

@@ -1,9 +1,13 @@
 """Tables, extracts and stores. All file contents here, the broken ones too, are made up for the tests."""
 
+import csv
+
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.jobs.intake import compact_table, export_table, ingest_extracts
 from riskloom.operators.rows import align, binarize_target, stack
+from riskloom.session import tuned
 from riskloom.sources.extracts import parse_extracts
 from riskloom.sources.files import read_json, write_json
 from riskloom.sources.stores import PREDICTION_SCHEMA, PredictionStore, read_split, write_splits
@@ -38,6 +42,41 @@ def test_csv_types_are_inferred_and_reader_options_pass_through(spark, tmp_path)
     assert rows(loaded) == [(1, 7.5, " 36 months")]
 
 
+def test_a_large_csv_file_is_split_among_tasks_unless_a_record_spans_lines(spark, tmp_path):
+    folder, notes = tmp_path / "with blank.csv", [f'say "{n}", twice' for n in range(3_000)]
+    folder.mkdir()
+    for name, texts in {"plain": notes, "broken": [f"{note}\n1,and go on" for note in notes]}.items():
+        with (folder / f"{name}.csv").open("w", newline="") as file:
+            csv.writer(file).writerows([("file", "note"), *((name, text) for text in texts)])
+
+    def tasks_and_notes(path, **options):
+        read = read_table(spark, str(path), **options).withColumn("task", F.spark_partition_id()).toPandas()
+        return {name: (own.task.nunique(), sorted(own.note)) for name, own in read.groupby("file")}
+
+    with tuned(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        alone, mixed = tasks_and_notes(folder / "plain.csv"), tasks_and_notes(folder)
+        assert alone["plain"][0] >= 8 and mixed["plain"][0] >= 8
+        assert alone["plain"][1] == mixed["plain"][1] == sorted(notes)
+        assert mixed["broken"] == (1, [f"{note}\n1,and go on" for note in sorted(notes)])
+        assert tasks_and_notes(folder / "plain.csv", multiLine=True)["plain"][0] == 1
+
+
+@pytest.mark.parametrize(
+    ("content", "options", "expected"),
+    [
+        ('a,b,c\n5" disk,"two\nlines",7" disk\n', {}, [('5" disk', "two\nlines", '7" disk')]),
+        ('a|b\n"x|"|"y\nz"\n', {"sep": "|"}, [("x|", "y\nz")]),
+        ("a,b\n'two\nlines',x\n", {"quote": "'"}, [("two\nlines", "x")]),
+        ("a\n \nx\n", {}, [(" ",), ("x",)]),
+        ("a,b\na,b\n", {}, [("a", "b")]),
+    ],
+    ids=["even number of quotes", "own separator", "own quote", "line of blanks", "row like the header"],
+)
+def test_lines_that_only_look_like_records_do_not_get_a_file_split(spark, tmp_path, content, options, expected):
+    (tmp_path / "t.csv").write_text(content)
+    assert rows(read_table(spark, f"{tmp_path}/t.csv", **options)) == expected
+
+
 def test_missing_paths_and_unknown_suffixes_fail(spark, tmp_path):
     write_table(spark.range(1), f"{tmp_path}/t.pq")
     with pytest.raises(FileNotFoundError):
