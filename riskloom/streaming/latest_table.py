@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import time
 from collections.abc import Sequence
 from contextlib import suppress
-from dataclasses import dataclass
-from itertools import count
+from dataclasses import dataclass, field
 from json import JSONDecodeError
 from typing import NamedTuple
 
@@ -15,14 +16,16 @@ from riskloom.columns import derive
 from riskloom.functions.literals import quoted
 from riskloom.operators.rows import union_all
 from riskloom.runtime import materialize, small_table
-from riskloom.sources.files import read_json, write_json
+from riskloom.sources.files import locate, read_json, write_json
 from riskloom.sources.tables import read_table, store_table
 
+RETENTION_SECONDS = 3_600.0
+
 
 class Part(NamedTuple):
-    """One Parquet folder of a table."""
+    """One Parquet folder of a table, named after the version that added it."""
 
-    slot: int
+    version: int
     rows: int
 
 
@@ -30,11 +33,19 @@ class Part(NamedTuple):
 class LiveTable:
     """A folder of Parquet parts, and a manifest that names those that count.
 
-    A change is written to a slot that is not in use and takes effect with the next manifest, so the table is
-    never seen half changed. Two manifests are written in turn; one that was cut short leaves the other in force.
+    A change is written as a new part and takes effect with the next manifest, so the table is never seen half
+    changed. Two manifests are written in turn; one that was cut short leaves the other in force.
+
+    A replaced part stays for `retention_seconds`, so a DataFrame from `read` can be used for at least that long. A
+    later change then removes it, provided that this object wrote it; the parts of earlier runs are left alone.
     """
 
     path: str
+    retention_seconds: float = field(default=RETENTION_SECONDS, kw_only=True)
+    _expiries: dict[Part, float] = field(default_factory=dict, init=False, repr=False, compare=False)
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/part-{version}.parquet"
 
     def _state(self, spark: SparkSession) -> tuple[int, list[Part]]:
         states = [(0, [])]
@@ -45,7 +56,7 @@ class LiveTable:
         return max(states)
 
     def _read_parts(self, spark: SparkSession, parts: Sequence[Part], schema: str) -> DataFrame:
-        tables = [read_table(spark, f"{self.path}/part-{part.slot}.parquet", schema) for part in parts]
+        tables = [read_table(spark, self._folder(part.version), schema) for part in parts]
         return union_all(tables or [small_table(spark, [], schema)])
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
@@ -55,10 +66,19 @@ class LiveTable:
     def replace(self, rows: DataFrame, keep_parts: int = 0) -> None:
         """Put `rows` in the place of all parts but the first `keep_parts`."""
         version, parts = self._state(rows.sparkSession)
-        slot = next(slot for slot in count() if all(part.slot != slot for part in parts))
-        written = Part(slot, store_table(rows, f"{self.path}/part-{slot}.parquet").count())
+        written = Part(version + 1, store_table(rows, self._folder(version + 1)).count())
         manifest = {"version": version + 1, "parts": [part._asdict() for part in (*parts[:keep_parts], written)]}
         write_json(rows.sparkSession, manifest, f"{self.path}/manifest-{version % 2}.json")
+        self._expiries[written] = math.inf
+        self._retire(rows.sparkSession, parts[keep_parts:])
+
+    def _retire(self, spark: SparkSession, replaced: Sequence[Part]) -> None:
+        now = time.monotonic()
+        self._expiries.update({part: now + self.retention_seconds for part in replaced if part in self._expiries})
+        for part in [part for part, expiry in self._expiries.items() if expiry <= now]:
+            file_system, location = locate(spark, self._folder(part.version))
+            file_system.delete(location, True)
+            del self._expiries[part]
 
 
 @dataclass(frozen=True)

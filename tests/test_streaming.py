@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -77,8 +78,21 @@ def test_a_small_upsert_writes_little_and_ignores_stale_rows(spark, table, tmp_p
     assert rows(latest.read(spark, VERSION_SCHEMA), "key") == expected
 
 
+def test_a_reader_outlasts_later_batches_until_its_parts_expire(spark, table, tmp_path, monkeypatch):
+    LiveTable(f"{tmp_path}/t").replace(table(VERSION_SCHEMA, (1, 0, "of an earlier run")))
+    totals, clock = LiveTable(f"{tmp_path}/t", retention_seconds=60), iter([0, 10, 20, 75])
+    monkeypatch.setattr(latest_table, "time", SimpleNamespace(monotonic=lambda: next(clock)))
+    totals.replace(table(VERSION_SCHEMA, (1, 1, "seen")))
+    seen = totals.read(spark, VERSION_SCHEMA)
+    for version in (2, 3):
+        totals.replace(table(VERSION_SCHEMA, (1, version, "later")))
+    assert rows(seen) == [(1, 1, "seen")]
+    totals.replace(table(VERSION_SCHEMA, (1, 4, "last")))
+    assert sorted(part.stem for part in Path(totals.path).glob("part-*")) == ["part-1", "part-3", "part-4", "part-5"]
+
+
 def test_many_upserts_leave_few_parts(spark, table, tmp_path):
-    latest = LatestTable(f"{tmp_path}/t", "key", ["version"])
+    latest = LatestTable(f"{tmp_path}/t", "key", ["version"], retention_seconds=0)
     for key in range(12):
         latest.upsert(table(VERSION_SCHEMA, (key, 1, "added")))
     assert latest.read(spark, VERSION_SCHEMA).count() == 12 and len(list(Path(latest.path).glob("part-*"))) <= 4
