@@ -160,3 +160,12 @@ def test_feature_groups_switch_off_and_fitted_edges_are_saved(spark, table, tmp_
     assert set(column(derived, "loan_amnt_bucket")) == {None}
     with pytest.raises(ValueError, match="feature groups"):
         FeatureEngineer(["polynomials"])
+
+
+def test_labelling_keeps_the_certain_loans_and_reports_the_rest(spark, table, tmp_path):
+    statuses = [(1, "Fully Paid"), (1, "Fully Paid"), (2, "Charged Off"), (3, "Current"), (4, None), (5, "fully paid")]
+    paths = [f"{tmp_path}/{name}.parquet" for name in ("loans", "statuses")]
+    write_table(table("id bigint, is_default int", *((n, 1) for n in (1, 2, 2, 3, 4, 5, 6))), paths[0])
+    write_table(table("id bigint, loan_status string", *statuses, (9, "Default")), paths[1])
+    assert rows(preprocessing.label_loans(spark, *paths, f"{tmp_path}/out"), "id") == [(1, 0), (2, 1), (2, 1)]
+    assert read_json(spark, f"{tmp_path}/out/report.json") == {"dropped_rows": 4, "repaid": 1, "defaulted": 2}
