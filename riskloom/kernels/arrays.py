@@ -1,7 +1,9 @@
-"""Conversions between Arrow list columns and NumPy matrices."""
+"""From Arrow batches and list columns to NumPy matrices, and back."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,3 +18,17 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as a list column."""
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def groups(labels: np.ndarray) -> dict[int, np.ndarray]:
+    """The positions that hold each label."""
+    order = np.argsort(labels, kind="stable")
+    parts = np.split(order, np.flatnonzero(np.diff(labels[order])) + 1)
+    return {labels[part[0]].item(): part for part in parts if len(part)}
+
+
+def by_fit(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Each batch divided by its column `fit`, which tells apart the rows of models that are fitted side by side."""
+    for batch in batches:
+        fits = pc.unique(batch["fit"]).to_pylist()
+        yield from ((fit, batch.filter(pc.equal(batch["fit"], fit)) if len(fits) > 1 else batch) for fit in fits)

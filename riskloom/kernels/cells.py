@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from riskloom.kernels.arrays import to_matrix
+from riskloom.kernels.arrays import groups, to_lists, to_matrix
 from riskloom.kernels.space import CutTree, Metric
 
 BLOCK_POINTS = 256
@@ -48,13 +48,6 @@ class Hits(NamedTuple):
         return pa.table(keys | {"distance": self.distance})
 
 
-def _groups(labels: np.ndarray) -> dict[int, np.ndarray]:
-    """The positions that hold each label."""
-    order = np.argsort(labels, kind="stable")
-    distinct, starts = np.unique(labels[order], return_index=True)
-    return dict(zip(distinct.tolist(), np.split(order, starts)[1:], strict=True))
-
-
 def _kth_smallest(values: np.ndarray, k: int) -> np.ndarray:
     return np.partition(values, k - 1, axis=1)[:, k - 1] if values.shape[1] >= k else np.full(len(values), np.inf)
 
@@ -63,17 +56,17 @@ def _kth_smallest(values: np.ndarray, k: int) -> np.ndarray:
 class CellSearch:
     """Finds each query's `k` nearest points, itself included. Radii are squared distances.
 
-    The `cells` are cut along the axes of the metric's rotated `view`.
+    The `cells` are cut along the axes of the `rotation`, if there is one.
     """
 
     cells: CutTree
     metric: Metric
     k: int
-    view: int = 0
+    rotation: np.ndarray | None = None
 
     def home(self, vectors: np.ndarray) -> np.ndarray:
         """The cell that each vector lies in."""
-        return self.cells.home(self.metric.rotated(vectors, self.view))
+        return self.cells.home(self.metric.rotated(vectors, self.rotation))
 
     def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Append each row's `cell`."""
@@ -82,7 +75,7 @@ class CellSearch:
 
     def divide(self, sample: pa.Table, part_size: int) -> pa.Table:
         """The cuts that divide one cell's sampled rows into parts of at most `part_size`."""
-        points = self.metric.rotated(to_matrix(sample.sort_by("key")["vector"]), self.view)
+        points = self.metric.rotated(to_matrix(sample.sort_by("key")["vector"]), self.rotation)
         tree = CutTree.fit(points, self.metric, part_size)
         return pa.table({"cell": sample["cell"][:1], "axis": [tree.axis], "cut": [tree.cut], "left": [tree.left]})
 
@@ -95,7 +88,7 @@ class CellSearch:
             hits = self._nearest(Probes(points[queries], radii), points)
             radii = np.zeros(len(queries))
             np.maximum.at(radii, hits.query, np.square(hits.distance) * RADIUS_MARGIN)
-        rows, cells = self.cells.within(self.metric.rotated(points[queries], self.view), self.metric, radii)
+        rows, cells = self.cells.within(self.metric.rotated(points[queries], self.rotation), self.metric, radii)
         probes = members.select(["key", "vector"]).take(queries[rows])
         return probes.append_column("radius", pa.array(radii[rows])).append_column("cell", pa.array(cells))
 
@@ -108,19 +101,51 @@ class CellSearch:
         return hits.between(probes, members)
 
     def answer_at_home(self, members: pa.Table) -> pa.Table:
-        """Each query's nearest members of its own cell."""
-        members, parts = members.sort_by("key"), []
-        points, queries = to_matrix(members["vector"]), np.flatnonzero(members["is_query"].to_numpy())
-        for rows in np.array_split(queries, len(queries) // BLOCK_POINTS + 1):
-            squared, error = self.metric.estimate(points[rows], points)
+        """Each member's nearest members of its own cell."""
+        members = members.sort_by("key")
+        points = to_matrix(members["vector"])
+        return self._among(points, points).between(members, members)
+
+    def scan(self, queries: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The vectors in a whole partition that are nearest to each of a few `queries`, which go by position."""
+        best, vectors = Hits.joined([]), queries[:0]
+        for batch in filter(len, batches):
+            points = to_matrix(batch["vector"])
+            found = self._among(queries, points)
+            best = Hits.joined([best, found._replace(point=found.point + len(vectors))]).nearest(self.k)
+            best, vectors = best._replace(point=np.arange(len(best.point))), np.vstack([vectors, points])[best.point]
+        if len(vectors):
+            yield pa.record_batch({"query": best.query, "distance": best.distance, "vector": to_lists(vectors)})
+
+    def introduce(self, members: pa.Table) -> pa.Table:
+        """The pairs within each `circle` that lie within the first one's `reach` and are not yet `known` to it."""
+        points, limits, found = to_matrix(members["vector"]), np.square(members["reach"].to_numpy()), []
+        for circle in groups(members["circle"].to_numpy()).values():
+            squared, error = self.metric.estimate(points[circle], points[circle])
+            found.append(circle[np.argwhere(squared <= (limits[circle] + error)[:, None])])
+        (queries, others), tags = np.concatenate(found).T, members["tag"].to_numpy()
+        for known in to_matrix(members["known"]).T:
+            is_new = known[queries] != tags[others]
+            queries, others = queries[is_new], others[is_new]
+        return Hits(queries, others, self._distances(points, queries, points, others)).between(members, members)
+
+    def _distances(self, queries: np.ndarray, query: np.ndarray, points: np.ndarray, point: np.ndarray) -> np.ndarray:
+        parts = np.array_split(np.arange(len(query)), len(query) // BLOCK_QUERIES + 1)
+        return np.concatenate([self.metric.between(queries[query[part]], points[point[part]]) for part in parts])
+
+    def _among(self, queries: np.ndarray, points: np.ndarray) -> Hits:
+        """Compare queries, a block at a time, with all `points`."""
+        parts = []
+        for rows in np.array_split(np.arange(len(queries)), len(queries) // BLOCK_POINTS + 1):
+            squared, error = self.metric.estimate(queries[rows], points)
             row, point = np.nonzero(squared <= (_kth_smallest(squared, self.k) + 2 * error)[:, None])
-            parts.append(Hits(rows[row], point, self.metric.between(points[rows[row]], points[point])).nearest(self.k))
-        return Hits.joined(parts).between(members, members)
+            parts.append(Hits(rows[row], point, self._distances(queries, rows[row], points, point)).nearest(self.k))
+        return Hits.joined(parts)
 
     def _block_radii(self, points: np.ndarray) -> np.ndarray:
         """A first radius that holds k points: the k-th nearest in each point's own block."""
         radii = np.empty(len(points))
-        for block in _groups(CutTree.fit(points, self.metric, BLOCK_POINTS).home(points)).values():
+        for block in groups(CutTree.fit(points, self.metric, BLOCK_POINTS).home(points)).values():
             others = points[block] if len(block) >= self.k else points
             for rows in np.array_split(block, len(block) // BLOCK_POINTS + 1):
                 squared, error = self.metric.estimate(points[rows], others)
@@ -130,10 +155,10 @@ class CellSearch:
     def _nearest(self, probes: Probes, points: np.ndarray) -> Hits:
         """Compare queries, a bounded number at a time, with only the blocks of points that they reach."""
         tree = CutTree.fit(points, self.metric, BLOCK_POINTS)
-        blocks, results = _groups(tree.home(points)), []
+        blocks, results = groups(tree.home(points)), []
         for chunk in np.array_split(np.argsort(tree.home(probes.vectors)), len(probes.radii) // BLOCK_QUERIES + 1):
             rows, leaves = tree.within(probes.vectors[chunk], self.metric, probes.radii[chunk])
-            visits = ((chunk[rows[at]], blocks[leaf]) for leaf, at in _groups(leaves).items())
+            visits = ((chunk[rows[at]], blocks[leaf]) for leaf, at in groups(leaves).items())
             hits = Hits.joined(self._compare(probes, points, visitors, block) for visitors, block in visits)
             results.append(hits.nearest(self.k))
         return Hits.joined(results)

@@ -45,14 +45,20 @@ class Metric:
             squared += self.mismatch * (queries[:, column, None] != points[:, column])
         return squared, ROUNDING * (left_norms + right_norms.max() + self.mismatch)
 
-    def rotated(self, points: np.ndarray, view: int) -> np.ndarray:
-        """The points under the random rotation numbered `view`, which keeps their distances; view 0 is no rotation."""
-        if not view:
+    def rotated(self, points: np.ndarray, rotation: np.ndarray | None) -> np.ndarray:
+        """The points with their numbers under a rotation, if there is one, which keeps their distances."""
+        if rotation is None:
             return points
         width = len(self.scales)
-        rotation = np.linalg.qr(np.random.default_rng(view).standard_normal((width, width))).Q
         return np.hstack([points[:, :width] / self.scales @ rotation * self.scales, points[:, width:]])
 
+    def random_rotation(self, sample: np.ndarray, seed: int) -> np.ndarray:
+        """A rotation whose first axes lean to the directions in which `sample` spreads; cuts there part few pairs."""
+        numbers = sample[:, : len(self.scales)] / self.scales
+        centered = numbers - numbers.mean(axis=0)
+        spread = centered.T @ centered
+        return np.linalg.qr(spread @ np.random.default_rng(seed).standard_normal(spread.shape)).Q
+
     def to_box(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
         """Squared distances to the bounding box of `points`; no point is nearer than that."""
         return self.along(queries - queries.clip(points.min(axis=0), points.max(axis=0))).sum(axis=1)

@@ -7,31 +7,37 @@
 4. Each cell answers its visitors, and a window keeps the best answers per query.
 
 In many dimensions a radius touches most cells, and the cost grows with the square of the table. With a
-`recall` below 1, space is instead cut under several random rotations, and a query looks only at its own
-cell in each. An exact search for a sample of the queries tells how many rotations that takes.
+`recall` below 1, space is instead cut under a fixed number of random rotations, and a row looks only at its
+own cell in each. A sample of the queries is compared with all rows. While too few of their true neighbors
+have been found, each row's neighbors are introduced to one another (Dong, Charikar and Li, 2011). Every step
+sends a row to a bounded number of places, whatever the size of the table.
 """
 
 from __future__ import annotations
 
+import logging
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from riskloom.columns import KEY, derive
+from riskloom.columns import KEY, derive, named
 from riskloom.functions.draws import uniform
 from riskloom.functions.literals import double, quoted
 from riskloom.functions.numeric import finite
 from riskloom.kernels.arrays import to_matrix
-from riskloom.kernels.cells import CellSearch
+from riskloom.kernels.cells import RADIUS_MARGIN, CellSearch
 from riskloom.kernels.space import CutTree, Metric
 from riskloom.operators.quantiles import summarize_columns
-from riskloom.runtime import as_lookup, broadcast_if_small, concurrently, materialize, shuffle_partitions
+from riskloom.runtime import RollingCheckpoint, broadcast_if_small, concurrently, materialize, shuffle_partitions
+
+log = logging.getLogger(__name__)
 
 # Cell sizes depend on the data alone, so that an approximate result is the same on any cluster.
 MIN_CELL_ROWS = 2_048
@@ -48,8 +54,11 @@ TASK_ROWS = 16_384
 MAX_TASKS_PER_PARTITION = 8
 
 CALIBRATION_QUERIES = 512
-VIEWS_PER_STEP = 8
-MAX_VIEWS = 512
+STANDARD_ERRORS = 2
+VIEWS = 6
+# While rows are introduced, each keeps this many times the wanted neighbors, and more if one round is not enough.
+LIST_WIDTHS = (4, 4, 5, 6, 7, 8, 10, 12, 14, 16)
+MIN_WANTED = 5
 MAX_CELLS_PER_VIEW = 2**15
 CUTS_SCHEMA = "cell bigint, axis array<bigint>, cut array<double>, left array<bigint>"
 
@@ -91,9 +100,9 @@ def _cuts_per_cell(sites: DataFrame, search: CellSearch, part_rows: int) -> list
     return [(cell, CutTree(*arrays)) for cell, *arrays in sorted(cuts.collect())]
 
 
-def _divide_space(sites: DataFrame, site_count: int, cell_rows: int, metric: Metric, k: int, view: int) -> CellSearch:
+def _divide_space(sites: DataFrame, site_count: int, cell_rows: int, search: CellSearch) -> CellSearch:
     """Refine the cells in steps, so that no task sees more than a bounded sample."""
-    search, rows_per_cell = CellSearch(CutTree(), metric, k + 1, view), site_count
+    rows_per_cell = site_count
     while rows_per_cell > cell_rows:
         rows_per_cell = max(cell_rows, rows_per_cell // MAX_PARTS_PER_STEP)
         search = replace(search, cells=search.cells.refined(_cuts_per_cell(sites, search, rows_per_cell)))
@@ -110,9 +119,9 @@ def _answer_schema(sites: DataFrame) -> StructType:
     return sites.selectExpr("key", "key AS neighbor", "0D AS distance").schema
 
 
-def _ranked(answers: DataFrame, search: CellSearch) -> DataFrame:
+def _ranked(answers: DataFrame, k: int) -> DataFrame:
     rank = "row_number() OVER (PARTITION BY key ORDER BY distance, neighbor)"
-    return derive(answers.where("key <> neighbor"), neighbor_rank=rank).where(f"neighbor_rank < {search.k}")
+    return derive(answers.where("key <> neighbor"), neighbor_rank=rank).where(f"neighbor_rank <= {k}")
 
 
 def _search(sites: DataFrame, search: CellSearch, tasks: int) -> DataFrame:
@@ -120,44 +129,114 @@ def _search(sites: DataFrame, search: CellSearch, tasks: int) -> DataFrame:
     probe_schema = sites.selectExpr("key", "vector", "0D AS radius", "0L AS cell").schema
     probes = members.applyInArrow(lambda cell: search.route(cell), probe_schema)
     visits = probes.repartition(tasks, "cell").groupBy("cell").cogroup(members)
-    return _ranked(visits.applyInArrow(lambda guests, cell: search.answer(guests, cell), _answer_schema(sites)), search)
+    answers = visits.applyInArrow(lambda guests, cell: search.answer(guests, cell), _answer_schema(sites))
+    return _ranked(answers, search.k - 1)
+
+
+@dataclass(frozen=True)
+class _Truth:
+    """Sampled `queries` (key, vector), and for each the `distances` and `vectors` of its true neighbors in order."""
+
+    queries: pa.Table
+    distances: np.ndarray
+    vectors: np.ndarray
+
+    @classmethod
+    def find(cls, sites: DataFrame, queries: pa.Table, search: CellSearch) -> _Truth:
+        """Compare the queries with all rows where those lie. Each one's nearest is itself, and is left out."""
+        scan = partial(search.scan, to_matrix(queries["vector"]))
+        nearest = sites.select("vector").mapInArrow(scan, "query bigint, distance double, vector array<double>")
+        ranked = derive(nearest, place="row_number() OVER (PARTITION BY query ORDER BY distance, vector)")
+        found = ranked.where(f"place <= {search.k} AND place > 1").toArrow()
+        found = found.sort_by([("query", "ascending"), ("place", "ascending")])
+        return cls(queries, found["distance"].to_numpy().reshape(len(queries), -1), to_matrix(found["vector"]))
 
+    def recall_of_views(self, views: Sequence[CellSearch]) -> float:
+        """A lower confidence bound on the share of true pairs that have a cell in common."""
+        queries, shape = to_matrix(self.queries["vector"]), self.distances.shape
+        meets = [view.home(queries)[:, None] == view.home(self.vectors).reshape(shape) for view in views]
+        return _lower_bound(np.any(meets, axis=0).mean(axis=1))
 
-def _sampled_true_pairs(sites: DataFrame, query_count: int, search: CellSearch, tasks: int) -> pa.Table:
-    """The `vector` of about `CALIBRATION_QUERIES` queries, each beside that of every `true_neighbor`."""
-    sampled = f"is_query AND {uniform('key', 'calibration')} < {double(CALIBRATION_QUERIES / query_count)}"
-    pairs = sites.join(as_lookup(_search(derive(sites, is_query=sampled), search, tasks)), "key")
-    neighbors = sites.selectExpr("key AS neighbor", "vector AS true_neighbor")
-    return neighbors.join(as_lookup(pairs), "neighbor").select("vector", "true_neighbor").toArrow()
+    def recall_of(self, sampled_pairs: DataFrame) -> float:
+        """A lower confidence bound on the share of found neighbors that are no farther than the last true one."""
+        queries, wanted = self.distances.shape
+        limits = pa.table({"key": self.queries["key"], "farthest": self.distances[:, -1] * RADIUS_MARGIN})
+        pairs = sampled_pairs.join(sampled_pairs.sparkSession.createDataFrame(limits).hint("broadcast"), "key")
+        right = pairs.where(f"neighbor_rank <= {wanted} AND distance <= farthest").groupBy("key").count()
+        counts = right.toArrow()["count"].to_numpy()
+        return _lower_bound(np.pad(counts, (0, queries - len(counts))) / wanted)
 
 
-def _enough_views(
-    spark: SparkSession, true_pairs: pa.Table, divide: Callable[[int], CellSearch], recall: float
-) -> list[CellSearch]:
-    """Add rotated divisions of space until the share `recall` of the pairs has met in a cell of one of them."""
-    queries, neighbors = map(to_matrix, true_pairs.columns)
-    views, has_met = [], np.zeros(len(queries), dtype=bool)
-    while has_met.mean() < recall:
-        if len(views) >= MAX_VIEWS:
-            raise ValueError(f"A recall of {recall} is out of reach of {MAX_VIEWS} rotations; search exactly instead")
-        for view in concurrently(spark, *(partial(divide, len(views) + step) for step in range(VIEWS_PER_STEP))):
-            views.append(view)
-            has_met |= view.home(queries) == view.home(neighbors)
-    return views
+def _lower_bound(recalls: np.ndarray) -> float:
+    return recalls.mean() - STANDARD_ERRORS * recalls.std() / math.sqrt(len(recalls))
 
 
-def _search_views(sites: DataFrame, views: Sequence[CellSearch], tasks: int) -> DataFrame:
-    """Send each row to one cell per view, and keep the best of the answers that it gets there."""
+def _search_views(sites: DataFrame, views: Sequence[CellSearch], width: int, tasks: int) -> DataFrame:
+    """Send each row to one cell per view, and keep the best `width` of the answers that it gets there."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             vectors = to_matrix(batch["vector"])
-            yield from (batch.append_column("cell", pa.array(v.home(vectors) * len(views) + v.view)) for v in views)
+            for number, view in enumerate(views):
+                yield batch.append_column("cell", pa.array(view.home(vectors) * len(views) + number))
 
-    search, placed = views[0], sites.mapInArrow(place, sites.selectExpr("*", "0L AS cell").schema)
-    cells = placed.repartition(tasks, "cell").groupBy("cell")
-    answers = cells.applyInArrow(lambda cell: search.answer_at_home(cell), _answer_schema(sites))
-    return _ranked(answers.repartition("key").distinct(), search)
+    search = CellSearch(CutTree(), views[0].metric, width + 1)
+    cells = sites.mapInArrow(place, sites.selectExpr("*", "0L AS cell").schema).repartition(tasks, "cell")
+    answers = cells.groupBy("cell").applyInArrow(lambda cell: search.answer_at_home(cell), _answer_schema(sites))
+    return _ranked(answers.repartition("key").distinct(), width)
+
+
+def _introduced(sites: DataFrame, site_count: int, pairs: DataFrame, search: CellSearch, width: int) -> DataFrame:
+    """Each row's best `width` among its neighbors in `pairs`, of which it has no more than that, and theirs.
+
+    A row's circle holds its neighbors and the rows whose neighbor it is. Only the nearest of the latter count, so no
+    hub has a large circle or is in many. Rows go by a hashed `tag` here, and `known` is padded with the row's own.
+    """
+    admirer_no = "row_number() OVER (PARTITION BY neighbor ORDER BY distance, key)"
+    ties = derive(pairs, admirer_no=admirer_no).where(f"admirer_no <= {2 * width}")
+    seats = ties.selectExpr("stack(2, key, xxhash64(neighbor), neighbor, xxhash64(key)) AS (key, circle)")
+    lists = {
+        "reach": f"IF(count(*) < {width}, double('inf'), max(distance))",
+        "known": f"collect_list(xxhash64(neighbor)) || array_repeat(xxhash64(key), int({width + 1} - count(*)))",
+    }
+    circles = seats.groupBy("key").agg(*named({"circles": "collect_set(circle)"}))
+    guests = sites.join(pairs.groupBy("key").agg(*named(lists)), "key").join(circles, "key")
+    seated = guests.selectExpr("key", "xxhash64(key) AS tag", "vector", *lists, "explode(circles) AS circle")
+    rooms = 2 * width * site_count // TASK_ROWS + 1
+    tasks = min(rooms, MAX_TASKS_PER_PARTITION * shuffle_partitions(sites.sparkSession))
+    meetings = derive(seated, room=f"pmod(circle, {rooms})").repartition(tasks, "room").groupBy("room")
+    offers = meetings.applyInArrow(lambda room: search.introduce(room), _answer_schema(sites))
+    return _ranked(offers.unionByName(pairs.drop("neighbor_rank")).repartition("key").distinct(), width)
+
+
+def _search_approximately(
+    sites: DataFrame,
+    counts: tuple[int, int],
+    whole: CellSearch,
+    divide: Callable[[CellSearch], CellSearch],
+    tasks: int,
+    recall: float,
+) -> DataFrame | None:
+    """The neighbors at the wanted `recall`, given the numbers of sites and of queries; None if it is out of reach."""
+    (site_count, query_count), k = counts, whole.k - 1
+    is_sampled = f"{uniform('key', 'calibration')} < {double(CALIBRATION_QUERIES / query_count)}"
+    queries = sites.where(f"is_query AND {is_sampled}").select("key", "vector").toArrow().sort_by("key")
+    rotations = [whole.metric.random_rotation(to_matrix(queries["vector"]), seed) for seed in range(VIEWS)]
+    divisions = (partial(divide, replace(whole, rotation=rotation)) for rotation in rotations)
+    truth, *views = concurrently(sites.sparkSession, partial(_Truth.find, sites, queries, whole), *divisions)
+    if truth.recall_of_views(views) >= recall:
+        return _search_views(sites, views, k, tasks)
+
+    widths, stored = [factor * max(k, MIN_WANTED) for factor in LIST_WIDTHS], RollingCheckpoint()
+    pairs = stored.advance(_search_views(sites, views, widths[0], tasks))
+    for width in widths:
+        pairs = stored.advance(_introduced(sites, site_count, pairs, whole, width))
+        reached = truth.recall_of(pairs.where(is_sampled))
+        log.info("Lists of %d neighbors reach a recall of at least %.3f", width, reached)
+        if reached >= recall:
+            return pairs.where(f"neighbor_rank <= {k}")
+    log.warning("A recall of %s was not reached, so the neighbors are searched exactly", recall)
+    return None
 
 
 def nearest_neighbors(
@@ -184,12 +263,14 @@ def nearest_neighbors(
     cell_rows = cell_rows or _cell_rows(site_count, metric, exact=recall == 1)
     cell_count, partitions = site_count // cell_rows + 1, shuffle_partitions(points.sparkSession)
     tasks = min(2 * cell_count, max(partitions, min(site_count // TASK_ROWS, MAX_TASKS_PER_PARTITION * partitions)))
-    divide = partial(_divide_space, sites, site_count, cell_rows, metric, k)
+    whole, divide = CellSearch(CutTree(), metric, k + 1), partial(_divide_space, sites, site_count, cell_rows)
+    found = None
     if recall < 1 and cell_count > 1 and query_count > CALIBRATION_QUERIES:
-        true_pairs = _sampled_true_pairs(sites, query_count, divide(0), tasks)
-        found = _search_views(sites, _enough_views(points.sparkSession, true_pairs, divide, recall), tasks)
-    else:
-        found = _search(sites, divide(0), tasks)
+        found = _search_approximately(sites, (site_count, query_count), whole, divide, tasks, recall)
+    if found is None:
+        found = _search(sites, divide(whole), tasks)
+    elif query_count < site_count:
+        found = found.join(sites.where("is_query"), "key", "left_semi")
 
     found = found.select("key", "neighbor_rank", "neighbor", "distance")
     if crowd_count:
