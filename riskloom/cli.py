@@ -36,6 +36,8 @@ JOBS: Sequence[Callable[..., Any]] = (
     default_models.train_blend,
     default_models.rank_features,
     default_models.trace_boosting,
+    default_models.review_boosted_trees,
+    default_models.trace_network,
     loss_models.derive_lgd,
     loss_models.derive_ead,
     loss_models.train_loss_models,

@@ -18,7 +18,7 @@ from riskloom.operators.cleaning import CleaningSettings
 from riskloom.operators.resampling import LoanSpace, Oversampling, complete_loans, with_synthetic
 from riskloom.operators.rows import one_per_key, settled
 from riskloom.operators.splits import stratified_split
-from riskloom.runtime import concurrently, materialize
+from riskloom.runtime import Workspace, concurrently, materialize
 from riskloom.sources.files import write_json
 from riskloom.sources.stores import write_splits
 from riskloom.sources.tables import read_source, read_table, write_table
@@ -112,12 +112,15 @@ class ResampledSplits(NamedTuple):
 
 
 def resample_splits(
-    loans: DataFrame, settings: Oversampling = TRAINING_OVERSAMPLING, cleaning: CleaningSettings = CleaningSettings()
+    loans: DataFrame,
+    workspace: Workspace,
+    settings: Oversampling = TRAINING_OVERSAMPLING,
+    cleaning: CleaningSettings = CleaningSettings(),
 ) -> ResampledSplits:
     """Split all settled loans, prepare them by what the train split teaches, and oversample that split."""
-    splits = split_settled(loans)
-    experiment = Experiment.of(splits, cleaning=cleaning)
-    synthetic = materialize(resampling.smote(LoanSpace.of_vectors(experiment.split("train")), settings))
+    splits = split_settled(loans, workspace)
+    experiment = Experiment.of(splits, workspace, cleaning)
+    synthetic = workspace.materialize(resampling.smote(LoanSpace.of_vectors(experiment.split("train")), settings))
     rows = with_synthetic(experiment.prepared, derive(synthetic, split="'train'")).select(*ROW_COLUMNS, "vector")
     counts = concurrently(loans.sparkSession, lambda: count_splits(splits), lambda: count_splits(rows))
     return ResampledSplits(experiment.preparation, rows, *counts)
@@ -129,28 +132,30 @@ def prepare_training_data(
     output: str,
     ratio: float = TRAINING_OVERSAMPLING.ratio,
     neighbors: int = 5,
-    recall: float = 1.0,
+    recall: float = TRAINING_OVERSAMPLING.recall,
     cleaning: CleaningSettings = CleaningSettings(),
 ) -> DataFrame:
     """Split, derive features, clean and oversample; write `splits.parquet` only if the audit passes.
 
     The fitted preparation and `statistics.json` are written beside it. After a failed audit the result
-    is empty and the failed checks are logged. With millions of defaults, set a `recall` below 1.
+    is empty and the failed checks are logged. At any size, the share `recall` of the neighbors that synthetic
+    defaults lean on are truly the nearest. A `recall` of 1 is exact, in time quadratic in the defaults.
     """
     settings = Oversampling(ratio, neighbors, recall=recall)
-    preparation, rows, before, after = resample_splits(read_table(spark, loans), settings, cleaning)
-    table = preparation.unpack(rows)
-    checks = audit_resampling(before, after)
-    failed = [check.check_name for check in checks if check.required and not check.passed]
-    if failed:
-        log.error("Nothing was written, because these checks failed: %s", "; ".join(failed))
-        return table.limit(0)
-
-    written, _ = concurrently(
-        spark,
-        lambda: write_splits(table, f"{output}/splits.parquet"),
-        lambda: preparation.save(spark, f"{output}/preparation"),
-    )
+    with Workspace(spark, "training-data") as workspace:
+        preparation, rows, before, after = resample_splits(read_table(spark, loans), workspace, settings, cleaning)
+        table = preparation.unpack(rows)
+        checks = audit_resampling(before, after)
+        failed = [check.check_name for check in checks if check.required and not check.passed]
+        if failed:
+            log.error("Nothing was written, because these checks failed: %s", "; ".join(failed))
+            return spark.createDataFrame([], table.schema)
+
+        written, _ = concurrently(
+            spark,
+            lambda: write_splits(table, f"{output}/splits.parquet"),
+            lambda: preparation.save(spark, f"{output}/preparation"),
+        )
     report = {"before": _statistics(before), "after": _statistics(after), "checks": [c._asdict() for c in checks]}
     write_json(spark, report, f"{output}/statistics.json")
     return written

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 
-from riskloom.kernels.arrays import to_lists, to_matrix
+from riskloom.kernels.arrays import by_fit, to_lists, to_matrix
 
 PAIR_MOMENTS_SCHEMA = (
     "a int, b int, n bigint, comoment double, mean_a double, mean_b double, spread_a double, spread_b double, "
@@ -81,19 +81,22 @@ def triangular_factor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def log_loss_sums(
-    origin: np.ndarray, parameters: np.ndarray, batches: Iterator[pa.RecordBatch]
+    models: Mapping[int, tuple[np.ndarray, np.ndarray]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A logistic model's weighted log loss, gradient and Hessian over one partition, as numbered entries."""
-    size = len(parameters)
-    sums = np.zeros(1 + size + size * size)
-    for batch in filter(len, batches):
+    """Per `fit`, a partition's weighted log loss, gradient and Hessian, as numbered entries.
+
+    `models` gives each fit's origin, from which inputs are measured, and its coefficients followed by the intercept.
+    """
+    totals = {}
+    for fit, batch in by_fit(batches):
+        origin, parameters = models[fit]
         inputs = np.column_stack([to_matrix(batch["vector"]) - origin, np.ones(len(batch))])
         labels, weights = batch["label"].to_numpy(), batch["weight"].to_numpy()
         margins = inputs @ parameters
         normalizers = np.logaddexp(0, margins)
         probabilities = np.exp(margins - normalizers)
-        sums[0] += weights @ (normalizers - labels * margins)
-        sums[1 : size + 1] += (weights * (probabilities - labels)) @ inputs
+        loss, gradient = weights @ (normalizers - labels * margins), (weights * (probabilities - labels)) @ inputs
         curved = inputs * np.sqrt(weights * probabilities * (1 - probabilities))[:, None]
-        sums[size + 1 :] += (curved.T @ curved).ravel()
-    yield pa.record_batch({"entry": np.arange(len(sums)), "part": sums})
+        totals[fit] = totals.get(fit, 0) + np.concatenate([[loss], gradient, (curved.T @ curved).ravel()])
+    for fit, sums in totals.items():
+        yield pa.record_batch({"fit": np.full(len(sums), fit), "entry": np.arange(len(sums)), "part": sums})

@@ -1,28 +1,36 @@
-"""A multilayer perceptron with ReLU layers, and one training pass over a partition of rows."""
+"""A multilayer perceptron with ReLU layers, and the steps of Adam over one block of rows.
+
+A row of a block holds its standardized inputs, then its label and its weight.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
-from riskloom.kernels.arrays import to_matrix
+from riskloom.kernels.ranking import Scale, outcome_groups
 
 # Adam's usual decay rates for the gradient and its square, and its guard against division by zero.
 MOMENTUM_DECAY, VARIANCE_DECAY, EPSILON = 0.9, 0.999, 1e-7
 
+# The penalty shrinks unused weights without end, and arithmetic on numbers near the smallest float is very slow.
+NEGLIGIBLE = 1e-12
+
+PROBABILITY_BINS = 16_384
+FORWARD_ROWS = 4_096
 
-@dataclass(frozen=True)
-class Descent:
-    """The settings of minibatch descent: rows per step, Adam's step size, the dropout share and the L2 penalty."""
 
-    batch_rows: int = 128
-    rate: float = 0.001
-    dropout: float = 0.3
-    penalty: float = 0.001
+class Descent(NamedTuple):
+    """The rows per step, Adam's step size, each hidden layer's dropout share, and the L2 penalty on those layers."""
+
+    batch_rows: int
+    rate: float
+    dropout: Sequence[float]
+    penalty: float
 
 
 @dataclass(frozen=True)
@@ -39,45 +47,84 @@ class Perceptron:
         random, widths, parts = np.random.default_rng(seed), [len(centers), *hidden, 1], []
         for inputs, outputs in pairwise(widths):
             parts += [random.normal(0, (2 / (inputs + outputs)) ** 0.5, inputs * outputs), np.zeros(outputs)]
-        return cls(centers, scales, widths, np.concatenate(parts))
+        return cls(centers, scales, widths, np.concatenate(parts, dtype=np.float32))
 
     def _layers(self, flat: np.ndarray) -> list[np.ndarray]:
         """Views of `flat`, one matrix per layer with the biases as its last row."""
         ends = np.cumsum([(inputs + 1) * outputs for inputs, outputs in pairwise(self.widths)])
         return [part.reshape(-1, width) for part, width in zip(np.split(flat, ends[:-1]), self.widths[1:], strict=True)]
 
-    def log_odds(self, vectors: np.ndarray) -> np.ndarray:
-        *hidden, last = self._layers(self.parameters)
-        signal = (vectors - self.centers) / self.scales
+    @property
+    def squared_weights(self) -> float:
+        """The summed squares of the hidden layers' weights."""
+        return sum(np.square(layer[:-1], dtype=np.float64).sum() for layer in self._layers(self.parameters)[:-1])
+
+    def _forward(self, signal: np.ndarray) -> np.ndarray:
+        *hidden, last = self._layers(self.parameters.astype(signal.dtype))
         for layer in hidden:
             signal = np.maximum(signal @ layer[:-1] + layer[-1], 0)
         return (signal @ last[:-1] + last[-1]).ravel()
 
-    def _gradient(self, at: np.ndarray, rows: np.ndarray, descent: Descent, random: np.random.Generator) -> np.ndarray:
-        """The gradient of the penalized mean log loss of rows that end with their label and their weight."""
-        layers, signals, kept = self._layers(at), [rows[:, :-2]], 1 - descent.dropout
-        for layer in layers[:-1]:
+    def log_odds(self, vectors: np.ndarray) -> np.ndarray:
+        return self._forward((vectors - self.centers) / self.scales)
+
+    def outcomes(self, rows: np.ndarray) -> np.ndarray:
+        """At [is validation, label], the number of a block's probabilities per bin, and last their summed log loss."""
+        parts = np.array_split(rows[:, :-2], len(rows) // FORWARD_ROWS + 1)
+        odds, labels = np.concatenate(list(map(self._forward, parts)), dtype=np.float64), rows[:, -2]
+        groups = outcome_groups(labels, rows[:, -1])
+        counts = Scale(0, 1, PROBABILITY_BINS).tally(0.5 + 0.5 * np.tanh(odds / 2), groups, 4)
+        losses = np.bincount(groups, np.logaddexp(0, odds) - labels * odds, 4)
+        return np.column_stack([counts, losses]).reshape(2, 2, -1)
+
+    def gradient(self, rows: np.ndarray, descent: Descent, random: np.random.Generator) -> np.ndarray:
+        """The gradient of the rows' penalized, weighted mean log loss under one draw of dropout."""
+        layers, signals, kept = self._layers(self.parameters), [rows[:, :-2]], [1 - share for share in descent.dropout]
+        for layer, share in zip(layers[:-1], kept, strict=True):
             active = np.maximum(signals[-1] @ layer[:-1] + layer[-1], 0)
-            signals.append(active * (random.random(active.shape, np.float32) < kept) / kept)
+            signals.append(active * (random.random(active.shape, np.float32) < share) / share)
         probabilities = 0.5 + 0.5 * np.tanh((signals[-1] @ layers[-1][:-1] + layers[-1][-1]) / 2)
-        error, gradient = (probabilities - rows[:, -2:-1]) * rows[:, -1:] / len(rows), np.empty_like(at)
-        for layer, slope, signal in reversed(list(zip(layers, self._layers(gradient), signals, strict=True))):
-            slope[:-1], slope[-1] = signal.T @ error + 2 * descent.penalty * layer[:-1], error.sum(axis=0)
-            error = error @ layer[:-1].T * (signal > 0) / kept
+        error, gradient = (probabilities - rows[:, -2:-1]) * rows[:, -1:] / len(rows), np.empty_like(self.parameters)
+        for place, slope in reversed(list(enumerate(self._layers(gradient)))):
+            weights, signal = layers[place][:-1], signals[place]
+            slope[:-1] = signal.T @ error + 2 * descent.penalty * (place < len(kept)) * weights
+            slope[-1] = error.sum(axis=0)
+            if place:
+                error = error @ weights.T * (signal > 0) / kept[place - 1]
         return gradient
 
-    def train(self, descent: Descent, seed: Sequence[int], batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, int]:
-        """The parameters after one pass of Adam over rows of (vector, label, weight), and the number of those rows."""
-        random, parameters = np.random.default_rng(seed), self.parameters.astype(np.float32)
-        momentum, variance, steps, count = np.zeros_like(parameters), np.zeros_like(parameters), 0, 0
-        for batch in filter(len, batches):
-            inputs = (to_matrix(batch["vector"]) - self.centers) / self.scales
-            rows = random.permutation(np.column_stack([inputs, batch["label"], batch["weight"]]).astype(np.float32))
-            count += len(rows)
-            for minibatch in np.array_split(rows, -(-len(rows) // descent.batch_rows)):
-                gradient, steps = self._gradient(parameters, minibatch, descent, random), steps + 1
-                momentum += (1 - MOMENTUM_DECAY) * (gradient - momentum)
-                variance += (1 - VARIANCE_DECAY) * (np.square(gradient) - variance)
-                size = descent.rate * (1 - VARIANCE_DECAY**steps) ** 0.5 / (1 - MOMENTUM_DECAY**steps)
-                parameters -= size * momentum / (np.sqrt(variance) + EPSILON)
-        return parameters.astype(np.float64), count
+
+class Adam(NamedTuple):
+    """A network in training, with the running means of its gradient and of that squared after so many `steps`."""
+
+    network: Perceptron
+    momentum: np.ndarray
+    variance: np.ndarray
+    steps: float
+
+    @classmethod
+    def at(cls, network: Perceptron) -> Adam:
+        return cls(network, np.zeros_like(network.parameters), np.zeros_like(network.parameters), 0)
+
+    def descend(self, rows: np.ndarray, descent: Descent, seed: Sequence[int]) -> Adam:
+        """The state after one step on each minibatch of the shuffled rows."""
+        random, steps = np.random.default_rng(seed), self.steps
+        parameters, momentum, variance = np.stack([self.network.parameters, self.momentum, self.variance])
+        network = replace(self.network, parameters=parameters)
+        for minibatch in np.array_split(random.permutation(len(rows)), -(-len(rows) // descent.batch_rows)):
+            gradient, steps = network.gradient(rows[minibatch], descent, random), steps + 1
+            momentum += (1 - MOMENTUM_DECAY) * (gradient - momentum)
+            variance += (1 - VARIANCE_DECAY) * (np.square(gradient) - variance)
+            size = descent.rate * (1 - VARIANCE_DECAY**steps) ** 0.5 / (1 - MOMENTUM_DECAY**steps)
+            parameters -= size * momentum / (np.sqrt(variance) + EPSILON)
+            parameters *= np.abs(parameters) > NEGLIGIBLE
+        return Adam(network, momentum * (np.abs(momentum) > NEGLIGIBLE), variance, steps)
+
+    def weighted(self, weight: int) -> np.ndarray:
+        """The whole state and a final 1, times `weight`. Several of these add up to what `averaged` takes."""
+        return weight * np.concatenate([self.network.parameters, *self[1:3], [self.steps, 1]], dtype=np.float32)
+
+    def averaged(self, total: np.ndarray) -> Adam:
+        mean = total / total[-1]
+        parameters, momentum, variance = mean[:-2].reshape(3, -1)
+        return Adam(replace(self.network, parameters=parameters), momentum, variance, float(mean[-2]))

@@ -1,9 +1,9 @@
-"""Regression trees as arrays, and the sums that a block of rows contributes to their splits."""
+"""Regression trees as arrays, and the sums that a block of binned rows contributes to their splits."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -11,82 +11,150 @@ import numpy as np
 # 2^64 divided by the golden ratio, the usual odd multiplier for mixing bits.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
+# The chances that a row is drawn at most 0, 1, 2, ... times into a bootstrap sample of many rows.
+BOOTSTRAP_SHARES = np.cumsum([1 / (math.e * math.factorial(times)) for times in range(12)])
+
+
+class Routes(NamedTuple):
+    """Per node: rows go on to the node `left`, or to the one after it if their `feature` exceeds the `limit`.
+
+    A leaf leads to itself.
+    """
+
+    feature: np.ndarray
+    limit: np.ndarray
+    left: np.ndarray
+
+    def step(self, columns: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Where `rows` go from their `nodes`, given one array of values or bins per feature."""
+        return self.left.take(nodes) + (columns[self.feature.take(nodes), rows] > self.limit.take(nodes))
+
+    def leaves(self, columns: np.ndarray, nodes: np.ndarray | None = None) -> np.ndarray:
+        """The leaf that each row reaches from its node, by default from the root."""
+        rows, before = np.arange(columns.shape[1]), None
+        nodes = np.zeros(len(rows), np.int32) if nodes is None else nodes
+        while not np.array_equal(nodes, before):
+            nodes, before = self.step(columns, rows, nodes), nodes
+        return nodes
+
 
 class Tree(NamedTuple):
-    """One entry per node. Rows go to the node `left`, or to the one after it if their `feature` exceeds `threshold`.
+    """One entry per node, in order of `node_no`: the root is 1, and the children of n are 2n and 2n + 1.
 
-    `cut` is the threshold's bin. A leaf leads to itself and predicts its `value`. `gain` is the fall in loss
-    by a node's split, and `cover` the weight of its rows.
+    `feature`, `threshold` and `left` are its `Routes`, and `cut` is the threshold's bin. `row_count`, `gradient`
+    and `cover` total the node's drawn rows and the first and second derivatives of their loss. A split has a positive
+    `gain`, and a leaf predicts its `value`.
     """
 
+    node_no: np.ndarray
     feature: np.ndarray
     cut: np.ndarray
     threshold: np.ndarray
     left: np.ndarray
     value: np.ndarray
     gain: np.ndarray
+    gradient: np.ndarray
     cover: np.ndarray
+    row_count: np.ndarray
 
-    def leaves(self, columns: np.ndarray, binned: bool) -> np.ndarray:
-        """The leaf of each row, given one array of values or bins per feature."""
-        limits, rows = self.cut if binned else self.threshold, np.arange(columns.shape[1])
-        nodes, before = np.zeros_like(rows), None
-        while not np.array_equal(nodes, before):
-            nodes, before = self.left[nodes] + (columns[self.feature[nodes], rows] > limits[nodes]), nodes
-        return nodes
-
+    def routes(self, binned: bool) -> Routes:
+        return Routes(self.feature, self.cut if binned else self.threshold, self.left)
 
-def staged_sums(trees: Sequence[Tree], vectors: np.ndarray, stages: int = 1) -> np.ndarray:
-    """Per row, the sum of the trees' predictions up to each of the last `stages` of them."""
-    sums = np.zeros((stages, len(vectors)))
-    for stage, tree in enumerate(trees, stages - len(trees)):
-        sums[max(stage, 0)] += tree.value[tree.leaves(vectors.T, binned=False)]
-    return sums.cumsum(axis=0).T
 
-
-class Round(NamedTuple):
-    """What a tree is fitted to: the loss, and a draw of rows and features."""
-
-    logistic: bool
-    row_share: float
-    salt: np.uint64
-    features: np.ndarray
-    bins: int
+def summed_predictions(trees: Sequence[tuple[Routes, np.ndarray]], vectors: np.ndarray) -> np.ndarray:
+    """Per row, the sum of the values of the leaves that it reaches."""
+    columns = np.ascontiguousarray(vectors.T)
+    return sum((values.take(routes.leaves(columns)) for routes, values in trees), np.zeros(len(vectors)))
 
 
-@dataclass(frozen=True)
-class Block:
-    """Training rows, with one array of `bins` per feature and the `margins` that the trees so far give them."""
+class Block(NamedTuple):
+    """Rows of one `fit`, with one array of `bins` per feature. Validation rows have no weight."""
 
+    fit: int
     ids: np.ndarray
     bins: np.ndarray
     labels: np.ndarray
     weights: np.ndarray
-    margins: np.ndarray
-
-    @classmethod
-    def of(cls, rows: Sequence[tuple], edges: np.ndarray, start: float) -> Block:
-        """From rows of (id, vector, label, weight), given each feature's rising bin `edges`."""
-        ids, vectors, labels, weights = map(np.array, zip(*rows, strict=True))
-        bins = np.array(list(map(np.searchsorted, edges, vectors.T)), dtype=np.uint8)
-        return cls(ids.view(np.uint64), bins, labels, weights, np.full(len(ids), start))
-
-    def with_tree(self, tree: Tree) -> Block:
-        return replace(self, margins=self.margins + tree.value[tree.leaves(self.bins, binned=True)])
-
-    def histograms(self, fit: Round, tree: Tree, nodes: Sequence[int]) -> np.ndarray:
-        """At [node, feature, bin], the summed residual, curvature and number of the drawn rows in those leaves."""
-        slots = np.full(len(tree.left), -1)
-        slots[list(nodes)] = np.arange(len(nodes))
-        slots, mixed = slots[tree.leaves(self.bins, binned=True)], (self.ids ^ fit.salt) * MIXER
-        rows = np.flatnonzero((slots >= 0) & ((mixed ^ mixed >> 32) * MIXER >> 11 < fit.row_share * 2**53))
-        predicted, curvatures = self.margins[rows], self.weights[rows]
-        if fit.logistic:
+
+
+class Sample(NamedTuple):
+    """The `rows` of a block that a tree has drawn, and the `derivatives` of their weighted loss.
+
+    The first is the real and the second the imaginary part, so that both are added up in one go.
+    """
+
+    rows: np.ndarray
+    derivatives: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> Sample:
+        return Sample(*(values.take(chosen) for values in self))
+
+
+def _uniform(keys: np.ndarray) -> np.ndarray:
+    mixed = keys * MIXER
+    return ((mixed ^ mixed >> 32) * MIXER >> 11).view(np.int64) / 2**53
+
+
+class Draw(NamedTuple):
+    """What one tree is fitted to. All choices are hashes of the `salt`, so every task makes them alike.
+
+    The tree sees the share `row_share` of the rows, or a bootstrap sample if that is None, and each node tries
+    `per_node` of the `features`. Derivatives are rounded to multiples of `quantum`, a power of two, which makes their
+    sums exact. The tree is therefore the same however the rows are dealt out.
+    """
+
+    salt: np.uint64
+    logistic: bool
+    row_share: float | None
+    features: np.ndarray
+    per_node: int
+    bins: int
+    quantum: float
+
+    def weights(self, block: Block) -> np.ndarray:
+        """Each row's weight, times how often it is drawn."""
+        luck = _uniform(block.ids ^ self.salt)
+        times = BOOTSTRAP_SHARES.searchsorted(luck) if self.row_share is None else luck < self.row_share
+        return block.weights * times
+
+    def sample(self, block: Block, margins: np.ndarray) -> Sample:
+        """The drawn rows, for which the earlier trees predict `margins`."""
+        weights = self.weights(block)
+        rows = np.flatnonzero(weights)
+        predicted, weights, curvatures = margins[rows], weights[rows], 1
+        if self.logistic:
             predicted = 0.5 + 0.5 * np.tanh(predicted / 2)
-            curvatures = curvatures * predicted * (1 - predicted)
-        amounts = (self.weights[rows] * (self.labels[rows] - predicted), curvatures, None)
-        first_cells, sums = slots[rows] * fit.bins, np.empty((len(fit.features), 3, len(nodes) * fit.bins))
-        for place, feature in enumerate(fit.features):
-            cells = first_cells + self.bins[feature][rows]
-            sums[place] = [np.bincount(cells, amount, sums.shape[2]) for amount in amounts]
-        return sums.reshape(len(fit.features), 3, len(nodes), fit.bins).transpose(2, 0, 3, 1)
+            curvatures = predicted * (1 - predicted)
+        derivatives = np.column_stack([weights * (predicted - block.labels[rows]), weights * curvatures])
+        return Sample(rows, (np.rint(derivatives / self.quantum) * self.quantum).view(complex).ravel())
+
+    @property
+    def shares_features(self) -> bool:
+        """Whether all nodes try the same features."""
+        return self.per_node == len(self.features)
+
+    def features_of(self, node_numbers: np.ndarray) -> np.ndarray:
+        """One row of features, in rising order, for each node."""
+        if self.shares_features:
+            return np.broadcast_to(self.features, (len(node_numbers), self.per_node))
+        luck = _uniform(((node_numbers.astype(np.uint64) ^ self.salt) * MIXER)[:, None] ^ self.features.view(np.uint64))
+        return self.features[np.sort(luck.argpartition(self.per_node, axis=1)[:, : self.per_node])]
+
+    def histograms(self, block: Block, sample: Sample, slots: np.ndarray, node_numbers: np.ndarray) -> np.ndarray:
+        """The gradients, covers and number of rows, each at [node, feature, bin].
+
+        `slots` tells which of the nodes each sampled row is in, and is negative for all others.
+        """
+        inside, features = np.flatnonzero(slots >= 0), self.features_of(node_numbers)
+        (rows, derivatives), slots = sample.take(inside), slots.take(inside)
+        shape, first_cells = (self.per_node, len(features) * self.bins), slots * self.bins
+        sums, counts = np.zeros(shape, complex), np.empty(shape)
+        for place, tried in enumerate(features.T):
+            if self.shares_features:
+                cells = first_cells + block.bins[tried[0]].take(rows)
+            else:
+                cells = first_cells + block.bins.take((tried * len(block.ids)).take(slots) + rows)
+            np.add.at(sums[place], cells, derivatives)
+            counts[place] = np.bincount(cells, minlength=shape[1])
+        planes = (sums.real, sums.imag, counts)
+        return np.array([plane.reshape(self.per_node, -1, self.bins).swapaxes(0, 1) for plane in planes])

@@ -1,96 +1,37 @@
 """Gradient-boosted trees with early stopping by validation AUC.
 
 Every round fits one tree by a Newton step to what all earlier trees leave unexplained, and adds it at the
-learning rate (Friedman, Hastie and Tibshirani 2000). The rows are binned once. A level of a tree is then one
-Spark aggregation of histograms, whose size depends on the nodes and features but not on the rows.
+learning rate (Friedman, Hastie and Tibshirani 2000). Training and validation rows keep a running margin, so a
+round costs the same however many came before it.
 
-MLlib's boosting gives its first tree full weight and stops at the first tree that does not help. Calling its
-tree learner once per round would bin all rows anew each time, at several times the cost.
+MLlib's boosting gives its first tree full weight, has no leaf penalties and stops at the first tree that does not
+help. Calling its tree learner once per round would bin all rows anew each time.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import closing
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import batched, islice
-
-import numpy as np
-from pyspark import RDD, StorageLevel
-
-from riskloom.columns import derive
-from riskloom.functions.draws import DEFAULT_SEED, uniform
-from riskloom.functions.literals import double
-from riskloom.functions.numeric import sigmoid
-from riskloom.kernels.arrays import to_matrix
-from riskloom.kernels.trees import Block, Round, Tree
-from riskloom.models.predictors import BoostedPredictor, Predictor, tree_sums
-from riskloom.models.preparation import Examples
-from riskloom.operators.curves import approx_roc_auc
-from riskloom.runtime import sum_arrays
-
-BLOCK_ROWS = 40_000
-EDGE_SAMPLE_ROWS = 20_000
-MAX_BINS = 256
-NODES_PER_PASS = 256
-ROUNDS_PER_CHECKPOINT = 20
-
-# A split must lower the loss by more than rounding can, which is this share of the terms that are compared.
-ROUNDING = 1e-10
 
-
-@dataclass(frozen=True)
-class History:
-    """ROC AUC after every round, up to the one at which training stopped."""
-
-    train_auc: Sequence[float]
-    validation_auc: Sequence[float]
-
-    @property
-    def best_round(self) -> int:
-        """The first round, counted from 1, with the highest validation AUC."""
-        return self.validation_auc.index(max(self.validation_auc)) + 1
+from riskloom.kernels.growth import SplitRule
+from riskloom.models.growing import TreeGrower, TreeSettings
+from riskloom.models.learners import Learner, best_step
+from riskloom.models.predictors import BoostedPredictor, RoundRecord
+from riskloom.models.preparation import Examples
 
 
 def rounds_to_go(aucs: Sequence[float], patience: int) -> int:
     """How many more rounds must be run before the last lies `patience` rounds after the first best one."""
-    return (aucs.index(max(aucs)) if aucs else 0) + 1 + patience - len(aucs)
-
-
-def _as_tree(nodes: Sequence[Tree]) -> Tree:
-    return Tree(*map(np.array, zip(*nodes, strict=True)))
-
-
-def _histograms(blocks: RDD, fit: Round, tree: Tree, nodes: Sequence[int]) -> np.ndarray:
-    return sum_arrays(blocks.map(lambda block: block.histograms(fit, tree, nodes)))
-
-
-def _child_histograms(
-    blocks: RDD, fit: Round, tree: Tree, families: Sequence[tuple[np.ndarray, int, int]]
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each child's number and histogram, given a parent's histogram, smaller child and larger child per family.
-
-    Only the rows of the smaller child are counted. The larger one has what those leave of the parent's sums.
-    """
-    parents, smaller, larger = zip(*families, strict=True)
-    counted = _histograms(blocks, fit, tree, smaller)
-    rest = np.stack(parents) - counted
-    # Rounding must leave nothing in an empty bin, or it would decide between equally good cuts.
-    rest *= rest[..., 2:] > 0
-    return zip(smaller + larger, [*counted, *rest], strict=True)
-
-
-def _with_tree(blocks: RDD, tree: Tree) -> RDD:
-    return blocks.map(lambda block: block.with_tree(tree))
+    return (best_step(aucs) if aucs else 1) + patience - len(aucs)
 
 
 @dataclass(frozen=True)
-class _Boosting:
+class _Boosting(TreeSettings, Learner):
     """Each tree sees the share `row_share` of the rows and `feature_share` of the features.
 
-    A feature is split between `bins` quantile ranges, whose edges come from `EDGE_SAMPLE_ROWS` of the rows.
-    `penalty` is the L2 penalty on a leaf's value.
+    `penalty` and `l1_penalty` are the L2 and L1 penalties on a leaf's value. A split must gain `min_split_gain`,
+    and leave each child `min_leaf_rows` rows and a cover of `min_child_weight`; see `SplitRule`.
     """
 
     rounds: int = 100
@@ -99,85 +40,55 @@ class _Boosting:
     row_share: float = 1.0
     feature_share: float = 1.0
     min_leaf_rows: int = 1
+    min_child_weight: float = 0.0
+    min_split_gain: float = 0.0
+    l1_penalty: float = 0.0
     penalty: float = 0.0
-    bins: int = 32
-    seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
-        if min(self.rounds, self.depth, self.min_leaf_rows) < 1 or not 2 <= self.bins <= MAX_BINS:
-            raise ValueError(f"Rounds, depth and leaf rows must be positive, and bins between 2 and {MAX_BINS}")
-
-    def _step(self, sums: np.ndarray) -> np.ndarray:
-        """The Newton step for rows with the given summed residual and curvature."""
-        return sums[..., 0] / np.maximum(sums[..., 1] + self.penalty, ROUNDING)
-
-    def _leaf(self, number: int, sums: np.ndarray) -> Tree:
-        return Tree(0, MAX_BINS, math.inf, number, self.rate * self._step(sums), 0.0, sums[1])
-
-    def _best_split(self, histogram: np.ndarray) -> tuple[int, int, float, np.ndarray] | None:
-        """The feature's place, the bin, the gain and both sides' sums of a node's best split, if any helps."""
-        below = histogram.cumsum(axis=1)
-        total, sides = below[0, -1], np.stack([below, below[:, -1:] - below])
-        allowed = sides[..., 2].min(axis=0) >= self.min_leaf_rows
-        merits = (sides[..., 0] * self._step(sides)).sum(axis=0) * allowed
-        place, cut = np.unravel_index(merits.argmax(), merits.shape)
-        gain = (merits[place, cut] - total[0] * self._step(total)) / 2
-        return (place, cut, gain, sides[:, place, cut]) if gain > ROUNDING * merits[place, cut] else None
-
-    def _grow(self, blocks: RDD, fit: Round, edges: np.ndarray) -> Tree:
-        """Split groups of nodes depth first, so that few histograms are held at a time however deep the tree is."""
-        (root,) = _histograms(blocks, fit, _as_tree([self._leaf(0, np.zeros(3))]), [0])
-        nodes, pending = [self._leaf(0, root[0].sum(axis=0))], [(1, [(0, root)])]
-        while pending:
-            (level, group), families = pending.pop(), []
-            for number, histogram in group:
-                if split := self._best_split(histogram):
-                    place, cut, gain, sides = split
-                    feature, left = fit.features[place], len(nodes)
-                    rule = {"feature": feature, "cut": cut, "threshold": edges[feature, cut], "left": left}
-                    nodes[number] = nodes[number]._replace(gain=gain, **rule)
-                    nodes += [self._leaf(*child) for child in enumerate(sides, left)]
-                    if level < self.depth and sides[:, 2].max() >= 2 * self.min_leaf_rows:
-                        families.append((histogram, *left + sides[:, 2].argsort()))
-            if families:
-                children = _child_histograms(blocks, fit, _as_tree(nodes), families)
-                pending += [(level + 1, part) for part in batched(children, NODES_PER_PASS)]
-        return _as_tree(nodes)
-
-    def _trees(self, train: Examples, start: float, logistic: bool, balanced: bool = False) -> Iterator[Tree]:
-        """The tree of each round. Blocks stay on the executors between rounds, and are checkpointed now and then."""
-        sample = train.rows.where(f"{uniform('example_id', 'edges')} < {double(EDGE_SAMPLE_ROWS / train.count)}")
-        vectors = to_matrix(sample.select("vector").toArrow()["vector"])
-        edges = np.quantile(vectors, np.arange(self.bins - 1) / (self.bins - 1), axis=0, method="lower").T
-        rows = train.weighted(balanced).select("example_id", "vector", "label", "weight")
-        blocks = rows.coalesce(math.ceil(train.count / BLOCK_ROWS)).rdd.mapPartitions(
-            lambda part: (Block.of(batch, edges, start) for batch in batched(part, BLOCK_ROWS))
-        )
-        random, cached = np.random.default_rng(self.seed), []
-        try:
-            for round_no in range(1, self.rounds + 1):
-                cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
-                if round_no % ROUNDS_PER_CHECKPOINT == 0:
-                    blocks.checkpoint()
-                features = np.sort(random.permutation(len(edges))[: math.ceil(self.feature_share * len(edges))])
-                fit = Round(logistic, self.row_share, random.integers(2**64, dtype=np.uint64), features, self.bins)
-                tree = self._grow(blocks, fit, edges)
-                if len(cached) > 1:
-                    cached.pop(0).unpersist()
-                yield tree
-                blocks = _with_tree(blocks, tree)
-        finally:
-            for stored in cached:
-                stored.unpersist()
+        if self.rounds < 1 or not (0 < self.row_share <= 1 and 0 < self.feature_share <= 1):
+            raise ValueError("Boosting needs a round, and shares of rows and features above 0 and at most 1")
+
+    def _boost(
+        self, grower: TreeGrower, starts: Sequence[float], logistic: bool, patience: int | None
+    ) -> list[BoostedPredictor]:
+        """Run the rounds of all fits together; each stops by itself and keeps its trees up to its best round."""
+        limits = (self.depth, self.min_leaf_rows, self.min_child_weight, self.min_split_gain)
+        rule = SplitRule(*limits, self.l1_penalty, self.penalty, self.rate)
+        trees, running = [[] for _ in starts], range(len(starts))
+
+        def validation_aucs(fit: int) -> list[float]:
+            return [validation for _, validation in grower.aucs[fit]]
+
+        for number in range(self.rounds):
+            keys = [(fit, number) for fit in running]
+            draws = {key: grower.draw(key, logistic, self.row_share, self.feature_share) for key in keys}
+            grown = grower.grow(rule, draws)
+            running = [fit for fit in running if patience is None or rounds_to_go(validation_aucs(fit), patience)]
+            if not running:
+                break
+            grower.add({fit: grown[fit, number] for fit in running})
+            for fit in running:
+                trees[fit].append(grown[fit, number])
+        grower.measure_last()
+
+        predictors = []
+        for fit, start in enumerate(starts):
+            best = best_step(validation_aucs(fit)) if grower.aucs[fit] else None
+            history = [RoundRecord(no, *aucs, no == best) for no, aucs in enumerate(grower.aucs[fit], 1)]
+            kept = trees[fit] if patience is None else trees[fit][:best]
+            predictors.append(BoostedPredictor(kept, start, logistic, history))
+        return predictors
 
 
 @dataclass(frozen=True)
 class BoostedRegressor(_Boosting):
     """Least-squares boosting from the mean label, for a fixed number of rounds."""
 
-    def fit(self, train: Examples, validation: Examples | None = None) -> Predictor:
-        start = train.label_total / train.count
-        return BoostedPredictor(list(self._trees(train, start, logistic=False)), start, logistic=False)
+    def fit_each(self, trains: Sequence[Examples], validations: Sequence[Examples] = ()) -> list[BoostedPredictor]:
+        starts = [train.label_total / train.count for train in trains]
+        with TreeGrower(self, trains, starts) as grower:
+            return self._boost(grower, starts, logistic=False, patience=None)
 
 
 @dataclass(frozen=True)
@@ -189,46 +100,15 @@ class BoostedClassifier(_Boosting):
     rate: float = 0.05
     row_share: float = 0.8
     feature_share: float = 0.8
-    min_leaf_rows: int = 20
+    min_child_weight: float = 3.0
+    min_split_gain: float = 0.1
+    l1_penalty: float = 0.1
     penalty: float = 1.0
     patience: int | None = 50
     balanced: bool = True
 
-    def fit(self, train: Examples, validation: Examples | None = None) -> Predictor:
-        """The model up to its best round, or with all rounds if it is not to stop early."""
-        if validation is None or self.patience is None:
-            trees = list(self._classifying_trees(train))
-        else:
-            trees, history = self._until_stopped(train, validation, watch_train=False)
-            trees = trees[: history.best_round]
-        return BoostedPredictor(trees, self._start(train), logistic=True)
-
-    def history(self, train: Examples, validation: Examples) -> History:
-        """Fit as `fit` does, measuring the training rows too."""
-        return self._until_stopped(train, validation, watch_train=True)[1]
-
-    def _start(self, train: Examples) -> float:
-        repaid, defaulted = train.class_sizes
-        return 0.0 if self.balanced else math.log(defaulted / repaid)
-
-    def _classifying_trees(self, train: Examples) -> Iterator[Tree]:
-        return self._trees(train, self._start(train), logistic=True, balanced=self.balanced)
-
-    def _aucs(self, examples: Examples, trees: Sequence[Tree], rounds: int) -> list[float]:
-        """The ROC AUC after each of the last `rounds` trees."""
-        staged = examples.rows.select("label", tree_sums(trees, rounds).alias("sums"))
-        scores = staged.selectExpr("label AS true_label", "posexplode_outer(sums) AS (stage, margin)")
-        # Early margins are tiny. Stretching them keeps their order and spreads them over the AUC's bins.
-        stretched = f"margin / least(1, {double(self.rate)} * ({len(trees) - rounds} + stage + 1))"
-        measured = approx_roc_auc(derive(scores, probability=sigmoid(stretched)), ["stage"]).collect()
-        return [row.roc_auc or 0.0 for row in sorted(measured)]
-
-    def _until_stopped(self, train: Examples, validation: Examples, watch_train: bool) -> tuple[list[Tree], History]:
-        patience = self.rounds if self.patience is None else self.patience
-        trees, train_auc, validation_auc = [], [], []
-        with closing(self._classifying_trees(train)) as rounds:
-            while grown := list(islice(rounds, rounds_to_go(validation_auc, patience))):
-                trees += grown
-                train_auc += self._aucs(train, trees, len(grown)) if watch_train else []
-                validation_auc += self._aucs(validation, trees, len(grown))
-        return trees, History(train_auc, validation_auc)
+    def fit_each(self, trains: Sequence[Examples], validations: Sequence[Examples] = ()) -> list[BoostedPredictor]:
+        sizes = [train.class_sizes for train in trains]
+        starts = [0.0 if self.balanced else math.log(defaulted / repaid) for repaid, defaulted in sizes]
+        with TreeGrower(self, trains, starts, validations, self.balanced) as grower:
+            return self._boost(grower, starts, logistic=True, patience=self.patience if validations else None)

@@ -1,149 +1,42 @@
-"""Model recipes. Each is a small set of settings whose `fit` returns a `Predictor`."""
+"""What all model recipes share, and the logistic one."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
-from typing import Protocol
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml import Estimator
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from riskloom.models.predictors import LinearPredictor, Predictor
+from riskloom.models.preparation import Examples, side_by_side
+from riskloom.operators.logistic import fit_logistics
 
-from riskloom.columns import derive
-from riskloom.functions.draws import DEFAULT_SEED
-from riskloom.kernels.perceptron import Descent, Perceptron
-from riskloom.models.predictors import (
-    LinearPredictor,
-    NetworkPredictor,
-    PipelinePredictor,
-    Predictor,
-    prediction_column,
-)
-from riskloom.models.preparation import Examples, with_mllib_vector
-from riskloom.models.scorer import weighted_mean
-from riskloom.operators.curves import approx_roc_auc
-from riskloom.operators.logistic import fit_logistic
-from riskloom.runtime import concurrently, sum_arrays
 
-GROVE_TREES = 25
-# A partition needs about so many rows to make enough steps of descent in one pass.
-MIN_DESCENT_ROWS = 10_000
+class Learner(ABC):
+    """A small set of settings from which a `Predictor` is fitted."""
 
+    @abstractmethod
+    def fit_each(self, trains: Sequence[Examples], validations: Sequence[Examples] = ()) -> Sequence[Predictor]:
+        """Fit one model on each of `trains`, as if alone, but with every Spark job serving all of them.
 
-class Learner(Protocol):
-    def fit(self, train: Examples, validation: Examples | None = None) -> Predictor:
-        """Fit on `train`. A learner that can stop early does so if it is given `validation`."""
-
-
-@dataclass(frozen=True)
-class Logistic:
-    """Minimizes summed log loss plus `penalty` times half the squared coefficients."""
-
-    penalty: float = 1.0
-    balanced: bool = False
-
-    def fit(self, train: Examples, validation: Examples | None = None) -> Predictor:
-        return LinearPredictor(fit_logistic(train.weighted(self.balanced), self.penalty))
-
-
-@dataclass(frozen=True)
-class _Forest:
-    trees: int
-    depth: int = 15
-    min_leaf_rows: int = 5
-    seed: int = DEFAULT_SEED
-
-    def _grow(self, estimator: Callable[..., Estimator], rows: DataFrame) -> Predictor:
-        """Grow the forest as groves side by side, each on all rows, and average them.
-
-        MLlib sends all trees of a fit along with every task, which for hundreds of deep trees takes
-        as long as the learning itself.
+        A learner that can stop early does so if it is given validation rows for each.
         """
-        sizes = [min(GROVE_TREES, self.trees - grown) for grown in range(0, self.trees, GROVE_TREES)]
-        shape = {"maxDepth": self.depth, "minInstancesPerNode": self.min_leaf_rows, "cacheNodeIds": True}
-        groves = [estimator(numTrees=size, seed=hash((self.seed, index)), **shape) for index, size in enumerate(sizes)]
-        models = concurrently(rows.sparkSession, *(partial(grove.fit, with_mllib_vector(rows)) for grove in groves))
-        mean = weighted_mean({prediction_column(index): size for index, size in enumerate(sizes)})
-        return PipelinePredictor.of(*models, output=mean)
-
-
-@dataclass(frozen=True)
-class ForestClassifier(_Forest):
-    """A random forest that tries the square root of the features per split."""
-
-    trees: int = 200
-    balanced: bool = True
 
     def fit(self, train: Examples, validation: Examples | None = None) -> Predictor:
-        estimator = partial(RandomForestClassifier, featureSubsetStrategy="sqrt", weightCol="weight")
-        return self._grow(estimator, train.weighted(self.balanced))
-
-
-@dataclass(frozen=True)
-class ForestRegressor(_Forest):
-    """A random forest that tries `features_per_split`, in MLlib's terms, such as 'all' or 'onethird'."""
-
-    trees: int = 100
-    features_per_split: str = "all"
-
-    def fit(self, train: Examples, validation: Examples | None = None) -> Predictor:
-        return self._grow(partial(RandomForestRegressor, featureSubsetStrategy=self.features_per_split), train.rows)
-
-
-def _validation_auc(predictor: Predictor, validation: Examples) -> float:
-    scores = predictor.predict(validation.rows, "score").selectExpr("label AS true_label", "score AS probability")
-    return approx_roc_auc(derive(scores, split="'validation'"), ["split"]).first().roc_auc or 0.0
+        """Fit a single model."""
+        return self.fit_each([train], [] if validation is None else [validation])[0]
 
 
-def _averaged_pass(network: Perceptron, rows: DataFrame, descent: Descent, seed: Sequence[int]) -> Perceptron:
-    """Train a copy of the network on each partition, and average the copies by their numbers of rows."""
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parameters, count = network.train(descent, seed, batches)
-        yield pa.record_batch({"weighted": [(count * np.append(parameters, 1)).tobytes()]})
-
-    total = sum_arrays(rows.mapInArrow(train, "weighted binary").rdd.map(lambda row: np.frombuffer(row.weighted)))
-    return replace(network, parameters=total[:-1] / total[-1])
+def best_step(aucs: Sequence[float]) -> int:
+    """The first round or pass, counted from 1, with the highest AUC."""
+    return aucs.index(max(aucs)) + 1
 
 
 @dataclass(frozen=True)
-class Network(Descent):
-    """A multilayer perceptron on standardized inputs, with both classes weighing the same.
-
-    In each pass all partitions train side by side, and their weights are averaged (Zinkevich et al. 2010). The
-    validation AUC is measured after every pass; training stops after `patience` passes without gain and keeps
-    the best weights.
-    """
-
-    hidden: Sequence[int] = (256, 128, 64)
-    passes: int = 50
-    patience: int = 10
-    seed: int = DEFAULT_SEED
+class Logistic(Learner):
+    """Minimizes summed log loss plus `penalty` times half the squared coefficients."""
 
-    def _after_each_pass(self, train: Examples) -> Iterator[Predictor]:
-        rows = train.weighted(balanced=True).coalesce(math.ceil(train.count / MIN_DESCENT_ROWS))
-        cells = rows.selectExpr("posexplode(vector)").groupBy("pos")
-        _, centers, scales = np.array(sorted(cells.agg(F.avg("col"), F.stddev_pop("col")).collect())).T
-        network = Perceptron.initial(centers, np.where(scales, scales, 1), self.hidden, self.seed)
-        descent = Descent(self.batch_rows, self.rate, self.dropout, self.penalty)
-        for pass_no in range(self.passes):
-            network = _averaged_pass(network, rows, descent, (self.seed, pass_no))
-            yield NetworkPredictor(network)
+    penalty: float = 1.0
+    balanced: bool = False
 
-    def fit(self, train: Examples, validation: Examples | None = None) -> Predictor:
-        best, best_auc, best_at = None, -1.0, 0
-        for pass_no, candidate in enumerate(self._after_each_pass(train)):
-            if validation is None:
-                best = candidate
-            elif (auc := _validation_auc(candidate, validation)) > best_auc:
-                best, best_auc, best_at = candidate, auc, pass_no
-            elif pass_no - best_at >= self.patience:
-                break
-        return best
+    def fit_each(self, trains: Sequence[Examples], validations: Sequence[Examples] = ()) -> list[LinearPredictor]:
+        return list(map(LinearPredictor, fit_logistics(side_by_side(trains, balanced=self.balanced), self.penalty)))

@@ -2,33 +2,58 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import PipelineModel, PredictionModel, Transformer
-from pyspark.ml.classification import ProbabilisticClassificationModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.literals import double, quoted
+from riskloom.functions.literals import double, quoted, texts
 from riskloom.functions.numeric import sigmoid
-from riskloom.kernels.arrays import to_lists, to_matrix
+from riskloom.kernels.arrays import to_matrix
 from riskloom.kernels.perceptron import Perceptron
-from riskloom.kernels.trees import Tree, staged_sums
-from riskloom.models.preparation import with_mllib_vector
+from riskloom.kernels.trees import Tree, summed_predictions
 from riskloom.operators.logistic import LogisticCurve
-from riskloom.runtime import collect_small, small_table
 from riskloom.sources.files import read_json, write_json
 from riskloom.sources.tables import read_table, write_table
 
 DESCRIPTION = "predictor.json"
-TREE_SCHEMA = (
-    "round_no int, feature array<int>, cut array<int>, threshold array<double>, left array<int>, "
-    "value array<double>, gain array<double>, cover array<double>"
-)
+TREES = "trees.parquet"
+
+
+class RoundRecord(NamedTuple):
+    """How the boosted trees up to one round rank the rows."""
+
+    round_no: int
+    train_auc: float
+    validation_auc: float
+    is_best: bool
+
+
+class PassRecord(NamedTuple):
+    """The rate during one pass of a network, and its loss and ranking afterwards."""
+
+    pass_no: int
+    learning_rate: float
+    train_loss: float
+    validation_loss: float
+    train_auc: float
+    validation_auc: float
+    is_best: bool
+
+
+def _with_output(rows: DataFrame, kernel: Callable[[np.ndarray], np.ndarray], output: str, column: str) -> DataFrame:
+    """Add `column`, the SQL `output` of `_raw`, which `kernel` computes from a matrix of vectors."""
+
+    @F.arrow_udf("double")
+    def predict(vectors: pa.Array) -> pa.Array:
+        return pa.array(kernel(to_matrix(vectors)))
+
+    return rows.withColumn("_raw", predict("vector")).selectExpr("* EXCEPT (_raw)", f"{output} AS {quoted(column)}")
 
 
 @dataclass(frozen=True)
@@ -37,6 +62,7 @@ class LinearPredictor:
 
     curve: LogisticCurve
     tree_count = 0
+    history = ()
 
     def predict(self, rows: DataFrame, column: str) -> DataFrame:
         """`rows` with the probability of default in `column`."""
@@ -47,105 +73,94 @@ class LinearPredictor:
         write_json(spark, {"curve": asdict(self.curve)}, f"{folder}/{DESCRIPTION}")
 
 
-def tree_sums(trees: Sequence[Tree], stages: int = 1) -> Column:
-    """An array with the sum of the trees' predictions for a row's `vector`, up to each of the last `stages` trees."""
+@dataclass(frozen=True)
+class _Ensemble:
+    trees: Sequence[Tree]
 
-    @F.arrow_udf("array<double>")
-    def predict(vectors: pa.Array) -> pa.Array:
-        return to_lists(staged_sums(trees, to_matrix(vectors), stages))
+    @property
+    def tree_count(self) -> int:
+        return len(self.trees)
 
-    return predict("vector")
+    def _predict(self, rows: DataFrame, output: str, column: str) -> DataFrame:
+        leaves = [(tree.routes(binned=False), tree.value) for tree in self.trees]
+        return _with_output(rows, partial(summed_predictions, leaves), output, column)
+
+    def _table(self, spark: SparkSession) -> DataFrame:
+        """One row per tree, with its arrays."""
+        arrays = {name: pa.array([getattr(tree, name) for tree in self.trees]) for name in Tree._fields}
+        return spark.createDataFrame(pa.table({"tree_no": np.arange(1, self.tree_count + 1, dtype=np.int32), **arrays}))
+
+    def nodes(self, spark: SparkSession, features: Sequence[str]) -> DataFrame:
+        """One row per node for review. Only splits have a `feature`, `threshold` and `gain`; only leaves a value."""
+        nodes = self._table(spark).selectExpr("tree_no", f"inline(arrays_zip({', '.join(Tree._fields)}))")
+        of_splits = {"feature": f"{texts(features)}[feature]", "threshold": "threshold", "gain": "gain"}
+        return nodes.selectExpr(
+            "tree_no",
+            "int(node_no) AS node_no",
+            "row_count",
+            "gradient",
+            "cover",
+            *(f"IF(gain > 0, {sql}, NULL) AS {name}" for name, sql in of_splits.items()),
+            "IF(gain > 0, NULL, value) AS leaf_value",
+        )
+
+    def _save(self, spark: SparkSession, folder: str, description: dict) -> None:
+        write_table(self._table(spark).coalesce(1), f"{folder}/{TREES}")
+        write_json(spark, description, f"{folder}/{DESCRIPTION}")
 
 
 @dataclass(frozen=True)
-class BoostedPredictor:
-    """Trees whose predictions add to `start`. If the model is `logistic`, that sum is the log-odds of default."""
+class BoostedPredictor(_Ensemble):
+    """Trees whose predictions add to `start`. If the model is `logistic`, that sum is the log-odds of default.
+
+    A model that was just fitted with validation rows has the `history` of all rounds that were run.
+    """
 
-    trees: Sequence[Tree]
     start: float
     logistic: bool
-
-    @property
-    def tree_count(self) -> int:
-        return len(self.trees)
+    history: Sequence[RoundRecord] = ()
 
     def predict(self, rows: DataFrame, column: str) -> DataFrame:
         """`rows` with the output in `column`."""
-        margin = f"{double(self.start)} + _sums[0]"
-        output = f"{sigmoid(margin) if self.logistic else margin} AS {quoted(column)}"
-        return rows.withColumn("_sums", tree_sums(self.trees)).selectExpr("* EXCEPT (_sums)", output)
+        margin = f"{double(self.start)} + _raw"
+        return self._predict(rows, sigmoid(margin) if self.logistic else margin, column)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        rows = [(number, *(nodes.tolist() for nodes in tree)) for number, tree in enumerate(self.trees, 1)]
-        write_table(small_table(spark, rows, TREE_SCHEMA).coalesce(1), f"{folder}/trees.parquet")
-        write_json(spark, {"start": self.start, "logistic": self.logistic}, f"{folder}/{DESCRIPTION}")
+        self._save(spark, folder, {"boosted": {"start": self.start, "logistic": self.logistic}})
 
 
 @dataclass(frozen=True)
-class NetworkPredictor:
-    """A perceptron, together with the scaling of its inputs."""
+class ForestPredictor(_Ensemble):
+    """Trees whose predictions are averaged."""
 
-    network: Perceptron
-    tree_count = 0
+    history = ()
 
     def predict(self, rows: DataFrame, column: str) -> DataFrame:
-        """`rows` with the probability of default in `column`."""
-        network = self.network
-
-        @F.arrow_udf("double")
-        def log_odds(vectors: pa.Array) -> pa.Array:
-            return pa.array(network.log_odds(to_matrix(vectors)))
-
-        scored = rows.withColumn("_log_odds", log_odds("vector"))
-        return scored.selectExpr("* EXCEPT (_log_odds)", f"{sigmoid('_log_odds')} AS {quoted(column)}")
+        """`rows` with the output in `column`."""
+        return self._predict(rows, f"_raw / {self.tree_count}", column)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        fields = {name: np.asarray(values).tolist() for name, values in asdict(self.network).items()}
-        write_json(spark, {"network": fields}, f"{folder}/{DESCRIPTION}")
-
-
-def prediction_column(index: int = 0) -> str:
-    """The column with the prediction of a pipeline's model; for a classifier, its probability of default."""
-    return f"prediction_{index}"
+        self._save(spark, folder, {"forest": {"trees": self.tree_count}})
 
 
 @dataclass(frozen=True)
-class PipelinePredictor:
-    """An MLlib pipeline with the groves of a forest. `output` is SQL over their prediction columns."""
-
-    pipeline: PipelineModel
-    output: str
-
-    @classmethod
-    def of(cls, *stages: Transformer, output: str = prediction_column()) -> PipelinePredictor:
-        predictor = cls(PipelineModel(list(stages)), output)
-        for index, model in enumerate(predictor.models):
-            model.setPredictionCol(prediction_column(index))
-            if isinstance(model, ProbabilisticClassificationModel):
-                model.setProbabilityCol(prediction_column(index)).setPredictionCol("").setRawPredictionCol("")
-        return predictor
-
-    @property
-    def models(self) -> list[PredictionModel]:
-        return [stage for stage in self.pipeline.stages if isinstance(stage, PredictionModel)]
+class NetworkPredictor:
+    """A perceptron with the scaling of its inputs and, if it was just fitted with validation rows, its `history`."""
 
-    @property
-    def tree_count(self) -> int:
-        return sum(model.getNumTrees for model in self.models)
+    network: Perceptron
+    history: Sequence[PassRecord] = ()
+    tree_count = 0
 
     def predict(self, rows: DataFrame, column: str) -> DataFrame:
-        """`rows` with the output in `column`."""
-        classifiers = [model for model in self.models if isinstance(model, ProbabilisticClassificationModel)]
-        defaults = {model.getProbabilityCol(): vector_to_array(model.getProbabilityCol())[1] for model in classifiers}
-        predicted = self.pipeline.transform(with_mllib_vector(rows)).withColumns(defaults)
-        return predicted.selectExpr(*map(quoted, rows.columns), f"{self.output} AS {quoted(column)}")
+        """`rows` with the probability of default in `column`."""
+        return _with_output(rows, self.network.log_odds, sigmoid("_raw"), column)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.pipeline.write().session(spark).overwrite().save(f"{folder}/pipeline")
-        write_json(spark, {"output": self.output}, f"{folder}/{DESCRIPTION}")
+        fields = {name: np.asarray(values).tolist() for name, values in asdict(self.network).items()}
+        write_json(spark, {"network": fields}, f"{folder}/{DESCRIPTION}")
 
 
-Predictor = LinearPredictor | BoostedPredictor | NetworkPredictor | PipelinePredictor
+Predictor = LinearPredictor | BoostedPredictor | ForestPredictor | NetworkPredictor
 
 
 def load_predictor(spark: SparkSession, folder: str) -> Predictor:
@@ -155,7 +170,6 @@ def load_predictor(spark: SparkSession, folder: str) -> Predictor:
         return LinearPredictor(LogisticCurve(**description["curve"]))
     if "network" in description:
         return NetworkPredictor(Perceptron(**{name: np.array(saved) for name, saved in description["network"].items()}))
-    if "start" in description:
-        rounds = sorted(collect_small(read_table(spark, f"{folder}/trees.parquet", TREE_SCHEMA), "trees"))
-        return BoostedPredictor([Tree(*map(np.array, nodes)) for _, *nodes in rounds], **description)
-    return PipelinePredictor(PipelineModel.read().session(spark).load(f"{folder}/pipeline"), description["output"])
+    stored = read_table(spark, f"{folder}/{TREES}").toArrow().sort_by("tree_no").select(Tree._fields)
+    trees = [Tree(*(cell.values.to_numpy() for cell in row)) for row in zip(*stored.columns, strict=True)]
+    return BoostedPredictor(trees, **description["boosted"]) if "boosted" in description else ForestPredictor(trees)

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import KEY, LABEL, as_numbers, derive, numeric_columns, require_columns
@@ -16,8 +15,9 @@ from riskloom.operators.cleaning import Cleaner, CleaningSettings
 from riskloom.operators.features import FeatureEngineer
 from riskloom.operators.loss_labels import LOSS_LABELS
 from riskloom.operators.resampling import LoanSpace, Oversampling, smote
-from riskloom.operators.rows import one_per_key, settled
+from riskloom.operators.rows import one_per_key, settled, union_all
 from riskloom.operators.splits import stratified_split
+from riskloom.resident import in_few_tasks
 from riskloom.runtime import Workspace, materialize
 
 # Columns that identify a loan, place it in an experiment or reveal its outcome.
@@ -27,16 +27,14 @@ NEVER_FEATURES = (KEY, LABEL, *LOSS_LABELS, "lgd_base", "utilization_base", "noi
 MODEL_CLEANING = CleaningSettings(
     ignored=("issue_d", "earliest_cr_line"), cap_to_constant=False, standardize_codes=True
 )
-TRAINING_OVERSAMPLING = Oversampling(ratio=0.4)
+# Over all prepared features, exact neighbors would take time in the square of the number of defaults.
+TRAINING_OVERSAMPLING = Oversampling(ratio=0.4, recall=0.9)
 
 SMALL_PARTITION_ROWS = 2_000
 SMALL_PARTITIONS = 8
 FULL_PARTITION_ROWS = 200_000
 
-
-def with_mllib_vector(rows: DataFrame) -> DataFrame:
-    """Add `features`, the array `vector` in MLlib's own type."""
-    return rows.withColumn("features", array_to_vector("vector"))
+Store = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -99,27 +97,28 @@ class Examples:
     label_total: float
 
     @classmethod
-    def arranged(cls, rows: DataFrame, count: int, label_total: float) -> Examples:
+    def arranged(cls, rows: DataFrame, count: int, label_total: float, store: Store) -> Examples:
         """Partitions and their order follow from `example_id` and `count` alone, not from the cluster."""
         if not count:
             raise ValueError("There are no rows to fit or tune a model on")
         partitions = max(min(math.ceil(count / SMALL_PARTITION_ROWS), SMALL_PARTITIONS), count // FULL_PARTITION_ROWS)
         ordered = rows.repartition(partitions, "example_id").sortWithinPartitions("example_id")
-        return cls(materialize(ordered), count, label_total)
+        return cls(store(ordered), count, label_total)
 
     @classmethod
-    def of(cls, prepared: DataFrame, label: str = LABEL) -> Examples:
+    def of(cls, prepared: DataFrame, label: str = LABEL, store: Store = materialize) -> Examples:
         """Prepared loans as they are."""
         rows = _labelled(prepared, KEY, label)
-        return cls.arranged(rows, *rows.selectExpr("count(*)", "sum(label)").first())
+        return cls.arranged(rows, *rows.selectExpr("count(*)", "sum(label)").first(), store)
 
     @classmethod
-    def oversampled(cls, prepared: DataFrame, settings: Oversampling = TRAINING_OVERSAMPLING) -> Examples:
+    def oversampled(cls, prepared: DataFrame, settings: Oversampling, store: Store = materialize) -> Examples:
         """Prepared loans together with synthetic defaults."""
         space = LoanSpace.of_vectors(prepared)
         synthetic = _labelled(smote(space, settings), "'synthetic', synthetic_no", "1")
         defaults = space.defaulted + space.shortfall(settings.ratio)
-        return cls.arranged(_labelled(prepared, KEY, LABEL).unionByName(synthetic), space.repaid + defaults, defaults)
+        rows = _labelled(prepared, KEY, LABEL).unionByName(synthetic)
+        return cls.arranged(rows, space.repaid + defaults, defaults, store)
 
     @property
     def class_sizes(self) -> tuple[int, int]:
@@ -141,29 +140,47 @@ def _labelled(rows: DataFrame, identity: str, label: str) -> DataFrame:
     return rows.selectExpr(f"xxhash64({identity}) AS example_id", "vector", f"double({label}) AS label")
 
 
-def staged_by_split(rows: DataFrame) -> DataFrame:
-    """Rows written to the shared folder, so that each of many passes reads only its own `split` and columns."""
-    return Workspace(rows.sparkSession, "splits").stage(rows, partition_by=["split"])
+def side_by_side(trains: Sequence[Examples], validations: Sequence[Examples] = (), balanced: bool = False) -> DataFrame:
+    """The weighted rows of several fits in one table, numbered from 0 in `fit`. Validation rows weigh nothing."""
+    parts = [derive(train.weighted(balanced), fit=str(fit)) for fit, train in enumerate(trains)]
+    parts += [derive(validation.rows, weight="0D", fit=str(fit)) for fit, validation in enumerate(validations)]
+    return in_few_tasks(union_all(parts), sum(examples.count for examples in (*trains, *validations)))
 
 
-def split_settled(loans: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Each settled loan once, with its `split`."""
+def split_settled(loans: DataFrame, workspace: Workspace, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Each settled loan once, stored by its `split`, so that each of many passes reads only what it needs."""
     require_columns(loans, [KEY, LABEL], "loan table")
-    return staged_by_split(stratified_split(one_per_key(settled(loans)), seed=seed))
+    return workspace.stage(stratified_split(one_per_key(settled(loans)), seed=seed), ["split"])
 
 
 @dataclass(frozen=True)
 class Experiment:
-    """A preparation fitted on the train split, and the loans of all splits as prepared by it."""
+    """A preparation fitted on the train split, and the loans of all splits as prepared by it.
+
+    The loans, and the examples made of them, can be read for as long as the `workspace` lasts.
+    """
 
     preparation: Preparation
     prepared: DataFrame
+    label: str
+    workspace: Workspace
 
     @classmethod
-    def of(cls, splits: DataFrame, label: str = LABEL, cleaning: CleaningSettings = MODEL_CLEANING) -> Experiment:
+    def of(
+        cls, splits: DataFrame, workspace: Workspace, cleaning: CleaningSettings = MODEL_CLEANING, label: str = LABEL
+    ) -> Experiment:
         """`splits` holds stored loans with a `split`, as `split_settled` returns them."""
         preparation = Preparation(cleaner=Cleaner(cleaning)).fit(splits.where("split = 'train'"))
-        return cls(preparation, staged_by_split(preparation.transform(splits, [KEY, "split", label])))
+        prepared = workspace.stage(preparation.transform(splits, [KEY, "split", label]), ["split"])
+        return cls(preparation, prepared, label, workspace)
 
     def split(self, name: str) -> DataFrame:
         return self.prepared.where(f"split = {text(name)}")
+
+    def examples(self, split: str) -> Examples:
+        """The loans of one split as they are."""
+        return Examples.of(self.split(split), self.label, self.workspace.materialize)
+
+    def oversampled(self, settings: Oversampling = TRAINING_OVERSAMPLING) -> Examples:
+        """The train split together with synthetic defaults."""
+        return Examples.oversampled(self.split("train"), settings, self.workspace.materialize)

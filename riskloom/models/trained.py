@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import derive, derive_once
@@ -15,6 +16,7 @@ from riskloom.models.learners import Learner
 from riskloom.models.predictors import Predictor, load_predictor
 from riskloom.models.preparation import Examples, Preparation
 from riskloom.models.scorer import OUTPUT_RANGES, TARGET_RANGES, TARGETS, weighted_mean
+from riskloom.operators.calibration import calibrate
 from riskloom.runtime import concurrently
 from riskloom.sources.files import read_json, write_json
 
@@ -23,12 +25,31 @@ MANIFEST = "models.json"
 
 @dataclass(frozen=True)
 class Member:
-    """One model, with its `weight` in the blend of all models that predict the same target."""
+    """One model, with its `weight` in the blend of all models that predict the same target.
+
+    A model that learned from oversampled or reweighted classes overstates the risk. Its `calibration` is the
+    curve that turns its probabilities into observed default rates.
+    """
 
     name: str
     predicts: str
     predictor: Predictor
     weight: float = 1.0
+    calibration: IsotonicRegressionModel | None = None
+
+    def save(self, spark: SparkSession, folder: str) -> dict:
+        """Save the model below `folder`, and return its entry in the manifest."""
+        self.predictor.save(spark, f"{folder}/{self.name}")
+        if calibrated := self.calibration is not None:
+            self.calibration.write().session(spark).overwrite().save(f"{folder}/{self.name}/calibration")
+        return {"name": self.name, "predicts": self.predicts, "weight": self.weight, "calibrated": calibrated}
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, entry: Mapping) -> Member:
+        own = f"{folder}/{entry['name']}"
+        reader = IsotonicRegressionModel.read().session(spark)
+        calibration = reader.load(f"{own}/calibration") if entry.get("calibrated") else None
+        return cls(entry["name"], entry["predicts"], load_predictor(spark, own), entry["weight"], calibration)
 
 
 def fit_members(examples: Examples, target: str, learners: Mapping[str, Learner]) -> list[Member]:
@@ -49,7 +70,7 @@ class ModelSet:
         return self.preparation.cleaner.with_codes(loans)
 
     def predict(self, loans: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
-        """Raw `loans` with one column per model of the `targets`, named after the model."""
+        """Raw `loans` with one column of uncalibrated outputs per model of the `targets`, named after the model."""
         names = [quoted(member.name) for member in self.members if member.predicts in targets]
         if not names:
             return loans
@@ -69,27 +90,32 @@ class ModelSet:
         """The same models, those named in `weights` with a new weight."""
         return replace(self, members=[replace(m, weight=weights.get(m.name, m.weight)) for m in self.members])
 
+    def with_calibrations(self, curves: Mapping[str, IsotonicRegressionModel]) -> ModelSet:
+        """The same models, those named in `curves` with a new calibration."""
+        return replace(self, members=[replace(m, calibration=curves.get(m.name, m.calibration)) for m in self.members])
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save everything that scoring needs. The manifest comes last and marks the set as complete."""
-        saves = [partial(member.predictor.save, spark, f"{folder}/{member.name}") for member in self.members]
-        concurrently(spark, partial(self.preparation.save, spark, f"{folder}/preparation"), *saves)
-        models = [{"name": m.name, "predicts": m.predicts, "weight": m.weight} for m in self.members]
+        saves = [partial(member.save, spark, folder) for member in self.members]
+        _, *models = concurrently(spark, partial(self.preparation.save, spark, f"{folder}/preparation"), *saves)
         write_json(spark, {"features": self.preparation.features, "models": models}, f"{folder}/{MANIFEST}")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ModelSet:
-        def member(name: str, predicts: str, weight: float) -> Member:
-            return Member(name, predicts, load_predictor(spark, f"{folder}/{name}"), weight)
-
-        loads = [partial(member, **entry) for entry in read_json(spark, f"{folder}/{MANIFEST}")["models"]]
+        entries = read_json(spark, f"{folder}/{MANIFEST}")["models"]
+        loads = [partial(Member.load, spark, folder, entry) for entry in entries]
         return cls(Preparation.load(spark, f"{folder}/preparation"), concurrently(spark, *loads))
 
 
 @dataclass(frozen=True)
 class TrainedModels:
-    """A `Scorer` that blends, per target, the models of one or more separately trained sets."""
+    """A `Scorer` that blends, per target, the models of one or more separately trained sets.
+
+    Each model's calibration is applied first, unless `calibrated` is off.
+    """
 
     sets: Sequence[ModelSet]
+    calibrated: bool = True
 
     def with_codes(self, loans: DataFrame) -> DataFrame:
         for models in self.sets:
@@ -106,6 +132,9 @@ class TrainedModels:
             raise ValueError(f"None of the trained models predicts {unserved}")
         for models in self.sets:
             loans = models.predict(loans, targets)
+        for member in members:
+            if self.calibrated and member.calibration is not None:
+                loans = calibrate(loans, member.calibration, member.name, member.name)
         weights = {target: {quoted(m.name): m.weight for m in members if m.predicts == target} for target in targets}
         blends = {target: clip(weighted_mean(weights[target]), *TARGET_RANGES[target]) for target in targets}
         return derive_once(loans, **blends).drop(*names)

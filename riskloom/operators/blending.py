@@ -1,28 +1,13 @@
-"""Lining up the scores of several models, and searching for the best weighted blend of them."""
+"""Lining up the scores of several models, and blending them by weights."""
 
 from __future__ import annotations
 
-import logging
-import math
-from collections.abc import Callable, Sequence
-from functools import partial
-from itertools import batched, combinations_with_replacement, permutations
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from riskloom.columns import KEY, derive, named
-from riskloom.functions.literals import double, doubles, text
-from riskloom.operators.curves import binned_roc_auc, roc_auc
-from riskloom.operators.metrics import metric_sql, outcome_counts
-
-log = logging.getLogger(__name__)
-
-BLEND_METRICS = ("auc", "f1", "tpr_fpr")
-WEIGHT_STEPS = 10
-AUC_TOLERANCE = 0.001
-SCREENING_BINS = 1_024
-FINALISTS = 3
-BLENDS_PER_SCAN = 1_024
+from riskloom.functions.literals import double, text
 
 Weights = tuple[float, ...]
 
@@ -49,86 +34,3 @@ def blend(matrix: DataFrame, weights: Weights) -> DataFrame:
     """The rows of `fully_scored` with their weighted `probability`."""
     products = " + ".join(f"{double(weight)} * scores[{index}]" for index, weight in enumerate(weights))
     return derive(matrix, probability=products)
-
-
-def _grid_steps(model_count: int) -> int:
-    """Into how many equal shares the weight can be cut, tenths at most, if one scan is to try all blends of them."""
-    fitting = (n for n in range(2, WEIGHT_STEPS + 1) if math.comb(model_count + n - 1, n) < BLENDS_PER_SCAN)
-    return max(fitting, default=1)
-
-
-def weight_grid(model_count: int) -> list[Weights]:
-    """Equal weights first, then every way to share the weight out: in tenths for up to five models, else coarser."""
-    steps = _grid_steps(model_count)
-    shares = combinations_with_replacement(range(model_count), steps)
-    blends = [tuple(share.count(model) / steps for model in range(model_count)) for share in shares]
-    return list(dict.fromkeys([(1 / model_count,) * model_count, *blends]))
-
-
-def _transfers(weights: Weights) -> list[Weights]:
-    """`weights` first, then every way to move a tenth, or what there is, from one model to another."""
-    blends = [weights]
-    for giver, taker in permutations(range(len(weights)), 2):
-        moved = min(weights[giver], 1 / WEIGHT_STEPS)
-        change = {giver: -moved, taker: moved}
-        blends.append(tuple(weight + change.get(model, 0) for model, weight in enumerate(weights)))
-    return list(dict.fromkeys(blends))
-
-
-def _measure(
-    matrix: DataFrame, candidates: Sequence[Weights], measure: Callable[[DataFrame, Sequence[str]], DataFrame]
-) -> dict[Weights, Row]:
-    """Apply a grouped measure to many blends at once, by expanding each loan to one row per blend."""
-    results = {}
-    for batch in batched(candidates, BLENDS_PER_SCAN):
-        by_model = enumerate(zip(*batch, strict=True))
-        products = " + ".join(f"{doubles(weights)}[blend] * scores[{index}]" for index, weights in by_model)
-        blends = derive(derive(matrix, blend=f"explode(sequence(0, {len(batch) - 1}))"), probability=products)
-        results |= {batch[row.blend]: row for row in sorted(measure(blends, ["blend"]).collect())}
-    return results
-
-
-def _auc_contenders(matrix: DataFrame, grid: Sequence[Weights]) -> dict[Weights, float]:
-    """The exact AUC of every blend that could be the best; the rest are ruled out by proven bounds."""
-    low, high = matrix.selectExpr("min(array_min(scores))", "max(array_max(scores))").fillna(0.0).first()
-    position = f"(probability - {double(low)}) / {double(high - low or 1.0)}"
-    screened = _measure(matrix, grid, partial(binned_roc_auc, bins=SCREENING_BINS, position=position))
-    screened = {weights: row for weights, row in screened.items() if row.roc_auc is not None}
-    leaders = sorted(screened, key=lambda weights: -screened[weights].roc_auc)[:FINALISTS]
-    pending = [weights for weights in screened if weights in (grid[0], *leaders) or max(weights) == 1]
-    ceilings = {weights: row.roc_auc + row.max_error for weights, row in screened.items()}
-    exact: dict[Weights, float] = {}
-    while pending:
-        exact |= {weights: row.roc_auc for weights, row in _measure(matrix, pending, roc_auc).items()}
-        bar = max(exact.values()) + AUC_TOLERANCE
-        pending = [weights for weights, ceiling in ceilings.items() if ceiling > bar and weights not in exact]
-    return exact
-
-
-def _best_of(matrix: DataFrame, candidates: Sequence[Weights], metric: str) -> Weights | None:
-    """The best of the candidates, their first if it is as good, and None if `metric` cannot be measured."""
-    if metric == "auc":
-        values = _auc_contenders(matrix, candidates)
-    else:
-        formula = metric_sql(metric)
-        rated = _measure(matrix, candidates, lambda rows, by: derive(outcome_counts(rows, by), value=formula))
-        values = {weights: row.value for weights, row in rated.items()}
-    return max(values, key=values.get, default=None)
-
-
-def search_weights(matrix: DataFrame, model_count: int, metric: str = "auc") -> Weights:
-    """The weights that maximize `metric`, or equal weights if it cannot be measured.
-
-    These metrics are step functions of the weights, with no gradient to follow, so `weight_grid` is searched.
-    Where that is coarser than tenths, weight is then moved between models for as long as it helps. F1 and recall
-    minus false-positive rate are taken at the default threshold.
-    """
-    if metric not in BLEND_METRICS:
-        raise ValueError(f"Unknown metric {metric!r}; choose from {BLEND_METRICS}")
-    grid = weight_grid(model_count)
-    if (best := _best_of(matrix, grid, metric)) is None:
-        log.warning("No blend has a defined %s; falling back to equal weights", metric)
-        return grid[0]
-    while _grid_steps(model_count) < WEIGHT_STEPS and (better := _best_of(matrix, _transfers(best), metric)) != best:
-        best = better
-    return best

@@ -18,6 +18,8 @@ from riskloom.operators.metrics import surprise
 from riskloom.operators.rows import union_all
 from riskloom.runtime import collect_small, concurrently, materialize
 
+_CURVED = "_on_curve"
+
 # The log loss of a sigmoid calibration over score counts, then its gradient, then its Hessian.
 _MARGIN = "(slope * probability + intercept)"
 _LOANS = "(positives + negatives)"
@@ -71,6 +73,12 @@ class SigmoidCalibration:
         return derive(fitted, calibrated=sigmoid(_MARGIN))
 
 
+def calibrate(rows: DataFrame, curve: IsotonicRegressionModel, probability: str, calibrated: str) -> DataFrame:
+    """Add or replace the column `calibrated` by the value of `curve` at the never-null column `probability`."""
+    curved = curve.transform(derive(rows, _raw=quoted(probability)), {curve.featuresCol: "_raw"})
+    return derive(curved, **{calibrated: clip(_CURVED, 0, 1)}).drop("_raw", _CURVED)
+
+
 @dataclass(frozen=True)
 class IsotonicCalibration:
     """Per `model`, the non-decreasing least-squares curve: linear between its points, flat beyond them."""
@@ -86,16 +94,16 @@ class IsotonicCalibration:
 
         def fit_model(model: str) -> IsotonicRegressionModel:
             columns = {"featuresCol": "probability", "labelCol": "rate", "weightCol": "loans"}
-            return IsotonicRegression(predictionCol="calibrated", **columns).fit(rates.where(f"model = {text(model)}"))
+            return IsotonicRegression(predictionCol=_CURVED, **columns).fit(rates.where(f"model = {text(model)}"))
 
         curves = concurrently(scores.sparkSession, *(partial(fit_model, model) for model in models))
         return cls(dict(zip(models, curves, strict=True)))
 
     def transform(self, scores: DataFrame) -> DataFrame:
         """The rows of the fitted models, with the `calibrated` probability."""
-        parts = [curve.transform(scores.where(f"model = {text(model)}")) for model, curve in self.curves.items()]
-        calibrated = union_all(parts or [derive(scores.limit(0), calibrated=double(None))])
-        return derive(calibrated, calibrated=clip("calibrated", 0, 1))
+        own = {model: scores.where(f"model = {text(model)}") for model in self.curves}
+        parts = [calibrate(own[model], curve, "probability", "calibrated") for model, curve in self.curves.items()]
+        return union_all(parts or [derive(scores.limit(0), calibrated=double(None))])
 
 
 def calibration_report(calibrated: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:

@@ -14,9 +14,12 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from riskloom.columns import derive
 from riskloom.functions.literals import double
 from riskloom.functions.numeric import sigmoid
+from riskloom.kernels.arrays import by_fit
 from riskloom.kernels.moments import log_loss_sums
 
 MAX_STEPS = 1_000
@@ -70,19 +73,31 @@ class NewtonSearch:
         self.converged = step @ gradient < LOSS_TOLERANCE * loss
 
 
-def fit_logistic(rows: DataFrame, penalty: float = 1.0, max_steps: int = MAX_STEPS) -> LogisticCurve:
-    """Fit rows of a `vector` of inputs, a 0/1 `label` and a `weight`. They are scanned once per step."""
-    origin, default_rate = rows.selectExpr("first(vector)", "try_divide(sum(label * weight), sum(weight))").first()
-    if default_rate in (None, 0, 1):
+def fit_logistics(rows: DataFrame, penalty: float = 1.0, max_steps: int = MAX_STEPS) -> list[LogisticCurve]:
+    """One curve for each value of `fit`, in their order, from rows of a `vector`, a 0/1 `label` and a `weight`.
+
+    One scan takes a step for all fits that have not converged yet.
+    """
+    default_rate = F.expr("try_divide(sum(label * weight), sum(weight)) AS rate")
+    fits = sorted(rows.groupBy("fit").agg(F.first("vector").alias("origin"), default_rate).collect())
+    if not fits or any(rate in (None, 0, 1) for *_, rate in fits):
         raise ValueError("A logistic regression needs rows of both classes")
-    search = NewtonSearch(len(origin), default_rate, penalty)
+    # Measured from one actual row, a constant input is exactly 0 and so is its coefficient.
+    origins = {fit: np.array(origin) for fit, origin, _ in fits}
+    running = searches = {fit: NewtonSearch(len(origin), rate, penalty) for fit, origin, rate in fits}
     for _ in range(max_steps):
-        # Measured from one actual row, a constant input is exactly 0 and so is its coefficient.
-        parts = rows.mapInArrow(partial(log_loss_sums, np.array(origin), search.trial), "entry bigint, part double")
-        search.advance(parts.groupBy("entry").sum("part").toArrow().sort_by("entry")[1].to_numpy())
-        if search.converged:
+        trials = partial(log_loss_sums, {fit: (origins[fit], search.trial) for fit, search in running.items()})
+        parts = rows.where(F.col("fit").isin(*running)).mapInArrow(trials, "fit bigint, entry bigint, part double")
+        for fit, sums in by_fit([parts.groupBy("fit", "entry").sum("part").toArrow().sort_by("entry")]):
+            searches[fit].advance(sums[2].to_numpy())
+        if not (running := {fit: search for fit, search in running.items() if not search.converged}):
             break
     else:
         warn_unconverged("The logistic regression", max_steps)
-    curve = search.curve
-    return LogisticCurve(curve.coefficients, curve.intercept - float(np.dot(curve.coefficients, origin)))
+    curves = [(search.curve, origins[fit]) for fit, search in searches.items()]
+    return [LogisticCurve(c.coefficients, c.intercept - float(np.dot(c.coefficients, origin))) for c, origin in curves]
+
+
+def fit_logistic(rows: DataFrame, penalty: float = 1.0, max_steps: int = MAX_STEPS) -> LogisticCurve:
+    """Fit rows of a `vector` of inputs, a 0/1 `label` and a `weight`. They are scanned once per step."""
+    return fit_logistics(derive(rows, fit="0"), penalty, max_steps)[0]

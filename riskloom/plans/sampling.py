@@ -16,7 +16,7 @@ from riskloom.operators.resampling import LoanSpace, complete_loans
 from riskloom.operators.rows import one_per_key, settled
 from riskloom.operators.schema import conform
 from riskloom.plans.folder import DataFolder
-from riskloom.runtime import small_table
+from riskloom.runtime import Workspace, small_table
 
 NEIGHBORS = 5
 NEIGHBOR_RECALL = 0.92
@@ -96,7 +96,8 @@ def adasyn_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit's findings after splitting and preparing all settled loans and oversampling the train split."""
-    resampled = sampling.resample_splits(DataFolder(spark, data_dir).table("loans"))
+    with Workspace(spark, "audit") as workspace:
+        resampled = sampling.resample_splits(DataFolder(spark, data_dir).table("loans"), workspace)
     return small_table(spark, audit_resampling(resampled.before, resampled.after), CHECK_SCHEMA)
 
 

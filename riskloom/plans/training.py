@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import derive
 from riskloom.jobs import default_models, lending, loss_models, portfolio
-from riskloom.models.preparation import MODEL_CLEANING
-from riskloom.operators.resampling import Oversampling
+from riskloom.models.preparation import MODEL_CLEANING, TRAINING_OVERSAMPLING
 from riskloom.plans.cleaning import LEAKAGE_COLUMNS
 from riskloom.plans.folder import DataFolder
 from riskloom.sources.files import read_json
@@ -41,7 +40,7 @@ def train_pd_with_settings(spark: SparkSession, data_dir: str) -> DataFrame:
         "boosted_trees",
         settings={"rounds": 100, "depth": 6, "rate": 0.1, "patience": None},
         cleaning=replace(MODEL_CLEANING, leakage=LEAKAGE_COLUMNS, max_missing_share=0.8, outlier_method=None),
-        oversampling=Oversampling(ratio=0.6),
+        oversampling=replace(TRAINING_OVERSAMPLING, ratio=0.6),
     )
     record = read_json(spark, f"{data.output}/{default_models.TRAINING_RECORD}")
     return derive(
@@ -101,6 +100,18 @@ def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return default_models.trace_boosting(spark, DataFolder(spark, data_dir).path("loans"))
 
 
+def boosted_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node of the boosted default model up to its best round, with the sums behind its split or its value."""
+    data = DataFolder(spark, data_dir)
+    return default_models.review_boosted_trees(spark, data.path("loans"), data.output)
+
+
+def network_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neural default model's learning rate, loss and AUC in every pass, until it stops."""
+    data = DataFolder(spark, data_dir)
+    return default_models.trace_network(spark, data.path("loans"), data.output)
+
+
 def _train_risk_models(data: DataFolder, losses: str | None) -> list[str]:
     loss_models.train_risk_models(data.spark, data.path("loans"), f"{data.output}/models", losses)
     return [f"{data.output}/models"]

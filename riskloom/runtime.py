@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import atexit
-import math
 import shutil
 import tempfile
 import threading
@@ -12,22 +11,19 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, Self
 
-import numpy as np
 import pyarrow as pa
-from pyspark import RDD, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskloom.kernels.heap import then_freeze_heap
 from riskloom.sources.files import locate
 from riskloom.sources.tables import store_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SMALL_TABLE_ROWS = 100_000
 MAX_CONCURRENT_ACTIONS = 8
-MAX_MERGED_PARTS = 32
 
 _folder_lock = threading.Lock()
 
@@ -62,27 +58,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _checkpoint_of(stored: DataFrame) -> str:
+    return stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+
+
 class Workspace:
     """A new folder in the shared folder for the intermediate tables of one job.
 
     Unlike a checkpoint, a table lets its readers skip columns and partitions. Used in a `with`
-    statement, the workspace removes its folder at the end, so results must be materialized by then.
+    statement, the workspace removes all that it wrote at the end, so results must be stored elsewhere by then.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark = spark
         self._folder = scratch_folder(spark, purpose)
+        self._checkpoints: list[str] = []
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write `rows` as Parquet and return the written copy."""
         return store_table(rows, f"{self._folder}/{uuid.uuid4().hex}.parquet", partition_by)
 
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Checkpoint `rows` for as long as the workspace lasts. Unlike a table, that keeps their partitions."""
+        stored = materialize(rows)
+        self._checkpoints.append(_checkpoint_of(stored))
+        return stored
+
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        file_system, location = locate(self._spark, self._folder)
-        file_system.delete(location, True)
+        for written in (self._folder, *self._checkpoints):
+            file_system, location = locate(self._spark, written)
+            file_system.delete(location, True)
 
 
 class RollingCheckpoint:
@@ -97,7 +105,7 @@ class RollingCheckpoint:
         if self._written:
             file_system, location = locate(rows.sparkSession, self._written)
             file_system.delete(location, True)
-        self._written = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        self._written = _checkpoint_of(stored)
         return stored
 
 
@@ -139,12 +147,6 @@ def join_skewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], matches:
     return rows.join(frequent, keys).unionByName(rows.join(frequent, keys, "left_anti").join(table, keys))
 
 
-def sum_arrays(parts: RDD) -> np.ndarray:
-    """Add up equally shaped arrays, in as many steps as it takes for no task to receive too many of them."""
-    steps = max(math.ceil(math.log(parts.getNumPartitions(), MAX_MERGED_PARTS)), 1)
-    return parts.mapPartitions(then_freeze_heap).treeReduce(np.add, steps)
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """Turn a few computed tuples into a DataFrame that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from riskloom.runtime import small_table
+from riskloom.runtime import Workspace, small_table
 from riskloom.session import build_session
 
 
@@ -41,6 +41,12 @@ def dirty_data(data_root):
     return str(data_root / ("odd" if (data_root / "odd").is_dir() else "sf0.01"))
 
 
+@pytest.fixture
+def workspace(spark):
+    with Workspace(spark, "test") as scratch:
+        yield scratch
+
+
 @pytest.fixture(scope="session")
 def table(spark):
     """Builds a DataFrame from a schema and rows."""

@@ -1,5 +1,6 @@
 """Brute-force counterparts and comparisons that several test modules use."""
 
+from itertools import combinations_with_replacement
 from pathlib import Path
 
 import duckdb
@@ -71,6 +72,12 @@ def pairwise_auc(labels, scores):
     return float((np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2)
 
 
+def weight_grid(models):
+    """Every way to share ten tenths out among so many models."""
+    shares = np.array(list(combinations_with_replacement(range(models), 10)))
+    return (shares[:, :, None] == np.arange(models)).sum(axis=1) / 10
+
+
 def brute_force_neighbors(points, k, scales=1.0, penalties=0.0):
     """Each row's k nearest other rows and their distances; ties go to the earlier row."""
     points = np.asarray(points, dtype=float)

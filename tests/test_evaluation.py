@@ -6,11 +6,11 @@ import pytest
 
 from riskloom.jobs import evaluation as jobs
 from riskloom.jobs.default_models import train_blend
-from riskloom.operators import blending, calibration, curves, metrics, thresholds
+from riskloom.operators import calibration, curves, metrics, thresholds
 from riskloom.plans import evaluation as queries
 from riskloom.sources.files import read_json
 from riskloom.sources.tables import read_table, write_table
-from tests.support import as_pandas, pairwise_auc, read_pandas, rows
+from tests.support import as_pandas, pairwise_auc, read_pandas, rows, weight_grid
 
 BY = ["model"]
 SCORE_SCHEMA = "model string, split string, id bigint, true_label int, probability double"
@@ -165,7 +165,7 @@ def test_blend_is_as_good_as_any_in_tenths_and_reports_its_own_results(spark, di
         (auc(validation, result.weight), auc(test, result.weight))
     )
     assert found.validation_auc >= max(auc(validation, weights) for weights in [*np.eye(4), [0.25] * 4]) - 1e-12
-    assert found.validation_auc >= max(auc(validation, weights) for weights in blending.weight_grid(4)) - 0.001
+    assert found.validation_auc >= max(auc(validation, weights) for weights in weight_grid(4)) - 0.001
 
     blended = validation @ result.weight.to_numpy()
     grid = np.linspace(blended.min(), blended.max(), 100)
@@ -175,32 +175,6 @@ def test_blend_is_as_good_as_any_in_tenths_and_reports_its_own_results(spark, di
     assert read_json(spark, f"{tmp_path}/weights.json") == dict(zip(result.model, result.weight, strict=True))
 
 
-def test_weight_search_by_other_metrics_and_its_fallback(table):
-    matrix = table("true_label int, scores array<double>", (1, [0.1, 0.52]), (0, [0.9, 0.48]))
-    assert blending.search_weights(matrix, 2, "f1") == blending.search_weights(matrix, 2, "tpr_fpr") == (0.0, 1.0)
-    assert blending.search_weights(matrix.where("true_label = 1"), 2) == (0.5, 0.5)
-    with pytest.raises(ValueError, match="Unknown metric"):
-        blending.search_weights(matrix, 2, "lift")
-
-
-def test_weight_search_is_exact_when_the_histogram_cannot_tell(table):
-    tiny = 1e-7
-    matrix = table("true_label int, scores array<double>", (1, [0.3, 0.3]), (0, [0.3 + 3 * tiny, 0.3 - tiny]),
-                   (0, [0.3 - 17 * tiny, 0.3 + 3 * tiny]))
-    assert blending.search_weights(matrix, 2) == (0.2, 0.8)
-
-
-def test_twelve_models_are_blended_without_the_full_grid(table):
-    random = np.random.default_rng(4)
-    opinions = random.random((300, 12))
-    labels = (opinions[:, :3] @ [0.6, 0.3, 0.1] > 0.5).astype(int)
-    matrix = table("true_label int, scores array<double>", *zip(labels.tolist(), opinions.tolist(), strict=True))
-    assert len(blending.weight_grid(12)) <= blending.BLENDS_PER_SCAN and len(blending.weight_grid(4)) == 287
-    weights = blending.search_weights(matrix, 12)
-    assert len(weights) == 12 and min(weights) >= 0 and sum(weights) == pytest.approx(1)
-    assert pairwise_auc(labels, opinions @ weights) > 0.995
-
-
 def test_one_model_or_one_class_gives_no_blend(spark, scores, tmp_path):
     alone = scores([0, 1], [0.2, 0.8]).unionByName(scores([0, 1], [0.2, 0.8], split="test"))
     partner = scores([0, 1], [0.2, 0.8], "n").unionByName(scores([0], [0.2], "n", "test"))

@@ -5,11 +5,13 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from riskloom.kernels.perceptron import Descent, Perceptron
-from riskloom.models import boosting, learners
+from riskloom import resident
+from riskloom.kernels.perceptron import Adam, Descent, Perceptron
 from riskloom.models.boosting import BoostedClassifier, BoostedRegressor, rounds_to_go
+from riskloom.models.forests import ForestClassifier, ForestRegressor
 from riskloom.models.importance import importances, top_features
-from riskloom.models.learners import ForestClassifier, ForestRegressor, Logistic, Network
+from riskloom.models.learners import Logistic, best_step
+from riskloom.models.networks import Network
 from riskloom.models.predictors import load_predictor
 from riskloom.models.preparation import Examples
 from riskloom.operators.logistic import fit_logistic
@@ -84,7 +86,7 @@ def test_regressor_explains_most_of_the_variance(table, learner):
 
 @pytest.mark.parametrize("rounds", [1, 2, 10])
 def test_each_round_shrinks_the_error_on_a_noiseless_target_by_the_rate(table, monkeypatch, rounds):
-    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 4)
+    monkeypatch.setattr(resident, "STEPS_PER_CHECKPOINT", 4)
     points = ((n, [n % 4.0], n % 4 // 2) for n in range(40))
     step = Examples.of(table("id int, vector array<double>, y int", *points), "y")
     scored = predictions(BoostedRegressor(rounds=rounds, depth=1, rate=0.1).fit(step), step)
@@ -95,28 +97,41 @@ def test_a_round_takes_the_best_split_and_a_newton_step(table):
     points = [(n, [float(n % 7), float(n % 5)], int(n % 5 > 2 or n % 11 == 0)) for n in range(140)]
     examples = Examples.of(table("id int, vector array<double>, y int", *points), "y")
     learner = BoostedClassifier(rounds=1, depth=1, rate=0.5, row_share=1, feature_share=1, penalty=2, balanced=False)
-    (tree,), labels = learner.fit(examples).trees, np.array([label for *_, label in points])
+    (tree,), labels = replace(learner, l1_penalty=0).fit(examples).trees, np.array([label for *_, label in points])
     rate, is_high = labels.mean(), np.arange(140) % 5 > 2
     steps = [(labels[side] - rate).sum() / (side.sum() * rate * (1 - rate) + 2) for side in (~is_high, is_high)]
     assert (tree.feature[0], tree.threshold[0]) == (1, 2) and tree.value[1:] == pytest.approx(0.5 * np.array(steps))
 
 
-def test_trees_do_not_depend_on_how_rows_and_nodes_are_dealt_out(spark, train, monkeypatch):
-    learner, cached = BoostedClassifier(rounds=3, depth=3), spark.sparkContext._jsc.getPersistentRDDs
-    whole, cached_before = predictions(learner.fit(train), train).score, len(cached())
-    for name, size in {"BLOCK_ROWS": 300, "NODES_PER_PASS": 3, "ROUNDS_PER_CHECKPOINT": 2}.items():
-        monkeypatch.setattr(boosting, name, size)
-    predictor = learner.fit(train)
-    np.testing.assert_allclose(predictions(predictor, train).score, whole)
-    assert predictor.trees[0].cover[0] == pytest.approx(0.8 * 2 * train.class_sizes[0] / 4, rel=0.05)
-    assert len(cached()) <= cached_before
+def test_a_boosted_tree_draws_its_share_of_the_balanced_rows(train):
+    (tree,) = BoostedClassifier(rounds=1, depth=1).fit(train).trees
+    assert tree.cover[0] == pytest.approx(0.8 * 2 * train.class_sizes[0] / 4, rel=0.05)
+
+
+@pytest.mark.parametrize("name", CLASSIFIERS)
+def test_models_fitted_side_by_side_are_those_fitted_alone_and_share_their_jobs(spark, table, train, held_out, name):
+    shorter = {"boosted": {"rate": 0.9, "patience": 2}, "network": {"passes": 4, "patience": 1, "local_steps": 12}}
+    learner, context = replace(CLASSIFIERS[name], **shorter.get(name, {})), spark.sparkContext
+    trains = [train, generate(table, 8, 700, binary=True), generate(table, 9, 900, binary=True)]
+
+    def fitted_and_jobs(group, chosen):
+        context.setJobGroup(group, group)
+        predictors = learner.fit_each(chosen, [held_out] * len(chosen))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return predictors, len(context.statusTracker().getJobIdsForGroup(group))
+
+    together, shared_jobs = fitted_and_jobs(name, trains)
+    alone, jobs = zip(*(fitted_and_jobs(f"{name} {n}", [own]) for n, own in enumerate(trains)), strict=True)
+    for one, (other,) in zip(together, alone, strict=True):
+        np.testing.assert_allclose(predictions(one, held_out).score, predictions(other, held_out).score, atol=1e-9)
+    assert shared_jobs <= max(jobs) + 1
 
 
 def test_every_leaf_of_a_deep_tree_predicts_the_mean_residual_of_its_own_rows(table):
     examples = generate(table, 5, 600, binary=False)
     predictor = BoostedRegressor(rounds=1, depth=6, rate=1, min_leaf_rows=7).fit(examples)
     (tree,), scored = predictor.trees, predictions(predictor, examples)
-    leaves = scored.groupby(tree.leaves(np.stack(scored.vector).T, binned=False)).label
+    leaves = scored.groupby(tree.routes(binned=False).leaves(np.stack(scored.vector).T)).label
     assert len(leaves) > 32 and leaves.size().min() >= 7
     np.testing.assert_allclose(scored.score, leaves.transform("mean"))
 
@@ -128,18 +143,73 @@ def test_the_gradient_of_the_network_matches_finite_differences():
     labels, weights = random.integers(0, 2, 20), random.random(20)
 
     def loss(parameters):
-        odds = replace(network, parameters=parameters).log_odds(inputs)
-        return np.mean(weights * (np.logaddexp(0, odds) - labels * odds))
+        moved = replace(network, parameters=parameters)
+        odds = moved.log_odds(inputs)
+        return np.mean(weights * (np.logaddexp(0, odds) - labels * odds)) + 0.01 * moved.squared_weights
 
-    gradient = network._gradient(at, np.column_stack([inputs, labels, weights]), Descent(dropout=0, penalty=0), random)
+    descent = Descent(batch_rows=20, rate=0.1, dropout=[0, 0], penalty=0.01)
+    gradient = replace(network, parameters=at).gradient(np.column_stack([inputs, labels, weights]), descent, random)
     expected = [(loss(at + step) - loss(at - step)) / 2e-6 for step in 1e-6 * np.eye(len(at))]
     np.testing.assert_allclose(gradient, expected, atol=1e-8)
 
 
-def test_the_network_is_measured_after_every_pass_and_keeps_its_best(train, held_out, monkeypatch):
-    aucs, candidates = iter([0.6, 0.7, 0.7, 0.65, 0.9]), []
-    monkeypatch.setattr(learners, "_validation_auc", lambda candidate, _: candidates.append(candidate) or next(aucs))
-    assert Network(hidden=(2,), patience=2).fit(train, held_out) is candidates[1] and len(candidates) == 4
+def test_each_hidden_layer_drops_its_own_share_of_units():
+    network = Perceptron.initial(np.zeros(1), np.ones(1), (900, 900, 900), seed=1)
+    network = replace(network, parameters=np.abs(network.parameters) / 100)
+    descent = Network(hidden=(900, 900, 900), dropout=(0.6, 0.2)).descent(rate=0.1)
+    gradient = network.gradient(np.ones((1, 3), np.float32), descent, np.random.default_rng(1))
+    silent = [(layer[-1] == 0).mean() for layer in network._layers(gradient)[:-1]]
+    assert silent == pytest.approx([0.6, 0.2, 0.2], abs=0.05)
+
+
+def test_averaging_carries_the_moments_and_the_step_count_of_adam_over():
+    start = Adam.at(Perceptron.initial(np.zeros(2), np.ones(2), (4,), seed=1))
+    rows, descent = np.tile(np.float32([0.5, -1, 1, 1]), (10, 1)), Descent(1, 0.05, [0], 0.001)
+    halfway = start.descend(rows[:5], descent, [1])
+    resumed = start.averaged(halfway.weighted(3) + halfway.weighted(5)).descend(rows[5:], descent, [2])
+    assert resumed.steps == 10
+    np.testing.assert_allclose(resumed.weighted(1), start.descend(rows, descent, [3]).weighted(1), atol=1e-5)
+
+
+def test_the_network_ranks_alike_on_one_four_and_sixteen_partitions(table):
+    def curved(seed, size):
+        random = np.random.default_rng(seed)
+        x = random.normal(size=(size, 6))
+        labels = 1.5 * x[:, 0] * x[:, 1] + x[:, 2] + np.abs(x[:, 3]) - 2 + random.logistic(size=size) > 0
+        loans = zip(range(size), x.tolist(), labels.astype(int).tolist(), strict=True)
+        return Examples.of(table("id int, vector array<double>, is_default int", *loans))
+
+    train, validation = curved(1, 24_000), curved(2, 5_000)
+    learner = Network(hidden=(32, 16), passes=8, rate=0.01, batch_rows=64, local_steps=64)
+    assert [replace(learner, workers=n).division(train.count) for n in (1, 4, 16)] == [(1, 6), (4, 2), (16, 1)]
+    histories = [replace(learner, workers=n).fit(train, validation).history for n in (1, 4, 16)]
+    aucs = [max(record.validation_auc for record in history) for history in histories]
+    assert np.ptp(aucs) < 0.01 and min(aucs) > 0.8
+
+
+def test_workers_meet_after_a_bounded_number_of_steps_at_any_size():
+    for rows in (500, 10_000, 10_001, 10**6, 10**10):
+        workers, legs = Network().division(rows)
+        assert rows / (workers * legs) <= Network.local_steps * Network.batch_rows and legs <= 32
+
+
+def test_the_rate_falls_after_every_stretch_of_passes_without_enough_gain():
+    schedule = Network(rate=8, plateau_patience=2, plateau_gain=0.1, lowest_rate=1.5)
+    losses = [5, 4.95, 4.85, 4.8, 4.76, 9, 9, 4.7, 9, 9, 9, 9]
+    assert [schedule.next_rate(losses[:done]) for done in range(13)] == [8] * 5 + [4] * 2 + [2] * 3 + [1.5] * 3
+
+
+def test_the_network_is_measured_after_every_pass_and_keeps_its_best(train, held_out):
+    predictor = Network(hidden=(8, 4), rate=0.05, patience=3, plateau_patience=1).fit(train, held_out)
+    (best,) = (record for record in predictor.history if record.is_best)
+    assert best.pass_no == best_step([record.validation_auc for record in predictor.history])
+    assert len(predictor.history) == best.pass_no + 3 and predictor.history[-1].learning_rate < 0.05
+    hidden_weights = np.r_[predictor.network.parameters[:40], predictor.network.parameters[48:80]]
+    for name, examples in {"train": train, "validation": held_out}.items():
+        scored = predictions(predictor, examples)
+        surprise = -np.log(np.where(scored.label, scored.score, 1 - scored.score)).mean()
+        assert getattr(best, f"{name}_loss") == pytest.approx(surprise + 0.001 * np.square(hidden_weights).sum(), 1e-5)
+        assert getattr(best, f"{name}_auc") == pytest.approx(pairwise_auc(scored.label, scored.score), abs=1e-4)
 
 
 def test_an_unconverged_fit_warns(train):
@@ -148,12 +218,12 @@ def test_an_unconverged_fit_warns(train):
 
 
 def test_boosting_stops_after_its_patience_and_keeps_the_best_round(train, held_out):
-    history, predictor = SMALL_BOOSTER.history(train, held_out), SMALL_BOOSTER.fit(train, held_out)
-    assert len(history.train_auc) == len(history.validation_auc) == history.best_round + 5 < 60
-    assert predictor.tree_count == history.best_round
-    for examples, aucs in ((train, history.train_auc), (held_out, history.validation_auc)):
+    predictor = SMALL_BOOSTER.fit(train, held_out)
+    (best,) = (record for record in predictor.history if record.is_best)
+    assert len(predictor.history) == best.round_no + 5 < 60 and predictor.tree_count == best.round_no
+    for examples, auc in ((train, best.train_auc), (held_out, best.validation_auc)):
         scored = predictions(predictor, examples)
-        assert pairwise_auc(scored.label, scored.score) == pytest.approx(aucs[history.best_round - 1], abs=0.001)
+        assert pairwise_auc(scored.label, scored.score) == pytest.approx(auc, abs=0.0002)
 
 
 def test_a_tie_is_no_gain_and_a_gain_renews_the_patience():

@@ -8,11 +8,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from riskloom.kernels.arrays import to_lists
+from riskloom.kernels.arrays import to_lists, to_matrix
 from riskloom.kernels.cells import CellSearch
 from riskloom.kernels.space import CutTree, Metric
+from riskloom.models.preparation import MODEL_CLEANING, TRAINING_OVERSAMPLING, Preparation
 from riskloom.operators import neighbors
+from riskloom.operators.cleaning import Cleaner
+from riskloom.operators.rows import one_per_key
 from riskloom.plans.sampling import approx_default_neighbors
+from riskloom.runtime import materialize
+from riskloom.sources.tables import read_table
 from tests.support import INF, NAN, as_pandas, brute_force_neighbors, read_distinct
 
 RANDOM = np.random.default_rng(5)
@@ -111,20 +116,57 @@ def test_approximate_search_is_complete_meets_its_recall_and_is_repeatable(table
     assert found.neighbor.tolist() == again.neighbor.tolist()
 
 
-def test_cells_visited_per_query_stay_level_at_eight_times_the_rows_of_all_measures(table, dirty_data, monkeypatch):
-    visits, search_views = [], neighbors._search_views
-
-    def counting(sites, views, tasks):
-        visits.append(len(views))
-        return search_views(sites, views, tasks)
-
-    monkeypatch.setattr(neighbors, "_search_views", counting)
-    measures = scaled_measures(read_distinct(dirty_data, "loans")).to_numpy()
-    for cloud in (measures[::8], measures):
-        found = search(table, cloud, (1.0,) * cloud.shape[1], recall=0.85, cell_rows=200).query("key < 300")
-        fifth = np.array([np.sort(np.linalg.norm(cloud - point, axis=1))[5] for point in cloud[:300]])
-        assert (found.distance <= fifth[found.key] + 1e-9).mean() >= 0.8
-    assert visits == [8, 8]
+def sampled_recall(cloud, found, queries=500):
+    fifth = np.array([np.partition(np.linalg.norm(cloud - point, axis=1), 5)[5] for point in cloud[:queries]])
+    own = found[found.key < queries]
+    return (own.distance <= fifth[own.key] + 1e-9).sum() / (5 * queries)
+
+
+def test_eight_times_the_prepared_defaults_shuffle_at_most_twelve_times_the_rows(spark, table, data_root, monkeypatch):
+    defaults = one_per_key(read_table(spark, f"{data_root}/sf0.1/loans.parquet").where("is_default = 1"))
+    preparation = Preparation(cleaner=Cleaner(MODEL_CLEANING)).fit(defaults := materialize(defaults))
+    prepared = to_matrix(preparation.transform(defaults, ["id"]).toArrow().sort_by("id")["vector"])
+    vectors, answers = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def counting(step):
+        def counted(steps, members):
+            pairs = step(steps, members)
+            vectors.add(len(members))
+            answers.add(len(pairs))
+            return pairs
+
+        return counted
+
+    for name in ("answer_at_home", "introduce"):
+        monkeypatch.setattr(CellSearch, name, counting(getattr(CellSearch, name)))
+    monkeypatch.delattr(neighbors, "_search")
+    totals = []
+    for cloud in (prepared[::8], prepared):
+        found = search(table, cloud, (1.0,) * cloud.shape[1], recall=TRAINING_OVERSAMPLING.recall, cell_rows=256)
+        assert len(found) == 5 * len(cloud) and sampled_recall(cloud, found) >= 0.9
+        totals.append(np.array([vectors.value, answers.value]))
+    assert prepared.shape[1] == 88 and (totals[1] - totals[0] <= 12 * totals[0]).all()
+
+
+def test_a_hub_that_is_everyones_neighbor_has_a_bounded_circle(table, monkeypatch):
+    def bounded(steps, members, introduce=CellSearch.introduce):
+        assert np.unique(members["circle"], return_counts=True)[1].max() <= 3 * len(members["known"][0])
+        return introduce(steps, members)
+
+    monkeypatch.setattr(CellSearch, "introduce", bounded)
+    monkeypatch.delattr(neighbors, "_search")
+    cloud = np.random.default_rng(7).normal(size=(1_500, 40))
+    cloud[0], cloud[1_000:] = 0, cloud[1]
+    found = search(table, cloud, (1.0,) * 40, recall=0.9, cell_rows=50, queries="id < 1400")
+    assert found.groupby("key").size().to_dict() == dict.fromkeys(range(1_400), 5)
+    assert (found.neighbor == 0).sum() > 300 and sampled_recall(cloud, found) >= 0.89
+
+
+def test_a_recall_that_introductions_do_not_reach_is_met_exactly(table, monkeypatch):
+    monkeypatch.setattr(neighbors, "LIST_WIDTHS", (1,))
+    cloud = np.random.default_rng(8).normal(size=(700, 30))
+    found = search(table, cloud, (1.0,) * 30, recall=0.99, cell_rows=60)
+    assert found.neighbor.tolist() == brute_force_neighbors(cloud, 5)[0].ravel().tolist()
 
 
 def test_neighbors_over_all_measures_treat_gaps_as_average(spark, dirty_data):

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from riskloom.jobs import sampling as jobs
+from riskloom.models.preparation import TRAINING_OVERSAMPLING
 from riskloom.operators import resampling
 from riskloom.operators.audit import SplitCounts, audit_resampling, count_splits
 from riskloom.operators.neighbors import MIN_CELL_ROWS
@@ -157,15 +158,18 @@ def test_cleaned_rows_are_written_with_all_their_columns(spark, small_data, book
     assert set(book.loans) < set(written)
 
 
-def test_training_neighbors_stay_exact_beyond_one_cell(table):
+@pytest.mark.parametrize("settings", [TRAINING_OVERSAMPLING, Oversampling(0.4, recall=1)], ids=["default", "exact"])
+def test_training_neighbors_meet_their_recall_beyond_one_cell(table, workspace, settings):
     random = np.random.default_rng(11)
     loans = ((i, int(i < 3_400), *values) for i, values in enumerate(random.normal(size=(14_000, 8)).tolist()))
     schema = "id bigint, is_default int, " + ", ".join(f"x{index} double" for index in range(8))
-    train = as_pandas(jobs.resample_splits(table(schema, *loans)).rows.where("split = 'train' AND is_default = 1"))
+    resampled = jobs.resample_splits(table(schema, *loans), workspace, settings)
+    train = as_pandas(resampled.rows.where("split = 'train' AND is_default = 1"))
     real, synthetic = train[~train.is_synthetic].sort_values("row_id"), train[train.is_synthetic]
     assert len(real) > MIN_CELL_ROWS and len(synthetic) > 500
     nearest = pd.DataFrame(real.row_id.to_numpy()[brute_force_neighbors(np.stack(real.vector), 5)[0]], real.row_id)
-    assert (nearest.loc[synthetic.seed_id].to_numpy() == synthetic[["neighbor_id"]].to_numpy()).any(axis=1).all()
+    is_near = (nearest.loc[synthetic.seed_id].to_numpy() == synthetic[["neighbor_id"]].to_numpy()).any(axis=1)
+    assert is_near.mean() >= settings.recall
 
 
 @pytest.mark.parametrize("method", ["smote", "borderline", "svm", "adasyn"])
