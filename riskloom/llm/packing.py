@@ -31,17 +31,19 @@ def pack_documents(
     top_up: bool = True,
     id: str = "doc_id",
     text: str = "text",
+    max_open_tokens: int = MAX_OPEN_TOKENS,
 ) -> DataFrame:
     """Tokenize each text, add `end_id`, and place it into sequences of at most `window` tokens.
 
     A document is cut after each full window, and its rest is placed online by the sum-of-squares rule. Each
     partition packs by itself, in the order of its ids, so nothing is shuffled and a retried task packs alike.
-    Windows that are still open at its end, or when they could hold `MAX_OPEN_TOKENS`, are closed. With `top_up`
-    the emptiest of them are then cut up to fill the others, which leaves only one of them short.
+    Windows that are still open at its end, or when they could hold `max_open_tokens`, which bounds a task's memory,
+    are closed. With `top_up` the emptiest of them are then cut up to fill the others, which leaves only one short.
 
     Returns one row per piece: `doc_id`, the piece's `start` and `length` among the document's `doc_tokens`, its
     `sequence_id` and `offset` there, and its `ids` as little-endian 32-bit numbers. A null or empty text is the end
-    id alone. Every row is packed, even if its integer id is null or repeated.
+    id alone. Every row is packed, even if its integer id is null or repeated. An empty table stays empty, and other
+    columns are ignored.
     """
     if window < 1:
         raise ValueError("A window must hold at least one token")
@@ -52,7 +54,7 @@ def pack_documents(
         for batch in sliced(batches):
             for document in documents_of(batch["id"], encode(batch["text"]), end_id):
                 yield from packer.add(document)
-                if packer.open_windows * window >= MAX_OPEN_TOKENS:
+                if packer.open_windows * window >= max_open_tokens:
                     yield from packer.close(top_up)
         yield from packer.close(top_up)
 

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from riskloom.llm import packing
 from riskloom.llm.kernels.levels import LevelPacker, Piece
 from riskloom.llm.packing import assemble_sequences, pack_documents
 from riskloom.llm.queries import PACKING_TOKENIZER, packed_pieces
@@ -55,10 +54,9 @@ def test_every_placement_minimizes_the_sum_of_squared_level_counts():
 
 
 @pytest.mark.parametrize(("top_up", "open_tokens"), [(True, 1 << 24), (False, 1 << 24), (True, 256)])
-def test_pieces_rebuild_documents_and_fill_windows(corpus, vocabulary, encode, monkeypatch, top_up, open_tokens):
-    monkeypatch.setattr(packing, "MAX_OPEN_TOKENS", open_tokens)
+def test_pieces_rebuild_documents_and_fill_windows(corpus, vocabulary, encode, top_up, open_tokens):
     texts = [*ODD_TEXTS, " a" * 63, " a" * 64, prose("long", 30_000), *(prose(n, n % 23) for n in range(300))]
-    pieces = pack_documents(corpus(*texts), vocabulary, window=64, top_up=top_up).collect()
+    pieces = pack_documents(corpus(*texts), vocabulary, window=64, top_up=top_up, max_open_tokens=open_tokens).collect()
     rebuilt = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.start):
         rebuilt[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
