@@ -3,11 +3,15 @@
 Bands of code bits deal the vectors out to buckets. Within a bucket, the codes give an unbiased estimate of
 each cosine with a confidence bound. Only the vectors of pairs whose bound reaches the threshold are fetched
 and compared exactly. A crowded bucket is cut into tiles, and a tile returns one row per vector, never its pairs.
+
+Embeddings often share a direction, which would give them the same bits and crowd a few buckets. They are then
+coded as seen from their centroid, where the bits split them evenly.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +31,7 @@ from riskloom.llm.kernels.binary_codes import (
     confirm_pairs,
     doubtful_pairs,
     roots_of,
+    unit_vectors,
 )
 from riskloom.llm.workspace import Workspace
 from riskloom.runtime import as_lookup, join_skewed, materialize
@@ -34,8 +39,13 @@ from riskloom.runtime import as_lookup, join_skewed, materialize
 BUCKET_VECTORS = 256
 BLOCK_VECTORS = 768
 MIN_BAND_BITS = 5
-CODES = "digest binary, code array<long>, factor float, sketch binary, step float"
-CODE_COLUMNS = ["code", "factor", "sketch", "step"]
+MAX_BANDS = 1 << 30
+# The core is sized to have about as many pairs as the buckets of so many bands.
+CORE_BANDS = 4
+# Vectors of other lengths than the center's are coded from the origin, at radius 1, and must stay outside the core.
+MAX_CORE_RADIUS = 0.99
+CODES = "digest binary, code array<long>, factor float, sketch binary, step float, radius float"
+CODE_COLUMNS = ["code", "factor", "sketch", "step", "radius"]
 BUCKET = ["dimension", "band", *(f"bits_{word}" for word in range(BUCKET_WORDS))]
 TILE = [*BUCKET, "first_block", "second_block"]
 
@@ -45,37 +55,81 @@ class CosineSearch:
     """Vectors are linked if their cosine, in double precision, reaches `threshold`.
 
     A pair exactly at the threshold shares a bucket with probability `recall`, and closer pairs more surely. Its
-    estimate may then lie `confidence` standard errors too low before it is passed over.
+    estimate may then lie `confidence` standard errors too low before it is passed over. The centroid is fitted on at
+    most `center_sample` vectors; it affects the cost of the search, and not these chances.
     """
 
     threshold: float = 0.95
     recall: float = 0.999
     confidence: float = 4.5
     seed: int = DEFAULT_SEED
+    center_sample: int = 4_096
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError("The threshold must lie above 0 and at most at 1, and the recall between 0 and 1")
 
-    def band_masks(self, vectors: int) -> np.ndarray:
-        """One row of bit masks per band: so many bits that buckets stay small, and so many bands that recall holds."""
+    def widest_angle(self, radius: float | None = None) -> float:
+        """The angle of a pair at the threshold; at most that, seen from a center `radius` or more from one of them."""
+        if radius is None:
+            return math.acos(self.threshold)
+        distance = math.sqrt(2 * (1 - self.threshold))
+        return math.asin(distance / radius) if distance < radius else math.pi
+
+    def bands(self, vectors: int, angle: float) -> tuple[int, int]:
+        """So many bits per band that buckets stay small, and so many bands that the recall holds at `angle`."""
         bits = max(MIN_BAND_BITS, math.ceil(math.log2(max(vectors, 1) / BUCKET_VECTORS)))
-        flip, flips = math.acos(self.threshold) / math.pi, range(BUCKET_BITS + 1)
+        flip, flips = angle / math.pi, range(BUCKET_BITS + 1)
         likelihood = np.array([math.comb(BUCKET_BITS, n) * flip**n * (1 - flip) ** (BUCKET_BITS - n) for n in flips])
         parted = np.array([1 - math.comb(BUCKET_BITS - n, bits) / math.comb(BUCKET_BITS, bits) for n in flips])
-        bands = 1
-        while likelihood @ parted**bands > 1 - self.recall:
-            bands += 1
+        return bits, bisect_left(range(MAX_BANDS), True, key=lambda n: likelihood @ parted**n <= 1 - self.recall)
+
+    def band_masks(self, vectors: int, angle: float) -> np.ndarray:
+        """One row of bit masks for each of the `bands`."""
+        bits, bands = self.bands(vectors, angle)
         chosen = np.random.default_rng(self.seed).random((bands, BUCKET_BITS)).argsort(axis=1) < bits
         return np.packbits(chosen, axis=1).view(np.int64)
 
+    def effort(self, vectors: int, angle: float, usual_cosine: float) -> float:
+        """The copies of a vector, plus the buckets' worth of others that it meets if they lie at `usual_cosine`."""
+        bits, bands = self.bands(vectors, angle)
+        return bands * (1 + vectors / BUCKET_VECTORS * (1 - math.acos(min(usual_cosine, 1)) / math.pi) ** bits)
+
+
+@dataclass(frozen=True)
+class Viewpoint:
+    """The `center` from which the vectors of its length are coded, and the widest `angle` of a link seen from there.
+
+    That angle does not hold between two of the few vectors within `core_radius`, so these get a bucket of their own.
+    """
+
+    center: np.ndarray
+    angle: float
+    core_radius: float = 0.0
+
+    @classmethod
+    def fit(cls, vectors: DataFrame, search: CosineSearch) -> Viewpoint:
+        """The centroid of the vectors of the commonest length, or the origin if that makes no more work."""
+        usable, origin = vectors.where(_is_usable(F.col("vector"))), cls(np.zeros(0), search.widest_angle())
+        sample = usable.orderBy(F.xxhash64("vector")).limit(search.center_sample).toArrow()["vector"].combine_chunks()
+        if not len(sample):
+            return origin
+        lengths = sample.value_lengths().to_numpy()
+        units = np.unique(unit_vectors(to_matrix(sample.filter(lengths == np.bincount(lengths).argmax()))), axis=0)
+        center, count = units.mean(axis=0), vectors.count()
+        core_share = math.sqrt(min(CORE_BANDS * BUCKET_VECTORS / count, 1))
+        radius = min(float(np.quantile(np.linalg.norm(units - center, axis=1), core_share)), MAX_CORE_RADIUS)
+        centered = cls(center, search.widest_angle(radius), radius)
+        is_better = search.effort(count, centered.angle, 0) < search.effort(count, origin.angle, center @ center)
+        return centered if is_better else origin
+
 
 def _is_usable(vector: Column) -> Column:
     is_finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     return is_finite & F.exists(vector, lambda value: value != 0)
 
 
-def encode_vectors(vectors: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def encode_vectors(vectors: DataFrame, center: np.ndarray, seed: int = DEFAULT_SEED) -> DataFrame:
     """The usable rows of `vectors` (id, vector), one per id, with their `dimension` and `CODES`."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +138,7 @@ def encode_vectors(vectors: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
             dimensions = batch["dimension"].to_numpy()
             for dimension in np.unique(dimensions).tolist():
                 if dimension not in rotations:
-                    rotations[dimension] = Rotation(dimension, seed)
+                    rotations[dimension] = Rotation(dimension, seed, center if len(center) == dimension else 0.0)
                 rows = batch.filter(dimensions == dimension)
                 codes = rotations[dimension].encode(to_matrix(rows["vector"]))
                 yield pa.record_batch([*rows.columns, *codes.values()], [*rows.column_names, *codes])
@@ -94,11 +148,15 @@ def encode_vectors(vectors: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     return sized.mapInArrow(encode, f"{sized.schema.toNullable().toDDL()}, {CODES}")
 
 
-def _in_tiles(coded: DataFrame, masks: np.ndarray) -> DataFrame:
-    """Each code once per band, or in a crowded bucket once for every block of it that the code's block meets."""
+def _in_tiles(coded: DataFrame, masks: np.ndarray, core_radius: float) -> DataFrame:
+    """Each code once per band, or in a crowded bucket once for every block of it that the code's block meets.
+
+    The last band, whose mask is empty, is for the core only.
+    """
     bands = F.posexplode(F.from_json(F.lit(str(masks.tolist())), "array<array<long>>")).alias("band", "mask")
     bits = {f"bits_{word}": F.col("code")[word].bitwiseAND(F.col("mask")[word]) for word in range(BUCKET_WORDS)}
     bucketed = coded.select("id", "dimension", *CODE_COLUMNS, bands).withColumns(bits).drop("mask")
+    bucketed = bucketed.where((F.col("band") < len(masks) - 1) | (F.col("radius") < core_radius))
     counted = join_skewed(bucketed, materialize(bucketed.groupBy(BUCKET).count().where("count > 1")), BUCKET, "count")
     blocks = F.ceil(F.col("count") / BLOCK_VECTORS)
     met = counted.select("*", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("met"))
@@ -107,9 +165,10 @@ def _in_tiles(coded: DataFrame, masks: np.ndarray) -> DataFrame:
     return placed.withColumns(corners).select(*TILE, "block", "id", *CODE_COLUMNS)
 
 
-def _links_by_tile(coded: DataFrame, search: CosineSearch) -> DataFrame:
+def _links_by_tile(coded: DataFrame, search: CosineSearch, viewpoint: Viewpoint) -> DataFrame:
     """For each tile and linked `id`, the number of vectors it is linked with there, and a `root` it is connected to."""
-    masks, threshold, confidence = search.band_masks(coded.count()), search.threshold, search.confidence
+    masks = np.pad(search.band_masks(coded.count(), viewpoint.angle), [(0, 1), (0, 0)])
+    threshold, confidence = search.threshold, search.confidence
 
     def screen(tile: pa.Table) -> pa.Table:
         return tile.drop_columns(CODE_COLUMNS).take(np.unique(doubtful_pairs(tile, masks, threshold, confidence)))
@@ -121,7 +180,7 @@ def _links_by_tile(coded: DataFrame, search: CosineSearch) -> DataFrame:
         roots = tile["id"].take(roots_of(pairs, len(tile)))
         return pa.table({"id": tile["id"], "root": roots, "links": links}).filter(links > 0)
 
-    tiles = _in_tiles(coded, masks)
+    tiles = _in_tiles(coded, masks, viewpoint.core_radius)
     doubtful = tiles.groupBy(TILE).applyInArrow(screen, tiles.drop(*CODE_COLUMNS).schema)
     fetched = doubtful.join(coded.select("id", "vector", "copies", *CODE_COLUMNS), "id")
     return fetched.groupBy(TILE).applyInArrow(confirm, "id long, root long, links long")
@@ -134,18 +193,20 @@ def near_duplicate_vectors(
 
     No link lies below the threshold. Exact copies are searched once and are all linked with one another. A vector
     that is null, empty or zero, or has a null or non-finite component, is linked with nothing, and vectors of
-    different lengths are never linked. Rows without an id are left out; a repeated id counts once.
+    different lengths are never linked. Rows without an id are left out; a repeated id counts once. Vectors of any
+    length are compared whole, an empty table gives no rows, and other columns are ignored.
     """
     vectors = embeddings.select(column(id).cast("long").alias("id"), column(vector).alias("vector")).dropna(subset="id")
     with Workspace(embeddings.sparkSession, "vector-codes") as workspace:
-        coded = workspace.stage(encode_vectors(vectors, search.seed))
+        viewpoint = Viewpoint.fit(vectors, search)
+        coded = workspace.stage(encode_vectors(vectors, viewpoint.center, search.seed))
         copies = as_lookup(exact_copies(coded))
 
         def with_copies(rows: DataFrame) -> DataFrame:
             filled = {"original": F.coalesce("original", "id"), "copies": F.coalesce("copies", F.lit(1))}
             return rows.join(copies, "id", "left").withColumns(filled)
 
-        found = workspace.stage(_links_by_tile(with_copies(coded).where("id = original"), search))
+        found = workspace.stage(_links_by_tile(with_copies(coded).where("id = original"), search, viewpoint))
         components = connected_components(found.select("id", "root")).toDF("original", "component")
         links = found.groupBy(F.col("id").alias("original")).agg(F.sum("links").alias("links"))
         facts = as_lookup(links.join(components, "original", "left"))

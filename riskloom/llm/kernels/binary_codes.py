@@ -1,9 +1,10 @@
 """Binary codes of randomly rotated unit vectors, after RaBitQ (Gao and Long, 2024).
 
-A vector's `code` holds the signs of its rotated coordinates, and its correction `factor` is the inner
-product of the vector with the unit vector that those signs stand for. The inner product of that
-unit vector with a second vector, divided by the factor, estimates the cosine without bias. The second
-vector takes part through its `sketch`: its coordinates, rounded at random to sixteen levels `step` apart.
+What is coded is the direction in which a unit vector lies from a center, and its `radius` from there is stored.
+The `code` holds the signs of the direction's rotated coordinates, and its correction `factor` is the inner
+product of the direction with the unit vector that those signs stand for. The inner product of that unit
+vector with a second direction, divided by the factor, estimates their cosine without bias. The second
+takes part through its `sketch`: its coordinates, rounded at random to sixteen levels `step` apart.
 """
 
 from __future__ import annotations
@@ -16,15 +17,16 @@ from riskloom.kernels.arrays import to_lists, to_matrix
 from riskloom.llm.kernels.texts import raw_bytes
 
 # Buckets are keyed by some of the first bits of a code; shorter vectors are padded to as many dimensions.
-BUCKET_WORDS = 2
+BUCKET_WORDS = 4
 BUCKET_BITS = 64 * BUCKET_WORDS
 MIDDLE_LEVEL = 7.5
 
 
 class Rotation:
-    """The random rotation, and the random offsets for rounding, of all vectors with one length."""
+    """The center, the random rotation and the random offsets for rounding of all vectors with one length."""
 
-    def __init__(self, dimension: int, seed: int):
+    def __init__(self, dimension: int, seed: int, center: np.ndarray | float = 0.0):
+        self._center = center
         bits = max(BUCKET_BITS, -(-dimension // 64) * 64)
         random = np.random.default_rng([seed, dimension])
         basis, triangle = np.linalg.qr(random.standard_normal((bits, dimension)))
@@ -34,7 +36,8 @@ class Rotation:
     def encode(self, vectors: np.ndarray) -> dict[str, pa.Array]:
         """The stored form of finite vectors other than zero. Equal directions share a `digest`."""
         units = unit_vectors(vectors)
-        rotated = units @ self._matrix
+        radii = np.linalg.norm(units - self._center, axis=1)
+        rotated = (units - self._center) / radii[:, None] @ self._matrix
         steps = np.abs(rotated).max(axis=1) / MIDDLE_LEVEL
         levels = (rotated / steps[:, None] + MIDDLE_LEVEL + self._dither).astype(np.uint8)
         return {
@@ -43,6 +46,7 @@ class Rotation:
             "factor": pa.array(np.abs(rotated).sum(axis=1) / np.sqrt(rotated.shape[1]), pa.float32()),
             "sketch": pa.array([row.tobytes() for row in levels[:, ::2] << 4 | levels[:, 1::2]], pa.binary()),
             "step": pa.array(steps, pa.float32()),
+            "radius": pa.array(radii, pa.float32()),
         }
 
 
@@ -53,8 +57,8 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def estimate_cosines(coded: pa.Table, sketched: pa.Table, at_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """The estimate for every pair, and a bound on its standard error if the true cosine is `at_cosine` or more."""
+def estimate_cosines(coded: pa.Table, sketched: pa.Table, at_cosine: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The estimate for every two directions, and a bound on its standard error if the truth is `at_cosine` or more."""
     signs = np.unpackbits(to_matrix(coded["code"]).view(np.uint8), axis=1).astype(np.float32) * 2 - 1
     bits, factors, steps = signs.shape[1], coded["factor"].to_numpy()[:, None], sketched["step"].to_numpy()
     packed = raw_bytes(sketched["sketch"].combine_chunks())[0]
@@ -75,8 +79,11 @@ def doubtful_pairs(tile: pa.Table, masks: np.ndarray, threshold: float, confiden
     left, right = np.flatnonzero(blocks == first), np.flatnonzero(blocks == second)
     if not len(left) or not len(right):
         return np.empty((2, 0), np.int64)
-    estimates, errors = estimate_cosines(tile.take(left), tile.take(right), threshold)
-    is_doubtful = estimates + confidence * errors >= threshold
+    one, other = tile["radius"].to_numpy()[left, None], tile["radius"].to_numpy()[right]
+    # By the law of cosines, this is what the directions of a pair at the threshold have.
+    needed = (one**2 + other**2 - 2 * (1 - threshold)) / (2 * one * other)
+    estimates, errors = estimate_cosines(tile.take(left), tile.take(right), needed.clip(0, 1))
+    is_doubtful = estimates + confidence * errors >= needed
     if first == second:
         is_doubtful &= ids[left, None] < ids[right]
     rows, columns = np.nonzero(is_doubtful)

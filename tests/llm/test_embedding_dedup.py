@@ -1,13 +1,15 @@
 """The estimates of the binary codes, and the links that they lead to against a comparison of all pairs."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom import runtime
+from riskloom.kernels.arrays import to_lists, to_matrix
 from riskloom.llm import embedding_dedup
-from riskloom.llm.embedding_dedup import CosineSearch, near_duplicate_vectors
+from riskloom.llm.embedding_dedup import CosineSearch, Viewpoint, near_duplicate_vectors
 from riskloom.llm.kernels.binary_codes import Rotation, estimate_cosines
 from riskloom.llm.queries import embedding_components
 from tests.llm.support import components
@@ -60,6 +62,39 @@ def test_crowded_buckets_in_tiles_count_every_link_once(table, monkeypatch):
     assert found_for(table, vectors, CosineSearch(recall=1 - 1e-9, confidence=6)) == brute_force(vectors)
 
 
+def leaning(random, size, usual_cosine, dimension=64):
+    """Unit vectors that share a direction, so that any two lie at about `usual_cosine`."""
+    return unit(usual_cosine**0.5 + (1 - usual_cosine) ** 0.5 * random.normal(size=(size, dimension)))
+
+
+def as_table(spark, vectors):
+    return spark.createDataFrame(pa.table({"id": np.arange(len(vectors)), "vector": to_lists(vectors)}))
+
+
+def test_links_seen_from_the_centroid_keep_their_recall_even_close_to_it(spark):
+    random = np.random.default_rng(4)
+    bases, across = leaning(random, 5_000, 0.7), np.linalg.svd(np.ones((1, 64))).Vh[1:21]
+    core = [0.9751**0.5 / 8 + side * 0.0249**0.5 * across for side in (1, -1)]
+    vectors = np.vstack([bases, at_cosine(random, bases[:1_000], 0.950001), *core])
+    assert Viewpoint.fit(as_table(spark, vectors), CosineSearch()).core_radius > 0.4
+    found = rows(near_duplicate_vectors(as_table(spark, vectors), id="id", vector="vector"), "id")
+    links, true_links = (np.array(result)[:, 1] for result in (found, brute_force(vectors)))
+    assert (links <= true_links).all() and links[:-40].sum() >= 0.99 * true_links[:-40].sum() >= 0.99 * 2_000
+    assert links[-40:].tolist() == true_links[-40:].tolist()
+
+
+def test_eight_times_the_vectors_of_a_common_direction_each_meet_at_most_three_times_as_many(spark):
+    search, meetings = CosineSearch(), []
+    for size in (20_000, 160_000):
+        vectors = leaning(np.random.default_rng(size), size, 0.7, dimension=128).astype(np.float32)
+        viewpoint = Viewpoint.fit(as_table(spark, vectors), search)
+        coded = Rotation(128, search.seed, viewpoint.center).encode(vectors)
+        codes, core = to_matrix(coded["code"]), (coded["radius"].to_numpy() < viewpoint.core_radius).sum()
+        buckets = [pd.DataFrame(codes & mask).value_counts() for mask in search.band_masks(size, viewpoint.angle)]
+        meetings.append(sum(np.sum(members * (members - 1)) for members in [core, *buckets]) / size)
+    assert meetings[1] <= 3 * meetings[0] and meetings[0] < 20_000 / 2
+
+
 def test_recall_just_above_the_threshold_and_no_link_just_below(table):
     random = np.random.default_rng(3)
     bases = unit(random.normal(size=(1_200, 64)))
@@ -70,7 +105,7 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(table):
 
 def test_buckets_stay_small_as_the_table_grows():
     for vectors in (10**5, 10**10):
-        masks = CosineSearch().band_masks(vectors)
+        masks = CosineSearch().band_masks(vectors, CosineSearch().widest_angle())
         (bits,) = set(np.unpackbits(masks.view(np.uint8), axis=1).sum(axis=1).tolist())
         assert vectors / 2**bits <= embedding_dedup.BUCKET_VECTORS and len(masks) < 1_000
 
@@ -90,6 +125,9 @@ def test_empty_table_and_wrong_settings(table):
         CosineSearch(recall=1)
 
 
-def test_query_matches_all_pairs(spark, small_data):
-    vectors = np.stack(read_pandas(small_data, "embeddings").sort_values("vec_id").embedding).astype(float)
-    assert rows(embedding_components(spark, small_data), "vec_id") == brute_force(vectors)
+def test_query_matches_all_pairs_of_the_sample_and_some_planted_near_copies(spark, small_data, tmp_path):
+    given = unit(np.stack(read_pandas(small_data, "embeddings").sort_values("vec_id").embedding).astype(float))
+    vectors = np.vstack([given, at_cosine(np.random.default_rng(5), given[[0, 0, 0, 1, 2]], 0.98)])
+    pd.DataFrame(enumerate(vectors), columns=["vec_id", "embedding"]).to_parquet(tmp_path / "embeddings.parquet")
+    expected = brute_force(vectors)
+    assert rows(embedding_components(spark, str(tmp_path)), "vec_id") == expected and expected[0][1] == 3
