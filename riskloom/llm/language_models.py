@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.kernels.texts import byte_grams, word_tokens
 from riskloom.llm.tallies import Lookup, count_keys, sum_by_document
 from riskloom.llm.workspace import Workspace
+from riskloom.runtime import materialize
 from riskloom.sources.files import read_json, write_json
 from riskloom.sources.tables import read_table, write_table
 
@@ -67,13 +69,14 @@ class PartialMatchModel:
     order: int
 
     @classmethod
-    def fit(cls, documents: DataFrame, order: int = 4, text: str = "text") -> PartialMatchModel:
-        """Count every context of every text."""
+    def fit(cls, documents: DataFrame, order: int = 4, text: str = "text", workspace: Workspace | None = None) -> Self:
+        """Count every context of every text. The trie lies in the shared folder, in `workspace` if one is given."""
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"The order must lie between 0 and {MAX_ORDER}")
-        workspace = Workspace(documents.sparkSession, "partial-matching")
-        grams = workspace.stage(count_keys(documents, partial(byte_grams, order=order), text))
-        return cls(workspace.stage(_context_trie(grams, order)), order)
+        home = workspace or Workspace(documents.sparkSession, "partial-matching")
+        with Workspace(documents.sparkSession, "grams") as scratch:
+            grams = scratch.stage(count_keys(documents, partial(byte_grams, order=order), text))
+            return cls(home.stage(_context_trie(grams, order)), order)
 
     def save(self, folder: str) -> None:
         """Write the trie by order, so that each step of a lookup reads only its own contexts."""
@@ -97,16 +100,20 @@ class PartialMatchModel:
         seen = F.try_element_at("symbols", _last_bytes(F.col("key"), 1))
         return placed.select("key", F.coalesce(seen, F.col("escape") + F.col("fallback"), "fallback").alias("score"))
 
-    def lookup(self, documents: DataFrame, text: str = "text") -> Lookup:
-        """The `score` of every byte, in its context, that occurs in `documents`."""
-        keys, workspace = partial(byte_grams, order=self.order), Workspace(documents.sparkSession, "code-lengths")
+    def lookup(self, documents: DataFrame, workspace: Workspace, text: str = "text") -> Lookup:
+        """The `score` of every byte, in its context, that occurs in `documents`, as a table in `workspace`."""
+        keys = partial(byte_grams, order=self.order)
         grams = workspace.stage(count_keys(documents, keys, text).select("key"))
         return Lookup(keys, workspace.stage(self._log_probabilities(grams, self.order)), {"score": math.nan})
 
     def score(self, documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-        """Each row's id, `score`, and `code_bits`, the length to which the model would compress its text."""
-        scores = sum_by_document(documents, self.lookup(documents, text), id=id, text=text)
-        return scores.withColumn("code_bits", -F.col("score") * math.log2(10))
+        """Each row's id, `score`, and `code_bits`, the length to which the model would compress its text.
+
+        Every row is scored by itself, repeated ones too, and a very long text whole. Other columns are ignored.
+        """
+        with Workspace(documents.sparkSession, "code-lengths") as workspace:
+            scores = sum_by_document(documents, self.lookup(documents, workspace, text), id=id, text=text)
+            return materialize(scores.withColumn("code_bits", -F.col("score") * math.log2(10)))
 
 
 @dataclass(frozen=True)
@@ -121,9 +128,10 @@ class UnigramModel:
     vocabulary: int
 
     @classmethod
-    def fit(cls, documents: DataFrame, text: str = "text") -> UnigramModel:
-        """Count every token of every text."""
-        counts = Workspace(documents.sparkSession, "unigrams").stage(count_keys(documents, word_tokens, text))
+    def fit(cls, documents: DataFrame, text: str = "text", workspace: Workspace | None = None) -> Self:
+        """Count every token of every text. The counts lie in the shared folder, in `workspace` if one is given."""
+        home = workspace or Workspace(documents.sparkSession, "unigrams")
+        counts = home.stage(count_keys(documents, word_tokens, text))
         tokens, vocabulary = counts.agg(F.sum("count"), F.count("*")).first()
         return cls(counts, tokens or 0, vocabulary)
 

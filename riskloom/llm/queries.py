@@ -26,7 +26,8 @@ from riskloom.llm.quality_rules import apply_quality_rules
 from riskloom.llm.tallies import sum_by_document
 from riskloom.llm.tokenizer_files import tokenizer_path
 from riskloom.llm.url_filter import ALLOW, BLOCK, UrlIndex
-from riskloom.runtime import small_table
+from riskloom.llm.workspace import Workspace
+from riskloom.runtime import materialize, small_table
 from riskloom.sources.tables import read_table
 
 URL_RULES = [
@@ -83,8 +84,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability by partial matching, beside that by word frequencies. A tenth is held out."""
     documents, held_out = corpus_table(spark, data_dir, "documents"), _held_out_of_language_model()
-    words, contexts = UnigramModel.fit(documents.where(~held_out)), PartialMatchModel.fit(documents.where(~held_out))
-    return sum_by_document(documents, words.lookup(), contexts.lookup(documents)).select(
+    with Workspace(spark, "language-models") as workspace:
+        words = UnigramModel.fit(documents.where(~held_out), workspace=workspace)
+        contexts = PartialMatchModel.fit(documents.where(~held_out), workspace=workspace)
+        scores = materialize(sum_by_document(documents, words.lookup(), contexts.lookup(documents, workspace)))
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         F.col("n_tokens").cast("long"),
