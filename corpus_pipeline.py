@@ -2,6 +2,10 @@
 
 Each stage takes all that the one before it kept. All but the last return the columns of `documents`,
 with `n_chars` following the text. Null and empty texts fail the first stage; an empty table passes through.
+Every stage reads very long texts whole, and hands further columns on unchanged, whatever their names.
+
+Copies are removed only by the fourth stage. The two that count lines before it therefore count a group of exact
+or near copies as one document, or they would take its text for boilerplate and none of the group would be left.
 """
 
 from __future__ import annotations
@@ -33,7 +37,7 @@ def _with_new_text(wrapped: DataFrame) -> DataFrame:
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's most frequent lines, and drop the documents that are short, repetitive or depleted."""
-    return _with_new_text(apply_quality_rules(_wrapped(docs)).where("kept"))
+    return _with_new_text(apply_quality_rules(_wrapped(docs), copies_once=True).where("kept"))
 
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +47,8 @@ def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that are still in more than one percent of a source's documents. No document is dropped."""
-    return _with_new_text(drop_boilerplate(_wrapped(docs)))
+    """Remove the lines that are still in over one percent of a source's documents, and drop those left wordless."""
+    return _with_new_text(drop_boilerplate(_wrapped(docs), copies_once=True).where(F.col("text").rlike(r"\S")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

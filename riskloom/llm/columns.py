@@ -28,6 +28,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def trimmed(text: Column) -> Column:
+    """The text without its outer ASCII white space."""
+    return F.btrim(text, F.lit(string.whitespace))
+
+
 def words_of(text: Column) -> Column:
     """The runs of characters other than ASCII white space."""
     return F.regexp_extract_all(text, F.lit(r"\S+"), 0)

@@ -5,31 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.columns import column, spare_name, with_fields
+from riskloom.llm.columns import column, spare_name, trimmed, with_fields
 from riskloom.llm.site_lines import FrequentLines, PageColumns, without_lines
 
 BOILERPLATE_RATIO = 0.01
-WHITE_SPACE = " \t\r\v\f"
 
 
 def drop_boilerplate(
-    pages: DataFrame, max_ratio: float = BOILERPLATE_RATIO, min_pages: int = 3, columns: PageColumns = PageColumns()
+    pages: DataFrame,
+    max_ratio: float = BOILERPLATE_RATIO,
+    min_pages: int = 3,
+    columns: PageColumns = PageColumns(),
+    copies_once: bool = False,
 ) -> DataFrame:
     """Take out of every page the lines that more than `max_ratio` of its host's pages contain.
 
     Lines are compared without their outer white space. A line must also be on `min_pages` pages, or
     a small host would lose all of its text. Every row is returned with its remaining text and
-    `removed_lines`, the positions from 0 of the lines that went.
+    `removed_lines`, the positions from 0 of the lines that went. If the pages are yet to be deduplicated, set
+    `copies_once`: a group of exact or near copies then counts as one page, and its text is not taken for boilerplate.
 
     Blank lines stay, as does a line exactly at the ratio. A null text stays null, and a page of nothing
-    but boilerplate becomes empty. Repeated rows count as one page, and a line once per page.
+    but boilerplate becomes empty. Repeated rows count as one page, and a line once per page. A very long
+    text is cleaned whole, an empty table stays empty, and a column named `removed_lines` is replaced.
     """
     if not 0 <= max_ratio <= 1:
         raise ValueError("The boilerplate ratio must lie between 0 and 1")
     boilerplate = FrequentLines(
-        normalize=lambda line: F.btrim(line, F.lit(WHITE_SPACE)),
+        normalize=trimmed,
         min_pages=min_pages,
         exceeds=lambda line_pages, host_pages: line_pages / host_pages > max_ratio,
+        copies_once=copies_once,
     )
     removed = spare_name(pages, "removed")
     marked = boilerplate.mark(pages, columns, pages.withColumn(removed, columns.key()), removed)

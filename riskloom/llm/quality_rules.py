@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.columns import column, let, lines_of, spare_name, with_fields, words_of
+from riskloom.llm.columns import column, let, lines_of, spare_name, trimmed, with_fields, words_of
 from riskloom.llm.site_lines import FrequentLines, PageColumns, without_lines, words_per_line
 
 SYMBOL = "[#*$%&|<>]"
@@ -38,8 +38,12 @@ class QualityLimits:
 
 
 def normalize_line(line: Column) -> Column:
-    """The line's letters in lower case, with a 0 for each number, so that dates and spacing do not set it apart."""
-    return F.lower(F.regexp_replace(F.regexp_replace(line, r"[^\p{L}\p{M}\p{N}]+", ""), r"\p{N}+", "0"))
+    """The line's letters in lower case, with a 0 for each number, so that dates and spacing do not set it apart.
+
+    A line without letters, as in code and tables, has nothing else to tell it apart and is only trimmed.
+    """
+    letters = F.lower(F.regexp_replace(F.regexp_replace(line, r"[^\p{L}\p{M}\p{N}]+", ""), r"\p{N}+", "0"))
+    return F.when(line.rlike(r"\p{L}"), letters).otherwise(trimmed(line))
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -93,21 +97,28 @@ def text_measures(text: Column) -> Column:
 
 
 def apply_quality_rules(
-    documents: DataFrame, limits: QualityLimits = QualityLimits(), columns: PageColumns = PageColumns()
+    documents: DataFrame,
+    limits: QualityLimits = QualityLimits(),
+    columns: PageColumns = PageColumns(),
+    copies_once: bool = False,
 ) -> DataFrame:
     """Remove the lines that too many documents of a host share, and judge what is left.
 
     Every row is returned with its remaining text, the `text_measures` of its whole text, `removed_lines`
     (their positions from 0), `removed_words` and three verdicts: `base_failed` by the measures, `depleted`
-    by the removal, and `kept` if neither holds. A caller that does not select the text does not shuffle it.
+    by the removal, and `kept` if neither holds. A caller that does not select the text does not shuffle it. If the
+    documents are yet to be deduplicated, set `copies_once`: a group of exact or near copies then counts as one
+    document, and its members do not deplete one another.
 
     A null or empty text has no words and fails; null stays null. A value exactly at a limit passes. Repeated
-    rows count as one document and get the same verdict.
+    rows count as one document and get the same verdict. A very long text is measured whole, an empty table stays
+    empty, and columns named like the added ones are replaced.
     """
     shared = FrequentLines(
         normalize=normalize_line,
         min_pages=min(limits.lowest_line_limit, limits.highest_line_limit) + 1,
         exceeds=lambda line_documents, host_documents: line_documents > limits.line_limit(host_documents),
+        copies_once=copies_once,
     )
     removed, line_words = spare_name(documents, "removed"), spare_name(documents, "line_words")
     keyed = documents.withColumns({removed: columns.key(), line_words: words_per_line(columns.body())})

@@ -3,6 +3,7 @@
 from riskloom.llm.queries import URL_RULES
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_TRIMMED = "trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13))"
 
 _LINES = """
 SELECT doc_id, source, unnest(lines) AS line, generate_subscripts(lines, 1) AS place
@@ -10,7 +11,7 @@ FROM (SELECT *, string_split(coalesce(text, ''), chr(10)) AS lines FROM document
 """
 
 LINE_DEDUP = f"""
-WITH lines AS (SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS form FROM ({_LINES})),
+WITH lines AS (SELECT *, {_TRIMMED} AS form FROM ({_LINES})),
 counted AS (
     SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, form) AS pages,
         count(DISTINCT doc_id) OVER (PARTITION BY source) AS host_pages
@@ -58,8 +59,10 @@ repeats AS (
 ),
 lines AS (
     SELECT *, len(regexp_extract_all(line, '{_WORD}')) AS line_words,
-        CASE WHEN line_words > 0 THEN
-            lower(regexp_replace(regexp_replace(line, '[^\pL\pM\pN]+', '', 'g'), '\pN+', '0', 'g'))
+        CASE
+            WHEN regexp_matches(line, '\pL')
+                THEN lower(regexp_replace(regexp_replace(line, '[^\pL\pM\pN]+', '', 'g'), '\pN+', '0', 'g'))
+            WHEN line_words > 0 THEN {_TRIMMED}
         END AS form
     FROM ({_LINES})
 ),

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.columns import column, let, lines_of, or_empty, words_of
+from riskloom.llm.near_copies import later_copies
 from riskloom.llm.workspace import Workspace
 from riskloom.runtime import join_skewed, materialize
 
@@ -35,16 +36,16 @@ class FrequentLines:
 
     Lines are compared in the form that `normalize` gives them; blank lines are never counted. A line must be on
     `min_pages` pages of a host, and `exceeds` must hold for that number and the number of all pages of the host.
+    With `copies_once`, a group of exact or near copies counts as one page in both numbers.
     """
 
     normalize: Callable[[Column], Column]
     min_pages: int
     exceeds: Callable[[Column, Column], Column]
+    copies_once: bool = False
 
-    def _occurrences(self, pages: DataFrame, columns: PageColumns) -> DataFrame:
+    def _occurrences(self, keyed: DataFrame) -> DataFrame:
         """One narrow row per line. A page's first line is there even if it is blank, so that the page counts."""
-        host = _digest(F.to_json(F.struct(column(columns.host))))
-        keyed = pages.select(columns.key().alias("page"), host.alias("host"), columns.body().alias("text"))
         lines = keyed.select("page", "host", F.posexplode(lines_of(F.col("text"))).alias("position", "line"))
         has_word = F.col("line").rlike(r"\S")
         digest = F.when(has_word, _digest(self.normalize(F.col("line"))))
@@ -52,11 +53,15 @@ class FrequentLines:
 
     def find(self, pages: DataFrame, columns: PageColumns) -> DataFrame:
         """The `positions`, from 0, of the frequent lines of each `page` that has some. Texts are not shuffled."""
+        host = _digest(F.to_json(F.struct(column(columns.host))))
+        keyed = pages.select(columns.key().alias("page"), host.alias("host"), columns.body().alias("text"))
         with Workspace(pages.sparkSession, "lines") as workspace:
-            lines = workspace.stage(self._occurrences(pages, columns))
+            counted = lines = workspace.stage(self._occurrences(keyed))
+            if self.copies_once:
+                counted = workspace.stage(lines.join(later_copies(keyed, workspace), "page", "left_anti"))
             n_pages = F.count_distinct("page")
-            hosts = workspace.stage(lines.where("position = 0").groupBy("host").agg(n_pages.alias("host_pages")))
-            counts = lines.where("line IS NOT NULL").groupBy("host", "line").agg(n_pages.alias("pages"))
+            hosts = workspace.stage(counted.where("position = 0").groupBy("host").agg(n_pages.alias("host_pages")))
+            counts = counted.where("line IS NOT NULL").groupBy("host", "line").agg(n_pages.alias("pages"))
             shares = join_skewed(counts.where(F.col("pages") >= self.min_pages), hosts, ["host"], "host_pages")
             frequent = workspace.stage(shares.where(self.exceeds(F.col("pages"), F.col("host_pages"))))
             found = join_skewed(lines, frequent, ["host", "line"], "pages")

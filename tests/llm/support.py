@@ -42,6 +42,26 @@ def prose(seed, length):
     return " ".join("".join(draw.choices("bdeiklmnorstu", k=draw.randint(3, 9))) for _ in range(length))
 
 
+def near_copy(text, seed):
+    """The text with one word in a hundred replaced, which leaves about nine tenths of its five-word shingles."""
+    draw, parts = random.Random(seed), text.split(" ")
+    for place in draw.sample(range(len(parts)), len(parts) // 100):
+        parts[place] = re.sub("^[a-z]+", prose(f"{seed}/{place}", 1), parts[place])
+    return " ".join(parts)
+
+
+def without_frequent_lines(documents, normalize, is_frequent):
+    """The text of each (id, host, text) without the lines for whose pages and host pages `is_frequent` holds."""
+    host_pages, line_pages = Counter(host for _, host, _ in set(documents)), Counter()
+    for _, host, text in set(documents):
+        line_pages.update({(host, normalize(line)) for line in (text or "").split("\n") if words(line)})
+
+    def stays(host, line):
+        return not (words(line) and is_frequent(line_pages[host, normalize(line)], host_pages[host]))
+
+    return [text and "\n".join(line for line in text.split("\n") if stays(host, line)) for _, host, text in documents]
+
+
 def components(ids, links):
     """The smallest id that each id can reach."""
     parent = {node: node for node in ids}

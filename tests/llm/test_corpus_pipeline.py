@@ -1,12 +1,15 @@
 """Each stage's decisions take effect, and clean documents pass all of them unchanged."""
 
+import re
+from itertools import batched, product
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
 from riskloom.llm.queries import corpus_table
 from riskloom.runtime import materialize
-from tests.llm.support import prose
+from tests.llm.support import near_copy, prose
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -47,8 +50,27 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, table, dirty_
     assert {row.doc_id for row in pipeline.pack(spark, docs, dirty_data).collect()} == set(expected)
 
 
+def test_every_group_of_copies_on_one_host_leaves_one_whole_document(spark, table, dirty_data, clean_texts):
+    sentences = (re.split(r"(?<=\.) ", text)[:24] for text in clean_texts[:20])
+    articles = ["\n".join(map(" ".join, batched(own, 4))) for own in sentences]
+    texts = dict(enumerate(articles))
+    for original, (size, is_exact) in enumerate(product([3, 8, 1_500], [True, False])):
+        ids = range(10_000 * (original + 1) + 1, 10_000 * (original + 1) + size)
+        texts |= {n: articles[original] if is_exact else near_copy(articles[original], n) for n in ids}
+    docs = table(SCHEMA, *((n, f"{text}\nSubscribe to the letter.", "en", "site", None) for n, text in texts.items()))
+    for _, stage in pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, dirty_data))
+    assert dict(docs.select("doc_id", "text").collect()) == dict(enumerate(articles))
+
+
+def test_a_document_of_nothing_but_boilerplate_is_not_handed_on(spark, table, small_data):
+    texts = ["Home\n \nContact", *(f"Home\n{prose(n, 80)}\nContact" for n in range(3))]
+    docs = table(SCHEMA, *((n, text, "en", "site", None) for n, text in enumerate(texts)))
+    assert sorted(row.doc_id for row in pipeline.remove_boilerplate(spark, docs, small_data).collect()) == [1, 2, 3]
+
+
 @pytest.mark.parametrize(
-    ("stage", "survivors"), list(zip(dict(pipeline.STAGES).values(), [1, None, 4, 4, 4], strict=True))
+    ("stage", "survivors"), list(zip(dict(pipeline.STAGES).values(), [1, None, 1, 4, 4], strict=True))
 )
 def test_each_stage_takes_nulls_long_texts_and_empty_tables(spark, table, small_data, stage, survivors):
     odd = [(None, None, None, None, None), (1, None, "en", "s", 3), (2, "", None, "s", 0)]

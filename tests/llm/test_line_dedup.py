@@ -1,11 +1,14 @@
 """Boilerplate is judged relative to each host's number of pages."""
 
+import string
+
 import pytest
 
 from riskloom import runtime
 from riskloom.llm.line_dedup import drop_boilerplate
+from riskloom.llm.queries import corpus_table
 from riskloom.llm.site_lines import PageColumns
-from tests.llm.support import DOCUMENTS
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, near_copy, prose, without_frequent_lines
 from tests.support import column, rows
 
 
@@ -20,6 +23,23 @@ def test_the_same_line_is_boilerplate_on_a_small_host_but_not_on_a_large_one(tab
     assert column(cleaned, "text", "doc_id") == expected
 
 
+def test_the_sample_documents_match_plain_counting(spark, dirty_data):
+    pages = corpus_table(spark, dirty_data, "documents").select("doc_id", "source", "text")
+    given = rows(pages, "doc_id")
+    expected = without_frequent_lines(
+        given, lambda line: line.strip(string.whitespace), lambda held, total: held >= 3 and 100 * held > total
+    )
+    assert column(drop_boilerplate(pages), "text", "doc_id") == expected != [text for *_, text in given]
+
+
+def test_counting_copies_once_spares_their_text_but_not_the_boilerplate_on_them(corpus):
+    article, notice = "\n".join(prose(f"line {n}", 40) for n in range(5)), prose("notice", 60)
+    own = [near_copy(article, n) for n in range(300)] + ["Two words"] * 3 + [prose(n, 200) for n in range(5)]
+    pages = corpus(*(text if len(text) < 10 else f"{text}\n{notice}" for text in own), *ODD_TEXTS)
+    assert column(drop_boilerplate(pages, copies_once=True), "text", "doc_id") == own + ODD_TEXTS
+    assert not set(column(drop_boilerplate(pages), "text", "doc_id")) & set(own[:300])
+
+
 def test_blank_lines_and_null_texts_stay_and_a_page_can_become_empty(corpus):
     cleaned = drop_boilerplate(corpus("menu\n\na\nmenu", "\nmenu\n\nb", "menu", None, "", "\n\n"), max_ratio=0.4)
     assert rows(cleaned.drop("source"), "doc_id") == [

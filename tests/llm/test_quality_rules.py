@@ -2,12 +2,15 @@
 
 import random
 import re
+import string
+import unicodedata
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from riskloom.llm.quality_rules import QualityLimits, apply_quality_rules
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, physical_plan, prose, words
+from riskloom.llm.queries import corpus_table
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, physical_plan, prose, without_frequent_lines, words
 from tests.support import column, rows
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -48,6 +51,29 @@ def test_shared_lines_go_whatever_their_case_numbers_and_spacing_and_depleted_do
     assert column(judged, "text", "doc_id")[1] == prose(1, 60)
 
 
+def test_texts_and_verdicts_of_the_sample_documents_match_plain_counting(spark, dirty_data):
+    def normalize(line):
+        kinds = [unicodedata.category(character)[0] for character in line]
+        letters = "".join("0" if kind == "N" else c for c, kind in zip(line, kinds, strict=True) if kind in "LMN")
+        return re.sub("0+", "0", letters).lower() if "L" in kinds else line.strip(string.whitespace)
+
+    def is_kept(text, remaining):
+        had, left = len(words(text)), len(words(remaining))
+        return not brute_force_measures(text)[-1] and left >= max(25, had / 2)
+
+    documents = corpus_table(spark, dirty_data, "documents").select("doc_id", "source", "text")
+    given = rows(documents, "doc_id")
+    texts = without_frequent_lines(given, normalize, lambda held, total: held > min(max(0.05 * total, 4), 1_000))
+    expected = [(remaining, is_kept(text, remaining)) for (*_, text), remaining in zip(given, texts, strict=True)]
+    assert rows(apply_quality_rules(documents).orderBy("doc_id").select("text", "kept")) == expected
+
+
+def test_lines_without_letters_go_only_if_they_are_the_same(corpus):
+    own = [f"{symbols}\n{n} | {7 * n}.5" for n, symbols in enumerate(["}", "---", "😀", "]);", "* * *", "=="])]
+    judged = apply_quality_rules(corpus(*(f"{text}\n{' ' * n}© 2020" for n, text in enumerate(own))))
+    assert column(judged, "text", "doc_id") == own
+
+
 def test_the_line_limit_follows_the_host_between_its_bounds(table):
     limits = QualityLimits(line_share=0.25, lowest_line_limit=2, highest_line_limit=6)
     hosts = {(4, 2): False, (4, 3): True, (16, 4): False, (16, 5): True, (40, 6): False, (40, 7): True}
