@@ -26,6 +26,9 @@ class BytePairTokenizer:
 
     Each task puts the distinct words that it has not met yet into a trie and encodes them in one depth-first walk,
     so a prefix is encoded once for all words that share it. Rows are handled one by one, without a shuffle.
+
+    Repeated rows each get their result, a very long text is encoded whole, an empty table stays empty, and a column
+    named like an added one is replaced.
     """
 
     definition: str

@@ -107,7 +107,8 @@ def format_conversations(
     placeholders, and their total `attachment_tokens`. Starts count code points from 0.
 
     Every row is a turn, repeated or not. Null turn numbers come first, and ties are ordered by role and content.
-    A null role, text or list of parts is empty, and the null ids form one conversation. Other columns are ignored.
+    A null role, text or list of parts is empty, and the null ids form one conversation. Other columns are ignored,
+    and an empty table gives no rows.
     """
     segment = F.greatest(F.floor(F.col("turn") / segment_turns), F.lit(0))
     keyed = turns.select("conv_id", segment.alias("segment"), "turn", or_empty(F.col("role")).alias("role"), "parts")

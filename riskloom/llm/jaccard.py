@@ -200,7 +200,8 @@ def jaccard_groups(
 
     The result is that of checking all pairs. Pairs that are connected already are not checked, so a huge group
     of near copies costs time in proportion to its size. Rows without an id are left out, and rows with the same
-    id are taken to be copies.
+    id are taken to be copies. Very long texts are compared whole, an empty table gives no rows, and other columns
+    are ignored.
     """
     with Workspace(documents.sparkSession, "jaccard") as workspace:
         join = _FragmentJoin(documents, id, text, similarity, workspace)

@@ -47,7 +47,8 @@ class LineCrf:
 
         It is the mean probability of the text's lines being good, weighted by their lengths. `line_scores` holds
         those probabilities and `line_numbers` the lines' positions from 0. Blank lines are passed over, and a
-        text without any other, null included, scores 0.
+        text without any other, null included, scores 0. A very long text is scored whole and repeated rows alike. An
+        empty table stays empty, and columns named like the three new ones are replaced.
         """
         weights, coupling = np.array(self.weights), self.coupling
 

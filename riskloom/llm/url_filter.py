@@ -126,7 +126,8 @@ class UrlIndex:
 
         A rule fits its host and all subdomains if the URL's path starts with the rule's. The longest rule wins,
         and of equally long ones that with the longer host. A URL that no rule fits, such as a null or malformed
-        one, gets a null rule and the `default` verdict.
+        one, gets a null rule and the `default` verdict. Repeated rows get the same verdict, a very long URL is read
+        whole, an empty table stays empty, and columns named like the four new ones are replaced.
         """
         if default not in (ALLOW, BLOCK):
             raise ValueError(f"The default verdict must be {ALLOW!r} or {BLOCK!r}")

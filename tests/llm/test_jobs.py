@@ -36,3 +36,21 @@ def test_documents_become_full_sequences(spark, small_data, tmp_path):
     run(f"pack-sequences {paths} --tokenizer {tokenizer_path(PACKING_TOKENIZER)} --window 500")
     sequences = read_table(spark, f"{tmp_path}/o.parquet")
     assert sequences.count() > 100 and sequences.where("n_tokens < 500 OR length(ids) != 2000").count() <= 1
+
+
+def test_whole_documents_become_nearly_full_sequences(spark, small_data, tmp_path):
+    paths = f"--documents {small_data}/documents.parquet --destination {tmp_path}/o.parquet"
+    run(f"pack-whole-documents {paths} --tokenizer {tokenizer_path(PACKING_TOKENIZER)} --window 3000")
+    sequences = read_pandas(tmp_path, "o")
+    assert set(sequences.ids.map(len)) == {12_000} and len(sequences) <= sequences.n_tokens.sum() // 3_000 + 2
+
+
+def test_loops_are_collapsed_and_conversations_merged(spark, small_data, tmp_path):
+    run(f"collapse-loops --documents {small_data}/documents.parquet --destination {tmp_path}/texts.parquet")
+    texts = read_pandas(tmp_path, "texts")
+    assert ((texts.collapsed.str.split().map(len) < texts.text.str.split().map(len)) == (texts.runs.map(len) > 0)).all()
+    outputs = f"--destination {tmp_path}/nodes.parquet --ends {tmp_path}/ends.parquet"
+    run(f"merge-conversations --turns {small_data}/conversations.parquet {outputs}")
+    turns = read_pandas(small_data, "conversations")
+    assert set(read_pandas(tmp_path, "nodes").text.dropna()) == set(turns.text)
+    assert sorted(read_pandas(tmp_path, "ends").conv_id) == sorted(set(turns.conv_id))

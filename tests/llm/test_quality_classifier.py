@@ -1,5 +1,6 @@
 """Chain inference against enumeration, and the line model on documents that it has not seen."""
 
+import string
 from itertools import pairwise, product
 
 import numpy as np
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import quality_classifier, queries
 from riskloom.llm.kernels.chains import forward_backward, with_neighbors
+from riskloom.llm.kernels.line_features import BYTE_CLASSES
 from riskloom.llm.quality_classifier import LineCrf, fit_line_crf
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, physical_plan, prose
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, physical_plan, prose, words
 from tests.support import as_pandas, column, pairwise_auc, read_pandas
 
 LABELS = "doc_id long, quality int"
@@ -35,6 +37,26 @@ def model(labelled):
     return fit_line_crf(*labelled)
 
 
+def plain_features(line, lines):
+    data, found = line.encode(), words(line)
+    shares = [sum(byte in members for byte in data) / len(data) for members in BYTE_CLASSES.values()]
+    short, repeated = sum(len(word.encode()) <= 3 for word in found) / len(found), 1 - len(set(found)) / len(found)
+    sizes = np.log([len(data), len(data) / len(found)])
+    return [*np.sqrt(shares), *sizes, short, repeated**2, line[-1] in '.?"', lines.count(line) > 1]
+
+
+def test_scores_match_plain_features_and_enumerating_all_labellings(corpus, model):
+    texts, expected = [*ODD_TEXTS[3:], f"{good(1, 3)}\n\n{bad(2, 2)}\nso so so\n so so so"], []
+    for text in texts:
+        lines = [line.strip(string.whitespace) for line in text.split("\n") if words(line)]
+        features = np.array([plain_features(line, lines) for line in lines])
+        evidence = with_neighbors(features, np.array([0, len(lines)])) @ model.weights
+        labellings = np.array(list(product([0, 1], repeat=len(lines))))
+        weights = np.exp(labellings @ evidence + model.coupling * (np.diff(labellings) == 0).sum(axis=1))
+        expected.append(np.average(weights @ labellings / weights.sum(), weights=list(map(len, lines))))
+    assert column(model.score(corpus(*texts)), "score", "doc_id") == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("coupling", [-0.7, 2.0])
 def test_inference_matches_enumerating_all_labellings(coupling):
     offsets, evidence = np.array([0, 0, 1, 6, 6, 8]), np.random.default_rng(1).normal(0, 2, 8)
