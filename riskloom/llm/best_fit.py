@@ -36,7 +36,7 @@ from riskloom.runtime import materialize, shuffle_partitions, small_table
 
 WINDOW = 4096
 MAX_WINDOW = 1 << 20
-MIN_RANGE_ROWS = 50_000
+MIN_RANGE_ROWS = 2_000
 # Where fewer than so many pieces fill a sequence, one more or less of them decides how much is wasted.
 FEW_PIECES = 4
 
@@ -59,13 +59,14 @@ def cut_documents(
     whole. Every row counts, even if its integer id is null or repeated; other columns are ignored.
     """
     _check_window(window)
-    definition = read_definition(tokenizer_file)
+    # A Python worker keeps a broadcast from one task of the job to the next, and with it the encoder's known words.
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": read_definition(tokenizer_file)})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = None
         for batch in sliced(batches):
-            encode = encode or library_encoder(definition)
-            encoded = encode(batch["text"])
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = library_encoder(shared.value["definition"])
+            encoded = shared.value["encoder"](batch["text"])
             ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id).astype("<u4")
             bounds = encoded.offsets.to_numpy() + np.arange(len(batch) + 1)
             firsts = offsets_of(-(-np.diff(bounds) // window))
@@ -152,7 +153,8 @@ def _with_successors(ranged: DataFrame) -> DataFrame:
     sums = dict(ranged.groupBy("range").sum("step").collect())
     carried = list(accumulate((sums.get(number, 0) for number in range(max(sums))), initial=0))
     sweep = "sum(step) OVER (PARTITION BY range ORDER BY position, key, sequence_id, place ROWS UNBOUNDED PRECEDING)"
-    swept = derive(ranged, balance=f"from_json('{carried}', 'array<long>')[range] + {sweep} + IF(step < 0, 1, 0)")
+    balance = f"from_json('{carried}', 'array<long>')[range] + {sweep} + IF(step < 0, 1, 0)"
+    swept = derive(ranged.repartitionById(len(carried), "range"), balance=balance)
     successor = "lag(sequence_id) OVER (PARTITION BY balance ORDER BY position)"
     return derive(swept, sequence_id=f"coalesce(sequence_id, {successor})").where("place = 1")
 
