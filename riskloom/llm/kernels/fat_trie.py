@@ -20,17 +20,24 @@ ROOT = bytes(16)
 
 
 class Conversation(NamedTuple):
-    """The digests and sizes of a conversation's turns. `prefixes[d]` is the hash of the first `d` of them."""
+    """The digests and sizes of a conversation's turns. `prefixes[d]` is the hash of the first `d` of them.
+
+    A section of a longer conversation lies `skipped` turns deeper than its own turns tell. It may also answer for
+    the leaves and savings of sections beyond its end.
+    """
 
     id: int
     turns: Sequence[bytes]
     sizes: Sequence[int]
     prefixes: Sequence[bytes]
+    skipped: int = 0
+    leaves_beyond: int = 0
+    saved_beyond: int = 0
 
     @classmethod
-    def of(cls, id: int, turns: Sequence[bytes], sizes: Sequence[int]) -> Conversation:
+    def of(cls, id: int, turns: Sequence[bytes], sizes: Sequence[int], *section: int) -> Conversation:
         prefixes = accumulate(turns, lambda prefix, turn: xxh3_128_digest(prefix + turn), initial=ROOT)
-        return cls(id, turns, sizes, list(prefixes))
+        return cls(id, turns, sizes, list(prefixes), *section)
 
 
 @dataclass(eq=False, slots=True)
@@ -44,7 +51,7 @@ class Edge:
     top: int
     depth: int
     children: dict[bytes, Edge] = field(default_factory=dict)
-    ends: list[int] = field(default_factory=list)
+    ends: list[Conversation] = field(default_factory=list)
 
 
 class Node(NamedTuple):
@@ -116,11 +123,11 @@ class FatTrie:
             self._shorten(edge, depth)
             for conversation in conversations:
                 if depth == len(conversation.turns):
-                    edge.ends.append(conversation.id)
+                    edge.ends.append(conversation)
                 elif (turn := conversation.turns[depth]) in edge.children:
                     deferred.append(conversation)
                 else:
-                    edge.children[turn] = Edge(conversation, depth, len(conversation.turns), ends=[conversation.id])
+                    edge.children[turn] = Edge(conversation, depth, len(conversation.turns), ends=[conversation])
                     self._file(edge.children[turn])
         return deferred
 
@@ -140,13 +147,14 @@ class FatTrie:
 
 def _expanded(edge: Edge, children: Sequence[Node]) -> Iterator[Node]:
     """The nodes of an edge from its end up, given the nodes that follow that end."""
-    _, turns, sizes, prefixes = edge.witness
-    first = min([*edge.ends, *(child.conv_id for child in children)])
-    members = len(edge.ends) + sum(child.n_convs for child in children)
-    leaves, saved = sum(child.n_leaves for child in children) or 1, sum(child.saved for child in children)
-    branches, ends = len(children), sorted(edge.ends)
-    for depth in range(edge.depth, edge.top, -1):
-        parent, turn, size = (prefixes[depth - 1], turns[depth - 1], sizes[depth - 1]) if depth else (None, None, 0)
-        saved += (members - 1) * size
-        yield Node(prefixes[depth], parent, turn, depth, size, first, first, members, branches, leaves, saved, ends)
+    _, turns, sizes, prefixes, skipped, *_ = edge.witness
+    branches, ends = len(children), sorted(end.id for end in edge.ends)
+    first = min([*ends, *(child.conv_id for child in children)])
+    members = len(ends) + sum(child.n_convs for child in children)
+    leaves = (sum(child.n_leaves for child in children) or 1) + sum(end.leaves_beyond for end in edge.ends)
+    saved = sum(child.saved for child in children) + sum(end.saved_beyond for end in edge.ends)
+    for place in range(edge.depth, edge.top, -1):
+        parent, turn, size = (prefixes[place - 1], turns[place - 1], sizes[place - 1]) if place else (None, None, 0)
+        depth, saved = skipped + place if place else 0, saved + (members - 1) * size
+        yield Node(prefixes[place], parent, turn, depth, size, first, first, members, branches, leaves, saved, ends)
         branches, ends = 1, []

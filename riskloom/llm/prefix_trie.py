@@ -4,6 +4,10 @@ Conversations travel as digests of their turns. They are dealt out by ranges to
 common opening or a mass of copies spans several shards. Each shard builds a z-fast trie and expands its edges.
 Only the nodes on the paths to its first and last conversation, its seams, can occur in other shards too, and only
 those are shuffled again to be added up.
+
+A conversation that is too long for one row is cut into sections at fixed depths. Its first section joins the other
+conversations. Each later one begins with an anchor, a digest of all turns before it, and they form a second trie.
+The node of an anchor, a joint, has the same members as the node at which the section before ends, and is grafted on it.
 """
 
 from __future__ import annotations
@@ -16,13 +20,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from riskloom.columns import derive
 from riskloom.llm.columns import or_empty
-from riskloom.llm.kernels.fat_trie import Conversation, FatTrie, Node
+from riskloom.llm.kernels.fat_trie import ROOT, Conversation, FatTrie, Node
 from riskloom.llm.workspace import Workspace
-from riskloom.runtime import join_skewed, materialize
+from riskloom.operators.ordering import with_row_numbers
+from riskloom.runtime import as_lookup, join_skewed, materialize
 
 DIGEST_BYTES = 16
 SHARD_NODES = 100_000
+SECTION_TURNS = 10_000
+SECTION_COLUMNS = ["skipped", "leaves_beyond", "saved_beyond"]
 _NODE_TYPES = {"node": pa.binary(), "parent": pa.binary(), "turn_digest": pa.binary(), "ends": pa.list_(pa.int64())}
 SHARD_ROWS = pa.schema(
     {name: _NODE_TYPES.get(name, pa.int64()) for name in Node._fields}
@@ -62,14 +70,43 @@ def _identity() -> list[Column]:
     return [F.col("conv_id").cast("long").alias("conv_id"), digest.alias("turn_digest")]
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None, size_of: Callable[[Column], Column]) -> DataFrame:
-    """One row per conversation, with the digests of its `turns` and their `sizes`."""
+def _steps(turns: DataFrame, size_of: Callable[[Column], Column]) -> DataFrame:
+    """Each turn without its text, as a `step` that sorts into its place in the conversation."""
     (conv_id, digest), (_, text) = _identity(), _content()
-    steps = turns.select(conv_id, F.struct("turn", digest, size_of(text).cast("long").alias("size")).alias("step"))
-    if conversations is not None:
-        steps = steps.unionByName(conversations.select(conv_id), allowMissingColumns=True)
-    paths = steps.dropna(subset="conv_id").groupBy("conv_id").agg(F.sort_array(F.collect_list("step")).alias("steps"))
-    return paths.selectExpr("conv_id", "steps.turn_digest AS turns", "steps.size AS sizes")
+    return turns.select(conv_id, F.struct("turn", digest, size_of(text).cast("long").alias("size")).alias("step"))
+
+
+def _paths(steps: DataFrame, *by: str) -> DataFrame:
+    """One row per conversation or section, with the digests of its `turns` and their `sizes`."""
+    paths = steps.dropna(subset="conv_id").groupBy(*by).agg(F.sort_array(F.collect_list("step")).alias("steps"))
+    return paths.selectExpr(*by, "steps.turn_digest AS turns", "steps.size AS sizes")
+
+
+def _sections(steps: DataFrame, section_turns: int, workspace: Workspace) -> DataFrame:
+    """Paths of at most `section_turns`, each from the depth `top`. The last is shorter, if need be empty."""
+    told_apart = workspace.stage(steps.selectExpr("conv_id", "step.*", "monotonically_increasing_id() AS copy"))
+    numbered = with_row_numbers(told_apart, ["conv_id"], ["turn", "turn_digest", "copy"])
+    top = f"(row_no - 1) DIV {section_turns} * {section_turns} AS top"
+    cut = numbered.selectExpr("conv_id", top, "struct(row_no, turn_digest, size) AS step")
+    begun = numbered.where(f"row_no % {section_turns} = 0").selectExpr("conv_id", "row_no AS top")
+    return workspace.stage(_paths(cut.unionByName(begun, allowMissingColumns=True), "conv_id", "top"))
+
+
+def _anchored(sections: DataFrame) -> DataFrame:
+    """The sections after the first, each led by a turn of no size that stands for all turns before it."""
+    digests = sections.selectExpr("conv_id", "top", "xxhash64(0, top, turns) AS high", "xxhash64(1, top, turns) AS low")
+    before = "OVER (PARTITION BY conv_id ORDER BY top ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    anchors = derive(digests, anchor=f"binary(concat(top, ':', bit_xor(high) {before}, ':', bit_xor(low) {before}))")
+    later = sections.where("top > 0").join(anchors, ["conv_id", "top"])
+    return derive(later, turns="array(anchor) || turns", sizes="array(0L) || sizes", skipped="top - 1")
+
+
+def _totals_beyond(sections: DataFrame, joints: DataFrame) -> DataFrame:
+    """What hangs below each section. A joint's smallest member answers for it, so each node above counts it once."""
+    owned = joints.selectExpr("conv_id", "depth AS top", "n_leaves - 1 AS leaves", "saved")
+    after = "OVER (PARTITION BY conv_id ORDER BY top DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    totals = (f"sum({name}) {after} AS {name}_beyond" for name in ("leaves", "saved"))
+    return sections.join(owned, ["conv_id", "top"], "left").selectExpr("conv_id", "top", *totals)
 
 
 def _nodes_by_shard(paths: DataFrame, shard_nodes: int) -> DataFrame:
@@ -91,6 +128,8 @@ def _nodes_by_shard(paths: DataFrame, shard_nodes: int) -> DataFrame:
             rows = ((*node, shard, node.node in seams, node.parent in seams) for node in FatTrie(members).nodes())
             yield pa.record_batch(list(map(list, zip(*rows, strict=True))), schema=SHARD_ROWS)
 
+    absent = {name: "0L" for name in SECTION_COLUMNS if name not in paths.columns}
+    paths = derive(paths, **absent).select("conv_id", "turns", "sizes", *SECTION_COLUMNS).fillna(0, SECTION_COLUMNS)
     ordered = paths.repartitionByRange("turns", "conv_id").sortWithinPartitions("turns", "conv_id")
     return ordered.withColumn("place", F.monotonically_increasing_id()).mapInArrow(build, from_arrow_schema(SHARD_ROWS))
 
@@ -114,31 +153,67 @@ def _stitched(seams: DataFrame) -> DataFrame:
     return marked.withColumns(corrected).groupBy("node", "parent", "turn_digest", "depth", "size").agg(*totals)
 
 
+def _trie_of(paths: DataFrame, shard_nodes: int, workspace: Workspace) -> PrefixTrie:
+    """The trie of the paths, which can be read for as long as the workspace lasts."""
+    parts = workspace.stage(_nodes_by_shard(paths, shard_nodes))
+    seams = workspace.stage(_stitched(parts.where("on_seam")))
+    parents = seams.selectExpr("node AS parent", "conv_id AS parent_conv_id", "n_children AS siblings")
+    beneath = parts.where("below_seam AND NOT on_seam").select(seams.columns).union(seams)
+    nodes = (
+        parts.where("NOT below_seam AND NOT on_seam")
+        .unionByName(join_skewed(beneath, parents, ["parent"], "siblings"), allowMissingColumns=True)
+        .unionByName(seams.where("depth = 0"), allowMissingColumns=True)
+    )
+    return PrefixTrie(nodes.select(NODE_COLUMNS), parts.where("size(ends) > 0").selectExpr("node", "ends AS conv_ids"))
+
+
+def _grafted(short: DataFrame, sections: DataFrame, shard_nodes: int, workspace: Workspace) -> PrefixTrie:
+    """The trie of `short` conversations and `sections` of long ones: three builds, however deep they reach."""
+    later, is_joint = workspace.stage(_anchored(sections)), F.col("parent") == ROOT
+    joints = workspace.stage(_trie_of(later, shard_nodes, workspace).nodes.where(is_joint))
+    beyond = workspace.stage(_totals_beyond(sections, joints))
+    first = sections.where("top = 0").join(beyond, ["conv_id", "top"])
+    upper = _trie_of(short.unionByName(first, allowMissingColumns=True), shard_nodes, workspace)
+    lower = _trie_of(later.join(beyond, ["conv_id", "top"]), shard_nodes, workspace)
+
+    grafts = joints.selectExpr("conv_id", "depth", "node AS joint", "n_children AS branches")
+    nodes = upper.nodes.union(lower.nodes.where(~is_joint)).join(grafts, ["conv_id", "depth"], "left")
+    nodes = workspace.stage(nodes)
+    ends = upper.ends.union(lower.ends).join(nodes.where("joint IS NOT NULL"), "node", "left_anti")
+    grafted = derive(nodes, node="coalesce(joint, node)", n_children="coalesce(branches, n_children)")
+    return PrefixTrie(grafted.select(NODE_COLUMNS), ends)
+
+
 def build_prefix_trie(
     turns: DataFrame,
     conversations: DataFrame | None = None,
     size_of: Callable[[Column], Column] = F.length,
     shard_nodes: int = SHARD_NODES,
+    section_turns: int = SECTION_TURNS,
 ) -> PrefixTrie:
     """The trie of the rows (conv_id, turn, role, text). Two turns are the same if their role and text are.
 
     `conversations` may list more integer `conv_id`s; those without turns end at the root. `size_of` measures a
-    text, by default in code points. Turns and prefixes are compared by 128-bit hashes.
+    text, by default in code points. Turns and prefixes are compared by 128-bit hashes. No row holds more than
+    `section_turns` turns, and no task more than about `shard_nodes` nodes; neither bound changes the trie's shape.
 
     A null role or text counts as empty, a null `turn` comes first, and rows without a `conv_id` are left out.
     Repeated rows are separate turns, and turns with the same number follow the order of their digests. Texts of
-    any length are hashed where they are read; a conversation then takes 24 bytes per turn in one row. Without
+    any length are hashed where they are read, and a conversation may hold any share of the rows. Without
     conversations there are no nodes, not even a root. Other columns are ignored, whatever their names.
     """
+    if min(shard_nodes, section_turns) < 1:
+        raise ValueError("A shard must hold at least one node, and a section at least one turn")
+    steps = _steps(turns, size_of)
+    long = as_lookup(steps.groupBy("conv_id").count().where(f"count >= {section_turns}").select("conv_id").dropna())
+    listed = steps
+    if conversations is not None:
+        listed = steps.unionByName(conversations.select(_identity()[0]), allowMissingColumns=True)
     with Workspace(turns.sparkSession, "prefix-trie") as workspace:
-        parts = workspace.stage(_nodes_by_shard(_paths(turns, conversations, size_of), shard_nodes))
-        seams = workspace.stage(_stitched(parts.where("on_seam")))
-        parents = seams.selectExpr("node AS parent", "conv_id AS parent_conv_id", "n_children AS siblings")
-        beneath = parts.where("below_seam AND NOT on_seam").select(seams.columns).union(seams)
-        nodes = (
-            parts.where("NOT below_seam AND NOT on_seam")
-            .unionByName(join_skewed(beneath, parents, ["parent"], "siblings"), allowMissingColumns=True)
-            .unionByName(seams.where("depth = 0"), allowMissingColumns=True)
-        )
-        ends = parts.where("size(ends) > 0").selectExpr("node", "ends AS conv_ids")
-        return PrefixTrie(materialize(nodes.select(NODE_COLUMNS)), materialize(ends))
+        if long.isEmpty():
+            trie = _trie_of(_paths(listed, "conv_id"), shard_nodes, workspace)
+        else:
+            short = _paths(listed.join(long, "conv_id", "left_anti"), "conv_id")
+            sections = _sections(steps.join(long, "conv_id", "left_semi"), section_turns, workspace)
+            trie = _grafted(short, sections, shard_nodes, workspace)
+        return PrefixTrie(materialize(trie.nodes), materialize(trie.ends))

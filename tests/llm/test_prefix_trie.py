@@ -1,13 +1,14 @@
 """The trie of conversations against listing the members of every prefix. All turns are made up for the tests."""
 
 import random
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from riskloom.llm import queries
+from riskloom.llm import prefix_trie, queries
 from riskloom.llm.kernels.fat_trie import Conversation, FatTrie, two_fattest
 from riskloom.llm.prefix_trie import build_prefix_trie
 from tests.llm.support import digest, trie_nodes
@@ -65,6 +66,23 @@ def test_shards_of_any_size_add_up_to_the_whole_trie(table, monkeypatch, shard_n
     assert rows(found, "conv_id", "depth") == trie_nodes(conversations)
 
 
+@pytest.mark.parametrize(("section_turns", "shard_nodes"), [(1, 100_000), (3, 20)])
+def test_sections_of_any_length_are_grafted_to_the_whole_trie(table, monkeypatch, section_turns, shard_nodes):
+    draw, sayings = random.Random(section_turns), [("user", "hi"), ("user", "héé👩"), ("", "")]
+    conversations = {n: draw.choices(sayings, [12, 2, 1], k=draw.randint(0, 13)) for n in range(-20, 150)}
+    conversations |= {1_000 + n: (sayings * 20)[: 50 + n] for n in range(8)}
+    bounded = partial(build_prefix_trie, shard_nodes=shard_nodes, section_turns=section_turns)
+    monkeypatch.setattr(queries, "build_prefix_trie", bounded)
+    found = queries.prefix_digests(as_turns(table, conversations), table("conv_id long", *zip(conversations)))
+    assert rows(found, "conv_id", "depth") == trie_nodes(conversations)
+
+
+def test_a_conversation_of_equal_unnumbered_turns_is_cut_into_bounded_rows(table, workspace):
+    steps = prefix_trie._steps(table(TURNS, *[(1, None, "user", "hi")] * 300).repartition(3), F.length)
+    sections = prefix_trie._sections(steps, 100, workspace).selectExpr("top", "size(turns)")
+    assert rows(sections, "top") == [(0, 100), (100, 100), (200, 100), (300, 0)]
+
+
 def test_a_mass_of_copies_is_spread_over_shards(table):
     ends = build_prefix_trie(as_turns(table, dict.fromkeys(range(300), [("user", "hi")])), shard_nodes=40).ends
     parts = sorted(row.conv_ids for row in ends.collect())
@@ -87,11 +105,12 @@ def test_turns_with_one_number_are_ordered_alike_in_every_conversation(table):
     assert rows(build_prefix_trie(tied).nodes.select("depth", "n_convs"), "depth") == [(0, 2), (1, 2), (2, 2)]
 
 
-def test_conversations_are_read_back_from_the_stored_turns(table):
+@pytest.mark.parametrize("section_turns", [2, 10_000])
+def test_conversations_are_read_back_from_the_stored_turns(table, section_turns):
     said = [("user", "two words"), ("assistant", "and three more"), ("user", "one")]
     conversations = {1: said, 2: said[:2], 3: [said[0], said[2]], 4: said * 700}
     turns = as_turns(table, conversations)
-    trie = build_prefix_trie(turns, size_of=lambda text: F.size(F.split(text, " ")))
+    trie = build_prefix_trie(turns, size_of=lambda text: F.size(F.split(text, " ")), section_turns=section_turns)
     nodes = {bytes(row.node): row for row in trie.with_turns(turns).collect()}
     for end, (conv_id,) in trie.ends.collect():
         node, read = nodes[bytes(end)], []
