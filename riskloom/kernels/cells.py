@@ -118,12 +118,16 @@ class CellSearch:
             yield pa.record_batch({"query": best.query, "distance": best.distance, "vector": to_lists(vectors)})
 
     def introduce(self, members: pa.Table) -> pa.Table:
-        """The pairs within each `circle` that lie within the first one's `reach` and are not yet `known` to it."""
+        """Each pair that shares one of its `circles`, is within the first one's `reach` and not yet `known` to it."""
         points, limits, found = to_matrix(members["vector"]), np.square(members["reach"].to_numpy()), []
-        for circle in groups(members["circle"].to_numpy()).values():
+        seats = members["circles"].combine_chunks()
+        guests = seats.value_parent_indices().to_numpy()
+        for taken in groups(seats.flatten().to_numpy()).values():
+            circle = guests[taken]
             squared, error = self.metric.estimate(points[circle], points[circle])
-            found.append(circle[np.argwhere(squared <= (limits[circle] + error)[:, None])])
-        (queries, others), tags = np.concatenate(found).T, members["tag"].to_numpy()
+            query, other = np.nonzero(squared <= (limits[circle] + error)[:, None])
+            found.append(circle[query] * len(points) + circle[other])
+        (queries, others), tags = np.divmod(np.unique(np.concatenate(found)), len(points)), members["tag"].to_numpy()
         for known in to_matrix(members["known"]).T:
             is_new = known[queries] != tags[others]
             queries, others = queries[is_new], others[is_new]

@@ -59,6 +59,7 @@ VIEWS = 6
 # While rows are introduced, each keeps this many times the wanted neighbors, and more if one round is not enough.
 LIST_WIDTHS = (4, 4, 5, 6, 7, 8, 10, 12, 14, 16)
 MIN_WANTED = 5
+ROOM_SEATS = 2**17
 MAX_CELLS_PER_VIEW = 2**15
 CUTS_SCHEMA = "cell bigint, axis array<bigint>, cut array<double>, left array<bigint>"
 
@@ -186,39 +187,61 @@ def _search_views(sites: DataFrame, views: Sequence[CellSearch], width: int, tas
     return _ranked(answers.repartition("key").distinct(), width)
 
 
-def _introduced(sites: DataFrame, site_count: int, pairs: DataFrame, search: CellSearch, width: int) -> DataFrame:
+@dataclass(frozen=True)
+class _Homes:
+    """The `cell` of each `key` in one view, the number of keys, and the most that a cell holds."""
+
+    cells: DataFrame
+    count: int
+    largest: int
+
+    @classmethod
+    def of(cls, sites: DataFrame, view: CellSearch) -> _Homes:
+        cells = materialize(_placed(sites, view).select("key", "cell"))
+        return cls(cells, *cells.groupBy("cell").count().selectExpr("sum(count)", "max(count)").first())
+
+    def rooms(self, circle_rows: int) -> DataFrame:
+        """The `room` of each `host`'s circle: its cell, or a share of it if that would seat too many."""
+        shares = circle_rows * self.largest // ROOM_SEATS + 1
+        return self.cells.selectExpr("key AS host", f"cell * {shares} + pmod(xxhash64(key), {shares}) AS room")
+
+
+def _introduced(sites: DataFrame, homes: _Homes, pairs: DataFrame, search: CellSearch, width: int) -> DataFrame:
     """Each row's best `width` among its neighbors in `pairs`, of which it has no more than that, and theirs.
 
     A row's circle holds its neighbors and the rows whose neighbor it is. Only the nearest of the latter count, so no
-    hub has a large circle or is in many. Rows go by a hashed `tag` here, and `known` is padded with the row's own.
+    hub has a large circle or is in many. The circles of nearby rows overlap, so they meet in one room, to which each
+    vector travels once and from which each new pair returns once.
+
+    Rows go by a hashed `tag` here, and `known` is padded with the row's own.
     """
     admirer_no = "row_number() OVER (PARTITION BY neighbor ORDER BY distance, key)"
     ties = derive(pairs, admirer_no=admirer_no).where(f"admirer_no <= {2 * width}")
-    seats = ties.selectExpr("stack(2, key, xxhash64(neighbor), neighbor, xxhash64(key)) AS (key, circle)")
+    invitations = ties.selectExpr("stack(2, key, neighbor, neighbor, key) AS (key, host)")
+    seats = invitations.join(homes.rooms(2 * width), "host")
     lists = {
         "reach": f"IF(count(*) < {width}, double('inf'), max(distance))",
         "known": f"collect_list(xxhash64(neighbor)) || array_repeat(xxhash64(key), int({width + 1} - count(*)))",
     }
-    circles = seats.groupBy("key").agg(*named({"circles": "collect_set(circle)"}))
-    guests = sites.join(pairs.groupBy("key").agg(*named(lists)), "key").join(circles, "key")
-    seated = guests.selectExpr("key", "xxhash64(key) AS tag", "vector", *lists, "explode(circles) AS circle")
-    rooms = 2 * width * site_count // TASK_ROWS + 1
-    tasks = min(rooms, MAX_TASKS_PER_PARTITION * shuffle_partitions(sites.sparkSession))
-    meetings = derive(seated, room=f"pmod(circle, {rooms})").repartition(tasks, "room").groupBy("room")
+    visits = seats.repartition("key").groupBy("key", "room").agg(*named({"circles": "collect_set(xxhash64(host))"}))
+    guests = sites.join(pairs.groupBy("key").agg(*named(lists)), "key").join(visits, "key")
+    seated = guests.selectExpr("key", "xxhash64(key) AS tag", "vector", *lists, "room", "circles")
+    most_tasks = MAX_TASKS_PER_PARTITION * shuffle_partitions(sites.sparkSession)
+    meetings = seated.repartition(min(2 * width * homes.count // TASK_ROWS + 1, most_tasks), "room").groupBy("room")
     offers = meetings.applyInArrow(lambda room: search.introduce(room), _answer_schema(sites))
     return _ranked(offers.unionByName(pairs.drop("neighbor_rank")).repartition("key").distinct(), width)
 
 
 def _search_approximately(
     sites: DataFrame,
-    counts: tuple[int, int],
+    query_count: int,
     whole: CellSearch,
     divide: Callable[[CellSearch], CellSearch],
     tasks: int,
     recall: float,
 ) -> DataFrame | None:
-    """The neighbors at the wanted `recall`, given the numbers of sites and of queries; None if it is out of reach."""
-    (site_count, query_count), k = counts, whole.k - 1
+    """The neighbors at the wanted `recall`, or None if it is out of reach."""
+    k = whole.k - 1
     is_sampled = f"{uniform('key', 'calibration')} < {double(CALIBRATION_QUERIES / query_count)}"
     queries = sites.where(f"is_query AND {is_sampled}").select("key", "vector").toArrow().sort_by("key")
     rotations = [whole.metric.random_rotation(to_matrix(queries["vector"]), seed) for seed in range(VIEWS)]
@@ -229,8 +252,9 @@ def _search_approximately(
 
     widths, stored = [factor * max(k, MIN_WANTED) for factor in LIST_WIDTHS], RollingCheckpoint()
     pairs = stored.advance(_search_views(sites, views, widths[0], tasks))
+    homes = _Homes.of(sites, views[0])
     for width in widths:
-        pairs = stored.advance(_introduced(sites, site_count, pairs, whole, width))
+        pairs = stored.advance(_introduced(sites, homes, pairs, whole, width))
         reached = truth.recall_of(pairs.where(is_sampled))
         log.info("Lists of %d neighbors reach a recall of at least %.3f", width, reached)
         if reached >= recall:
@@ -266,7 +290,7 @@ def nearest_neighbors(
     whole, divide = CellSearch(CutTree(), metric, k + 1), partial(_divide_space, sites, site_count, cell_rows)
     found = None
     if recall < 1 and cell_count > 1 and query_count > CALIBRATION_QUERIES:
-        found = _search_approximately(sites, (site_count, query_count), whole, divide, tasks, recall)
+        found = _search_approximately(sites, query_count, whole, divide, tasks, recall)
     if found is None:
         found = _search(sites, divide(whole), tasks)
     elif query_count < site_count:

@@ -150,7 +150,9 @@ def test_eight_times_the_prepared_defaults_shuffle_at_most_twelve_times_the_rows
 
 def test_a_hub_that_is_everyones_neighbor_has_a_bounded_circle(table, monkeypatch):
     def bounded(steps, members, introduce=CellSearch.introduce):
-        assert np.unique(members["circle"], return_counts=True)[1].max() <= 3 * len(members["known"][0])
+        seats = pc.list_flatten(members["circles"])
+        assert np.unique(seats, return_counts=True)[1].max() <= 3 * len(members["known"][0])
+        assert len(members["key"].unique()) == len(members)
         return introduce(steps, members)
 
     monkeypatch.setattr(CellSearch, "introduce", bounded)
