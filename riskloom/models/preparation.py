@@ -63,6 +63,24 @@ class Preparation:
             numbers = workspace.stage(featured.selectExpr(*map(quoted, numeric_columns(featured))))
             return Preparation(engineer, self.cleaner.fit(featured, numbers))
 
+    def fit_folds(self, folded: DataFrame, left_out: Sequence[int]) -> dict[int, Preparation]:
+        """For each of the folds `left_out`, the preparation that `fit` gives on the loans of all other folds.
+
+        Features are derived, stored and scanned once for all of them. Only the few that depend on fitted edges
+        are stored once per fit.
+        """
+        unused = {*NEVER_FEATURES, *self.cleaner.settings.leakage} - {"fold"}
+        inputs = self._with_numeric_utilization(folded.drop(*unused))
+        engineers, variants = self.engineer.fit_folds(inputs, left_out), {}
+        widened = featured = engineers[left_out[0]].transform(inputs)
+        for fold, engineer in engineers.items():
+            variants[fold] = {name: f"_{name}_without_{fold}" for name in engineer.fitted_features}
+            widened = engineer.transform(widened, engineer.fitted_features).withColumnsRenamed(variants[fold])
+        with Workspace(folded.sparkSession, "features") as workspace:
+            numbers = workspace.stage(widened.selectExpr(*map(quoted, numeric_columns(widened))))
+            cleaners = self.cleaner.fit_folds(featured, numbers, variants)
+        return {fold: Preparation(engineers[fold], cleaners[fold]) for fold in left_out}
+
     def transform(self, loans: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns `keep`, and the prepared features as the array `vector`."""
         inputs = self.cleaner.with_codes(loans.drop(*set(self.cleaner.settings.leakage) - set(keep)))
@@ -171,6 +189,13 @@ class Experiment:
     ) -> Experiment:
         """`splits` holds stored loans with a `split`, as `split_settled` returns them."""
         preparation = Preparation(cleaner=Cleaner(cleaning)).fit(splits.where("split = 'train'"))
+        return cls.prepared_by(preparation, splits, workspace, label)
+
+    @classmethod
+    def prepared_by(
+        cls, preparation: Preparation, splits: DataFrame, workspace: Workspace, label: str = LABEL
+    ) -> Experiment:
+        """As `of`, with a `preparation` that has been fitted on the train split already."""
         prepared = workspace.stage(preparation.transform(splits, [KEY, "split", label]), ["split"])
         return cls(preparation, prepared, label, workspace)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.columns import KEY, derive, named
 from riskloom.functions.literals import quoted, text, texts
+from riskloom.operators.fold_statistics import for_each_left_out
 from riskloom.operators.ordering import with_row_numbers
 from riskloom.operators.rows import long_form
 from riskloom.runtime import materialize, shuffle_partitions
@@ -23,6 +24,12 @@ CODE_SCHEMA = "feature string, category string, code bigint, fit_count bigint"
 
 ENTRY_BYTES = f"(octet_length(category) + {ENTRY_OVERHEAD_BYTES})"
 COMMONEST = "min(struct(-fit_count, category)).category"
+COLUMN_FACTS = {
+    "commonest": COMMONEST,
+    "value_count": "sum(fit_count)",
+    "size_bytes": f"sum({ENTRY_BYTES})",
+    "few": f"sort_array(collect_list(IF(group_size <= {FEW_CATEGORIES}, category, NULL)))",
+}
 
 
 def category_counts(table: DataFrame, columns: Sequence[str], count: str = "fit_count") -> DataFrame:
@@ -59,15 +66,27 @@ class Vocabulary:
     @classmethod
     def fit(cls, table: DataFrame, columns: Sequence[str]) -> Vocabulary:
         ranked = materialize(with_row_numbers(category_counts(table, columns), ["feature"], ["category"]))
-        facts = {
-            "commonest": COMMONEST,
-            "value_count": "sum(fit_count)",
-            "size_bytes": f"sum({ENTRY_BYTES})",
-            "few": f"sort_array(collect_list(IF(group_size <= {FEW_CATEGORIES}, category, NULL)))",
+        return cls._of(ranked, ranked.groupBy("feature").agg(*named(COLUMN_FACTS)).collect())
+
+    @classmethod
+    def fit_folds(cls, table: DataFrame, columns: Mapping[int, Sequence[str]]) -> dict[int, Vocabulary]:
+        """For each fold in `columns`, the vocabulary of its columns over all other folds. Texts are counted once."""
+        cells = long_form(table, sorted(set().union(*columns.values())), "string", ["fold"], "category")
+        partials = cells.where("category IS NOT NULL").groupBy("fold", "feature", "category").count()
+        wanted = (f"left_out = {fold} AND array_contains({texts(own)}, feature)" for fold, own in columns.items())
+        copies = for_each_left_out(partials, columns).where(" OR ".join(wanted))
+        counts = copies.groupBy("left_out", "feature", "category").agg(*named({"fit_count": "sum(count)"}))
+        ranked = materialize(with_row_numbers(counts, ["left_out", "feature"], ["category"]))
+        facts = ranked.groupBy("left_out", "feature").agg(*named(COLUMN_FACTS)).collect()
+        return {
+            fold: cls._of(ranked.where(f"left_out = {fold}"), (row[1:] for row in facts if row.left_out == fold))
+            for fold in columns
         }
-        rows = ranked.groupBy("feature").agg(*named(facts)).collect()
+
+    @classmethod
+    def _of(cls, ranked: DataFrame, facts: Iterable[tuple]) -> Vocabulary:
         codes = ranked.selectExpr("feature", "category", "row_no - 1 AS code", "fit_count")
-        return cls(codes, {feature: ColumnVocabulary(*values) for feature, *values in sorted(rows)})
+        return cls(codes, {feature: ColumnVocabulary(*values) for feature, *values in sorted(facts)})
 
     def encode(self, table: DataFrame, columns: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
         """Replace text `columns` by their codes. Unseen values get code 0 and nulls stay null."""

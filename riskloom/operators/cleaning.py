@@ -8,13 +8,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from riskloom.columns import KEY, LABEL, aliased, derive, named, numeric_columns, text_columns
 from riskloom.functions.literals import double, quoted, text
 from riskloom.functions.numeric import clip, finite, nan_to_null
 from riskloom.operators.categories import Vocabulary, commonest_values
-from riskloom.operators.quantiles import summarize_columns
+from riskloom.operators.fold_statistics import for_each_left_out, summarize_without_folds
+from riskloom.operators.quantiles import Statistic, summarize_columns
 from riskloom.operators.schema import MAX_MISSING_SHARE
 from riskloom.runtime import concurrently
 from riskloom.sources.files import read_json, write_json
@@ -135,31 +136,73 @@ def _filled_moments(found: Mapping[str, float]) -> tuple[float, float]:
     return found["mean"] + (1 - present) * shift, math.sqrt(variance) or 1.0
 
 
-def _fit_numbers(table: DataFrame, columns: Sequence[str], settings: CleaningSettings) -> dict[str, NumberRule]:
-    method = settings.outlier_method
+def _number_statistics(settings: CleaningSettings) -> dict[str, Statistic]:
     statistics = {"present": "count", "rows": "rows", "mean": "mean", "population_std": "population_std", "median": 0.5}
-    summary = summarize_columns(table, columns, statistics | (_outlier_statistics(method) if method else {}))
-    rules = {}
-    for found in sorted(summary.collect()):
+    return statistics | (_outlier_statistics(settings.outlier_method) if settings.outlier_method else {})
+
+
+def _fit_numbers(table: DataFrame, columns: Sequence[str], settings: CleaningSettings) -> dict[str, NumberRule]:
+    summary = summarize_columns(table, columns, _number_statistics(settings))
+    return _number_rules({found.feature: found for found in summary.collect()}, settings)
+
+
+def _number_rules(summaries: Mapping[str, Row], settings: CleaningSettings) -> dict[str, NumberRule]:
+    method, rules = settings.outlier_method, {}
+    for name, found in sorted(summaries.items()):
         if found.present and found.rows - found.present <= settings.max_missing_share * found.rows:
-            capped = method and found.feature not in settings.uncapped
+            capped = method and name not in settings.uncapped
             bounds = _bounds(found, method, settings.outlier_threshold) if capped else UNBOUNDED
             if bounds[0] == bounds[1] and not settings.cap_to_constant:
                 bounds = UNBOUNDED
             scaling = _filled_moments(found) if settings.standardize else ()
-            rules[found.feature] = NumberRule(found.median, *bounds, *scaling)
+            rules[name] = NumberRule(found.median, *bounds, *scaling)
     return rules
 
 
-def _fit_texts(table: DataFrame, columns: Sequence[str], settings: CleaningSettings) -> tuple[Vocabulary, Scalings]:
-    """Sparse columns are found first, so that long, mostly empty text is never shuffled."""
-    rows, *present = table.selectExpr("count(*)", *(f"count({quoted(name)})" for name in columns)).first()
+def _fit_numbers_by_fold(
+    table: DataFrame, columns: Mapping[int, Mapping[str, str]], settings: CleaningSettings
+) -> dict[int, dict[str, NumberRule]]:
+    """`columns` tells, for each fold that is left out, which column of `table` holds each feature."""
+    stored = sorted({column for own in columns.values() for column in own.values()})
+    summary = summarize_without_folds(table, stored, _number_statistics(settings), list(columns))
+    found = {(row.left_out, row.feature): row for row in summary.collect()}
+    return {
+        fold: _number_rules({name: found[fold, at] for name, at in own.items() if (fold, at) in found}, settings)
+        for fold, own in columns.items()
+    }
+
+
+def _presence(columns: Sequence[str]) -> list[str]:
+    return ["count(*)", *(f"count({quoted(name)})" for name in columns)]
+
+
+def _filled_enough(columns: Sequence[str], settings: CleaningSettings, rows: int, *present: int) -> list[str]:
     limit = settings.max_missing_share * rows
-    filled_enough = [name for name, count in zip(columns, present, strict=True) if rows - count <= limit]
-    vocabulary = Vocabulary.fit(table, filled_enough)
+    return [name for name, count in zip(columns, present, strict=True) if rows - count <= limit]
+
+
+def _with_scalings(vocabulary: Vocabulary, rows: int, settings: CleaningSettings) -> tuple[Vocabulary, Scalings]:
     return vocabulary, vocabulary.moments(rows) if settings.standardize and settings.standardize_codes else {}
 
 
+def _fit_texts(table: DataFrame, columns: Sequence[str], settings: CleaningSettings) -> tuple[Vocabulary, Scalings]:
+    """Sparse columns are found first, so that long, mostly empty text is never shuffled."""
+    counts = table.selectExpr(*_presence(columns)).first()
+    return _with_scalings(Vocabulary.fit(table, _filled_enough(columns, settings, *counts)), counts[0], settings)
+
+
+def _fit_texts_by_fold(
+    table: DataFrame, columns: Sequence[str], left_out: Sequence[int], settings: CleaningSettings
+) -> dict[int, tuple[Vocabulary, Scalings]]:
+    presence = {f"count_{index}": sql for index, sql in enumerate(_presence(columns))}
+    partials = for_each_left_out(table.groupBy("fold").agg(*named(presence)), left_out)
+    counts = dict.fromkeys(left_out, [0] * len(presence))
+    counts |= {fold: own for fold, *own in partials.groupBy("left_out").sum(*presence).collect()}
+    fitted = Vocabulary.fit_folds(table, {fold: _filled_enough(columns, settings, *counts[fold]) for fold in counts})
+    scalings = (partial(_with_scalings, fitted[fold], counts[fold][0], settings) for fold in counts)
+    return dict(zip(counts, concurrently(table.sparkSession, *scalings), strict=True))
+
+
 @dataclass(frozen=True)
 class CleaningState:
     """What a fit learned. `features` are the kept columns, in their original order."""
@@ -199,12 +242,38 @@ class Cleaner:
 
         The number columns are scanned several times. If they are costly, pass a stored copy of them too.
         """
-        excluded = [KEY, LABEL, *self.settings.leakage, *self.settings.ignored]
-        numbers, (vocabulary, code_scalings) = concurrently(
+        numbers, texts = concurrently(
+            table.sparkSession,
+            partial(_fit_numbers, stored_numbers or table, numeric_columns(table, self._excluded), self.settings),
+            partial(_fit_texts, table, text_columns(table, self._excluded), self.settings),
+        )
+        return self._with_state(table, numbers, *texts)
+
+    def fit_folds(
+        self, table: DataFrame, stored_numbers: DataFrame, variants: Mapping[int, Mapping[str, str]]
+    ) -> dict[int, Cleaner]:
+        """For each fold in `variants`, the cleaner that `fit` gives on the rows of all other folds, in shared scans.
+
+        Both tables have a `fold`. Where a feature's values depend on the fold that is left out, that fold's
+        `variants` name the column of `stored_numbers` which holds them.
+        """
+        features = table.drop("fold")
+        names = numeric_columns(features, self._excluded)
+        columns = {fold: {name: own.get(name, name) for name in names} for fold, own in variants.items()}
+        numbers, texts = concurrently(
             table.sparkSession,
-            partial(_fit_numbers, stored_numbers or table, numeric_columns(table, excluded), self.settings),
-            partial(_fit_texts, table, text_columns(table, excluded), self.settings),
+            partial(_fit_numbers_by_fold, stored_numbers, columns, self.settings),
+            partial(_fit_texts_by_fold, table, text_columns(table, self._excluded), list(variants), self.settings),
         )
+        return {fold: self._with_state(features, numbers[fold], *texts[fold]) for fold in variants}
+
+    @property
+    def _excluded(self) -> list[str]:
+        return [KEY, LABEL, *self.settings.leakage, *self.settings.ignored]
+
+    def _with_state(
+        self, table: DataFrame, numbers: Mapping[str, NumberRule], vocabulary: Vocabulary, code_scalings: Scalings
+    ) -> Cleaner:
         features = [name for name in table.columns if name in numbers or name in vocabulary.columns]
         dropped = [name for name in table.columns if name not in {KEY, LABEL, *features}]
         return replace(self, fitted=CleaningState(features, dropped, numbers, vocabulary, code_scalings))

@@ -13,6 +13,7 @@ from riskloom.functions.literals import quoted, text
 from riskloom.functions.numeric import bucket, finite
 from riskloom.functions.parsing import employment_years, first_digits, loan_date, percent
 from riskloom.operators.feature_catalog import BUCKETS, FEATURE_GROUPS, Feature, value
+from riskloom.operators.fold_statistics import summarize_without_folds
 from riskloom.operators.quantiles import summarize_columns
 from riskloom.sources.files import read_json, write_json
 
@@ -75,13 +76,29 @@ class FeatureEngineer:
         if unknown:
             raise ValueError(f"Unknown feature groups {unknown}; choose from {ALL_GROUPS}")
 
+    @property
+    def _fractions(self) -> dict[str, float]:
+        return {f"edge_{index}": index / self.bins for index in range(self.bins + 1)}
+
+    @property
+    def fitted_features(self) -> list[str]:
+        """The features whose values depend on the loans of the fit."""
+        return [name for name, (source, _) in BUCKETS.items() if source in self.edges and "buckets" in self.groups]
+
     def fit(self, loans: DataFrame) -> FeatureEngineer:
         """An engineer with the exact quantile edges of `loans`; a column without values gets no edges."""
         columns = [name for name in numeric_columns(loans) if name in QUANTILE_COLUMNS]
-        fractions = {f"edge_{index}": index / self.bins for index in range(self.bins + 1)}
-        found = summarize_columns(loans, columns, fractions).collect()
+        found = summarize_columns(loans, columns, self._fractions).collect()
         return replace(self, edges={name: [] for name in columns} | {name: edges for name, *edges in found})
 
+    def fit_folds(self, loans: DataFrame, left_out: Sequence[int]) -> dict[int, FeatureEngineer]:
+        """For each of the folds `left_out`, the engineer that `fit` gives on the loans of all other folds."""
+        columns = [name for name in numeric_columns(loans) if name in QUANTILE_COLUMNS]
+        found = {fold: {name: [] for name in columns} for fold in left_out}
+        for fold, name, *edges in summarize_without_folds(loans, columns, self._fractions, left_out).collect():
+            found[fold][name] = edges
+        return {fold: replace(self, edges=edges) for fold, edges in found.items()}
+
     def _catalog(self) -> dict[str, Feature]:
         groups = dict(FEATURE_GROUPS, buckets={})
         for name, (source, fixed_edges) in BUCKETS.items():

@@ -10,7 +10,7 @@ shuffle. Millions of values take two scans, and a trillion take four.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -63,24 +63,47 @@ def _keep_wanted(cells: DataFrame, fractions: Iterable[float]) -> DataFrame:
     return cells.where(" OR ".join(f"{_position(q)} > below - 1 AND {_position(q)} < below + size" for q in fractions))
 
 
-def _first_cells(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each cell's `size` and range, the number of values `below` it, and the `group_size`."""
+def first_cells(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The `size` and range of each group's cells. A value's cell, its `part`, depends on nothing but the value."""
     magnitude = f"floor(log2(abs(value)) * {CELLS_PER_DOUBLING})"
     labelled = derive(values.where("value IS NOT NULL"), part=f"2 * {magnitude} + int(value < 0)")
-    cells = labelled.groupBy(*by, "part").agg(*named(CELL_EXTENT)).drop("part")
+    return labelled.groupBy(*by, "part").agg(*named(CELL_EXTENT))
+
+
+def _ranked(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add the number of values `below` each cell, and the `group_size`."""
     group = f"PARTITION BY {', '.join(map(quoted, by))}"
     return derive(cells, group_size=f"sum(size) OVER ({group})", below=f"sum(size) OVER ({group} ORDER BY low) - size")
 
 
-def _split_cells(values: DataFrame, cells: DataFrame, by: Sequence[str], small_cell_rows: int) -> DataFrame:
+def _split_cells(cells_with_values: DataFrame, by: Sequence[str], small_cell_rows: int) -> DataFrame:
     share = "try_divide(value - low, high - low)"
-    inside = join_groups(values, cells, by).where("value BETWEEN low AND high")
+    inside = cells_with_values.where("value BETWEEN low AND high")
     labelled = derive(inside, part=f"IF(size <= {small_cell_rows}, value, floor({share} * {PARTS_PER_CELL}))")
     parts = labelled.groupBy(*by, "group_size", "below", "part").agg(*named(CELL_EXTENT)).drop("part")
     cell = ", ".join([*map(quoted, by), "below"])
     return derive(parts, below=f"below + sum(size) OVER (PARTITION BY {cell} ORDER BY low) - size")
 
 
+def narrow_to_quantiles(
+    cells: DataFrame,
+    with_values: Callable[[DataFrame], DataFrame],
+    by: Sequence[str],
+    fractions: Mapping[str, float],
+    small_cell_rows: int,
+) -> DataFrame:
+    """Each group's quantiles, from its `first_cells`. `with_values` joins some cells to all values of their group."""
+    cells, largest = _keep_wanted(_ranked(cells.drop("part"), by), fractions.values()), math.inf
+    while largest > small_cell_rows:
+        cells = materialize(cells)
+        open_cells = cells.where("low < high")
+        open_count, largest = open_cells.selectExpr("count(*)", "coalesce(max(size), 0)").first()
+        if open_count:
+            parts = _split_cells(with_values(broadcast_if_small(open_cells, open_count)), by, small_cell_rows)
+            cells = cells.where("low = high").unionByName(_keep_wanted(parts, fractions.values()))
+    return cells.groupBy(*by, "group_size").agg(*named({name: _interpolated(q) for name, q in fractions.items()}))
+
+
 def summarize(
     values: DataFrame, by: Sequence[str], statistics: Mapping[str, Statistic], small_cell_rows: int = SMALL_CELL_ROWS
 ) -> DataFrame:
@@ -95,16 +118,9 @@ def summarize(
     if not fractions:
         return values.groupBy(*by).agg(*named(aggregates))
 
-    cells, largest = _keep_wanted(_first_cells(values, by), fractions.values()), math.inf
-    while largest > small_cell_rows:
-        cells = materialize(cells)
-        open_cells = cells.where("low < high")
-        open_count, largest = open_cells.selectExpr("count(*)", "coalesce(max(size), 0)").first()
-        if open_count:
-            parts = _split_cells(values, broadcast_if_small(open_cells, open_count), by, small_cell_rows)
-            cells = cells.where("low = high").unionByName(_keep_wanted(parts, fractions.values()))
-
-    quantiles = cells.groupBy(*by, "group_size").agg(*named({name: _interpolated(q) for name, q in fractions.items()}))
+    quantiles = narrow_to_quantiles(
+        first_cells(values, by), lambda cells: join_groups(values, cells, by), by, fractions, small_cell_rows
+    )
     if aggregates:
         quantiles = join_groups(values.groupBy(*by).agg(*named(aggregates)), quantiles, by, "left")
     return quantiles.select(*by, *statistics)
