@@ -6,11 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.functions.literals import double
 from riskloom.models.loading import load_scorer
 from riskloom.models.scorer import TARGETS
 from riskloom.operators import decisions, recourse
 from riskloom.operators.rows import one_per_key
-from riskloom.runtime import concurrently
+from riskloom.runtime import Workspace, concurrently
 from riskloom.sources.files import read_json, write_json
 from riskloom.sources.tables import read_table, store_table, write_table
 
@@ -40,19 +41,23 @@ def decide_applications(
 def find_recourse(
     spark: SparkSession, loans: str, models: Sequence[str], output: str, threshold: float = recourse.APPROVAL_THRESHOLD
 ) -> DataFrame:
-    """Write each rejected borrower's cheapest plan, the approval rate and a summary by strategy."""
+    """Write each rejected borrower's cheapest plan, the approval rate and a summary by strategy.
+
+    The book is scored once. Of an approved loan only the pd is kept for the later steps.
+    """
     table, scorer = concurrently(spark, lambda: read_table(spark, loans), lambda: load_scorer(spark, models))
-    book = one_per_key(table)
+    book = scorer.score(scorer.with_codes(one_per_key(table)), ["pd"])
 
     def write_plans() -> DataFrame:
-        options = recourse.recourse_options(book, scorer, threshold)
+        options = recourse.options_of_scored(scored.where("loan IS NOT NULL").select("loan.*"), scorer, threshold)
         plans = store_table(recourse.cheapest(options), f"{output}/plans.parquet")
         write_table(recourse.summarize_recourse(plans), f"{output}/summary.csv")
         return plans
 
     def write_approvals() -> None:
-        counts = recourse.approval_counts(scorer.score(book, ["pd"]), threshold).first()
-        write_json(spark, counts.asDict(), f"{output}/approvals.json")
+        write_json(spark, recourse.approval_counts(scored, threshold).first().asDict(), f"{output}/approvals.json")
 
-    plans, _ = concurrently(spark, write_plans, write_approvals)
+    with Workspace(spark, "recourse") as workspace:
+        scored = workspace.stage(book.selectExpr("pd", f"IF(pd >= {double(threshold)}, struct(*), NULL) AS loan"))
+        plans, _ = concurrently(spark, write_plans, write_approvals)
     return plans

@@ -147,7 +147,16 @@ def recourse_options(
 
     Costs are compared at six decimals, and ties keep the order of `strategies`.
     """
-    scored = scorer.score(scorer.with_codes(loans), ["pd"])
+    return options_of_scored(scorer.score(scorer.with_codes(loans), ["pd"]), scorer, threshold, strategies)
+
+
+def options_of_scored(
+    scored: DataFrame,
+    scorer: Scorer,
+    threshold: float = APPROVAL_THRESHOLD,
+    strategies: Sequence[Strategy] = STRATEGIES,
+) -> DataFrame:
+    """As `recourse_options`, for loans that carry the `pd` of `scorer` already."""
     rejected = derive(scored, target_pd=double(threshold)).where("pd >= target_pd")
     priced = derive(
         first_successes(rejected, scorer, strategies, KEY),
