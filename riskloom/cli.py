@@ -10,7 +10,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass
 from typing import Any, get_args, get_origin, get_type_hints
 
-from riskloom.jobs import default_models, evaluation, intake, lending, loss_models, portfolio, preprocessing, sampling
+from riskloom.jobs import (
+    default_models,
+    evaluation,
+    intake,
+    lending,
+    loss_models,
+    portfolio,
+    preprocessing,
+    sampling,
+    validation,
+)
 from riskloom.session import build_session
 from riskloom.settings import Changes, adjusted
 from riskloom.streaming import monitors
@@ -38,6 +48,10 @@ JOBS: Sequence[Callable[..., Any]] = (
     default_models.trace_boosting,
     default_models.review_boosted_trees,
     default_models.trace_network,
+    validation.audit_neighbors,
+    validation.leave_out_vintages,
+    validation.cross_validate,
+    validation.leave_out_models,
     loss_models.derive_lgd,
     loss_models.derive_ead,
     loss_models.train_loss_models,
