@@ -82,6 +82,11 @@ def _paths(steps: DataFrame, *by: str) -> DataFrame:
     return paths.selectExpr(*by, "steps.turn_digest AS turns", "steps.size AS sizes")
 
 
+def long_conversations(turns: DataFrame, section_turns: int = SECTION_TURNS) -> DataFrame:
+    """The `conv_id`s that have too many turns for one row, ready to be joined."""
+    return as_lookup(turns.groupBy("conv_id").count().where(f"count >= {section_turns}").select("conv_id").dropna())
+
+
 def _sections(steps: DataFrame, section_turns: int, workspace: Workspace) -> DataFrame:
     """Paths of at most `section_turns`, each from the depth `top`. The last is shorter, if need be empty."""
     told_apart = workspace.stage(steps.selectExpr("conv_id", "step.*", "monotonically_increasing_id() AS copy"))
@@ -204,9 +209,8 @@ def build_prefix_trie(
     """
     if min(shard_nodes, section_turns) < 1:
         raise ValueError("A shard must hold at least one node, and a section at least one turn")
-    steps = _steps(turns, size_of)
-    long = as_lookup(steps.groupBy("conv_id").count().where(f"count >= {section_turns}").select("conv_id").dropna())
-    listed = steps
+    listed = steps = _steps(turns, size_of)
+    long = long_conversations(steps, section_turns)
     if conversations is not None:
         listed = steps.unionByName(conversations.select(_identity()[0]), allowMissingColumns=True)
     with Workspace(turns.sparkSession, "prefix-trie") as workspace:
