@@ -15,6 +15,7 @@ from riskloom.columns import derive, measure_columns
 from riskloom.functions.literals import quoted, text
 from riskloom.functions.numeric import nan_to_null
 from riskloom.sources.files import is_within
+from riskloom.sources.records import CsvRecords, is_blank, unquoted
 
 FORMAT_BY_SUFFIX = {".csv": "csv", ".parquet": "parquet", ".pq": "parquet"}
 
@@ -23,8 +24,10 @@ CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 
 # With one of these options, lines and quotes are not the usual ones, or the caller has said how to read them.
 OWN_DIALECT_OPTIONS = {"multiline", "quote", "escape", "comment", "linesep", "encoding", "charset"}
+OWN_LAYOUT_OPTIONS = {"header", "mode"}
 MAX_LISTED_FILES = 10_000
-FILE_PATH = "_metadata.file_path"
+TASK_BYTES = 128 << 20
+FILE_PATH, FILE_SIZE = "_metadata.file_path", "_metadata.file_size"
 
 
 def table_format(path: str) -> str:
@@ -46,41 +49,68 @@ def load(spark: SparkSession, path: str, source: str, **options: Any) -> DataFra
 
 
 def _may_continue(line: Column, separator: str) -> Column:
-    """Whether a record may go on beyond this line, because its quotes do not all pair up around whole fields.
+    """Whether a record may go on beyond this line, because its quotes do not all pair up around whole fields."""
+    return (line.contains('"') & unquoted(line, separator).contains('"')) | is_blank(line)
 
-    A line of nothing but blanks counts too, since only the reader of whole files keeps it.
-    """
-    edge = f"\\Q{separator}\\E"
-    unpaired = F.regexp_replace(line, f'(?<=^|{edge})"(?:[^"]++|"")*+"(?={edge}|\\z)', "").contains('"')
-    return (line.contains('"') & unpaired) | line.rlike(r"^[\x00-\x20]+\z")
+
+def _is_among(files: Sequence[str]) -> Column:
+    return F.expr(f"{FILE_PATH} IN ({', '.join(map(text, files))})")
+
+
+def _separator(options: Mapping[str, Any]) -> str:
+    return options.get("sep") or options.get("delimiter") or ","
+
+
+def _read_spanning_csv(spark: SparkSession, path: str, options: dict[str, Any]) -> DataFrame:
+    """Split the regular files among many tasks although their records span lines, and read the others whole."""
+    parsing = {name: value for name, value in options.items() if name not in ("schema", "multiline")}
+    lines = load(spark, path, "text", **parsing, lineSep="\n")
+    schema = load(spark, path, "csv", **options | {"inferschema": False}).schema
+    records = CsvRecords.scan(lines, schema.names, _separator(options), parsing)
+    irregular = [file for (file,) in records.irregular_files().take(MAX_LISTED_FILES + 1)]
+    if not irregular:
+        return records.table(records.inferred_schema() if options["schema"] is None else schema)
+    whole = load(spark, path, "csv", **options)
+    if len(irregular) > MAX_LISTED_FILES:
+        return whole
+    return whole.where(_is_among(irregular)).union(records.table(whole.schema))
 
 
-def _read_csv(spark: SparkSession, path: str, schema: StructType | str | None, given: Mapping[str, Any]) -> DataFrame:
-    """Split the files in which every line is a record among many tasks, and read each of the others in one."""
+def _read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None, task_bytes: int, given: Mapping[str, Any]
+) -> DataFrame:
+    """Split the files in which every line is a record among many tasks, and the others too if any is large."""
     strict = {"multiLine": True, "mode": "FAILFAST", "enforceSchema": False, "inferSchema": schema is None}
     options = {name.lower(): value for name, value in {**CSV_DIALECT, **strict, **given, "schema": schema}.items()}
     if not OWN_DIALECT_OPTIONS.isdisjoint(map(str.lower, given)):
         return load(spark, path, "csv", **options)
-    continues = _may_continue(F.col("value"), options.get("sep") or options.get("delimiter") or ",")
-    files = load(spark, path, "text", **given).where(continues).select(FILE_PATH).distinct()
-    unsplit = [file for (file,) in files.take(MAX_LISTED_FILES + 1)]
-    table = load(spark, path, "csv", **options | {"multiline": bool(unsplit)})
-    if not unsplit or len(unsplit) > MAX_LISTED_FILES or len(unsplit) == len(table.inputFiles()):
+    lines = load(spark, path, "text", **given)
+    files = lines.where(_may_continue(F.col("value"), _separator(options))).select(FILE_PATH, FILE_SIZE).distinct()
+    sizes = dict(files.orderBy(F.desc("file_size")).take(MAX_LISTED_FILES + 1))
+    is_plain = lines.columns == ["value"] and OWN_LAYOUT_OPTIONS.isdisjoint(map(str.lower, given))
+    if is_plain and max(sizes.values(), default=0) > task_bytes:
+        return _read_spanning_csv(spark, path, options)
+    table = load(spark, path, "csv", **options | {"multiline": bool(sizes)})
+    if not sizes or len(sizes) > MAX_LISTED_FILES or len(sizes) == len(table.inputFiles()):
         return table
     by_line = load(spark, path, "csv", **options | {"multiline": False, "schema": table.schema})
-    is_unsplit = F.expr(f"{FILE_PATH} IN ({', '.join(map(text, unsplit))})")
+    is_unsplit = _is_among(list(sizes))
     return table.where(is_unsplit).union(by_line.where(~is_unsplit))
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None, **options: Any) -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, task_bytes: int = TASK_BYTES, **options: Any
+) -> DataFrame:
     """Read a table; `options` go to Spark's reader.
 
-    CSV types are inferred, at the cost of a scan, unless `schema` declares them. Quoted text may span lines, and a
-    file that has such text must be read by one task. So all lines are first checked for unpaired quotes, in parallel,
-    and every other file is split among tasks. Pass `multiLine` to spare that scan if you know your files.
+    CSV types are inferred, at the cost of a scan, unless `schema` declares them. Quoted text may span lines, so all
+    lines are first checked for unpaired quotes, in parallel. Files without any are split among tasks. So are the
+    others, at the cost of two more scans, once one of them exceeds `task_bytes`; the rows are the same either way.
+    Those are read by one task each only if they are irregular (see `CsvRecords`), lie in partition folders, or are
+    given a `header` or `mode` option. Pass `multiLine` to spare all checks if you know your files.
     """
     if table_format(path) == "csv":
-        return _read_csv(spark, path, schema, options)
+        return _read_csv(spark, path, schema, task_bytes, options)
     return load(spark, path, "parquet", schema=schema, **options)
 
 
