@@ -18,6 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.columns import column, or_empty
+from riskloom.operators.ordering import with_row_numbers
+from riskloom.operators.rows import join_groups
+from riskloom.runtime import as_lookup, materialize
 
 PART = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
 BEGIN = "<s>"
@@ -26,6 +29,7 @@ ROLE_MARKS = {"system": ("[SYSTEM]", "[/SYSTEM]"), "user": ("[INST]", "[/INST]")
 # Any other role is spelled out between the first two of these marks.
 NAME_BEGIN, NAME_END, NAMED_TURN_END = "[ROLE]", "[TEXT]", "[/ROLE]"
 ENTITIES = {"&": "&amp;", "<": "&lt;", "[": "&#91;"}
+SEGMENT, TURN_ORDER = ("conv_id", "segment"), ("turn", "role", "parts")
 
 
 def escape(text: Column) -> Column:
@@ -96,15 +100,28 @@ def _turn_pieces(role: Column, parts: Column, visitor: PartVisitor) -> Column:
     return F.concat(F.array(_piece("mark", opening)), body, F.array(_piece("mark", closing)))
 
 
+def _with_sections(keyed: DataFrame, size: int) -> DataFrame:
+    """Number each `size` consecutive turns of a segment from 0. Those of a crowded one are ranked by many tasks."""
+    crowded = as_lookup(keyed.groupBy(*SEGMENT).count().where(F.col("count") > size).drop("count"))
+    first = keyed.withColumn("section", F.lit(0).cast("long"))
+    if crowded.isEmpty():
+        return first
+    told_apart = join_groups(keyed, crowded, SEGMENT, "left_semi").withColumn("copy", F.monotonically_increasing_id())
+    ranked = with_row_numbers(materialize(told_apart), SEGMENT, [*TURN_ORDER, "copy"])
+    cut = ranked.selectExpr(*keyed.columns, f"(row_no - 1) DIV {size}")
+    return join_groups(first, crowded, SEGMENT, "left_anti").union(cut)
+
+
 def format_conversations(
     turns: DataFrame, visitor: PartVisitor = PartVisitor(), segment_turns: int = 1024
 ) -> DataFrame:
-    """Flatten turns (conv_id, turn, role, parts) into one row per `conv_id` and `segment`.
+    """Flatten turns (conv_id, turn, role, parts) into one row per `conv_id`, `segment` and `section`, in that order.
 
     A segment spans `segment_turns` turn numbers, so that an endless conversation is spread over many rows and
-    tasks; most have segment 0 only. A row holds the formatted `text`, its `loss_spans` (start, length), which
-    cover the assistant's text parts, its `attachments` (start, turn, type, uri, tokens) in the order of their
-    placeholders, and their total `attachment_tokens`. Starts count code points from 0.
+    tasks. Where null, negative or equal numbers crowd more turns than that into one, it is cut into sections of so
+    many. Most conversations have segment 0 and section 0 only. A row holds the formatted `text`, its `loss_spans`
+    (start, length), which cover the assistant's text parts, its `attachments` (start, turn, type, uri, tokens) in the
+    order of their placeholders, and their total `attachment_tokens`. Starts count code points from 0.
 
     Every row is a turn, repeated or not. Null turn numbers come first, and ties are ordered by role and content.
     A null role, text or list of parts is empty, and the null ids form one conversation. Other columns are ignored,
@@ -112,10 +129,10 @@ def format_conversations(
     """
     segment = F.greatest(F.floor(F.col("turn") / segment_turns), F.lit(0))
     keyed = turns.select("conv_id", segment.alias("segment"), "turn", or_empty(F.col("role")).alias("role"), "parts")
-    within = Window.partitionBy("conv_id", "segment")
-    ordered = keyed.withColumn("place", F.row_number().over(within.orderBy("turn", "role", "parts")))
+    within = Window.partitionBy(*SEGMENT, "section")
+    ordered = _with_sections(keyed, segment_turns).withColumn("place", F.row_number().over(within.orderBy(*TURN_ORDER)))
     pieces = F.posexplode(_turn_pieces(F.col("role"), F.col("parts"), visitor)).alias("step", "piece")
-    flat = ordered.select("*", pieces).select("conv_id", "segment", "turn", "role", "place", "step", "piece.*")
+    flat = ordered.select("*", pieces).select(*SEGMENT, "section", "turn", "role", "place", "step", "piece.*")
     flat = flat.withColumn("length", F.length("content"))
     end = F.sum("length").over(within.orderBy("place", "step").rowsBetween(Window.unboundedPreceding, 0))
     placed = flat.withColumn("start", end - F.col("length") + len(BEGIN))
@@ -125,7 +142,7 @@ def format_conversations(
 
     is_written = F.col("length") > 0
     is_trained = is_written & (F.col("type") == "text") & (F.col("role") == TRAINED_ROLE)
-    return placed.groupBy("conv_id", "segment").agg(
+    return placed.groupBy(*SEGMENT, "section").agg(
         F.concat_ws("", F.lit(BEGIN), in_order(is_written, "content")["content"]).alias("text"),
         in_order(is_trained, "length").alias("loss_spans"),
         in_order(F.col("tokens").isNotNull(), "turn", "type", "uri", "tokens").alias("attachments"),

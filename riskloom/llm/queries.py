@@ -122,7 +122,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     segments = segments.withColumn("turns", chat.read_turns(F.col("text")))
     transcript = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     loss = chat.read_loss_text(F.col("text"), F.col("loss_spans"))
-    read_back = F.struct("segment", F.array_join(transcript, "").alias("transcript"), loss.alias("loss"))
+    read_back = F.struct("segment", "section", F.array_join(transcript, "").alias("transcript"), loss.alias("loss"))
     conversations = segments.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
         F.sum(F.length("text")).alias("formatted_chars"),

@@ -90,11 +90,13 @@ WITH turns AS (
     SELECT conv_id, turn, coalesce(role, '') AS speaker, coalesce(text, '') AS said,
         speaker IN ('system', 'user', 'assistant') AS has_marks,
         CASE speaker WHEN 'system' THEN 17 WHEN 'user' THEN 13 WHEN 'assistant' THEN 11 ELSE 19 END AS mark_chars,
-        replace(replace(replace(if(has_marks, said, speaker || said), '&', '&amp;'), '<', '&lt;'), '[', '&#91;') AS body
+        replace(replace(replace(if(has_marks, said, speaker || said), '&', '&amp;'), '<', '&lt;'), '[', '&#91;') AS body,
+        greatest(floor(turn / 1024), 0) AS segment,
+        row_number() OVER (PARTITION BY conv_id, segment) % 1024 = 1 AS opens
     FROM conversations
 ),
 joined AS (
-    SELECT conv_id, count(*) AS n_turns, (3 + sum(mark_chars + length(body)))::BIGINT AS formatted_chars,
+    SELECT conv_id, count(*) AS n_turns, sum(3 * opens::INT + mark_chars + length(body))::BIGINT AS formatted_chars,
         string_agg(speaker || chr(10) || said || chr(10), '' ORDER BY turn NULLS FIRST, speaker, said) AS transcript,
         string_agg(if(speaker = 'assistant', said, ''), '' ORDER BY turn NULLS FIRST, speaker, said) AS loss
     FROM turns GROUP BY conv_id

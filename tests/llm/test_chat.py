@@ -19,7 +19,7 @@ def formatted(turns, **options):
 
 
 def read_back(frame):
-    text, ordered = F.col("text"), frame.orderBy("conv_id", "segment")
+    text, ordered = F.col("text"), frame.orderBy("conv_id", "segment", "section")
     return rows(ordered.select(chat.read_turns(text), chat.read_loss_text(text, "loss_spans")))
 
 
@@ -76,5 +76,24 @@ def test_an_endless_conversation_is_cut_into_segments_that_digest_as_one(table):
     assert rows(chat_digests(table(TURNS, *turns)).drop("formatted_chars")) == [expected]
 
 
+def test_null_and_equal_turn_numbers_cannot_crowd_one_row(table):
+    draw = random.Random(3)
+    crowd = [(draw.choice([None, -5, 0]), draw.choice(["user", "assistant"]), draw.choice("abc")) for _ in range(95)]
+    turns = [(conv_id, *turn) for conv_id in (None, 1) for turn in [*crowd, (10, "user", "last")]]
+    result = formatted(table(TURNS, *turns, (2, 0, "user", "alone")), segment_turns=10)
+    found = [list(map(tuple, section)) for section, _ in read_back(result)]
+    assert list(map(len, found)) == [*[10] * 9, 5, 1] * 2 + [1]
+    in_order = [turn[1:] for turn in sorted(crowd, key=lambda turn: (turn[0] is not None, *turn))]
+    assert [turn for section in found for turn in section] == [*in_order, ("user", "last")] * 2 + [("user", "alone")]
+    assert not re.search("Python|Pandas|InArrow", physical_plan(result))
+
+
+def test_the_sections_of_unnumbered_turns_digest_as_one(table):
+    texts = sorted(map(str, range(2_500)))
+    transcript, loss = "".join(f"assistant\n{text}\n" for text in texts), "".join(texts)
+    found = chat_digests(table(TURNS, *((1, None, "assistant", text) for text in reversed(texts))))
+    assert rows(found.drop("formatted_chars")) == [(1, 2_500, digest(transcript), len(loss), digest(loss))]
+
+
 def test_empty_table(table):
     assert chat_digests(table(TURNS)).isEmpty()
