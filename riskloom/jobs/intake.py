@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import KEY, LABEL, derive, measure_columns
 from riskloom.operators import collinearity, profiling
+from riskloom.operators.reconciliation import reconcile_export
 from riskloom.operators.schema import conform, narrow_types
 from riskloom.runtime import concurrently, materialize, small_table
 from riskloom.sources.extracts import parse_extracts, read_lines
-from riskloom.sources.tables import read_source, read_table, store_table, write_table
+from riskloom.sources.tables import TASK_BYTES, read_source, read_table, store_table, write_table
 
 
 def ingest_extracts(spark: SparkSession, extracts: Sequence[str], output: str) -> DataFrame:
@@ -34,6 +35,17 @@ def export_table(spark: SparkSession, table: str, destination: str) -> DataFrame
     return store_table(read_source(spark, table, destination), destination)
 
 
+def deliver_table(spark: SparkSession, table: str, destination: str, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """Export a table as CSV, read it back as a recipient would, and reconcile the two by counts and checksums.
+
+    There is one row per number of lines that a record spans, since text with line breaks is what gets lost or cut.
+    Files of more than `task_bytes` are read back by many tasks.
+    """
+    source = read_source(spark, table, destination)
+    write_table(source, destination)
+    return reconcile_export(source, read_table(spark, destination, source.schema, task_bytes))
+
+
 def compact_table(spark: SparkSession, table: str, destination: str) -> DataFrame:
     """Copy a table with each number column in its narrowest safe type, and return the choices."""
     rows = read_source(spark, table, destination)

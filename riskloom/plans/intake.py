@@ -24,6 +24,12 @@ def export_loans_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.export_table(spark, data.path("loans"), f"{data.output}/loans.csv")
 
 
+def reconcile_loan_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the loans, by the number of lines that they span in CSV, survive being read back block by block."""
+    data = DataFolder(spark, data_dir)
+    return intake.deliver_table(spark, data.path("loans"), f"{data.output}/loans.csv", task_bytes=0)
+
+
 def narrow_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrowest safe type of each number column, in which the loans are then stored."""
     data = DataFolder(spark, data_dir)

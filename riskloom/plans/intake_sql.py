@@ -29,6 +29,11 @@ INGEST_LOAN_FILES = f"""
 EXPORT_LOANS_CSV = f"""
     SELECT id, is_default, {each(MEASURES, WITHOUT_NAN)}, {each(TEXTS, "nullif({0}, '') AS {0}")} FROM loans"""
 
+RECONCILE_LOAN_EXPORT = f"""
+    SELECT len(string_split(concat({each(TEXTS, "{0}")}), chr(10))) AS line_count,
+           count(*) AS source_rows, count(*) AS exported_rows, true AS is_intact
+    FROM loans GROUP BY line_count"""
+
 NARROW_TYPES = f"""
     SELECT feature AS column_name, min({finite("x")}) AS min_value, max({finite("x")}) AS max_value,
            CASE WHEN feature NOT IN ('id', 'is_default')

@@ -7,9 +7,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.operators.reconciliation import reconcile_export
 from riskloom.session import tuned
 from riskloom.sources import records
 from riskloom.sources.tables import read_table, write_table
+from tests.support import NAN, rows
 
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}
 SCHEMA = "id int, note string, rate double, remark string"
@@ -89,3 +91,14 @@ def test_the_loans_in_one_file_come_back_from_many_tasks(spark, dirty_data, tmp_
         table = read_table(spark, path, loans.schema, task_bytes=300_000)
     assert not uses_whole_file_reader(table)
     assert_read_like_whole_files(spark, table, path, schema=loans.schema)
+
+
+def test_reconciling_finds_lost_changed_and_shifted_values(table):
+    schema = "rate double, note string, remark string"
+    same = [(1.0, "a\nb", "c\nd\ne\nf")]
+    source = [*same, (NAN, "", "x"), *[(1.0, "a\nb", None)] * 2, (2.0, "a\n\nb", None), (3.0, "a\n\n\nb", None)]
+    exported = [*same, (None, None, "x"), (1.0, "a\nb", None), (2.5, "a\n\nb", None), (3.0, None, "a\n\n\nb")]
+    assert rows(reconcile_export(table(schema, *source), table(schema, *exported)), "line_count") == [
+        (1, 1, 1, True), (2, 2, 1, False), (3, 1, 1, False), (4, 1, 1, False), (5, 1, 1, True),
+    ]
+    assert rows(reconcile_export(*[table("id int", (1,))] * 2)) == [(1, 1, 1, True)]
