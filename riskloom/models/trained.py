@@ -122,7 +122,7 @@ class TrainedModels:
             loans = models.with_codes(loans)
         return loans
 
-    def score(self, loans: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
+    def _checked_members(self, targets: Sequence[str]) -> list[Member]:
         members = [member for models in self.sets for member in models.members if member.predicts in targets]
         names = [member.name for member in members]
         if len(set(names)) < len(names):
@@ -130,11 +130,20 @@ class TrainedModels:
         unserved = sorted(set(targets) - {member.predicts for member in members})
         if unserved:
             raise ValueError(f"None of the trained models predicts {unserved}")
+        return members
+
+    def score(self, loans: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
+        self._checked_members(targets)
         for models in self.sets:
             loans = models.predict(loans, targets)
+        return self.combine(loans, targets)
+
+    def combine(self, loans: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
+        """Replace the models' own outputs, as `ModelSet.predict` adds them, by one blend per target."""
+        members = self._checked_members(targets)
         for member in members:
             if self.calibrated and member.calibration is not None:
                 loans = calibrate(loans, member.calibration, member.name, member.name)
         weights = {target: {quoted(m.name): m.weight for m in members if m.predicts == target} for target in targets}
         blends = {target: clip(weighted_mean(weights[target]), *TARGET_RANGES[target]) for target in targets}
-        return derive_once(loans, **blends).drop(*names)
+        return derive_once(loans, **blends).drop(*(member.name for member in members))
