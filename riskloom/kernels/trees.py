@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -95,6 +95,19 @@ def _uniform(keys: np.ndarray) -> np.ndarray:
     return ((mixed ^ mixed >> 32) * MIXER >> 11).view(np.int64) / 2**53
 
 
+def out_of_bag_sums(
+    trees: Sequence[tuple[Routes, np.ndarray, np.uint64]], vectors: np.ndarray, ids: np.ndarray, unseen: np.ndarray
+) -> Iterator[np.ndarray]:
+    """After each tree, per row: the summed predictions and the number of the trees so far that did not draw it.
+
+    A tree's bootstrap sample follows from its salt and the rows' `ids`. No tree has drawn the `unseen` rows.
+    """
+    columns, sums = np.ascontiguousarray(vectors.T), np.zeros((len(vectors), 2))
+    for routes, values, salt in trees:
+        votes = unseen | (_uniform(ids ^ salt) <= BOOTSTRAP_SHARES[0])
+        yield (sums := sums + np.column_stack([votes * values.take(routes.leaves(columns)), votes]))
+
+
 class Draw(NamedTuple):
     """What one tree is fitted to. All choices are hashes of the `salt`, so every task makes them alike.
 

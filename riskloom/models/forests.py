@@ -10,7 +10,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import batched, product
 
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.columns import derive
+from riskloom.kernels.arrays import to_lists, to_matrix
 from riskloom.kernels.growth import SplitRule
+from riskloom.kernels.trees import out_of_bag_sums
 from riskloom.models.growing import TreeGrower, TreeSettings
 from riskloom.models.learners import Learner
 from riskloom.models.predictors import ForestPredictor
@@ -43,16 +51,46 @@ class _Forest(TreeSettings, Learner):
         if self.features_per_split not in FEATURES_PER_SPLIT:
             raise ValueError(f"Choose the features per split from {sorted(FEATURES_PER_SPLIT)}")
 
+    @property
+    def grove_size(self) -> int:
+        """How many trees grow side by side."""
+        return self.index_bytes // NODE_INDEX_BYTES
+
     def _grow(self, trains: Sequence[Examples], balanced: bool) -> list[ForestPredictor]:
         fits, trees = range(len(trains)), {}
         with TreeGrower(self, trains, [0.0] * len(trains), balanced=balanced) as grower:
             tried = [max(math.ceil(FEATURES_PER_SPLIT[self.features_per_split](grower.width(fit))), 1) for fit in fits]
-            for grove in batched(range(self.trees), self.index_bytes // NODE_INDEX_BYTES):
+            for grove in batched(range(self.trees), self.grove_size):
                 keys = product(fits, grove)
                 draws = {key: grower.draw(key, logistic=False, row_share=None, per_node=tried[key[0]]) for key in keys}
                 trees |= grower.grow(SplitRule(self.depth, self.min_leaf_rows), draws)
         return [ForestPredictor([trees[fit, number] for number in range(self.trees)]) for fit in fits]
 
+    def out_of_bag(self, forest: ForestPredictor, rows: DataFrame, sizes: Sequence[int], unseen: str) -> DataFrame:
+        """Score examples by the trees that did not draw them, among the first `sizes` of a `forest` of these settings.
+
+        The SQL condition `unseen` marks the rows that were not trained on, which all trees score. Each row comes
+        back once per `tree_count`, with its number of `voters` and their mean `prediction`, which is null without any.
+        The samples are recomputed from `example_id`, so nothing is stored or shuffled, and one pass serves all sizes.
+        """
+        sizes = sorted(set(sizes))
+        if not sizes or not 1 <= sizes[0] <= sizes[-1] <= forest.tree_count:
+            raise ValueError(f"Choose sizes between 1 and {forest.tree_count} trees")
+        numbered = enumerate(forest.trees[: sizes[-1]])
+        trees = [(tree.routes(binned=False), tree.value, self.luck_of(number)[0]) for number, tree in numbered]
+
+        @F.arrow_udf("array<double>")
+        def tally(vectors: pa.Array, ids: pa.Array, is_unseen: pa.Array) -> pa.Array:
+            keys, flags = ids.to_numpy().view(np.uint64), is_unseen.to_numpy(zero_copy_only=False)
+            steps = enumerate(out_of_bag_sums(trees, to_matrix(vectors), keys, flags), 1)
+            return to_lists(np.hstack([sums for size, sums in steps if size in sizes]))
+
+        entries = ", ".join(f"{size}, _sums[{2 * at}], int(_sums[{2 * at + 1}])" for at, size in enumerate(sizes))
+        per_size = f"stack({len(sizes)}, {entries}) AS (tree_count, prediction, voters)"
+        tallied = rows.withColumn("_sums", tally("vector", "example_id", F.expr(unseen)))
+        listed = tallied.selectExpr("* EXCEPT (vector, _sums)", per_size)
+        return derive(listed, prediction="try_divide(prediction, voters)")
+
 
 @dataclass(frozen=True)
 class ForestClassifier(_Forest):

@@ -52,6 +52,11 @@ class TreeSettings:
     task_rows: int = 200_000
     seed: int = DEFAULT_SEED
 
+    def luck_of(self, number: int) -> tuple[np.uint64, np.random.Generator]:
+        """The salt by which a tree draws its rows, and the generator of its other choices."""
+        random = np.random.default_rng([self.seed, number])
+        return random.integers(2**64, dtype=np.uint64), random
+
 
 def _bin_edges(rows: DataFrame, trains: Sequence[Examples], settings: TreeSettings) -> dict[int, np.ndarray]:
     shares = doubles(settings.edge_rows / train.count for train in trains)
@@ -123,8 +128,7 @@ class TreeGrower:
     ) -> Draw:
         """The seeded choice of rows and features for one tree. By default a node tries all of the tree's features."""
         (fit, number), train = key, self._trains[key[0]]
-        random = np.random.default_rng([self._settings.seed, number])
-        salt = random.integers(2**64, dtype=np.uint64)
+        salt, random = self._settings.luck_of(number)
         features = np.sort(random.permutation(self.width(fit))[: math.ceil(feature_share * self.width(fit))])
         quantum = math.ulp(4.0 * max(train.count, abs(train.label_total)))
         return Draw(salt, logistic, row_share, features, per_node or len(features), self._settings.bins, quantum)
