@@ -19,6 +19,7 @@ from riskloom.jobs import (
     portfolio,
     preprocessing,
     sampling,
+    upkeep,
     validation,
 )
 from riskloom.session import build_session
@@ -28,6 +29,7 @@ from riskloom.streaming import monitors
 JOBS: Sequence[Callable[..., Any]] = (
     intake.ingest_extracts,
     intake.export_table,
+    intake.deliver_table,
     intake.compact_table,
     intake.profile_table,
     preprocessing.label_loans,
@@ -51,7 +53,11 @@ JOBS: Sequence[Callable[..., Any]] = (
     validation.audit_neighbors,
     validation.leave_out_vintages,
     validation.cross_validate,
+    validation.size_forest,
     validation.leave_out_models,
+    upkeep.backtest_models,
+    upkeep.recalibrate_model,
+    upkeep.validate_out_of_time,
     loss_models.derive_lgd,
     loss_models.derive_ead,
     loss_models.train_loss_models,

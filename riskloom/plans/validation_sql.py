@@ -1,6 +1,6 @@
-"""The query of `validation` that fits no model, restated for DuckDB."""
+"""The queries of `validation` that fit no model, restated for DuckDB."""
 
-from riskloom.plans.common_sql import MEASURES, SETTLED, cells, date, finite
+from riskloom.plans.common_sql import BOOK, MEASURES, SETTLED, cells, date, finite, scored
 
 _DATED = f"(SELECT DISTINCT ON (id) *, year({date('issue_d')})::INTEGER AS issued FROM {SETTLED})"
 
@@ -22,3 +22,18 @@ VINTAGE_SENSITIVITY = f"""
     )
     SELECT reduced.*, (mean - whole_mean) / unit AS mean_shift, (median - whole_median) / unit AS median_shift
     FROM reduced JOIN whole USING (feature)"""
+
+BACKTEST_SAVED_MODELS = f"""
+    WITH graded AS (
+        SELECT year({date("issue_d")})::INTEGER AS vintage, pd, is_default, loan_amnt,
+               CASE WHEN pd > 0.5 THEN 'G' WHEN pd > 0.3 THEN 'F' WHEN pd > 0.2 THEN 'E' WHEN pd > 0.15 THEN 'D'
+                    WHEN pd > 0.1 THEN 'C' WHEN pd > 0.05 THEN 'B' ELSE 'A' END AS letter
+        FROM {scored(BOOK)} WHERE is_default IN (0, 1) AND pd IS NOT NULL
+    )
+    SELECT vintage, coalesce(letter, 'ALL') AS grade, count(*) AS loan_count, sum(is_default)::BIGINT AS default_count,
+           avg(pd) AS mean_pd, avg(is_default) AS default_rate, avg((is_default - pd) ** 2) AS brier_score,
+           sum(pd * loan_amnt) AS expected_default_amount, sum(is_default * loan_amnt) AS actual_default_amount,
+           (default_count - sum(pd)) / nullif(sqrt(sum(pd - pd ** 2)), 0) AS z_score,
+           CASE WHEN z_score > 2.576 THEN 'understated' WHEN z_score < -2.576 THEN 'overstated'
+                ELSE 'consistent' END AS verdict
+    FROM graded GROUP BY vintage, ROLLUP (letter)"""
