@@ -1,5 +1,8 @@
 """Brute-force counterparts and comparisons that several test modules use."""
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from itertools import combinations_with_replacement
 from pathlib import Path
 
@@ -89,3 +92,24 @@ def brute_force_neighbors(points, k, scales=1.0, penalties=0.0):
         positions.append(order[order != index][:k])
         distances.append(apart[positions[-1]])
     return np.array(positions), np.array(distances)
+
+
+@contextmanager
+def losing_shuffles(spark, every):
+    """Make Spark forget all shuffle output, as after a lost executor, once in `every` jobs. Yields the jobs hit."""
+    context, done, hit = spark.sparkContext, threading.Event(), []
+
+    def lose():
+        while not done.wait(0.01):
+            running = max(context.statusTracker().getActiveJobsIds(), default=-1)
+            if running >= (hit[-1] + every if hit else 0):
+                context._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor("driver")
+                hit.append(running)
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose)
+        try:
+            yield hit
+        finally:
+            done.set()
+        losses.result()

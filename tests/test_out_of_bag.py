@@ -1,5 +1,7 @@
 """Out-of-bag scores against the samples that the trees were grown on. The small tables are made up."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
@@ -55,10 +57,12 @@ def test_the_out_of_bag_estimate_nears_the_held_out_one_as_the_forest_grows(spar
     loans = zip(range(4_000), labels, dti, income, strict=True)
     write_table(table("id int, is_default int, dti double, annual_inc double", *loans), f"{tmp_path}/loans.parquet")
     paths, settings = (f"{tmp_path}/loans.parquet", f"{tmp_path}/sizes.parquet"), {"trees": 40, "index_bytes": 120}
-    found = as_pandas(size_forest(spark, *paths, [1, 99], settings)).set_index(["tree_count", "split"]).sort_index()
+    with patch.object(ForestClassifier, "out_of_bag", autospec=True, side_effect=ForestClassifier.out_of_bag) as spy:
+        found = as_pandas(size_forest(spark, *paths, [1, 99], settings)).set_index(["tree_count", "split"]).sort_index()
     single, whole = found.loc[1], found.loc[40]
     assert len(found) == 6 and whole.loan_count.sum() == 4_000
     assert single.loan_count["train"] / whole.loan_count["train"] == pytest.approx(1 / np.e, abs=0.04)
     assert (whole.roc_auc > single.roc_auc).all() and np.ptp(whole.roc_auc.to_numpy()) < 0.06
     assert (set(single.grove_count), set(whole.grove_count)) == ({1}, {2})
-    assert (whole.node_count > 30 * single.node_count).all()
+    nodes = [len(tree.node_no) for tree in spy.call_args.args[1].trees]
+    assert (set(single.node_count), set(whole.node_count)) == ({nodes[0]}, {sum(nodes)})

@@ -11,7 +11,7 @@ from riskloom.operators.reconciliation import reconcile_export
 from riskloom.session import tuned
 from riskloom.sources import records
 from riskloom.sources.tables import read_table, write_table
-from tests.support import NAN, rows
+from tests.support import NAN, losing_shuffles, rows
 
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}
 SCHEMA = "id int, note string, rate double, remark string"
@@ -19,7 +19,8 @@ SCHEMA = "id int, note string, rate double, remark string"
 
 def write_notes(path, line_end, seed=0, count=300):
     """Notes full of quotes, separators and breaks, some of which look like records; one is longer than a block."""
-    draw, bits = random.Random(seed), ['"', '""', ",", "\n", "\n\n", "\r", "\r\n", " ", "é😀", "\\", "7,looks,1.5,real"]
+    draw = random.Random(seed)
+    bits = ['"', '""', ",", "\n", "\n\n", "\r", "\r\n", " ", "é😀", "\\", "7,looks,1.5,real"]
     notes = ["x" + "".join(draw.choices(bits, k=draw.randrange(6))) for _ in range(2 * count)]
     notes[count] = "a long story\n" * 700
     with path.open("w", newline="") as file:
@@ -62,6 +63,15 @@ def test_tasks_may_hold_blocks_of_several_files_and_the_blocks_need_no_broadcast
     assert table.where("id < 40").count() == 42
 
 
+def test_lost_shuffle_output_is_made_again_from_the_same_blocks(spark, tmp_path):
+    write_notes(path := tmp_path / "t.csv", "\n")
+    with tuned(spark, SMALL_BLOCKS):
+        table = read_table(spark, str(path), SCHEMA, task_bytes=0)
+    with losing_shuffles(spark, every=2) as losses:
+        assert_read_like_whole_files(spark, table, path, schema=SCHEMA)
+    assert losses
+
+
 def test_irregular_files_are_left_to_the_reader_of_whole_files(spark, tmp_path):
     contents = {
         "regular": 'a|b\n"two\nlines"|x\na|b\n',
