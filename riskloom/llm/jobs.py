@@ -12,7 +12,7 @@ from riskloom.llm.jaccard import Similarity, jaccard_groups
 from riskloom.llm.language_models import PartialMatchModel
 from riskloom.llm.line_dedup import BOILERPLATE_RATIO, drop_boilerplate
 from riskloom.llm.packing import assemble_sequences, pack_documents
-from riskloom.llm.periodic_runs import MIN_RUN_WORDS, collapse_runs
+from riskloom.llm.periodic_runs import MIN_RUN_WORDS, collapse_runs, without_repetitions
 from riskloom.llm.prefix_trie import build_prefix_trie
 from riskloom.llm.quality_classifier import LineCrf, fit_line_crf
 from riskloom.llm.quality_rules import QualityLimits, apply_quality_rules
@@ -102,8 +102,12 @@ def pack_whole_documents(
 
 
 def collapse_loops(spark: SparkSession, documents: str, destination: str, min_words: int = MIN_RUN_WORDS) -> DataFrame:
-    """Write the documents with their periodic runs, and with their words after each run is cut to one period."""
-    return store_table(collapse_runs(read_source(spark, documents, destination), min_words), destination)
+    """Write the documents with their periodic runs, and with their words after each run is cut to one period.
+
+    `collapsed` joins those words by one space, and `cleaned` keeps the text's own lines and indents.
+    """
+    found = collapse_runs(read_source(spark, documents, destination), min_words)
+    return store_table(found.withColumn("cleaned", without_repetitions(found["text"], found["runs"])), destination)
 
 
 def merge_conversations(spark: SparkSession, turns: str, destination: str, ends: str) -> DataFrame:

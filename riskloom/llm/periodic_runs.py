@@ -5,9 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from riskloom.llm.columns import column, map_texts, with_fields
+from riskloom.llm.columns import column, let, map_texts, with_fields
 from riskloom.llm.kernels.runs import find_runs, is_repetition
 from riskloom.llm.kernels.texts import offsets_of, split_words
 
@@ -43,3 +44,20 @@ def collapse_runs(documents: DataFrame, min_words: int = MIN_RUN_WORDS, text: st
         return pa.StructArray.from_arrays([listed, pc.binary_join(kept, " ")], ["runs", "collapsed"])
 
     return with_fields(documents, map_texts(column(text), lambda: examine, FINDINGS))
+
+
+def without_repetitions(text: Column, runs: Column) -> Column:
+    """The words of `collapsed` in the text's own layout: a word that its `runs` repeat goes with the space before it.
+
+    So lines, indents and paragraphs survive, which training text needs. A text without runs, null too, is unchanged.
+    """
+
+    def repeated(run: Column) -> Column:
+        return F.sequence(run["start"] + run["period"], run["start"] + run["length"] - 1).cast("array<int>")
+
+    def remaining(spaced: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(spaced) - 1), F.flatten(F.transform(runs, repeated)))
+        return F.array_join(F.transform(kept, lambda place: spaced[place]), "")
+
+    spaced_words = F.regexp_extract_all(text, F.lit(r"\s*+\S*+"), 0)
+    return F.when(F.size(runs) == 0, text).otherwise(let(spaced_words, remaining))

@@ -90,9 +90,8 @@ WITH turns AS (
     SELECT conv_id, turn, coalesce(role, '') AS speaker, coalesce(text, '') AS said,
         speaker IN ('system', 'user', 'assistant') AS has_marks,
         CASE speaker WHEN 'system' THEN 17 WHEN 'user' THEN 13 WHEN 'assistant' THEN 11 ELSE 19 END AS mark_chars,
-        replace(replace(replace(if(has_marks, said, speaker || said), '&', '&amp;'), '<', '&lt;'), '[', '&#91;') AS body,
-        greatest(floor(turn / 1024), 0) AS segment,
-        row_number() OVER (PARTITION BY conv_id, segment) % 1024 = 1 AS opens
+        row_number() OVER (PARTITION BY conv_id, greatest(floor(turn / 1024), 0)) % 1024 = 1 AS opens,
+        replace(replace(replace(if(has_marks, said, speaker || said), '&', '&amp;'), '<', '&lt;'), '[', '&#91;') AS body
     FROM conversations
 ),
 joined AS (

@@ -13,7 +13,7 @@ from riskloom.llm.best_fit import cut_documents, place_pieces
 from riskloom.llm.queries import WORD_TOKENIZER, best_fit_pieces
 from riskloom.llm.tokenizer_files import tokenizer_path
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, prose
-from tests.support import as_pandas, read_pandas, rows
+from tests.support import as_pandas, losing_shuffles, read_pandas, rows
 
 RANDOM = np.random.default_rng(3)
 LENGTHS = {
@@ -109,3 +109,12 @@ def test_the_sample_documents_fill_their_sequences(spark, dirty_data):
     assert sorted(found) == sorted((*piece, crc32(ids)) for *piece, ids in expected)
     assert_gapless(placed, 4_096)
     assert placed.sequence_id.nunique() <= placed.length.sum() // 4_096 + 2
+
+
+def test_lost_shuffle_output_loses_no_piece_and_overfills_no_sequence(spark, table, monkeypatch):
+    monkeypatch.setattr(best_fit, "MIN_RANGE_ROWS", 100)
+    lengths = LENGTHS["a third are equal"].tolist()
+    with losing_shuffles(spark, every=5) as losses:
+        placed = as_pandas(place_pieces(table("number int, length int", *enumerate(lengths)), 256))
+    assert len(losses) >= 5 and placed.sort_values("number").length.tolist() == lengths
+    assert_gapless(placed, 256)

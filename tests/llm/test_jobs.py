@@ -49,6 +49,7 @@ def test_loops_are_collapsed_and_conversations_merged(spark, small_data, tmp_pat
     run(f"collapse-loops --documents {small_data}/documents.parquet --destination {tmp_path}/texts.parquet")
     texts = read_pandas(tmp_path, "texts")
     assert ((texts.collapsed.str.split().map(len) < texts.text.str.split().map(len)) == (texts.runs.map(len) > 0)).all()
+    assert (texts.cleaned.str.split() == texts.collapsed.str.split()).all()
     outputs = f"--destination {tmp_path}/nodes.parquet --ends {tmp_path}/ends.parquet"
     run(f"merge-conversations --turns {small_data}/conversations.parquet {outputs}")
     turns = read_pandas(small_data, "conversations")

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from riskloom.llm.kernels import runs as kernel
 from riskloom.llm.kernels.grammar import re_pair
 from riskloom.llm.kernels.texts import offsets_of
-from riskloom.llm.periodic_runs import collapse_runs
+from riskloom.llm.periodic_runs import collapse_runs, without_repetitions
 from riskloom.llm.queries import run_digests
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, collapsed, digest, periodic_runs, physical_plan, prose, words
 from tests.support import rows
@@ -89,3 +89,13 @@ def test_the_digests_name_the_earliest_of_the_longest_runs(corpus):
         (0, 0, None, None, None, None, digest(""), digest("")),
         (1, 2, 1, 13, 3, 4333, digest("1,13,3\n14,13,1\n"), digest("z a b c q")),
     ]
+
+
+def test_repetitions_go_and_the_layout_stays(corpus):
+    # Made up to loop, between lines whose white space must survive.
+    looping = ["\tTitle\n\n" + "  buy now\n" * 7 + "End. \n", ("go " * 13 + "stop\n") * 3, "a" + " ha" * 100_000]
+    found = collapse_runs(corpus(*ODD_TEXTS, *looping))
+    laid_out = rows(found.orderBy("doc_id").select(without_repetitions(found.text, found.runs), "collapsed", "runs"))
+    assert [text for text, *_ in laid_out[-3:]] == ["\tTitle\n\n  buy now\nEnd. \n", "go stop\n", "a ha"]
+    for given_text, (text, joined, runs) in zip([*ODD_TEXTS, *looping], laid_out, strict=True):
+        assert " ".join(words(text)) == joined and (runs or text == given_text)

@@ -12,7 +12,7 @@ from riskloom.llm import prefix_trie, queries
 from riskloom.llm.kernels.fat_trie import Conversation, FatTrie, two_fattest
 from riskloom.llm.prefix_trie import build_prefix_trie
 from tests.llm.support import digest, trie_nodes
-from tests.support import rows
+from tests.support import losing_shuffles, rows
 
 TURNS = "conv_id long, turn long, role string, text string"
 SPELLINGS = st.lists(st.sampled_from(["a", "b", "aaaaa", "abababab"]), max_size=5).map("".join)
@@ -118,3 +118,12 @@ def test_conversations_are_read_back_from_the_stored_turns(table, section_turns)
             node, read = nodes[bytes(node.parent)], [(node.role, node.text), *read]
         assert read == conversations.pop(conv_id) and node.saved == 3 * 2 + 2 * 3 + 1
     assert not conversations
+
+
+def test_lost_shuffle_output_leaves_the_trie_as_it_is(spark, table):
+    draw, sayings = random.Random(4), [("user", "hi"), ("assistant", "hello"), ("", "")]
+    conversations = {n: draw.choices(sayings, [6, 2, 1], k=draw.randint(1, 8)) for n in range(400)}
+    with losing_shuffles(spark, every=3) as losses:
+        nodes = build_prefix_trie(as_turns(table, conversations), shard_nodes=50).nodes
+    counts = nodes.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved")
+    assert len(losses) >= 3 and rows(counts, "conv_id", "depth") == [node[:-1] for node in trie_nodes(conversations)]
