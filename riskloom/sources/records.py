@@ -27,7 +27,7 @@ IRREGULAR, RETURN_AT_END = 1, 2
 def unquoted(line: Column, separator: str) -> Column:
     """The line without the fields that are enclosed in quotes."""
     edge = f"\\Q{separator}\\E"
-    return F.regexp_replace(line, f'(?<=^|{edge})"(?:[^"]++|"")*+"(?={edge}|\\z)', "")
+    return F.regexp_replace(line, f'"(?<=^"|{edge}")(?:[^"]++|"")*+"(?={edge}|\\z)', "")
 
 
 def is_blank(line: Column) -> Column:
@@ -66,7 +66,8 @@ def _findings(begins_inside: Column, separator: str) -> Column:
     """What a line shows once the quotes are added that the lines around it would supply."""
     line, ends_inside = _without_return(F.col("line")), begins_inside != (F.col("odd") == 1)
     closed = F.concat_ws("", F.when(begins_inside, '"'), line, F.when(ends_inside, '"'))
-    is_irregular = unquoted(closed, separator).rlike('["\r]') | is_blank(closed)
+    outside = F.when(line.contains('"'), unquoted(closed, separator)).when(begins_inside, "").otherwise(line)
+    is_irregular = outside.rlike('["\r]') | (~begins_inside & is_blank(line))
     return F.when(is_irregular, IRREGULAR).when(~ends_inside & F.col("line").endswith("\r"), RETURN_AT_END).otherwise(0)
 
 
