@@ -26,7 +26,8 @@ CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 OWN_DIALECT_OPTIONS = {"multiline", "quote", "escape", "comment", "linesep", "encoding", "charset"}
 OWN_LAYOUT_OPTIONS = {"header", "mode"}
 MAX_LISTED_FILES = 10_000
-TASK_BYTES = 128 << 20
+# Reading by blocks takes several times the work, which pays only for a file that would hold one task for minutes.
+TASK_BYTES = 2 << 30
 FILE_PATH, FILE_SIZE = "_metadata.file_path", "_metadata.file_size"
 
 
