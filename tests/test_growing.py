@@ -9,6 +9,7 @@ from pyspark import RDD
 from riskloom import resident
 from riskloom.models import growing
 from riskloom.models.boosting import BoostedClassifier
+from riskloom.models.forests import ForestClassifier
 from riskloom.models.preparation import Examples
 
 
@@ -31,6 +32,16 @@ def calls_of(monkeypatch, owner, name):
     return calls
 
 
+def test_a_grove_sends_its_rows_in_waves_and_releases_each(examples, monkeypatch):
+    learner = ForestClassifier(trees=4, depth=8)
+    whole = learner.fit(examples)
+    monkeypatch.setattr(growing, "MAX_SENT_ROWS", examples.count)
+    waves = calls_of(monkeypatch, growing.TreeGrower, "_finish")
+    released = calls_of(monkeypatch, RDD, "cleanShuffleDependencies")
+    assert_same_trees(replace(learner, task_rows=1_200).fit(examples), whole)
+    assert len(waves) == len(released) == 3 and all(len(trees) < 4 for *_, trees in waves)
+
+
 def test_shallow_trees_on_many_rows_shuffle_none_and_store_them_once_per_round(examples, monkeypatch):
     learner = BoostedClassifier(rounds=2, depth=4)
     whole = learner.fit(examples)
