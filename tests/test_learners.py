@@ -7,6 +7,7 @@ import pytest
 
 from riskloom import resident
 from riskloom.kernels.perceptron import Adam, Descent, Perceptron
+from riskloom.models import networks
 from riskloom.models.boosting import BoostedClassifier, BoostedRegressor, rounds_to_go
 from riskloom.models.forests import ForestClassifier, ForestRegressor
 from riskloom.models.importance import importances, top_features
@@ -242,3 +243,19 @@ def test_a_single_class_is_refused(table, name):
     examples = Examples.of(table("id int, vector array<double>, is_default int", (1, [1.0], 0), (2, [2.0], 0)))
     with pytest.raises(ValueError, match="both"):
         CLASSIFIERS[name].fit(examples)
+
+
+def test_workers_that_share_a_task_train_the_network_that_they_train_apart(spark, train, monkeypatch):
+    learner, tasks, run_leg = Network(hidden=(4,), passes=1, workers=4), [], networks._run_leg
+
+    def watched(blocks, *others):
+        tasks.append(blocks.getNumPartitions())
+        run_leg(blocks, *others)
+
+    def fitted_on(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        return learner.fit(train).network.parameters
+
+    monkeypatch.setattr(networks, "_run_leg", watched)
+    np.testing.assert_allclose(fitted_on(2), fitted_on(4), atol=1e-6)
+    assert tasks == [2, 4]
