@@ -4,6 +4,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import udf
 
 from riskloom.models import predictors
 from riskloom.models.forests import ForestRegressor
@@ -28,3 +29,16 @@ def test_trees_are_saved_in_bounded_portions_and_replace_earlier_ones(spark, gro
     loaded = predictors.load_predictor(spark, folder)
     np.testing.assert_equal(list(map(tuple, loaded.trees)), list(map(tuple, forest.trees)))
     assert forest.nodes(spark, "abc").select("tree_no", "node_no").distinct().count() == node_count
+
+
+def test_the_function_that_each_task_unpacks_holds_no_trees(grown, monkeypatch):
+    (examples, forest), prepare, sizes = grown, udf._wrap_function, []
+
+    def measured(*arguments):
+        function = prepare(*arguments)
+        sizes.append(function.command().size())
+        return function
+
+    monkeypatch.setattr(udf, "_wrap_function", measured)
+    assert forest.predict(examples.rows, "score").where("score BETWEEN 0 AND 1").count() == examples.count
+    assert max(sizes) < sum(tree.value.nbytes for tree in forest.trees) / 2
