@@ -12,6 +12,7 @@ from riskloom.models.scorer import TARGETS
 from riskloom.operators import decisions, recourse
 from riskloom.operators.rows import one_per_key
 from riskloom.runtime import Workspace, concurrently
+from riskloom.session import tuned
 from riskloom.sources.files import read_json, write_json
 from riskloom.sources.tables import read_table, store_table, write_table
 
@@ -57,7 +58,7 @@ def find_recourse(
     def write_approvals() -> None:
         write_json(spark, recourse.approval_counts(scored, threshold).first().asDict(), f"{output}/approvals.json")
 
-    with Workspace(spark, "recourse") as workspace:
+    with tuned(spark), Workspace(spark, "recourse") as workspace:
         scored = workspace.stage(book.selectExpr("pd", f"IF(pd >= {double(threshold)}, struct(*), NULL) AS loan"))
         plans, _ = concurrently(spark, write_plans, write_approvals)
     return plans
