@@ -177,3 +177,15 @@ def test_neighbors_over_all_measures_treat_gaps_as_average(spark, dirty_data):
     gaps = scaled.loc[found.id].to_numpy() - scaled.loc[found.neighbor_id].to_numpy()
     np.testing.assert_allclose(found.distance, np.linalg.norm(gaps, axis=1), atol=1e-9)
     assert (found.distance <= np.repeat(brute_force_neighbors(scaled, 5)[1][:, -1], 5) + 1e-9).mean() > 0.85
+
+
+@pytest.mark.parametrize(("crowded_tags", "sorted_rows"), [(1, 5), (0, 45)])
+def test_only_frequent_vectors_are_sorted_unless_they_are_too_many(table, monkeypatch, crowded_tags, sorted_rows):
+    cloud = [[0.0, 1.0], [-0.0, 1.0]] * 2 + [[0.0, 1.0]] + [[float(number // 2), 7.0] for number in range(40)]
+    seen, thinned = [], neighbors._thinned
+    monkeypatch.setattr(neighbors, "MAX_CROWDED_TAGS", crowded_tags)
+    monkeypatch.setattr(neighbors, "_thinned", lambda points, k: seen.append(points.count()) or thinned(points, k))
+    sites = neighbors._distinct_sites(table("key bigint, vector array<double>", *enumerate(cloud)), 2)
+    expected = {0: None, 1: None, 2: [0, 1, 2]} | dict.fromkeys(range(5, 45))
+    assert sorted((site.key, site.crowd) for site in sites.collect()) == list(expected.items())
+    assert seen == [sorted_rows]
