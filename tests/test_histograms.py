@@ -1,9 +1,9 @@
-"""The work of counting rows into a tree's histograms. The rows are made up."""
+"""The work of taking rows to a tree's nodes and counting them there. The rows are made up."""
 
 import numpy as np
 import pytest
 
-from riskloom.kernels.trees import Block, Draw, Sample
+from riskloom.kernels.trees import Block, Draw, Routes, Sample
 
 USED_BINS = np.array([2, 64, 1, 5, 2, 64, 11, 3, 2, 40])
 
@@ -24,3 +24,16 @@ def test_features_are_counted_jointly_to_the_sums_that_each_has_alone(monkeypatc
     block, sample = Block(0, np.arange(rows), bins, None, None), Sample(np.arange(rows), gradients + 1j * covers)
     np.testing.assert_array_equal(draw.histograms(block, sample, slots, np.arange(nodes)), expected)
     assert len(scans) <= most_scans
+
+
+def test_rows_are_looked_up_once_per_level_below_the_root():
+    lookups = []
+
+    class Watched(np.ndarray):
+        def take(self, positions):
+            lookups.append(positions)
+            return np.asarray(self).take(positions)
+
+    routes = Routes(np.array([0, 1, 0, 0, 0]), np.array([0, 0, 9, 9, 9]).view(Watched), np.array([1, 3, 2, 3, 4]))
+    assert routes.leaves(np.array([[0, 0, 1], [0, 1, 0]])).tolist() == [3, 4, 2]
+    assert len(lookups) == 1
