@@ -16,8 +16,9 @@ from riskloom.models.trained import ModelSet, TrainedModels
 from riskloom.operators.backtest import backtest
 from riskloom.operators.calibration import IsotonicCalibration
 from riskloom.operators.rows import long_form, one_per_key, settled, union_all
-from riskloom.operators.splits import ordered_split, stratified_split
+from riskloom.operators.splits import split_by_date, stratified_split
 from riskloom.runtime import Workspace, concurrently
+from riskloom.session import RELEASE_SHUFFLES, tuned
 from riskloom.settings import Changes
 from riskloom.sources.files import is_within
 from riskloom.sources.tables import read_source, store_table, write_table
@@ -88,9 +89,9 @@ def validate_out_of_time(
     `settings` are those of `train_default_model`, and the result is that of `recalibrate_model`.
     """
     periods = f"{output}/loans"
-    with Workspace(spark, "periods") as workspace:
+    with tuned(spark, RELEASE_SHUFFLES), Workspace(spark, "periods") as workspace:
         book = workspace.stage(_settled_once(spark, loans, periods, "issue_d"))
-        ordered = workspace.stage(ordered_split(book, test_share=recent_share).drop("row_no"), ["split"])
+        ordered = workspace.stage(split_by_date(book, recent_share), ["split"])
         paths = {"train": f"{periods}/older.parquet", "test": f"{periods}/recent.parquet"}
         parts = {path: ordered.where(f"split = {text(split)}").drop("split") for split, path in paths.items()}
         concurrently(spark, *(partial(write_table, part, path) for path, part in parts.items()))

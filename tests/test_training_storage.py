@@ -10,6 +10,8 @@ from riskloom.models import preparation
 from riskloom.models.boosting import BoostedClassifier
 from riskloom.models.learners import Logistic
 from riskloom.models.preparation import Experiment, Preparation
+from riskloom.operators import ordering
+from riskloom.operators.splits import ordered_split, split_by_date
 
 
 def stored_bytes(rows):
@@ -38,9 +40,19 @@ def test_staged_vectors_come_back_unchanged_from_half_the_space(spark, workspace
 def test_a_large_split_is_not_copied_and_trains_the_same_models(experiment, monkeypatch):
     copied, stored, materialize = experiment.oversampled(), [], experiment.workspace.materialize
     monkeypatch.setattr(preparation, "MAX_COPIED_ROWS", 100)
-    monkeypatch.setattr(experiment.workspace, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    monkeypatch.setattr(experiment.workspace, "materialize", lambda new: stored.append(materialize(new)) or stored[-1])
     real, in_place = experiment.examples("train"), experiment.oversampled()
     assert [rows.count() for rows in stored] == [in_place.count - real.count]
     assert sorted(in_place.rows.collect()) == sorted(copied.rows.collect())
     np.testing.assert_equal(*(tuple(BoostedClassifier(rounds=1).fit(own).trees[0]) for own in (in_place, copied)))
     np.testing.assert_allclose(*(Logistic().fit(own).curve.coefficients for own in (in_place, copied)), rtol=1e-9)
+
+
+@pytest.mark.parametrize("share", [0.0, 0.4, 0.9])
+def test_loans_are_split_by_date_without_storing_their_other_columns(table, monkeypatch, share):
+    dates = ["Mar-2015", None, "2014-07-09", "soon", "Mar-2015"] * 4
+    loans = table("id bigint, issue_d string, title string", *zip([None, *range(19)], dates, "x" * 20, strict=True))
+    expected, stored, materialize = ordered_split(loans, test_share=share).drop("row_no"), [], ordering.materialize
+    monkeypatch.setattr(ordering, "materialize", lambda rows: stored.extend(rows.columns) or materialize(rows))
+    assert split_by_date(loans, share).orderBy("id").collect() == expected.orderBy("id").collect()
+    assert "id" in stored and "title" not in stored
