@@ -6,12 +6,14 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 
+from riskloom.jobs import validation
 from riskloom.models import preparation
 from riskloom.models.boosting import BoostedClassifier
 from riskloom.models.learners import Logistic
 from riskloom.models.preparation import Experiment, Preparation
 from riskloom.operators import ordering
 from riskloom.operators.splits import ordered_split, split_by_date
+from riskloom.session import RELEASE_SHUFFLES
 
 
 def stored_bytes(rows):
@@ -56,3 +58,18 @@ def test_loans_are_split_by_date_without_storing_their_other_columns(table, monk
     monkeypatch.setattr(ordering, "materialize", lambda rows: stored.extend(rows.columns) or materialize(rows))
     assert split_by_date(loans, share).orderBy("id").collect() == expected.orderBy("id").collect()
     assert "id" in stored and "title" not in stored
+
+
+def test_the_neighbor_audit_releases_its_shuffles_and_restores_the_session(spark, tmp_path, monkeypatch):
+    (setting,), seen, compare = RELEASE_SHUFFLES, [], validation.compare_neighbors
+    loans = spark.range(60).selectExpr("id", "int(id % 2) AS is_default", "sqrt(id) AS loan_amnt")
+    loans.write.parquet(f"{tmp_path}/loans.parquet")
+
+    def watched(*searches):
+        seen.append(spark.conf.get(setting))
+        return compare(*searches)
+
+    monkeypatch.setattr(validation, "compare_neighbors", watched)
+    report = validation.audit_neighbors(spark, f"{tmp_path}/loans.parquet", f"{tmp_path}/recall.parquet")
+    assert [row.recall for row in report.collect()] == [1.0] * 5
+    assert seen == ["true"] and spark.conf.get(setting, None) is None
