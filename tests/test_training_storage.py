@@ -14,6 +14,7 @@ from riskloom.models.preparation import Experiment, Preparation
 from riskloom.operators import ordering
 from riskloom.operators.splits import ordered_split, split_by_date
 from riskloom.session import RELEASE_SHUFFLES
+from riskloom.sources import stores
 
 
 def stored_bytes(rows):
@@ -73,3 +74,12 @@ def test_the_neighbor_audit_releases_its_shuffles_and_restores_the_session(spark
     report = validation.audit_neighbors(spark, f"{tmp_path}/loans.parquet", f"{tmp_path}/recall.parquet")
     assert [row.recall for row in report.collect()] == [1.0] * 5
     assert seen == ["true"] and spark.conf.get(setting, None) is None
+
+
+def test_splits_are_written_with_one_open_file_each_instead_of_a_sort(spark, tmp_path, monkeypatch):
+    setting, seen, store = "spark.sql.maxConcurrentOutputFileWriters", [], stores.store_table
+    monkeypatch.setattr(stores, "store_table", lambda *a, **k: seen.append(spark.conf.get(setting)) or store(*a, **k))
+    loans = spark.range(0, 30, 1, 1).selectExpr("id", "array('train', 'validation', 'test')[id % 3] AS split")
+    written = stores.write_splits(loans, f"{tmp_path}/splits.parquet")
+    assert sorted(written.collect()) == loans.collect() and len(written.inputFiles()) == 3
+    assert int(seen[0]) > 3 and spark.conf.get(setting, None) is None
