@@ -57,3 +57,13 @@ def test_uneven_blocks_are_dealt_to_equal_tasks_that_hold_one_fit_each(spark, mo
     dealt = resident.evenly_dealt(blocks, [750, 250]).glom().collect()
     assert [[(fit, len(rows)) for fit, rows in task] for task in dealt] == [[(0, 250)]] * 3 + [[(1, 250)]]
     assert sorted(np.concatenate([task[0][1] for task in dealt[:3]])) == list(range(750))
+
+
+def test_a_flag_needs_only_the_first_bins_and_keeps_its_threshold(table):
+    loans = [(number, [float(number % 10 == 0), float(number)], int(number % 10 == 0)) for number in range(400)]
+    examples = Examples.of(table("id int, vector array<double>, is_default int", *loans))
+    learner = BoostedClassifier(rounds=1, feature_share=1.0)
+    with growing.TreeGrower(learner, [examples], [0.0]) as grower:
+        assert grower.draw((0, 0), True, 1.0).used_bins.tolist() == [3, 64]
+    (tree,) = learner.fit(examples).trees
+    assert (tree.feature[0], tree.threshold[0]) == (0, 0.0)
