@@ -83,3 +83,12 @@ def test_splits_are_written_with_one_open_file_each_instead_of_a_sort(spark, tmp
     written = stores.write_splits(loans, f"{tmp_path}/splits.parquet")
     assert sorted(written.collect()) == loans.collect() and len(written.inputFiles()) == 3
     assert int(seen[0]) > 3 and spark.conf.get(setting, None) is None
+
+
+def test_classes_weigh_the_same_when_real_and_synthetic_rows_are_stored_apart(experiment, monkeypatch):
+    copied, learner = experiment.oversampled(), Logistic(balanced=True)
+    monkeypatch.setattr(preparation, "MAX_COPIED_ROWS", 100)
+    apart = experiment.oversampled()
+    totals = apart.weighted(balanced=True).groupBy("label").sum("weight").collect()
+    assert [total for _, total in totals] == pytest.approx([apart.class_sizes[0]] * 2)
+    np.testing.assert_allclose(*(learner.fit(own).curve.coefficients for own in (apart, copied)), rtol=1e-9)
