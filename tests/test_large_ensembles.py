@@ -4,7 +4,9 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import Broadcast
 from pyspark.sql import udf
+from pyspark.sql.classic.dataframe import DataFrame
 
 from riskloom.models import predictors
 from riskloom.models.forests import ForestRegressor
@@ -42,3 +44,19 @@ def test_the_function_that_each_task_unpacks_holds_no_trees(grown, monkeypatch):
     monkeypatch.setattr(udf, "_wrap_function", measured)
     assert forest.predict(examples.rows, "score").where("score BETWEEN 0 AND 1").count() == examples.count
     assert max(sizes) < sum(tree.value.nbytes for tree in forest.trees) / 2
+
+
+def test_the_tasks_that_save_trees_carry_none_and_release_what_they_read(spark, grown, tmp_path, monkeypatch):
+    forest, write, sizes, released = grown[1], DataFrame.write.fget, [], []
+    serializer, destroy = spark.sparkContext._jsc.sc().env().closureSerializer().newInstance(), Broadcast.destroy
+
+    def measured(rows):
+        for partition in rows._jdf.queryExecution().toRdd().partitions():
+            sizes.append(serializer.serialize(partition, spark._jvm.scala.reflect.ClassTag.Any()).remaining())
+        return write(rows)
+
+    monkeypatch.setattr(DataFrame, "write", property(measured))
+    monkeypatch.setattr(Broadcast, "destroy", lambda shared: released.append(destroy(shared)))
+    predictors.ForestPredictor(forest.trees * 10).save(spark, str(tmp_path))
+    assert max(sizes) < sum(tree.value.nbytes for tree in forest.trees)
+    assert len(released) == len(sizes)
