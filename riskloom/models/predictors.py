@@ -17,8 +17,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from riskloom.functions.literals import double, quoted, texts
 from riskloom.functions.numeric import sigmoid
 from riskloom.kernels.arrays import groups, to_matrix
+from riskloom.kernels.parcels import Compressed
 from riskloom.kernels.perceptron import Perceptron
-from riskloom.kernels.trees import Tree, summed_predictions
+from riskloom.kernels.trees import Routes, Tree, summed_predictions
 from riskloom.operators.logistic import LogisticCurve
 from riskloom.operators.rows import union_all
 from riskloom.sources.files import read_json, write_json
@@ -86,6 +87,12 @@ def _portions(node_counts: Sequence[int]) -> list[np.ndarray]:
     return list(groups((np.cumsum(node_counts) - node_counts) // NODES_PER_FILE).values())
 
 
+def _for_scoring(tree: Tree) -> tuple[Routes, Compressed]:
+    """A tree's routes and the values of its leaves alone, in few bytes, since a broadcast lies in the driver's heap."""
+    is_leaf = tree.left == np.arange(len(tree.left))
+    return Routes(*map(Compressed, tree.routes(binned=False))), Compressed(np.where(is_leaf, tree.value, 0))
+
+
 def _broadcast_table(spark: SparkSession, rows: pa.RecordBatch) -> tuple[DataFrame, Broadcast]:
     shared = spark.sparkContext.broadcast(rows)
     task, schema = spark.range(1, numPartitions=1), from_arrow_schema(rows.schema)
@@ -101,8 +108,7 @@ class _Ensemble:
         return len(self.trees)
 
     def _predict(self, rows: DataFrame, output: str, column: str) -> DataFrame:
-        leaves = [(tree.routes(binned=False), tree.value) for tree in self.trees]
-        return _with_output(rows, partial(summed_predictions, leaves), output, column)
+        return _with_output(rows, partial(summed_predictions, list(map(_for_scoring, self.trees))), output, column)
 
     def _tables(self, spark: SparkSession) -> Iterator[tuple[DataFrame, Broadcast]]:
         """One row per tree, with its arrays, in tables of bounded size, each with the broadcast that it reads.

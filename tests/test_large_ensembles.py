@@ -1,13 +1,15 @@
 """Saving, loading and applying a forest that is too large for one message. The rows are made up."""
 
+import pickle
 from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark import Broadcast
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import udf
 from pyspark.sql.classic.dataframe import DataFrame
 
+from riskloom.kernels.trees import summed_predictions
 from riskloom.models import predictors
 from riskloom.models.forests import ForestRegressor
 from riskloom.models.preparation import Examples
@@ -60,3 +62,17 @@ def test_the_tasks_that_save_trees_carry_none_and_release_what_they_read(spark,
     predictors.ForestPredictor(forest.trees * 10).save(spark, str(tmp_path))
     assert max(sizes) < sum(tree.value.nbytes for tree in forest.trees)
     assert len(released) == len(sizes)
+
+
+def test_scoring_broadcasts_a_forest_in_half_its_bytes_and_predicts_the_same(grown, monkeypatch):
+    (examples, forest), broadcast, sizes = grown, SparkContext.broadcast, []
+    plain = [(tree.routes(binned=False), tree.value) for tree in forest.trees]
+
+    def measured(context, value):
+        sizes.append(len(pickle.dumps(value)))
+        return broadcast(context, value)
+
+    monkeypatch.setattr(SparkContext, "broadcast", measured)
+    vectors, scores = zip(*forest.predict(examples.rows, "score").select("vector", "score").collect(), strict=True)
+    np.testing.assert_array_equal(scores, summed_predictions(plain, np.array(vectors)) / forest.tree_count)
+    assert 0 < sum(sizes) < len(pickle.dumps(plain)) / 2
