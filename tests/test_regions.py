@@ -1,5 +1,7 @@
 """The indexed neighbor search of large tables, on made-up points, against comparing all pairs."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow.compute as pc
 import pytest
@@ -50,3 +52,23 @@ def test_crowded_regions_and_other_partitions_give_the_same_neighbors(table, mon
 
     monkeypatch.setattr(neighbors, "REGION_SLACK", 0.7)
     assert search(table, cloud, metric, 2, queries="id < 2500").neighbor.tolist() == found.neighbor.tolist()
+
+
+def test_waves_find_the_same_neighbors_and_leave_no_copy_of_the_vectors(spark, table, monkeypatch):
+    cloud, metric = np.random.default_rng(3).normal(size=(3_000, 120)) * 0.8 ** np.arange(120), Metric((1.0,) * 120)
+    cloud[:20], shared = 1, Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.glob("*/rdd-*/part-*"))
+    monkeypatch.setattr(neighbors, "MIN_INDEXED_ROWS", 1_000)
+    at_once = search(table, cloud, metric)
+    assert sum(file.stat().st_size for file in set(shared.glob("*/rdd-*/part-*")) - earlier) < cloud.nbytes / 2
+
+    visit, queries = neighbors._visit_regions, []
+
+    def counted(sites, steps):
+        queries.append(sites.where("is_query").count())
+        return visit(sites, steps)
+
+    monkeypatch.setattr(neighbors, "MIN_WAVE_QUERIES", 900)
+    monkeypatch.setattr(neighbors, "_visit_regions", counted)
+    np.testing.assert_array_equal(search(table, cloud, metric), at_once)
+    assert len(queries) == 3 and max(queries) < 1_200

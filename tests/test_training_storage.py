@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 
-from riskloom.jobs import validation
+from riskloom.jobs import default_models, validation
 from riskloom.models import preparation
 from riskloom.models.boosting import BoostedClassifier
 from riskloom.models.learners import Logistic
@@ -92,3 +92,18 @@ def test_classes_weigh_the_same_when_real_and_synthetic_rows_are_stored_apart(ex
     totals = apart.weighted(balanced=True).groupBy("label").sum("weight").collect()
     assert [total for _, total in totals] == pytest.approx([apart.class_sizes[0]] * 2)
     np.testing.assert_allclose(*(learner.fit(own).curve.coefficients for own in (apart, copied)), rtol=1e-9)
+
+
+def test_the_raw_splits_are_gone_before_oversampling_begins(spark, tmp_path, monkeypatch):
+    loans = spark.range(60).selectExpr("id", "int(id % 4 = 0) AS is_default", "sqrt(id) AS loan_amnt")
+    loans.write.parquet(source := f"{tmp_path}/loans.parquet")
+    shared, oversampled, left = Path(spark.conf.get("spark.checkpoint.dir")), Experiment.oversampled, []
+    earlier = set(shared.glob("*/*/split=train"))
+
+    def watched(*arguments):
+        left.append(set(shared.glob("*/*/split=train")) - earlier)
+        return oversampled(*arguments)
+
+    monkeypatch.setattr(Experiment, "oversampled", watched)
+    scored = default_models.train_default_model(spark, source, f"{tmp_path}/model", "weighted_logistic_regression")
+    assert scored.count() == 60 and left == [set()]
