@@ -4,6 +4,7 @@ import time
 from pathlib import Path
 
 from riskloom.models.preparation import Experiment, Preparation
+from riskloom.operators import resampling
 from riskloom.operators.resampling import Oversampling
 
 
@@ -20,3 +21,20 @@ def test_oversampling_leaves_no_shuffle_files(spark, workspace):
         time.sleep(0.05)
     assert not files() - earlier
     assert examples.rows.count() == 160 + 96
+
+
+def test_many_synthetic_loans_are_made_in_portions_without_broadcasting_the_defaults(spark, workspace, monkeypatch):
+    vector = "IF(id < 100, array(0D, 0D), array(sqrt(id), sin(id))) AS vector"
+    loans = spark.range(600).selectExpr("id", "int(id % 5 = 0) AS is_default", vector)
+    space, settings, portions = resampling.LoanSpace.of_vectors(workspace.stage_vectors(loans, 2)), Oversampling(), []
+    at_once = sorted(resampling.smote(space, settings).collect())
+
+    def store(rows):
+        portions.append(workspace.materialize(rows))
+        assert "SortMergeJoin" in rows._jdf.queryExecution().sparkPlan().toString()
+        return portions[-1]
+
+    monkeypatch.setattr(resampling, "MAX_BROADCAST_VALUES", 0)
+    monkeypatch.setattr(resampling, "MIN_PORTION_ROWS", 50)
+    assert sorted(resampling.stored_smote(space, settings, store).select(*at_once[0].asDict()).collect()) == at_once
+    assert len(portions) == 3 and max(portion.count() for portion in portions) < 0.6 * len(at_once)
