@@ -67,3 +67,16 @@ def test_a_flag_needs_only_the_first_bins_and_keeps_its_threshold(table):
         assert grower.draw((0, 0), True, 1.0).used_bins.tolist() == [3, 64]
     (tree,) = learner.fit(examples).trees
     assert (tree.feature[0], tree.threshold[0]) == (0, 0.0)
+
+
+def test_a_lopsided_tree_counts_its_small_nodes_in_the_passes_of_its_large_one(table, monkeypatch):
+    random = np.random.default_rng(3)
+    flags = random.random((3_000, 12)) < 0.04
+    labels = (2 * flags.sum(axis=1) + random.logistic(size=3_000) > 1).astype(int)
+    loans = zip(range(3_000), (1.0 * flags).tolist(), labels.tolist(), strict=True)
+    examples = Examples.of(table("id int, vector array<double>, is_default int", *loans))
+    learner = BoostedClassifier(rounds=1)
+    whole = learner.fit(examples)
+    shuffles, passes = calls_of(monkeypatch, RDD, "partitionBy"), calls_of(monkeypatch, growing.TreeGrower, "_pass")
+    assert_same_trees(replace(learner, task_rows=1_000).fit(examples), whole)
+    assert (len(shuffles), len(passes)) == (0, learner.depth)

@@ -37,3 +37,11 @@ def test_rows_are_looked_up_once_per_level_below_the_root():
     routes = Routes(np.array([0, 1, 0, 0, 0]), np.array([0, 0, 9, 9, 9]).view(Watched), np.array([1, 3, 2, 3, 4]))
     assert routes.leaves(np.array([[0, 0, 1], [0, 1, 0]])).tolist() == [3, 4, 2]
     assert len(lookups) == 1
+
+
+def test_histograms_travel_without_their_unused_bins():
+    bins = np.random.default_rng(6).integers(USED_BINS[:, None], size=(10, 900)).astype(np.uint8)
+    draw, rows = Draw(np.uint64(1), True, 1.0, np.array([0, 3, 5]), 3, 64, 1 / 64, USED_BINS), np.arange(900)
+    histograms = draw.histograms(Block(0, rows, bins, None, None), Sample(rows, rows + 1j), rows % 2, np.arange(2))
+    assert draw.trimmed(histograms).shape == (3, 2, 2 + 5 + 64)
+    np.testing.assert_array_equal(draw.padded(draw.trimmed(histograms)), histograms)
